@@ -52,6 +52,11 @@ def clip_to_scale(predicted: Column) -> Column:
     return F.when(predicted < lowest, lowest).when(predicted > highest, highest).otherwise(predicted)
 
 
+def hashed_uniform(*columns: str) -> Column:
+    """A number between 0 and 1 that looks random but depends on the columns' values alone."""
+    return F.xxhash64(*columns) / 2.0**64 + 0.5
+
+
 def power_band(count: Column | str, base: int) -> Column:
     """The largest power of ``base`` not above a positive count. Counting digits avoids inexact logarithms."""
     digits = F.length(F.conv(count, 10, base))

@@ -7,6 +7,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starcast.functions.ratings import hashed_uniform
 from starcast.operators.effects import DEFAULT_PENALTY
 from starcast.operators.skew import spread
 from starcast.operators.splits import TEST_DRAW, Draw, held_out, identify, pair_fold
@@ -104,7 +105,7 @@ def bootstrap_errors(
     errors = (
         spread(users, "user_id")
         .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
-        .withColumn("uniform", F.xxhash64("user_id", "resample") / 2.0**64 + 0.5)
+        .withColumn("uniform", hashed_uniform("user_id", "resample"))
         .withColumn("weight", F.when(is_original, 1).otherwise(_times_drawn("uniform")))
         .groupBy("resample")
         .agg(*(F.expr(f"sqrt(try_divide(sum(weight * {m}), sum(weight * n))) AS {m}") for m in ("plain", "shrunk")))

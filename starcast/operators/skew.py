@@ -30,7 +30,7 @@ def hot_key_rows(spark: SparkSession) -> int:
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The planner's size estimate, which for a stored table comes from its files."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return int(str(rows._jdf.queryExecution().withCachedData().stats().sizeInBytes()))
 
 
 def is_small(rows: DataFrame) -> bool:

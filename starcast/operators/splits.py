@@ -6,33 +6,30 @@ each stratum's cutoff is known, membership is a plain filter. Nothing depends on
 """
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from starcast.functions.ratings import PAIR, RATING_COLUMNS
+from starcast.functions.ratings import PAIR, RATING_COLUMNS, hashed_uniform
 from starcast.operators.ordering import number_within
 from starcast.operators.skew import lookup_both
 from starcast.operators.strata import Strata, find_strata
 from starcast.sources.scratch import materialize
 
+# The k-th rating of a pair has the id ``user:item:k``.
+RATING_ID = "concat_ws(':', user_id, item_id, occurrence)"
+
 # A ticket is the first hex digits of a row's hash as a number. It is stored so that later passes need not hash.
 TICKET_DIGITS = 7
-TICKETS = 16**TICKET_DIGITS
 
 # A cutoff is first looked for within this many standard deviations of where uniform hashes would put it.
 SEARCH_DEVIATIONS = 6.0
 
 
-def rating_id() -> Column:
-    """``user:item:k`` for the k-th rating of a pair, on rows from :func:`identify`."""
-    return F.concat_ws(":", "user_id", "item_id", "occurrence")
-
-
 @dataclass(frozen=True)
 class Draw:
     """A seeded draw of ``fraction`` of each stratum."""
@@ -51,7 +48,7 @@ class Draw:
 
     def sort_key(self) -> Column:
         """Text that orders rows by the MD5 of ``seed:rating_id``, then by ``rating_id``."""
-        return F.concat(F.md5(F.concat(F.lit(f"{self.seed}:"), rating_id())), rating_id())
+        return F.expr(f"md5('{self.seed}:' || {RATING_ID}) || {RATING_ID}")
 
     def quota(self, size: int) -> int:
         """How many of ``size`` rows are held out. Exact: in floating point, 7% of 100 would come to 8."""
@@ -72,32 +69,30 @@ def identify(ratings: DataFrame, draws: Iterable[Draw]) -> DataFrame:
 
 def with_rating_id(rows: DataFrame, *extra: Column | str) -> DataFrame:
     """Identified rows as they are published: ``rating_id``, the four values and any extra columns."""
-    return rows.select(rating_id().alias("rating_id"), *RATING_COLUMNS, *extra)
-
-
-def _per_stratum(stratum: Column, values: Mapping[int, object]) -> Column:
-    return F.coalesce(*(F.when(stratum == number, value) for number, value in values.items()))
+    return rows.select(F.expr(f"{RATING_ID} AS rating_id"), *RATING_COLUMNS, *extra)
 
 
-def _find_cutoffs(rows: DataFrame, strata: Strata, draw: Draw, deviations: float) -> dict[int, str]:
-    """The sort key of each stratum's last held-out row, for the strata where it lies in the searched range.
+def _find_cutoffs(rows: DataFrame, strata: Strata, draw: Draw, deviations: float) -> list[Row]:
+    """The ``sort_key`` of a stratum's last held-out row and the ``next_key``, if the first lies in the searched range.
 
     Rows before the range are merely counted, as one group with a null key. The rows within it, whose number
-    grows with the square root of the stratum's size, are put in order.
+    grows only with the square root of the stratum's size, are put in order.
     """
-    margins = {number: deviations / (2 * math.sqrt(size)) for number, size in strata.sizes.items()}
-    quotas = {number: draw.quota(size) for number, size in strata.sizes.items()}
-    stratum = F.col("stratum")
-    offset, margin = F.col(draw.ticket) / TICKETS - draw.fraction, _per_stratum(stratum, margins)
+    margin = strata.choose({number: f"{deviations / (2 * math.sqrt(size))!r}D" for number, size in strata.sizes.items()})
+    quota = strata.choose({number: draw.quota(size) for number, size in strata.sizes.items()})
+    offset = f"{draw.ticket} / {16**TICKET_DIGITS} - {draw.fraction!r}D"
     counted = (
-        rows.withColumn("stratum", strata.number())
-        .where(offset <= margin)
-        .groupBy(stratum, F.when(offset >= -margin, draw.sort_key()).alias("sort_key"))
+        rows.where(f"{offset} <= {margin}")
+        .groupBy(
+            strata.number().alias("stratum"),
+            F.expr(f"{quota} AS quota"),
+            F.when(F.expr(f"{offset} >= -{margin}"), draw.sort_key()).alias("sort_key"),
+        )
         .count()
     )
-    place = F.sum("count").over(Window.partitionBy(stratum).orderBy(F.asc_nulls_first("sort_key")))
-    last = counted.withColumn("place", place).where(F.col("place") == _per_stratum(stratum, quotas))
-    return {row.stratum: row.sort_key for row in last.collect() if row.sort_key is not None}
+    in_order = "OVER (PARTITION BY stratum ORDER BY sort_key NULLS FIRST)"
+    placed = counted.selectExpr("*", f"sum(count) {in_order} AS place", f"lead(sort_key) {in_order} AS next_key")
+    return placed.where("place = quota AND sort_key IS NOT NULL").collect()
 
 
 def held_out(rows: DataFrame, strata: Strata, draw: Draw, deviations: float = SEARCH_DEVIATIONS) -> Column:
@@ -106,9 +101,13 @@ def held_out(rows: DataFrame, strata: Strata, draw: Draw, deviations: float = SE
         return F.lit(False)
     while len(cutoffs := _find_cutoffs(rows, strata, draw, deviations)) < len(strata.sizes):
         deviations *= 4
-    stratum, ticket = strata.number(), F.col(draw.ticket)
-    last_ticket = _per_stratum(stratum, {number: int(key[:TICKET_DIGITS], 16) for number, key in cutoffs.items()})
-    return F.when(ticket == last_ticket, draw.sort_key() <= _per_stratum(stratum, cutoffs)).otherwise(ticket < last_ticket)
+    last_tickets = {cutoff.stratum: int(cutoff.sort_key[:TICKET_DIGITS], 16) for cutoff in cutoffs}
+    held = F.expr(f"{draw.ticket} <= {strata.choose(last_tickets)}")
+    if any((cutoff.next_key or "")[:TICKET_DIGITS] == cutoff.sort_key[:TICKET_DIGITS] for cutoff in cutoffs):
+        # A cutoff falls between rows with the same ticket, and their full keys must decide.
+        last_key = F.expr(strata.choose({cutoff.stratum: f"'{cutoff.sort_key}'" for cutoff in cutoffs}))
+        return F.when(F.expr(f"{draw.ticket} = {strata.choose(last_tickets)}"), draw.sort_key() <= last_key).otherwise(held)
+    return held
 
 
 @dataclass(frozen=True)
@@ -188,4 +187,4 @@ def pair_fold(folds: int) -> Column:
 
 def is_stable_holdout(fraction: float) -> Column:
     """About ``fraction`` of the pairs, chosen by their ids alone, so a pair keeps its side as the table grows."""
-    return F.pmod(F.xxhash64(*PAIR), F.lit(TICKETS)) < fraction * TICKETS
+    return hashed_uniform(*PAIR) < fraction

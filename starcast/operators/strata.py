@@ -23,9 +23,15 @@ class Strata:
     breaks: Sequence[float]
     sizes: Mapping[int, int]
 
+    def choose(self, values: Mapping[int, object]) -> str:
+        """SQL for the entry of ``values`` that belongs to a row's stratum. The lowest band includes the minimum."""
+        *lower, highest = sorted(values)
+        cases = " ".join(f"WHEN rating <= {self.breaks[number]!r}D THEN {values[number]}" for number in lower)
+        return f"(CASE {cases} ELSE {values[highest]} END)" if lower else f"({values[highest]})"
+
     def number(self) -> Column:
-        """A row's stratum. The lowest band includes the minimum."""
-        return sum(((F.col("rating") > edge).cast("int") for edge in self.breaks[1:-1]), F.lit(1))
+        """A row's stratum."""
+        return F.expr(self.choose({number: number for number in range(1, max(len(self.breaks), 2))}))
 
     def bounds(self) -> tuple[Column, Column]:
         """The lower and upper break of a row's stratum."""
