@@ -63,7 +63,7 @@ def count_faults(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 def describe_splits(splits: Splits) -> DataFrame:
     """Size and mean of each non-empty set, its rows that train cannot score, and its rows whose pair is in train."""
     cells = (
-        flag_new_ids(splits.labelled().select(*PAIR, "rating", "split"), splits.train)
+        flag_new_ids(splits.labelled().select(*PAIR, "rating", "split"), splits.train())
         .groupBy(*PAIR, "split", F.expr("new_user OR new_item AS cold"))
         .agg(F.count("*").alias("count"), F.sum("rating").alias("total"))
         .withColumn("pair_trained", F.bool_or(F.col("split") == "train").over(Window.partitionBy(*PAIR)))

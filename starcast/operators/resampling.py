@@ -92,8 +92,7 @@ def bootstrap_errors(
     """
     fit = fit_grid(history, (0.0, lam))
     users = (
-        fit.attach(ratings)
-        .where("n_i IS NOT NULL AND n_u IS NOT NULL")
+        fit.scorable(ratings)
         .groupBy("user_id")
         .agg(
             F.count("*").alias("n"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 HOT_KEY_ROWS_SETTING = "spark.starcast.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
+TINY_BYTES = 1 << 20
 
 # Keys are counted by hash bucket, so the counts have a fixed size however many keys there are.
 BUCKETS = 16_384
@@ -33,10 +34,13 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().withCachedData().stats().sizeInBytes()))
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether ``rows`` is within the session's broadcast limit, so that Spark will broadcast it unasked."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    return estimated_bytes(rows) <= _broadcast_limit(rows.sparkSession)
 
 
 @dataclass(frozen=True)
@@ -83,9 +87,9 @@ def _bucket(key_types: Mapping[str, str]) -> str:
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Find the keys that would overload a task. A small table has none and is not even read."""
+    """Find the keys that would overload a task. A tiny table has none and is not even read."""
     key_types = {name: rows.schema[name].dataType.simpleString() for name in keys}
-    if is_small(rows):
+    if estimated_bytes(rows) <= min(TINY_BYTES, _broadcast_limit(rows.sparkSession)):
         return HotKeys(key_types, {})
     floor = hot_key_rows(rows.sparkSession)
     loads = rows.groupBy(F.expr(_bucket(key_types))).count().where(F.col("count") > floor).collect()
@@ -105,7 +109,8 @@ def lookup(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup keeps or filters the fact rows; it cannot be a '{how}' join")
     keys = [on] if isinstance(on, str) else list(on)
-    hot = not is_small(table) and find_hot_keys(facts if keys_of is None else keys_of, keys)
+    keys_of = facts if keys_of is None else keys_of
+    hot = not is_small(table) and not is_small(keys_of) and find_hot_keys(keys_of, keys)
     if not hot:
         return facts.join(table, keys, how)
     return hot.scatter(facts).join(hot.replicate(table), [*keys, SHARD], how).drop(SHARD)

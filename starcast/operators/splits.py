@@ -7,9 +7,8 @@ each stratum's cutoff is known, membership is a plain filter. Nothing depends on
 
 import math
 from collections.abc import Iterable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -18,13 +17,13 @@ from starcast.functions.ratings import PAIR, RATING_COLUMNS, hashed_uniform
 from starcast.operators.ordering import number_within
 from starcast.operators.skew import lookup_both
 from starcast.operators.strata import Strata, find_strata
-from starcast.sources.scratch import materialize
+from starcast.sources.scratch import materialize, write_scratch
 
 # The k-th rating of a pair has the id ``user:item:k``.
 RATING_ID = "concat_ws(':', user_id, item_id, occurrence)"
 
 # A ticket is the first hex digits of a row's hash as a number. It is stored so that later passes need not hash.
-TICKET_DIGITS = 7
+TICKET_DIGITS = 15
 
 # A cutoff is first looked for within this many standard deviations of where uniform hashes would put it.
 SEARCH_DEVIATIONS = 6.0
@@ -46,9 +45,10 @@ class Draw:
         """The column in which :func:`identify` stores this draw's tickets."""
         return f"ticket_{self.seed}"
 
-    def sort_key(self) -> Column:
-        """Text that orders rows by the MD5 of ``seed:rating_id``, then by ``rating_id``."""
-        return F.expr(f"md5('{self.seed}:' || {RATING_ID}) || {RATING_ID}")
+    @property
+    def digest(self) -> str:
+        """SQL for a row's hash in this draw."""
+        return f"md5('{self.seed}:' || {RATING_ID})"
 
     def quota(self, size: int) -> int:
         """How many of ``size`` rows are held out. Exact: in floating point, 7% of 100 would come to 8."""
@@ -59,12 +59,15 @@ VALIDATION_DRAW = Draw(fraction=0.1, seed=1)
 TEST_DRAW = Draw(fraction=0.2, seed=2)
 
 
+def _with_tickets(ratings: DataFrame, draws: Iterable[Draw]) -> DataFrame:
+    order = [F.asc_nulls_first("rated_at"), "rating"]
+    tickets = {draw.ticket: F.expr(f"bigint(conv(left({draw.digest}, {TICKET_DIGITS}), 16, 10))") for draw in draws}
+    return number_within(ratings.select(*RATING_COLUMNS), PAIR, order, "occurrence").withColumns(tickets)
+
+
 def identify(ratings: DataFrame, draws: Iterable[Draw]) -> DataFrame:
     """Store usable ratings with their ``occurrence`` within the pair and a ticket for each draw."""
-    order = [F.asc_nulls_first("rated_at"), "rating"]
-    numbered = number_within(ratings.select(*RATING_COLUMNS), PAIR, order, "occurrence")
-    tickets = {draw.ticket: F.conv(F.substring(draw.sort_key(), 1, TICKET_DIGITS), 16, 10).cast("int") for draw in draws}
-    return materialize(numbered.withColumns(tickets))
+    return materialize(_with_tickets(ratings, draws))
 
 
 def with_rating_id(rows: DataFrame, *extra: Column | str) -> DataFrame:
@@ -73,26 +76,24 @@ def with_rating_id(rows: DataFrame, *extra: Column | str) -> DataFrame:
 
 
 def _find_cutoffs(rows: DataFrame, strata: Strata, draw: Draw, deviations: float) -> list[Row]:
-    """The ``sort_key`` of a stratum's last held-out row and the ``next_key``, if the first lies in the searched range.
+    """The ``ticket`` at which each ``stratum`` fills its quota, if that lies in the searched range.
 
-    Rows before the range are merely counted, as one group with a null key. The rows within it, whose number
-    grows only with the square root of the stratum's size, are put in order.
+    Rows before the range are merely counted, as one group with a null ticket. The tickets within it, whose
+    number grows only with the square root of the stratum's size, are put in order. ``surplus`` is how many rows
+    with the last ticket are beyond the quota.
     """
-    margin = strata.choose({number: f"{deviations / (2 * math.sqrt(size))!r}D" for number, size in strata.sizes.items()})
-    quota = strata.choose({number: draw.quota(size) for number, size in strata.sizes.items()})
-    offset = f"{draw.ticket} / {16**TICKET_DIGITS} - {draw.fraction!r}D"
-    counted = (
+    sizes, tickets = strata.sizes.items(), 16**TICKET_DIGITS
+    margin = strata.choose({number: int(tickets * min(deviations / (2 * math.sqrt(n)), 1)) for number, n in sizes})
+    quota = f"map({', '.join(f'{number}, {draw.quota(n)}' for number, n in sizes)})[stratum]"
+    offset = f"{draw.ticket} - {int(tickets * draw.fraction)}"
+    return (
         rows.where(f"{offset} <= {margin}")
-        .groupBy(
-            strata.number().alias("stratum"),
-            F.expr(f"{quota} AS quota"),
-            F.when(F.expr(f"{offset} >= -{margin}"), draw.sort_key()).alias("sort_key"),
-        )
+        .groupBy(strata.number().alias("stratum"), F.expr(f"if({offset} >= -{margin}, {draw.ticket}, NULL) AS ticket"))
         .count()
+        .selectExpr("*", f"sum(count) OVER (PARTITION BY stratum ORDER BY ticket NULLS FIRST) - {quota} AS surplus")
+        .where("ticket IS NOT NULL AND surplus >= 0 AND surplus < count")
+        .collect()
     )
-    in_order = "OVER (PARTITION BY stratum ORDER BY sort_key NULLS FIRST)"
-    placed = counted.selectExpr("*", f"sum(count) {in_order} AS place", f"lead(sort_key) {in_order} AS next_key")
-    return placed.where("place = quota AND sort_key IS NOT NULL").collect()
 
 
 def held_out(rows: DataFrame, strata: Strata, draw: Draw, deviations: float = SEARCH_DEVIATIONS) -> Column:
@@ -101,83 +102,84 @@ def held_out(rows: DataFrame, strata: Strata, draw: Draw, deviations: float = SE
         return F.lit(False)
     while len(cutoffs := _find_cutoffs(rows, strata, draw, deviations)) < len(strata.sizes):
         deviations *= 4
-    last_tickets = {cutoff.stratum: int(cutoff.sort_key[:TICKET_DIGITS], 16) for cutoff in cutoffs}
-    held = F.expr(f"{draw.ticket} <= {strata.choose(last_tickets)}")
-    if any((cutoff.next_key or "")[:TICKET_DIGITS] == cutoff.sort_key[:TICKET_DIGITS] for cutoff in cutoffs):
-        # A cutoff falls between rows with the same ticket, and their full keys must decide.
-        last_key = F.expr(strata.choose({cutoff.stratum: f"'{cutoff.sort_key}'" for cutoff in cutoffs}))
-        return F.when(F.expr(f"{draw.ticket} = {strata.choose(last_tickets)}"), draw.sort_key() <= last_key).otherwise(held)
+    held = F.expr(f"{draw.ticket} <= {strata.choose({cutoff.stratum: cutoff.ticket for cutoff in cutoffs})}")
+    for cutoff in cutoffs:
+        if cutoff.surplus:
+            # Hashes that agree in all of the ticket's digits: the rest of the hash, then the id, must decide.
+            tied = rows.where((strata.number() == cutoff.stratum) & (F.col(draw.ticket) == cutoff.ticket))
+            in_order = sorted(tied.selectExpr(draw.digest, RATING_ID).collect())
+            held &= ~F.expr(RATING_ID).isin([rating_id for _, rating_id in in_order[-cutoff.surplus :]])
     return held
 
 
-@dataclass(frozen=True)
-class Holdout:
-    """The two sides of a draw. A ``held`` row is ``cold`` if its user or its item has no ``kept`` row."""
-
-    kept: DataFrame
-    held: DataFrame
+def hold_out(rows: DataFrame, draw: Draw) -> DataFrame:
+    """Add ``held`` to rows from :func:`identify`, stratifying by their own quartiles."""
+    return rows.withColumn("held", held_out(rows, find_strata(rows), draw))
 
-    @property
-    def known(self) -> DataFrame:
-        """The held-out rows that a model fitted on the kept rows can score."""
-        return self.held.where("NOT cold").drop("cold")
 
-    @property
-    def cold(self) -> DataFrame:
-        """The other held-out rows."""
-        return self.held.where("cold").drop("cold")
+def judge_held(drawn: DataFrame) -> DataFrame:
+    """The ``held`` rows, with ``cold`` true where the user or the item has no row that is not held.
 
-    def labelled(self, kept: str, known: str, cold: str) -> DataFrame:
-        """All rows with ``cold`` and a ``split`` column that holds the given names."""
-        held = self.held.withColumn("split", F.when(F.col("cold"), cold).otherwise(known))
-        return self.kept.withColumns({"cold": F.lit(False), "split": F.lit(kept)}).unionByName(held)
-
-    def stored(self) -> "Holdout":
-        """The same holdout with its joins done once. The kept side is only a filter and needs no copy."""
-        return replace(self, held=materialize(self.held))
+    This is judged once, and the rows that are not held, which are most, take no part in the join.
+    """
 
+    def wholly_held(kind: str) -> DataFrame:
+        return drawn.groupBy(f"{kind}_id").agg(F.bool_and("held").alias(f"cold_{kind}")).where(f"cold_{kind}")
 
-def hold_out(rows: DataFrame, draw: Draw) -> Holdout:
-    """Split rows from :func:`identify`. Coldness is judged once, and only the held-out rows are joined."""
-    drawn = rows.withColumn("held", held_out(rows, find_strata(rows), draw))
+    held = lookup_both(drawn.where("held"), wholly_held("item"), wholly_held("user"))
+    return held.selectExpr(*drawn.columns, "cold_item IS NOT NULL OR cold_user IS NOT NULL AS cold")
 
-    def only_held_out(key: str, flag: str) -> DataFrame:
-        return drawn.groupBy(key).agg(F.bool_and("held").alias(flag)).where(flag)
 
-    held = lookup_both(drawn.where("held"), only_held_out("item_id", "cold_item"), only_held_out("user_id", "cold_user"))
-    cold = F.isnotnull("cold_item") | F.isnotnull("cold_user")
-    return Holdout(drawn.where("NOT held").drop("held"), held.select(*rows.columns, cold.alias("cold")))
+def label_sides(drawn: DataFrame, kept: str, known: str, cold: str) -> DataFrame:
+    """All rows of a draw with ``cold`` and, in ``split``, the name given for their side."""
+    held = judge_held(drawn).withColumn("split", F.when(F.col("cold"), cold).otherwise(known))
+    return drawn.where("NOT held").withColumns({"cold": F.lit(False), "split": F.lit(kept)}).unionByName(held)
 
 
 @dataclass(frozen=True)
 class Splits:
-    """The four sets of a study, and ``dev``: everything but the validation set."""
+    """A validation set, and the development rows with ``held`` true for those drawn for testing."""
 
-    train: DataFrame
-    test: DataFrame
-    dropped: DataFrame
-    validation: DataFrame
     dev: DataFrame
-
-    NAMES = ("train", "test", "dropped", "validation")
+    validation: DataFrame
 
     @classmethod
     def of(cls, labelled: DataFrame) -> "Splits":
-        """The sets of a table with a ``split`` column."""
-        sets = {name: labelled.where(F.col("split") == name) for name in cls.NAMES}
-        return cls(**sets, dev=labelled.where(F.col("split") != "validation"))
+        """The sets of a table made by :meth:`labelled`."""
+        dev = labelled.where("split != 'validation'").withColumn("held", F.col("split") != "train")
+        return cls(dev.drop("split"), labelled.where("split = 'validation'").drop("split"))
+
+    def train(self) -> DataFrame:
+        """The development rows that were not drawn."""
+        return self.dev.where("NOT held").drop("held")
+
+    def drawn(self) -> DataFrame:
+        """The test rows and the dropped rows. Whatever skips rows it cannot score can use this and save a join."""
+        return self.dev.where("held").drop("held")
+
+    def test(self) -> DataFrame:
+        """The drawn rows whose user and item both occur in train."""
+        return judge_held(self.dev).where("NOT cold").drop("held", "cold")
 
     def labelled(self) -> DataFrame:
-        """Every rating once, with the name of its set in ``split``."""
-        return reduce(DataFrame.unionByName, (getattr(self, name).withColumn("split", F.lit(name)) for name in self.NAMES))
+        """Every rating once, with ``split`` one of train, test, dropped and validation."""
+        dev = label_sides(self.dev, kept="train", known="test", cold="dropped").drop("held", "cold")
+        return dev.unionByName(self.validation.withColumn("split", F.lit("validation")))
 
 
 def split_ratings(ratings: DataFrame, validation: Draw = VALIDATION_DRAW, test: Draw = TEST_DRAW) -> Splits:
-    """Draw a validation set, returning its cold rows; then a test set from the rest, dropping its cold rows."""
-    outer = hold_out(identify(ratings, [validation, test]), validation).stored()
-    dev = outer.kept.unionByName(outer.cold)
-    inner = hold_out(dev, test).stored()
-    return Splits(*map(with_rating_id, (inner.kept, inner.known, inner.cold, outer.known, dev)))
+    """Draw a validation set, returning its cold rows to development; then draw the test rows from the rest."""
+    spark, numbered = ratings.sparkSession, _with_tickets(ratings, [validation, test])
+    all_rows = write_scratch(numbered)
+    rows = spark.read.schema(numbered.schema).parquet(all_rows)
+    held = held_out(rows, find_strata(rows), validation)
+    judged = judge_held(rows.withColumn("held", held)).drop("held")
+    held_rows = write_scratch(judged)
+
+    # Reading both folders as one table gives the development set in a single scan, without copying it.
+    reader = spark.read.schema(judged.schema)
+    dev = hold_out(reader.parquet(all_rows, held_rows).where(F.coalesce("cold", ~held)), test)
+    return Splits(with_rating_id(dev, "held"), with_rating_id(reader.parquet(held_rows).where("NOT cold")))
 
 
 def pair_fold(folds: int) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starcast.operators.effects import DEFAULT_PENALTY
 from starcast.operators.splits import Splits
-from starcast.operators.sweeps import PENALTIES, as_trials, fit_grid, mark_best
+from starcast.operators.sweeps import PENALTIES, fit_grid, fit_items, mark_best
 
 
 def error_curves(splits: Splits, penalties: Sequence[float] = PENALTIES) -> DataFrame:
@@ -16,8 +16,9 @@ def error_curves(splits: Splits, penalties: Sequence[float] = PENALTIES) -> Data
     The curves ``mean``, ``item`` and ``item_user`` fit on train and score test. ``final`` fits item and user
     effects on all development rows and scores validation.
     """
-    fit = fit_grid(as_trials(splits.train, splits.dev), penalties, trials=(0, 1))
-    errors = fit.errors(as_trials(splits.test, splits.validation))
+    fitted = splits.dev.withColumn("trial", F.expr("explode(if(held, array(1), array(0, 1)))"))
+    scored = splits.drawn().withColumn("trial", F.lit(0)).unionByName(splits.validation.withColumn("trial", F.lit(1)))
+    errors = fit_grid(fitted, penalties, trials=(0, 1)).errors(scored)
     named = F.expr("if(trial = 0, map('mean', rmse_mean, 'item', rmse_item, 'item_user', rmse), map('final', rmse))")
     curves = errors.select(F.explode(named).alias("curve", "rmse"), "lam", "n_scored")
     return mark_best(curves.select("curve", "lam", "rmse", "n_scored"), by=["curve"])
@@ -83,7 +84,7 @@ def penalty_curve(train: DataFrame, test: DataFrame, penalties: Sequence[float]
 
 def item_penalty_curve(train: DataFrame, test: DataFrame, penalties: Sequence[float] = PENALTIES) -> DataFrame:
     """``lam, rmse, is_best`` of the model with item effects only."""
-    return mark_best(fit_grid(train, penalties).item_errors(test).select("lam", "rmse"))
+    return mark_best(fit_items(train).errors(test, penalties).select("lam", "rmse"))
 
 
 def chosen_penalty(curve: DataFrame) -> float:
@@ -92,10 +93,10 @@ def chosen_penalty(curve: DataFrame) -> float:
 
 
 def predictions_side_by_side(train: DataFrame, test: DataFrame, lam: float = DEFAULT_PENALTY) -> DataFrame:
-    """Add to each test row the predictions of the mean, item and item-and-user models, plain and shrunk."""
+    """The scorable test rows with the predictions of the mean, item and item-and-user models, plain and shrunk."""
     fit = fit_grid(train, (0.0, lam))
     predictions = {"pred_mean": F.col("mu")}
     for prefix, penalty in (("pred", 0.0), ("pred_reg", lam)):
         predictions[f"{prefix}_item"] = F.col("mu") + fit.item_effect(penalty)
         predictions[f"{prefix}_item_user"] = predictions[f"{prefix}_item"] + fit.user_effect(penalty)
-    return fit.attach(test).withColumns(predictions).select(*test.columns, *predictions)
+    return fit.scorable(test).withColumns(predictions).select(*test.columns, *predictions)

@@ -2,12 +2,11 @@
 
 An item's effect at any penalty follows from its count and sum. A user's effect depends on the item effects of
 the same penalty, so each user carries one residual sum per penalty. The ratings are joined and shuffled once
-for the whole grid. Training sets are told apart by a ``trial`` column: a fold, a seed or a year.
+for the whole grid. Several training sets are told apart by an integer ``trial`` column: a fold, seed or year.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,37 +28,70 @@ def penalty_grid(start: float = 0.0, stop: float = 10.0, step: float = 0.25) ->
 PENALTIES = penalty_grid()
 
 
-def as_trials(*sets: DataFrame) -> DataFrame:
-    """Stack sets of ratings, numbering them from 0 in ``trial``."""
-    numbered = (rows.select(F.lit(trial).alias("trial"), *PAIR, "rating") for trial, rows in enumerate(sets))
-    return reduce(DataFrame.unionByName, numbered)
+def _doubles(values: Sequence[float]) -> str:
+    return f"array({', '.join(f'{float(value)!r}D' for value in values)})"
 
 
-def _with_trial(rows: DataFrame) -> DataFrame:
-    return rows if "trial" in rows.columns else rows.withColumn("trial", F.lit(0))
+def _on_grid(sums: DataFrame, grid: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per point of a small ``grid``, with its other columns and those of ``sums``, null where it has none."""
+    both = sums.unionByName(grid, allowMissingColumns=True)
+    return both.groupBy(*keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in both.columns if name not in keys))
 
 
-def _doubles(values: Sequence[float]) -> Column:
-    return F.expr(f"array({', '.join(f'{float(value)!r}D' for value in values)})")
+@dataclass(frozen=True)
+class ItemFit:
+    """The item side of every trial: ``items`` has the ``by`` columns, ``item_id, n_i`` and ``s = sum(rating - mu)``."""
+
+    by: Sequence[str]
+    n_train: Mapping[int, int]
+    means: Mapping[int, float]
+    items: DataFrame
+
+    def with_mean(self, rows: DataFrame) -> DataFrame:
+        """Add ``mu``, the mean of a row's trial. With a single training set, that is trial 0."""
+        means = ", ".join(f"{trial}, {mean!r}D" for trial, mean in self.means.items())
+        rows = rows if self.by else rows.withColumn("trial", F.lit(0))
+        return rows.withColumn("mu", F.expr(f"cast(map({means}) AS map<int, double>)[trial]"))
+
+    def curves(self, terms: DataFrame, penalties: Sequence[float], errors: Sequence[str]) -> DataFrame:
+        """Turn ``trial, step, n_scored`` rows with sums of squares into root mean squares per trial and penalty."""
+        spark, keys = terms.sparkSession, ("trial", "step")
+        points = [(trial, step, n, 0) for trial, n in self.n_train.items() for step in range(len(penalties))]
+        totals = _on_grid(terms, small_table(spark, points, "trial int, step int, n_train bigint, n_scored bigint"), keys)
+        roots = [f"sqrt(try_divide({name}, n_scored)) AS {name}" for name in errors]
+        return totals.selectExpr("trial", f"{_doubles(penalties)}[step] AS lam", "n_train", "n_scored", *roots)
+
+    def errors(self, test: DataFrame, penalties: Sequence[float] = PENALTIES) -> DataFrame:
+        """``trial, lam, n_train, n_scored, rmse`` of ``mu + b_i`` over the rows whose item was fitted.
+
+        All of an item's test rows get one prediction, so their mean and variance stand in for them.
+        """
+        keys = [*self.by, "item_id"]
+        tested = test.groupBy(*keys).agg(*map(F.expr, ("count(1) AS m", "avg(rating) AS mean", "var_pop(rating) AS variance")))
+        terms = (
+            self.with_mean(tested.join(self.items, keys))
+            .selectExpr("*", f"posexplode({_doubles(penalties)}) AS (step, lam)")
+            .groupBy("trial", "step")
+            .agg(F.expr("sum(m) AS n_scored"), F.expr("sum(m * (variance + pow(mean - mu - s / (n_i + lam), 2))) AS rmse"))
+        )
+        return self.curves(terms, penalties, ["rmse"])
 
 
 @dataclass(frozen=True)
 class GridFit:
-    """Models for every trial and penalty.
-
-    ``items`` has ``trial, item_id, n_i, s`` with ``s = sum(rating - mu)``. ``users`` has ``trial, user_id, n_u``
-    and ``sums``, the ``sum(rating - mu - b_i)`` at each penalty. ``mu`` gives a row the mean of its trial.
-    """
+    """Both sides. ``users`` has ``user_id, n_u`` and ``sums``, the ``sum(rating - mu - b_i)`` at each penalty."""
 
+    item_side: ItemFit
     penalties: Sequence[float]
-    n_train: Mapping[int, int]
-    mu: Column
-    items: DataFrame
     users: DataFrame
 
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """Add what :meth:`item_effect` and :meth:`user_effect` need; nulls for an item or user not fitted."""
-        return lookup_both(_with_trial(rows), self.items, self.users, by=["trial"]).withColumn("mu", self.mu)
+    def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        """Add what the effects and predictions below need; nulls for an item or a user that was not fitted."""
+        return self.item_side.with_mean(lookup_both(rows, self.item_side.items, self.users, how, self.item_side.by))
+
+    def scorable(self, rows: DataFrame) -> DataFrame:
+        """Like :meth:`attach`, keeping only the rows whose item and user were both fitted."""
+        return self.attach(rows, "inner")
 
     def item_effect(self, lam: float) -> Column:
         """``b_i`` of an attached row."""
@@ -75,54 +107,19 @@ class GridFit:
 
     def _remainders(self, test: DataFrame) -> DataFrame:
         """Each scorable row once per penalty: ``centred`` on the mean, and its ``remainder`` after the item."""
-        per_penalty = F.arrays_zip(_doubles(self.penalties).alias("lam"), F.col("sums").alias("user_sum"))
         return (
-            self.attach(test)
-            .where("n_i IS NOT NULL AND n_u IS NOT NULL")
-            .select("trial", "n_i", "s", "n_u", F.expr("rating - mu AS centred"), F.inline(per_penalty))
-            .withColumn("remainder", F.expr("centred - s / (n_i + lam)"))
+            self.scorable(test)
+            .selectExpr("trial", "n_i", "s", "n_u", "rating - mu AS centred", "posexplode(sums) AS (step, user_sum)")
+            .selectExpr("*", f"{_doubles(self.penalties)}[step] AS lam")
+            .selectExpr("*", "centred - s / (n_i + lam) AS remainder")
         )
 
-    def _on_full_grid(self, errors: DataFrame) -> DataFrame:
-        """Give every trial and penalty a row, also where nothing could be scored."""
-        points = [(trial, lam, n) for trial, n in self.n_train.items() for lam in self.penalties]
-        grid = small_table(errors.sparkSession, points, "trial int, lam double, n_train bigint")
-        return grid.coalesce(1).join(F.broadcast(errors), ["trial", "lam"], "left").fillna(0, "n_scored")
-
     def errors(self, test: DataFrame) -> DataFrame:
-        """``trial, lam, n_train, n_scored, rmse_mean, rmse_item, rmse`` over the rows with both effects fitted."""
-        errors = (
-            self._remainders(test)
-            .groupBy("trial", "lam")
-            .agg(
-                F.count("*").alias("n_scored"),
-                F.expr("sqrt(avg(centred * centred)) AS rmse_mean"),
-                F.expr("sqrt(avg(remainder * remainder)) AS rmse_item"),
-                F.expr("sqrt(avg(pow(remainder - user_sum / (n_u + lam), 2))) AS rmse"),
-            )
-        )
-        return self._on_full_grid(errors)
-
-    def item_errors(self, test: DataFrame) -> DataFrame:
-        """``trial, lam, n_train, n_scored, rmse`` of ``mu + b_i``, with no work on users.
-
-        All of an item's test rows get one prediction, so their mean and variance stand in for them.
-        """
-        spread = (
-            _with_trial(test)
-            .groupBy("trial", "item_id")
-            .agg(F.count("*").alias("m"), F.avg("rating").alias("mean"), F.var_pop("rating").alias("variance"))
-        )
-        errors = (
-            spread.join(self.items, ["trial", "item_id"])
-            .withColumns({"mu": self.mu, "lam": F.explode(_doubles(self.penalties))})
-            .groupBy("trial", "lam")
-            .agg(
-                F.sum("m").alias("n_scored"),
-                F.expr("sqrt(sum(m * (variance + pow(mean - mu - s / (n_i + lam), 2))) / sum(m)) AS rmse"),
-            )
-        )
-        return self._on_full_grid(errors)
+        """``trial, lam, n_train, n_scored, rmse_mean, rmse_item, rmse`` over the scorable rows."""
+        errors = {"rmse_mean": "centred", "rmse_item": "remainder", "rmse": "(remainder - user_sum / (n_u + lam))"}
+        squares = [F.expr(f"sum({error} * {error}) AS {name}") for name, error in errors.items()]
+        terms = self._remainders(test).groupBy("trial", "step").agg(F.count("*").alias("n_scored"), *squares)
+        return self.item_side.curves(terms, self.penalties, list(errors))
 
     def errors_by_two_penalties(self, test: DataFrame) -> DataFrame:
         """``lam_item, lam_user, rmse`` for every combination of an item penalty and a user penalty.
@@ -130,45 +127,45 @@ class GridFit:
         The user penalty enters the squared error only through ``n_u + lam_user``. Three sums per item penalty
         and value of ``n_u`` therefore give the whole surface, without scoring any row at every combination.
         """
-        moments = (
+        sums = ("count(1) AS m", "sum(remainder * remainder) AS rr", "sum(remainder * user_sum) AS ru", "sum(user_sum * user_sum) AS uu")
+        terms = (
             self._remainders(test)
             .groupBy(F.col("lam").alias("lam_item"), "n_u")
-            .agg(
-                F.count("*").alias("m"),
-                F.expr("sum(remainder * remainder) AS rr"),
-                F.expr("sum(remainder * user_sum) AS ru"),
-                F.expr("sum(user_sum * user_sum) AS uu"),
-            )
-        )
-        surface = (
-            moments.withColumn("lam_user", F.explode(_doubles(self.penalties)))
-            .withColumn("squares", F.expr("rr - 2 * ru / (n_u + lam_user) + uu / pow(n_u + lam_user, 2)"))
-            .groupBy("lam_item", "lam_user")
-            .agg(F.expr("sqrt(greatest(sum(squares), 0) / sum(m)) AS rmse"))
+            .agg(*map(F.expr, sums))
+            .selectExpr("*", f"explode({_doubles(self.penalties)}) AS lam_user")
+            .selectExpr("lam_item", "lam_user", "m", "rr - 2 * ru / (n_u + lam_user) + uu / pow(n_u + lam_user, 2) AS squares")
         )
         points = [(lam_item, lam_user) for lam_item in self.penalties for lam_user in self.penalties]
         grid = small_table(test.sparkSession, points, "lam_item double, lam_user double")
-        return grid.coalesce(1).join(F.broadcast(surface), ["lam_item", "lam_user"], "left")
+        return _on_grid(terms, grid, grid.columns).selectExpr(*grid.columns, "sqrt(greatest(squares, 0) / m) AS rmse")
 
 
-def fit_grid(train: DataFrame, penalties: Sequence[float] = PENALTIES, trials: Sequence[int] = (0,)) -> GridFit:
-    """Fit every penalty on every one of ``trials``. Rows without a ``trial`` column form trial 0."""
-    penalties = tuple(dict.fromkeys(map(float, penalties)))
-    train = _with_trial(train).select("trial", *PAIR, "rating")
+def fit_items(train: DataFrame, trials: Sequence[int] | None = None) -> ItemFit:
+    """Summarise one training set by item, or each of the ``trials`` that its ``trial`` column names."""
+    by, trials = (["trial"], trials) if trials else ([], [0])
 
     def per_trial(column: str) -> Column:
-        return F.expr(f"array({', '.join(f'sum(if(trial = {trial}, {column}, 0))' for trial in trials)})")
+        sums = [f"sum(if(trial = {trial}, {column}, 0))" if by else f"sum({column})" for trial in trials]
+        return F.expr(f"array({', '.join(sums)})")
+
+    totals, overall = materialize_measured(item_sums(train, by), n=per_trial("n_i"), total=per_trial("total"))
+    n_train = {trial: n or 0 for trial, n in zip(trials, overall["n"])}
+    means = {trial: total / n_train[trial] for trial, total in zip(trials, overall["total"]) if n_train[trial]}
+    items = ItemFit(by, n_train, means, totals).with_mean(totals).selectExpr(*by, "item_id", "n_i", "total - n_i * mu AS s")
+    return ItemFit(by, n_train, means, items)
 
-    totals, overall = materialize_measured(item_sums(train, ["trial"]), n=per_trial("n_i"), total=per_trial("total"))
-    means = [f"{trial}, {total / n!r}D" for trial, n, total in zip(trials, overall["n"], overall["total"]) if n]
-    mu = F.expr(f"cast(map({', '.join(means)}) AS map<int, double>)[trial]")
-    items = totals.select("trial", "item_id", "n_i", (F.col("total") - F.col("n_i") * mu).alias("s"))
 
-    rows = lookup(train, items, ["trial", "item_id"])
-    rows = rows.select("trial", "user_id", "n_i", "s", (F.col("rating") - mu).alias("centred"))
+def fit_grid(train: DataFrame, penalties: Sequence[float] = PENALTIES, trials: Sequence[int] | None = None) -> GridFit:
+    """Fit item and user effects at every penalty, on one training set or on each of several ``trials``."""
+    penalties = tuple(dict.fromkeys(map(float, penalties)))
+    item_side = fit_items(train, trials)
+    by = item_side.by
+    train = train.select(*by, *PAIR, "rating")
+    rows = item_side.with_mean(lookup(train, item_side.items, [*by, "item_id"]))
+    rows = rows.selectExpr(*by, "user_id", "double(n_i) AS n_i", "s", "rating - mu AS centred")
     remainders = [f"centred - s / (n_i + {lam!r}D)" for lam in penalties]
-    users = sum_vectors(rows, ["trial", "user_id"], {"sums": remainders}, keys_of=train).withColumnRenamed("n", "n_u")
-    return GridFit(penalties, {trial: n or 0 for trial, n in zip(trials, overall["n"])}, mu, items, users)
+    users = sum_vectors(rows, [*by, "user_id"], {"sums": remainders}, keys_of=train)
+    return GridFit(item_side, penalties, users.withColumnRenamed("n", "n_u"))
 
 
 def mark_best(curves: DataFrame, by: Sequence[str] = (), settings: Sequence[str] = ("lam",)) -> DataFrame:

@@ -48,4 +48,4 @@ def joint_effects_fit(spark: SparkSession, data_dir: str, lam: float = DEFAULT_P
 def predict_test_ratings(spark: SparkSession, data_dir: str, lam: float = DEFAULT_PENALTY) -> DataFrame:
     """Put each test rating beside its prediction by the mean, item and item-and-user models, plain and shrunk."""
     splits = split_ratings(read_history(spark, data_dir))
-    return predictions_side_by_side(splits.train, splits.test.drop("rated_at"), lam)
+    return predictions_side_by_side(splits.train(), splits.drawn().drop("rated_at"), lam)

@@ -20,7 +20,7 @@ def train_and_save_model(spark: SparkSession, data_dir: str, output_dir: str | N
     Returns the mean and every effect as loaded back from the folder.
     """
     splits = split_ratings(read_history(spark, data_dir))
-    curve = materialize(penalty_curve(splits.train, splits.test))
+    curve = materialize(penalty_curve(splits.train(), splits.drawn()))
     tables = {**fit_effects(splits.dev, chosen_penalty(curve)).tables(), "tuning_curve": curve}
     model = EffectModel.load(save_tables(spark, output_folder(spark, output_dir, "model"), tables))
     return model.parameters().withColumn("lam", F.lit(model.lam))

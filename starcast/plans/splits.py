@@ -12,6 +12,7 @@ from starcast.operators.splits import (
     hold_out,
     identify,
     is_stable_holdout,
+    label_sides,
     split_ratings,
     with_rating_id,
 )
@@ -48,14 +49,14 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_return_cold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside a 10% validation set; drawn rows with an otherwise unseen user or movie return to development."""
-    holdout = hold_out(identify(read_history(spark, data_dir), [VALIDATION_DRAW]), VALIDATION_DRAW)
-    return with_rating_id(holdout.labelled(kept="dev", known="validation", cold="dev"), "split", F.col("cold").alias("returned"))
+    drawn = hold_out(identify(read_history(spark, data_dir), [VALIDATION_DRAW]), VALIDATION_DRAW)
+    return with_rating_id(label_sides(drawn, kept="dev", known="validation", cold="dev"), "split", F.col("cold").alias("returned"))
 
 
 def holdout_drop_cold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split 80/20 into train and test; drawn rows whose user or movie is not in train are labelled dropped."""
-    holdout = hold_out(identify(read_history(spark, data_dir), [TEST_DRAW]), TEST_DRAW)
-    return with_rating_id(holdout.labelled(kept="train", known="test", cold="dropped"), "split")
+    drawn = hold_out(identify(read_history(spark, data_dir), [TEST_DRAW]), TEST_DRAW)
+    return with_rating_id(label_sides(drawn, kept="train", known="test", cold="dropped"), "split")
 
 
 def nested_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

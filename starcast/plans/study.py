@@ -52,7 +52,7 @@ def _curve_tables(saved: SavedTables) -> dict[str, DataFrame]:
 
 def _model_tables(saved: SavedTables) -> dict[str, DataFrame]:
     curves = saved["tuning_curves"]
-    model = fit_effects(Splits.of(saved["splits"]).train, chosen_penalty(curves.where("curve = 'item_user'")))
+    model = fit_effects(Splits.of(saved["splits"]).train(), chosen_penalty(curves.where("curve = 'item_user'")))
     return {**model.tables(), "scores": compare_models(curves)}
 
 
@@ -60,7 +60,7 @@ def _exhibit_tables(saved: SavedTables) -> dict[str, DataFrame]:
     totals = ItemTotals.load(saved)
     return {
         "item_effect_histogram": exhibits.item_effect_bins(totals),
-        "user_mean_histogram": exhibits.user_mean_bins(Splits.of(saved["splits"]).train),
+        "user_mean_histogram": exhibits.user_mean_bins(Splits.of(saved["splits"]).train()),
         "shrinkage": exhibits.shrinkage(totals),
         "top_items": exhibits.best_items(totals, saved["titles"]),
     }

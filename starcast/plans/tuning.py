@@ -23,13 +23,13 @@ __all__ = [
 def sweep_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the test error of the movie-effect model at every penalty of the grid, and mark the best."""
     splits = split_ratings(read_history(spark, data_dir))
-    return item_penalty_curve(splits.train, splits.test)
+    return item_penalty_curve(splits.train(), splits.test())
 
 
 def sweep_item_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the test error of the movie-and-user model at every shared penalty of the grid, and mark the best."""
     splits = split_ratings(read_history(spark, data_dir))
-    return penalty_curve(splits.train, splits.test)
+    return penalty_curve(splits.train(), splits.drawn())
 
 
 def tuning_curves(spark: SparkSession, data_dir: str) -> DataFrame:

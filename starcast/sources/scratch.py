@@ -41,12 +41,17 @@ def _scratch_folder(spark: SparkSession, parent: str) -> str:
     return create_temporary_folder(spark, parent)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and return them as a table that lasts as long as the application."""
+def write_scratch(rows: DataFrame) -> str:
+    """Write ``rows`` to a new folder that lasts as long as the application, and return that folder."""
     spark = rows.sparkSession
     folder = f"{_scratch_folder(spark, checkpoint_dir(spark))}/{uuid.uuid4().hex}"
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return folder
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and return them as a stored table."""
+    return rows.sparkSession.read.schema(rows.schema).parquet(write_scratch(rows))
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:

@@ -1,0 +1,30 @@
+"""Brute-force checks of results that have no single right answer."""
+
+import numpy as np
+import pandas as pd
+
+
+def check_clusters(members, vectors, k):
+    """``members`` and ``vectors`` are indexed by id. Clusters must be numbered in order, stable and compact."""
+    members = members.sort_index()
+    assert list(members.index) == list(vectors.index)
+    assert list(members.cluster_id.unique()) == list(range(1, k + 1))
+    means = vectors.groupby(members.cluster_id).mean().to_numpy()
+    distances = np.linalg.norm(vectors.to_numpy()[:, None] - means, axis=2)
+    assert np.allclose(members.distance, distances[np.arange(len(members)), members.cluster_id - 1])
+    assert (members.distance <= distances.min(axis=1) + 1e-9).mean() >= 0.95
+    assert (members.distance**2).sum() <= 0.85 * ((vectors - vectors.mean()) ** 2).to_numpy().sum()
+
+
+def check_nearest(found, vectors, recall, k=10):
+    """Similarities must be exact and in order, and ``recall`` of them as good as the true ``k``-th best."""
+    vectors = pd.DataFrame(vectors)
+    unit = vectors.to_numpy() / np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosines = unit @ unit.T
+    np.fill_diagonal(cosines, -np.inf)
+    found = found.sort_values(["id", "rank"])
+    rows, columns = vectors.index.get_indexer(found.id), vectors.index.get_indexer(found.neighbour_id)
+    assert np.allclose(found.similarity, cosines[rows, columns]) and not found.duplicated(["id", "neighbour_id"]).any()
+    assert (found["rank"] == found.groupby("id").cumcount() + 1).all() and found["rank"].max() == k
+    assert found.groupby("id").similarity.diff().max() <= 1e-9
+    assert (found.similarity >= np.sort(cosines)[rows, -k] - 1e-9).sum() >= recall * k * len(vectors)

@@ -1,6 +1,9 @@
 """Helpers for building input tables and comparing results."""
 
 import contextlib
+import importlib
+import importlib.util
+import io
 import math
 from pathlib import Path
 
@@ -8,6 +11,8 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from starcast.__main__ import all_jobs
+from starcast.plans.shared_sql import EVENTS, GENRES, HISTORY, model, scored
 from starcast.sources.tables import SCHEMAS
 
 ARROW_TYPES = {
@@ -89,3 +94,35 @@ def session_settings(spark, settings):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def sql_frame(data_dir, select):
+    """As a pandas frame, a query over ``history``, ``feed``, their additive model and ``scored`` history."""
+    return run_sql(data_dir, f"WITH {HISTORY}, {EVENTS}, {GENRES}, {model()}, {scored('history')} {select}").to_pandas()
+
+
+def stated_in_sql():
+    """For every job that has a SQL statement beside it, the job and the statement by the job's name."""
+    found = {}
+    for name, job in all_jobs().items():
+        if importlib.util.find_spec(f"{job.__module__}_sql"):
+            statement = getattr(importlib.import_module(f"{job.__module__}_sql"), name.upper(), None)
+            if statement:
+                found[name] = job, statement
+    return found
+
+
+def frame(result):
+    """A DataFrame as a pandas frame."""
+    return result.toArrow().to_pandas()
+
+
+def rms(values):
+    return math.sqrt((values**2).mean())
+
+
+def plan_of(result):
+    """The physical plan as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue()
