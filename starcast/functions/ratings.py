@@ -15,6 +15,10 @@ STAR_VALUES = tuple(half_stars / 2 for half_stars in range(1, 11))
 SCORE_DECIMALS = 9
 
 
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value
+
+
 def is_finite(value: Column | str) -> Column:
     """False for NaN and the infinities, null for null."""
     return F.abs(value) < math.inf
@@ -26,8 +30,9 @@ def is_usable() -> Column:
 
 
 def comparable(score: Column | str) -> Column:
-    """A score cut to the precision at which scores are ranked."""
-    return F.round(score, SCORE_DECIMALS)
+    """A score at the precision at which scores are ranked. Plain arithmetic is far cheaper here than decimals."""
+    scale = 10.0**SCORE_DECIMALS
+    return F.rint(_column(score) * scale) / scale
 
 
 def best_first(score: Column | str, tie_break: str = "item_id") -> list[Column]:
@@ -42,7 +47,7 @@ def shrunk_mean(value: Column | str, lam: float) -> Column:
 
 def rmse(predicted: Column | str, actual: str = "rating") -> Column:
     """Aggregate: root mean squared error over the rows that have a prediction."""
-    error = F.col(actual) - (F.col(predicted) if isinstance(predicted, str) else predicted)
+    error = F.col(actual) - _column(predicted)
     return F.sqrt(F.avg(error * error))
 
 

@@ -17,6 +17,7 @@ from starcast.operators.study import METHODS, chosen_penalty, compare_models, er
 from starcast.plans.ingest import archive_tables
 from starcast.sources import text
 from starcast.sources.archives import read_archives
+from starcast.sources.filesystem import input_files
 from starcast.sources.scratch import output_folder
 from starcast.sources.store import MissingTableError, SavedTables, load_tables, save_tables
 from starcast.sources.tables import read_history, read_table
@@ -106,7 +107,7 @@ def full_analysis_run(spark: SparkSession, archive_dir: str, output_dir: str | N
         "describe": _exhibit_tables,
     }
     saved = load_tables(spark, output_folder(spark, output_dir, "study"))
-    return _run_stages(saved, stages, f"{len(files.inputFiles())} files, digest {listing}")["scores"]
+    return _run_stages(saved, stages, f"{len(input_files(files))} files, digest {listing}")["scores"]
 
 
 def save_analysis(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

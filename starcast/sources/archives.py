@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from starcast.sources.filesystem import input_files
 from starcast.sources.tables import small_table
 from starcast.sources.text import source_file_name
 
@@ -52,7 +53,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 def archive_names(archives: DataFrame) -> DataFrame:
     """``file_name`` of every file behind :func:`read_archives`, also of the empty ones that Spark gives no row."""
-    names = [(unquote(posixpath.basename(location)),) for location in archives.inputFiles()]
+    names = [(unquote(posixpath.basename(location)),) for location in input_files(archives)]
     return small_table(archives.sparkSession, names, "file_name string")
 
 

@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, location: str):
@@ -18,6 +18,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(path)]
 
 
+def input_files(rows: DataFrame) -> list[str]:
+    """Like ``rows.inputFiles()``, but fetched in one call to the JVM instead of two for every file."""
+    jvm = rows.sparkSession._jvm
+    return jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(rows._jdf.inputFiles()).mkString("\n").splitlines()
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small UTF-8 file."""
     system, path = _locate(spark, location)
