@@ -29,10 +29,11 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(metavar="JOB")
     for name, job in sorted(all_jobs().items()):
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
-        command.add_argument("--save-result", metavar="FOLDER", help="write the whole result to this new Parquet folder")
+        command.add_argument("--save-result", metavar="FOLDER", help="write the whole result there as Parquet")
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             if parameter.default is parameter.empty:
                 command.add_argument(parameter.name)

@@ -14,12 +14,14 @@ def _listed(movies: DataFrame) -> DataFrame:
 def one_row_per_item(movies: DataFrame) -> DataFrame:
     """``item_id, title, genres`` from each id's least row by title, then genres, with nulls last."""
     order = F.struct(F.isnull("title").alias("no_title"), "title", F.isnull("genres").alias("no_genres"), "genres")
-    return _listed(movies).groupBy("item_id").agg(F.min(order).alias("row")).select("item_id", "row.title", "row.genres")
+    least = _listed(movies).groupBy("item_id").agg(F.min(order).alias("row"))
+    return least.select("item_id", "row.title", "row.genres")
 
 
 def with_titles(rows: DataFrame, movies: DataFrame, keys_of: DataFrame | None = None) -> DataFrame:
     """Add ``title``, the item's least non-null title. No row is added or lost."""
-    return lookup(rows, _listed(movies).groupBy("item_id").agg(F.min("title").alias("title")), "item_id", keys_of=keys_of)
+    titles = _listed(movies).groupBy("item_id").agg(F.min("title").alias("title"))
+    return lookup(rows, titles, "item_id", keys_of=keys_of)
 
 
 def rated_titles(ratings: DataFrame, movies: DataFrame) -> DataFrame:

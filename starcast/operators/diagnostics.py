@@ -11,7 +11,7 @@ from starcast.operators.effects import DEFAULT_PENALTY, EffectModel
 from starcast.operators.ordering import top
 from starcast.operators.skew import lookup
 from starcast.operators.sweeps import fit_grid
-from starcast.sources.scratch import materialize
+from starcast.sources.scratch import materialize, materialize_measured
 
 EXTRA_EFFECTS = ("genres", "release_year", "month")
 
@@ -44,7 +44,8 @@ def errors_by_support(history: DataFrame, ratings: DataFrame, lam: float = DEFAU
     return (
         fit.attach(ratings)
         .groupBy(
-            F.zeroifnull(power_band("n_i", 10)).alias("item_band"), F.zeroifnull(power_band("n_u", 10)).alias("user_band")
+            F.zeroifnull(power_band("n_i", 10)).alias("item_band"),
+            F.zeroifnull(power_band("n_u", 10)).alias("user_band"),
         )
         .agg(
             F.count("*").alias("n"),
@@ -77,6 +78,29 @@ def calibration(model: EffectModel, ratings: DataFrame, step: float = 0.5) -> Da
     )
 
 
+def item_drift(model: EffectModel, ratings: DataFrame, movies: DataFrame, alarm: float = 3.0) -> DataFrame:
+    """Per item, the mean error on its scorable new ratings, and whether that is ``alarm`` standard errors from 0.
+
+    The standard error allows for the noise in both the new ratings and the fitted effect.
+    """
+    errors = model.score(ratings).where(F.isnotnull("pred")).withColumn("error", F.expr("rating - pred"))
+    sums = ("count(1) AS n_new", "avg(error) AS mean_error", "sum(error * error) AS squares")
+    items, overall = materialize_measured(
+        errors.groupBy("item_id", "n_i").agg(*map(F.expr, sums)), rmse=F.expr("sqrt(sum(squares) / sum(n_new))")
+    )
+    standard_error = (overall["rmse"] or 0.0) * F.sqrt(1 / F.col("n_new") + 1 / (F.col("n_i") + model.lam))
+    z_score = F.zeroifnull(F.try_divide("mean_error", standard_error))
+    return with_titles(items, movies).select(
+        "item_id",
+        "title",
+        "n_i",
+        "n_new",
+        "mean_error",
+        z_score.alias("z_score"),
+        (F.abs(z_score) >= alarm).alias("drifting"),
+    )
+
+
 def stagewise_errors(
     model: EffectModel, history: DataFrame, ratings: DataFrame, movies: DataFrame, extra: Sequence[str] = EXTRA_EFFECTS
 ) -> DataFrame:

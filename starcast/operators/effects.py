@@ -151,7 +151,7 @@ def fit_effects(ratings: DataFrame, lam: float = DEFAULT_PENALTY, totals: ItemTo
     items = totals.effects(lam)
     remainder = F.col("rating") - _number(totals.mu) - F.col("b_i")
     users = (
-        lookup(ratings.select(*PAIR, "rating"), items.select("item_id", "b_i"), "item_id")
+        lookup(ratings, items.select("item_id", "b_i"), "item_id")
         .groupBy("user_id")
         .agg(F.count("*").alias("n_u"), shrunk_mean(remainder, lam).alias("b_u"))
     )

@@ -1,52 +1,67 @@
 """Item and user effects at the true optimum of the penalised squared error."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.ratings import PAIR
-from starcast.operators.effects import DEFAULT_PENALTY, EffectModel, fit_effects, item_totals
+from starcast.operators.effects import DEFAULT_PENALTY, EffectModel, fit_effects
 from starcast.operators.linalg import RatingMatrix
 from starcast.sources.scratch import materialize, materialize_measured
 
 
+def _conjugate_gradients(
+    state: DataFrame, respond: Callable[[DataFrame], DataFrame], diagonal: Column, tolerance: float
+) -> DataFrame:
+    """Add the ``shift`` that solves ``S shift = gap``, to within ``tolerance`` times ``diagonal`` in every row.
+
+    ``respond`` stands for the positive definite matrix: it adds ``response``, which is ``S direction``.
+    """
+    gap, direction, response = F.col("gap"), F.col("direction"), F.col("response")
+    move = gap / diagonal
+    progress = {"energy": F.sum(gap * move), "largest_move": F.zeroifnull(F.max(F.abs(move)))}
+
+    state, now = materialize_measured(state.withColumns({"shift": F.lit(0.0), "direction": move}), **progress)
+    while now["largest_move"] > tolerance:
+        state, along = materialize_measured(respond(state), curvature=F.sum(direction * response))
+        step = now["energy"] / along["curvature"]
+        state = state.withColumns({"shift": F.col("shift") + step * direction, "gap": gap - step * response})
+        before, now = now, state.agg(*(measure.alias(name) for name, measure in progress.items())).first()
+        state = state.withColumn("direction", move + now["energy"] / before["energy"] * direction)
+    return state
+
+
 def fit_jointly(ratings: DataFrame, lam: float = DEFAULT_PENALTY, tolerance: float = 8e-4) -> EffectModel:
     """Minimise the squared error plus ``lam`` times all squared effects, around a fixed mean.
 
-    Given the item effects, the best user effects are known exactly. Eliminating them leaves a linear system in
-    the item effects alone, which preconditioned conjugate gradients solve, starting from the one-pass fit, in
-    about half the passes that alternating between the two sides takes. The iteration ends once refitting any
-    single item would move it by at most ``tolerance``.
+    Given the item effects, the best user effects are known exactly. Eliminating them leaves a linear system for
+    how far each item effect lies from the one-pass fit. Conjugate gradients solve it in about half the passes
+    that alternating between the two sides takes, until refitting any item would move it by at most ``tolerance``.
     """
     if lam <= 0:
         raise ValueError("the joint optimum is unique only for a positive penalty")
-    totals = item_totals(ratings)
-    start = fit_effects(ratings, lam, totals).stored()
+    start = fit_effects(ratings, lam).stored()
     item_weight, user_weight = F.col("n_i") + float(lam), F.col("n_u") + float(lam)
-    product, gap, direction = F.get("vector", 0), F.col("gap"), F.col("direction")
-    move = gap / item_weight
-    progress = {"energy": F.sum(gap * move), "largest_move": F.max(F.abs(move))}
+    summed = F.get("vector", 0)
 
     with RatingMatrix(ratings.select(*PAIR, F.lit(1.0).alias("value"))) as matrix:
 
-        def to_users(items: DataFrame, value) -> DataFrame:
+        def sum_over_items(items: DataFrame, value: Column | str) -> DataFrame:
             return matrix.times(items.withColumn("vector", F.array(value)), 1).join(start.users, "user_id")
 
-        def to_items(users: DataFrame, value, items: DataFrame) -> DataFrame:
+        def sum_over_users(users: DataFrame, value: Column | str, items: DataFrame) -> DataFrame:
             return matrix.transposed_times(users.withColumn("vector", F.array(value)), 1).join(items, "item_id")
 
+        def respond(items: DataFrame) -> DataFrame:
+            echoed = sum_over_users(sum_over_items(items, "direction"), summed / user_weight, items)
+            return echoed.withColumn("response", item_weight * F.col("direction") - summed).drop("vector")
+
         # The one-pass item effects ignore the users, so each item starts off by the sum of its users' effects.
-        state = to_items(start.users, "b_u", start.items).withColumns({"gap": -product, "shift": F.lit(0.0)})
-        state, now = materialize_measured(state.withColumn("direction", move).drop("vector"), **progress)
-        while (now["largest_move"] or 0.0) > tolerance:
-            echoed = to_items(to_users(state, direction), product / user_weight, state)
-            echoed = echoed.withColumn("response", item_weight * direction - product).drop("vector")
-            state, along = materialize_measured(echoed, curvature=F.sum(direction * F.col("response")))
-            step = now["energy"] / along["curvature"]
-            state = state.withColumns({"shift": F.col("shift") + step * direction, "gap": gap - step * F.col("response")})
-            before, now = now, state.agg(*(value.alias(name) for name, value in progress.items())).first()
-            state = state.withColumn("direction", move + now["energy"] / before["energy"] * direction)
-
-        users = to_users(state, "shift").select("user_id", "n_u", (F.col("b_u") - product / user_weight).alias("b_u"))
-        users = materialize(users)
-    items = state.selectExpr("item_id", "n_i", "total", "b_i + shift AS b_i")
-    return EffectModel(totals.mu, totals.n, float(lam), items, users)
+        gaps = sum_over_users(start.users, "b_u", start.items).withColumn("gap", -summed).drop("vector")
+        solved = _conjugate_gradients(gaps, respond, item_weight, tolerance)
+        users = sum_over_items(solved, "shift").withColumn("b_u", F.col("b_u") - summed / user_weight)
+        users = materialize(users.select(*start.users.columns))
+
+    items = solved.withColumn("b_i", F.expr("b_i + shift")).select(*start.items.columns)
+    return EffectModel(start.mu, start.n, start.lam, items, users)

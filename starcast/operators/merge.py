@@ -37,10 +37,11 @@ def merge_catalog(stored: DataFrame, entries: DataFrame) -> DataFrame:
     """The catalogue after a delivery in which each id's last line, by file and line number, wins."""
     last_line = F.max(F.struct("file_name", "line_no", F.struct("title", "genres").alias("text")))
     delivered = entries.groupBy("item_id").agg(last_line["text"].alias("new"))
+    outcome = F.when(F.isnull("old"), "inserted").when(F.expr("text <=> old"), "kept").otherwise("updated")
     return (
         stored.select("item_id", F.struct("title", "genres").alias("old"))
         .join(delivered, "item_id", "full")
         .withColumn("text", F.coalesce("new", "old"))
-        .withColumn("outcome", F.expr("CASE WHEN old IS NULL THEN 'inserted' WHEN text <=> old THEN 'kept' ELSE 'updated' END"))
+        .withColumn("outcome", outcome)
         .select("item_id", "text.title", "text.genres", "outcome")
     )

@@ -18,4 +18,4 @@ def keep_known(rows: DataFrame, train: DataFrame) -> DataFrame:
 def flag_new_ids(rows: DataFrame, train: DataFrame) -> DataFrame:
     """Add ``new_user`` and ``new_item``, true where the id does not occur in ``train``."""
     flagged = lookup_both(rows, _seen(train, "item"), _seen(train, "user"))
-    return flagged.select(*rows.columns, F.isnull("seen_user").alias("new_user"), F.isnull("seen_item").alias("new_item"))
+    return flagged.selectExpr(*rows.columns, "seen_user IS NULL AS new_user", "seen_item IS NULL AS new_item")

@@ -19,7 +19,8 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     partitions. The partition a row came from breaks ties, so that a long run of equal rows is spread out too.
     """
     ranged = rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin").drop("_origin")
-    placed = materialize(ranged.withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}))
+    marks = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    placed = materialize(ranged.withColumns(marks))
     ranges = sorted(placed.groupBy("_range").agg(F.min("_place"), F.count("*")).collect())
     starts = accumulate((size for _, _, size in ranges), initial=1)
     shifts = {index: start - first for (index, first, _), start in zip(ranges, starts)}

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from starcast.functions.ratings import hashed_uniform
 from starcast.operators.effects import DEFAULT_PENALTY
-from starcast.operators.skew import spread
+from starcast.operators.skew import lookup, spread
 from starcast.operators.splits import TEST_DRAW, Draw, held_out, identify, pair_fold
 from starcast.operators.strata import find_strata
 from starcast.operators.sweeps import PENALTIES, fit_grid, mark_best
 from starcast.session import run_together
+from starcast.sources.scratch import materialize
 from starcast.sources.tables import small_table
 
 BACKTEST_SCHEMA = "rated_year int, n_train bigint, n_scored bigint, n_cold bigint, rmse double, rmse_mean double"
@@ -75,6 +76,18 @@ def backtest_by_year(ratings: DataFrame, lam: float = DEFAULT_PENALTY) -> DataFr
     return errors.select(F.col("trial").alias("rated_year"), "n_train", "n_scored", n_cold, "rmse", "rmse_mean")
 
 
+def hold_out_latest(ratings: DataFrame) -> DataFrame:
+    """Add ``held``, true for a user's ratings of the item they rated last, if they also rated another.
+
+    An undated rating counts as the oldest, and ties go to the larger item id.
+    """
+    latest = ratings.groupBy("user_id").agg(
+        F.expr("if(min(item_id) < max(item_id), max(struct(rated_at, item_id)).item_id, NULL) AS latest_item")
+    )
+    marked = lookup(ratings, materialize(latest), "user_id")
+    return marked.selectExpr(*ratings.columns, "item_id <=> latest_item AS held")
+
+
 def _times_drawn(uniform: str) -> Column:
     """A Poisson count with mean 1: how often a unit turns up in a large sample drawn with replacement."""
     cumulative = list(accumulate(math.exp(-1) / math.factorial(count) for count in range(16)))

@@ -7,12 +7,13 @@ fresh aggregate does not. So hot keys are found with one cheap counting pass and
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS_SETTING = "spark.starcast.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 50_000
+DEFAULT_HOT_KEY_ROWS = 20_000
 TINY_BYTES = 1 << 20
 
 # Keys are counted by hash bucket, so the counts have a fixed size however many keys there are.
@@ -86,8 +87,7 @@ def _bucket(key_types: Mapping[str, str]) -> str:
     return f"int(pmod(xxhash64({keys}), {BUCKETS}))"
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Find the keys that would overload a task. A tiny table has none and is not even read."""
+def _count_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     key_types = {name: rows.schema[name].dataType.simpleString() for name in keys}
     if estimated_bytes(rows) <= min(TINY_BYTES, _broadcast_limit(rows.sparkSession)):
         return HotKeys(key_types, {})
@@ -98,6 +98,17 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     return HotKeys(key_types, {bucket: math.ceil(SHARDS_PER_HOT_LOAD * load / limit) for load, bucket in hottest_first})
 
 
+_counted: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], HotKeys]] = WeakKeyDictionary()
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """Find the keys that would overload a task. A DataFrame is counted once per key, and a tiny one not at all."""
+    known = _counted.setdefault(rows, {})
+    if tuple(keys) not in known:
+        known[tuple(keys)] = _count_hot_keys(rows, keys)
+    return known[tuple(keys)]
+
+
 def lookup(
     facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", keys_of: DataFrame | None = None
 ) -> DataFrame:

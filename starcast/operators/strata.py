@@ -75,7 +75,7 @@ def _strata_from_counts(counts: Sequence[tuple[float, int]]) -> Strata:
 
 
 def _strata_from_sort(ratings: DataFrame) -> Strata:
-    ordered = number_rows(ratings.select("rating"), ["rating"], "position").selectExpr("position - 1 AS place", "rating")
+    ordered = number_rows(ratings.select("rating"), ["rating"], "number").selectExpr("number - 1 AS place", "rating")
     n = ordered.count()
     breaks = _breaks(n, dict(ordered.where(F.col("place").isin(_quantile_places(n))).collect()))
     return Strata(breaks, dict(ratings.groupBy(Strata(breaks, {}).number().alias("stratum")).count().collect()))

@@ -49,7 +49,7 @@ class ItemFit:
 
     def with_mean(self, rows: DataFrame) -> DataFrame:
         """Add ``mu``, the mean of a row's trial. With a single training set, that is trial 0."""
-        means = ", ".join(f"{trial}, {mean!r}D" for trial, mean in self.means.items())
+        means = ", ".join(f"{trial}, double('{mean!r}')" for trial, mean in self.means.items())
         rows = rows if self.by else rows.withColumn("trial", F.lit(0))
         return rows.withColumn("mu", F.expr(f"cast(map({means}) AS map<int, double>)[trial]"))
 
@@ -57,7 +57,8 @@ class ItemFit:
         """Turn ``trial, step, n_scored`` rows with sums of squares into root mean squares per trial and penalty."""
         spark, keys = terms.sparkSession, ("trial", "step")
         points = [(trial, step, n, 0) for trial, n in self.n_train.items() for step in range(len(penalties))]
-        totals = _on_grid(terms, small_table(spark, points, "trial int, step int, n_train bigint, n_scored bigint"), keys)
+        grid = small_table(spark, points, "trial int, step int, n_train bigint, n_scored bigint")
+        totals = _on_grid(terms, grid, keys)
         roots = [f"sqrt(try_divide({name}, n_scored)) AS {name}" for name in errors]
         return totals.selectExpr("trial", f"{_doubles(penalties)}[step] AS lam", "n_train", "n_scored", *roots)
 
@@ -67,12 +68,15 @@ class ItemFit:
         All of an item's test rows get one prediction, so their mean and variance stand in for them.
         """
         keys = [*self.by, "item_id"]
-        tested = test.groupBy(*keys).agg(*map(F.expr, ("count(1) AS m", "avg(rating) AS mean", "var_pop(rating) AS variance")))
+        tested = test.groupBy(*keys).agg(
+            F.count("*").alias("m"), F.avg("rating").alias("mean"), F.var_pop("rating").alias("variance")
+        )
+        squares = F.expr("m * (variance + pow(mean - mu - s / (n_i + lam), 2))")
         terms = (
             self.with_mean(tested.join(self.items, keys))
             .selectExpr("*", f"posexplode({_doubles(penalties)}) AS (step, lam)")
             .groupBy("trial", "step")
-            .agg(F.expr("sum(m) AS n_scored"), F.expr("sum(m * (variance + pow(mean - mu - s / (n_i + lam), 2))) AS rmse"))
+            .agg(F.sum("m").alias("n_scored"), F.sum(squares).alias("rmse"))
         )
         return self.curves(terms, penalties, ["rmse"])
 
@@ -127,13 +131,19 @@ class GridFit:
         The user penalty enters the squared error only through ``n_u + lam_user``. Three sums per item penalty
         and value of ``n_u`` therefore give the whole surface, without scoring any row at every combination.
         """
-        sums = ("count(1) AS m", "sum(remainder * remainder) AS rr", "sum(remainder * user_sum) AS ru", "sum(user_sum * user_sum) AS uu")
+        sums = (
+            "count(1) AS m",
+            "sum(remainder * remainder) AS rr",
+            "sum(remainder * user_sum) AS ru",
+            "sum(user_sum * user_sum) AS uu",
+        )
+        squares = "rr - 2 * ru / (n_u + lam_user) + uu / pow(n_u + lam_user, 2) AS squares"
         terms = (
             self._remainders(test)
             .groupBy(F.col("lam").alias("lam_item"), "n_u")
             .agg(*map(F.expr, sums))
             .selectExpr("*", f"explode({_doubles(self.penalties)}) AS lam_user")
-            .selectExpr("lam_item", "lam_user", "m", "rr - 2 * ru / (n_u + lam_user) + uu / pow(n_u + lam_user, 2) AS squares")
+            .selectExpr("lam_item", "lam_user", "m", squares)
         )
         points = [(lam_item, lam_user) for lam_item in self.penalties for lam_user in self.penalties]
         grid = small_table(test.sparkSession, points, "lam_item double, lam_user double")
@@ -151,7 +161,8 @@ def fit_items(train: DataFrame, trials: Sequence[int] | None = None) -> ItemFit:
     totals, overall = materialize_measured(item_sums(train, by), n=per_trial("n_i"), total=per_trial("total"))
     n_train = {trial: n or 0 for trial, n in zip(trials, overall["n"])}
     means = {trial: total / n_train[trial] for trial, total in zip(trials, overall["total"]) if n_train[trial]}
-    items = ItemFit(by, n_train, means, totals).with_mean(totals).selectExpr(*by, "item_id", "n_i", "total - n_i * mu AS s")
+    totals = ItemFit(by, n_train, means, totals).with_mean(totals)
+    items = totals.selectExpr(*by, "item_id", "n_i", "total - n_i * mu AS s")
     return ItemFit(by, n_train, means, items)
 
 

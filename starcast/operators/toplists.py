@@ -30,7 +30,7 @@ def first_unrated(users: DataFrame, rated: DataFrame, ranking: DataFrame, k: int
     carried = [name for name in users.columns if name != "user_id"]
     pages = users.withColumn("list", F.explode(F.lit(list(lists))))
     pages = pages.withColumn("page", F.explode(F.expr(f"sequence(0L, (n_u + {k} - 1) div {PAGE})")))
-    taken = lookup(rated.select(*PAIR), ranking.select("list", "position", "item_id"), "item_id", "inner")
+    taken = lookup(rated.select(*PAIR), ranking.select("list", "position", "item_id"), "item_id", "inner", rated)
     taken = taken.selectExpr("list", "user_id", f"(position - 1) div {PAGE} AS page", "bigint(position) AS position")
 
     first_positions = f"sequence(page * {PAGE} + 1, page * {PAGE} + least({PAGE}, size(taken) + {k}))"

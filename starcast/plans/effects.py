@@ -19,7 +19,7 @@ __all__ = [
 
 
 def item_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how far each movie is rated from the mean, with the count and sum that give its effect at any penalty."""
+    """Estimate how far each movie is rated from the mean, with the sums that give its effect at any penalty."""
     totals = item_totals(read_history(spark, data_dir))
     return totals.effects(0.0).select("item_id", "n_i", totals.surplus().alias("s"), "b_i")
 

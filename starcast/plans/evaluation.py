@@ -11,6 +11,7 @@ __all__ = [
     "error_by_support",
     "largest_errors",
     "prediction_calibration",
+    "item_effect_drift",
     "extended_effects_comparison",
     "ranking_quality",
     "top_ten_hit_rate",
@@ -38,6 +39,12 @@ def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.calibration(fit_effects(read_history(spark, data_dir)), read_events(spark, data_dir))
 
 
+def item_effect_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the movies whose new ratings depart from the model beyond chance: changed reputations or vote drives."""
+    model, movies = fit_effects(read_history(spark, data_dir)), read_table(spark, data_dir, "movies")
+    return diagnostics.item_drift(model, read_events(spark, data_dir), movies)
+
+
 def extended_effects_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure what genres, release year and month of rating add, in turn, to the movie and user effects."""
     history, movies = read_history(spark, data_dir), read_table(spark, data_dir, "movies")

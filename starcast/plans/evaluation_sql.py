@@ -36,6 +36,14 @@ SELECT floor(round(pred, 9) * 2) / 2 AS bucket, count(*) AS n, avg(pred) AS mean
        {rmse("pred")} AS rmse, {rmse("least(5, greatest(0.5, pred))")} AS rmse_clipped
 FROM scored WHERE pred IS NOT NULL GROUP BY ALL"""
 
+ITEM_EFFECT_DRIFT = f"""
+WITH {SCORED_FEED}, {TITLES}, noise AS (SELECT nullif({rmse("pred")}, 0) AS deviation FROM scored),
+items AS (SELECT item_id, n_i, count(*) AS n_new, avg(rating - pred) AS mean_error
+          FROM scored WHERE pred IS NOT NULL GROUP BY ALL)
+SELECT item_id, title, n_i, n_new, mean_error,
+       coalesce(mean_error / deviation / sqrt(1 / n_new + 1 / (n_i + 3)), 0) AS z_score, abs(z_score) >= 3 AS drifting
+FROM items LEFT JOIN titles USING (item_id), noise"""
+
 
 def _stage(number: int, key: str) -> str:
     """Take a key's shrunk mean residual, fitted on the past rows, off the residuals of all rows."""

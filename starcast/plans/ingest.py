@@ -22,7 +22,8 @@ def ingest_rating_files(spark: SparkSession, rating_dir: str, output_dir: str |
     lines = text.read_lines(spark, rating_dir)
     tables = {"ratings": text.accepted_ratings(lines), "rejected_rating_lines": text.rejected_rating_lines(lines)}
     saved = save_tables(spark, output_folder(spark, output_dir, "rating-files"), tables)
-    return saved["ratings"].unionByName(text.parse_rating_lines(saved["rejected_rating_lines"]), allowMissingColumns=True)
+    rejected = text.parse_rating_lines(saved["rejected_rating_lines"])
+    return saved["ratings"].unionByName(rejected, allowMissingColumns=True)
 
 
 def ingest_movie_files(spark: SparkSession, movie_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,7 +1,6 @@
 """Relating ratings to the catalogue, and new ratings to the history."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starcast.functions.ratings import RATING_COLUMNS
 from starcast.operators.catalog import rated_titles, with_titles
@@ -36,7 +35,7 @@ def anti_join_removed(spark: SparkSession, data_dir: str, output_dir: str | None
     They cannot be used to evaluate a model, but they are exactly what the next one should learn from.
     """
     history = read_history(spark, data_dir)
-    unseen = materialize(flag_new_ids(read_events(spark, data_dir), history).where(F.col("new_user") | F.col("new_item")))
+    unseen = materialize(flag_new_ids(read_events(spark, data_dir), history).where("new_user OR new_item"))
     training = history.unionByName(unseen.select(*RATING_COLUMNS))
     save_tables(spark, output_folder(spark, output_dir, "training"), {"training": training})
     titled = with_titles(unseen, read_table(spark, data_dir, "movies"))

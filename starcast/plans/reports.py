@@ -36,7 +36,9 @@ def support_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return exhibits.support_bands(read_history(spark, data_dir))
 
 
-def filter_active_users(spark: SparkSession, data_dir: str, min_ratings: int = exhibits.ACTIVE_USER_RATINGS) -> DataFrame:
+def filter_active_users(
+    spark: SparkSession, data_dir: str, min_ratings: int = exhibits.ACTIVE_USER_RATINGS
+) -> DataFrame:
     """List the users with at least 100 ratings and their mean rating."""
     return exhibits.user_means(read_history(spark, data_dir), min_ratings)
 

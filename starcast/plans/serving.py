@@ -26,16 +26,14 @@ def train_and_save_model(spark: SparkSession, data_dir: str, output_dir: str | N
     return model.parameters().withColumn("lam", F.lit(model.lam))
 
 
-def predict_from_folder(model_dir: str, requests: DataFrame) -> DataFrame:
-    """``pred`` and ``fallback_pred`` for each request, from the model saved in a folder."""
-    model = EffectModel.load(load_tables(requests.sparkSession, model_dir))
-    return model.score(requests).select("request_id", "user_id", "item_id", "pred", "fallback_pred")
-
-
 def score_requests(spark: SparkSession, data_dir: str, model_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Answer every score request from a saved model, without refitting, and save the ``predictions``."""
-    tables = {"predictions": predict_from_folder(model_dir, read_table(spark, data_dir, "score_requests"))}
-    return save_tables(spark, output_folder(spark, output_dir, "predictions"), tables)["predictions"]
+    """Answer every score request from a saved model, without refitting, and save the ``predictions``.
+
+    ``pred`` is null for an unknown user or movie; ``fallback_pred`` takes the missing effect as 0.
+    """
+    scored = EffectModel.load(load_tables(spark, model_dir)).score(read_table(spark, data_dir, "score_requests"))
+    tables = {"predictions": scored.select("request_id", "user_id", "item_id", "pred", "fallback_pred")}
+    return load_tables(spark, output_folder(spark, output_dir, "predictions")).update(tables)["predictions"]
 
 
 def score_with_saved_model(
@@ -48,19 +46,23 @@ def score_with_saved_model(
 
 
 def refresh_model(saved: SavedTables, history: DataFrame, events: DataFrame) -> SavedTables:
-    """Save a further version of a model that was fitted on ``history``, taking in the events it has not seen.
+    """Save a further version of a model that takes in the events it has not seen. Without any, nothing is saved.
 
-    The result equals a fresh fit. Item totals are only added to. Every user's effect depends on the new item
-    effects, which takes one pass over the ratings. Without unseen events nothing is saved.
+    The result equals a fresh fit on the history and all events absorbed so far. If the saved model is known to
+    cover the rest, its item totals are only added to. Every user's effect depends on the new item effects, and
+    that takes one pass over the ratings.
     """
     absorbed = saved["absorbed_events"] if "absorbed_events" in saved else events.limit(0)
-    fresh, size = materialize_measured(events.join(absorbed.select("event_id"), "event_id", "left_anti"), n=F.count("*"))
+    fresh = events.join(absorbed.select("event_id"), "event_id", "left_anti")
+    fresh, size = materialize_measured(fresh, n=F.count("*"))
     if not size["n"]:
         return saved
-    totals = ItemTotals.store(add_item_sums(ItemTotals.load(saved).table.unionByName(item_sums(fresh))))
+    earlier = ItemTotals.load(saved).table if saved.notes.get("covers_history") else item_sums(history)
+    totals = ItemTotals.store(add_item_sums(earlier.unionByName(item_sums(fresh))))
     ratings = history.unionByName(absorbed.unionByName(fresh).select(*RATING_COLUMNS))
     model = fit_effects(ratings, saved["penalty"].first().lam, totals)
-    return saved.update(replace=model.tables(), append={"absorbed_events": fresh}, notes={"refreshed_from": saved.version})
+    notes = {"covers_history": True, "refreshed_from": saved.version}
+    return saved.update(model.tables(), append={"absorbed_events": fresh}, notes=notes)
 
 
 def refresh_saved_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -71,8 +73,9 @@ def refresh_saved_model(spark: SparkSession, data_dir: str, output_dir: str | No
     history = read_history(spark, data_dir)
     saved = load_tables(spark, output_folder(spark, output_dir, "model"))
     if "mean" not in saved:
-        saved = saved.update(fit_effects(history).tables())
+        saved = saved.update(fit_effects(history).tables(), notes={"covers_history": True})
     saved = refresh_model(saved, history, read_events(spark, data_dir))
-    old = EffectModel.load(load_tables(spark, saved.folder, saved.notes.get("refreshed_from"))).parameters()
-    moves = EffectModel.load(saved).parameters().join(old.selectExpr("kind", "id", "value AS old_value"), ["kind", "id"], "left")
+    before = load_tables(spark, saved.folder, saved.notes.get("refreshed_from", saved.version))
+    old = EffectModel.load(before).parameters().selectExpr("kind", "id", "value AS old_value")
+    moves = EffectModel.load(saved).parameters().join(old, ["kind", "id"], "left")
     return moves.selectExpr("kind", "id", "n", "old_value", "value AS new_value")

@@ -37,20 +37,23 @@ def quantile_strata(spark: SparkSession, data_dir: str) -> DataFrame:
     ratings = read_history(spark, data_dir)
     strata = find_strata(ratings)
     counts = ratings.groupBy("rating").count()
-    return counts.select("rating", strata.number(), *strata.bounds(), "count").toDF("rating", "stratum", "lower", "upper", "n")
+    banded = counts.select("rating", strata.number(), *strata.bounds(), "count")
+    return banded.toDF("rating", "stratum", "lower", "upper", "n")
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark a repeatable 10% holdout that takes an exact quota from each rating band."""
     rows = identify(read_history(spark, data_dir), [VALIDATION_DRAW])
     strata = find_strata(rows)
-    return with_rating_id(rows, strata.number().alias("stratum"), held_out(rows, strata, VALIDATION_DRAW).alias("is_holdout"))
+    held = held_out(rows, strata, VALIDATION_DRAW)
+    return with_rating_id(rows, strata.number().alias("stratum"), held.alias("is_holdout"))
 
 
 def holdout_return_cold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside a 10% validation set; drawn rows with an otherwise unseen user or movie return to development."""
     drawn = hold_out(identify(read_history(spark, data_dir), [VALIDATION_DRAW]), VALIDATION_DRAW)
-    return with_rating_id(label_sides(drawn, kept="dev", known="validation", cold="dev"), "split", F.col("cold").alias("returned"))
+    labelled = label_sides(drawn, kept="dev", known="validation", cold="dev")
+    return with_rating_id(labelled, "split", F.col("cold").alias("returned"))
 
 
 def holdout_drop_cold(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -114,7 +114,8 @@ def save_analysis(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Split the stored ratings, tune and fit the models, and save all that a report needs. Returns the scores."""
     ratings, movies = read_history(spark, data_dir), read_table(spark, data_dir, "movies")
     stages = {"split": lambda saved: _dataset_tables(ratings, movies), "tune": _curve_tables, "fit": _model_tables}
-    return _run_stages(load_tables(spark, output_folder(spark, output_dir, "study")), stages, uuid.uuid4().hex)["scores"]
+    saved = load_tables(spark, output_folder(spark, output_dir, "study"))
+    return _run_stages(saved, stages, uuid.uuid4().hex)["scores"]
 
 
 def build_report(spark: SparkSession, results_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from starcast.operators import resampling
 from starcast.operators.splits import split_ratings
 from starcast.operators.study import error_curves, item_penalty_curve, penalty_curve
 from starcast.operators.sweeps import fit_grid, mark_best
+from starcast.operators.variance import estimate_penalties
 from starcast.sources.tables import read_events, read_history
 
 __all__ = [
@@ -16,6 +17,8 @@ __all__ = [
     "cross_validate_lambda",
     "repeated_holdout",
     "yearly_backtest",
+    "latest_rating_sweep",
+    "variance_based_penalties",
     "bootstrap_rmse_interval",
 ]
 
@@ -58,6 +61,17 @@ def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return resampling.backtest_by_year(read_history(spark, data_dir))
 
 
+def latest_rating_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tune the shared penalty on each user's most recent movie, the kind of rating a service has to predict."""
+    rows = resampling.hold_out_latest(read_history(spark, data_dir))
+    return penalty_curve(rows.where("NOT held"), rows.where("held"))
+
+
+def variance_based_penalties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Derive the movie and the user penalty from how ratings vary within and between them, as a check on tuning."""
+    return estimate_penalties(read_history(spark, data_dir))
+
+
 def bootstrap_rmse_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put 95% confidence intervals on the plain and the shrunk error on the feed, and on the gain between them."""
     return resampling.bootstrap_errors(read_history(spark, data_dir), read_events(spark, data_dir))

@@ -79,3 +79,12 @@ SELECT rated_year, n_train, count(b_i + b_u) AS n_scored, count(*) - count(b_i +
        {rmse("mu + b_i + b_u")} AS rmse, {rmse("if(b_i + b_u IS NULL, NULL, mu)")} AS rmse_mean
 FROM dated JOIN overall USING (rated_year)
 LEFT JOIN items USING (rated_year, item_id) LEFT JOIN users USING (rated_year, user_id) GROUP BY ALL"""
+
+LATEST_RATING_SWEEP = f"""
+WITH {HISTORY}, {GRID},
+marked AS MATERIALIZED (
+    SELECT *, count(DISTINCT item_id) OVER (PARTITION BY user_id) > 1 AND item_id = first_value(item_id) OVER (
+                  PARTITION BY user_id ORDER BY rated_at DESC NULLS LAST, item_id DESC) AS held
+    FROM history),
+{sweep("errors", "(SELECT * FROM marked WHERE NOT held)", "(SELECT * FROM marked WHERE held)")}
+SELECT lam, rmse, {is_best("rmse")} AS is_best FROM errors"""

@@ -47,7 +47,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name, zip_bytes, length, modified_at`` of the non-empty files in a folder."""
     files = spark.read.format("binaryFile").load(folder)
     return files.select(
-        source_file_name(), F.col("content").alias("zip_bytes"), "length", F.col("modificationTime").alias("modified_at")
+        source_file_name(), F.expr("content AS zip_bytes"), "length", F.expr("modificationTime AS modified_at")
     )
 
 

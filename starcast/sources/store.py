@@ -108,5 +108,5 @@ def load_tables(spark: SparkSession, folder: str, version: int | None = None) ->
 def save_tables(
     spark: SparkSession, folder: str, tables: Mapping[str, DataFrame], partition_by: Mapping[str, str] | None = None
 ) -> SavedTables:
-    """Save named tables in ``folder``, taking the place of earlier tables with those names."""
-    return load_tables(spark, folder).update(replace=tables, partition_by=partition_by)
+    """Save a version of ``folder`` that holds these tables only, so nothing stale is left beside them."""
+    return SavedTables(spark, folder, load_tables(spark, folder).version).update(tables, partition_by=partition_by)

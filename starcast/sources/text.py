@@ -3,7 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.functions.parsing import DELIMITER, is_rating_line, parse_epoch_seconds, parse_id, parse_rating, split_fixed
+from starcast.functions.parsing import (
+    DELIMITER,
+    is_rating_line,
+    parse_epoch_seconds,
+    parse_id,
+    parse_rating,
+    split_fixed,
+)
 from starcast.functions.ratings import RATING_COLUMNS
 
 LINE_SCHEMA = "line_text string"

@@ -39,7 +39,8 @@ def stream_score_ratings(
     model = _deployed_model(spark, data_dir, folder, model_dir)
 
     def score(events: DataFrame, changes: Changes) -> None:
-        changes.append("scored_events", _with_errors(model, events).select("event_id", *PAIR, "rating", "pred", "error"))
+        scored = _with_errors(model, events)
+        changes.append("scored_events", scored.select("event_id", *PAIR, "rating", "pred", "error"))
 
     feed = stream_events(spark, data_dir, files_per_batch)
     return run_batches(feed, folder, score)["scored_events"]
@@ -90,14 +91,15 @@ def answered_requests(requests: DataFrame, events: DataFrame) -> DataFrame:
         requests.withColumn("day", days)
         .join(events.withColumn("day", F.col("received_at").cast("date")), [*PAIR, "day"])
         .where(f"received_at >= requested_at AND received_at <= requested_at + {ANSWER_WINDOW}")
-        .selectExpr("request_id", "event_id", *PAIR, "rating", "timestampdiff(MICROSECOND, requested_at, received_at) AS delay_micros")
+        .withColumn("delay_micros", F.expr("timestampdiff(MICROSECOND, requested_at, received_at)"))
+        .select("request_id", "event_id", *PAIR, "rating", "delay_micros")
     )
 
 
 def stream_request_outcomes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Append to ``outcomes`` each score request with the ratings that follow it within a day, whichever is read first."""
+    """Append to ``outcomes`` each score request with the ratings that follow within a day, whichever is read first."""
     requests = stream_table(spark, data_dir, "score_requests", files_per_batch)
     matches = answered_requests(requests, stream_events(spark, data_dir, files_per_batch))
     folder = output_folder(spark, output_dir, "request-outcomes")

@@ -79,7 +79,9 @@ def stream_latest_ratings(
     folder = output_folder(spark, output_dir, "latest-ratings")
     current = CURRENT_RATINGS.read(run_batches(stream_events(spark, data_dir, files_per_batch), folder, keep_newest))
     return current.groupBy("item_id").agg(
-        F.count("*").alias("n_users"), F.sum(F.col("n_events") - 1).alias("n_replaced"), F.avg("rating").alias("mean_rating")
+        F.count("*").alias("n_users"),
+        F.sum(F.col("n_events") - 1).alias("n_replaced"),
+        F.avg("rating").alias("mean_rating"),
     )
 
 
@@ -99,13 +101,14 @@ def stream_weekly_top_items(
     to ``untimely_events``; that rule looks at the event alone, so the order of arrival plays no part.
     """
     movies = read_table(spark, data_dir, "movies")
-    timely = F.expr(f"rated_at IS NOT NULL AND rated_at BETWEEN received_at - {CLOCK_TOLERANCE} AND received_at + {CLOCK_TOLERANCE}")
+    received, tolerance = F.col("received_at"), F.expr(CLOCK_TOLERANCE)
+    timely = F.isnotnull("rated_at") & F.col("rated_at").between(received - tolerance, received + tolerance)
 
     def publish(events: DataFrame, changes: Changes) -> None:
         changes.append("untimely_events", events.where(~timely))
         dated = events.where(timely).withColumn("week_start", F.expr("date(rated_at) - weekday(rated_at)"))
         touched = F.col("week_start").isin([row.week_start for row in dated.select("week_start").distinct().collect()])
-        totals = changes.upsert(WEEKLY_TOTALS, dated.selectExpr("week_start", "item_id", "1L AS n_i", "rating AS total"))
+        totals = changes.upsert(WEEKLY_TOTALS, item_sums(dated, ["week_start"]))
         best = changes.keep(_best_of_each_week(WEEKLY_TOTALS.combine(totals.where(touched))))
         lists = with_titles(best, movies).selectExpr("week_start", "rank", "item_id", "title", "n_i AS n", "b_i")
         if "weekly_top_items" in changes.saved:
@@ -125,11 +128,12 @@ def stream_users_turning_active(
     """
     saved = load_tables(spark, output_folder(spark, output_dir, "active-users"))
     if "history_counts" not in saved:
-        saved.update({"history_counts": read_history(spark, data_dir).groupBy("user_id").agg(F.count("*").alias("n_before"))})
+        counts = read_history(spark, data_dir).groupBy("user_id").agg(F.count("*").alias("n_before"))
+        saved.update({"history_counts": counts})
 
     def detect(events: DataFrame, changes: Changes) -> None:
         counted = lookup(events, changes.saved["history_counts"], "user_id").fillna(0, "n_before")
-        fresh = counted.where(F.col("n_before") < ACTIVE_USER_RATINGS).select("user_id", "n_before", "event_id", "received_at")
+        fresh = counted.select("user_id", "n_before", "event_id", "received_at")
         fresh = changes.keep(FIRST_EVENTS.combine(fresh))
         touched = changes.upsert(FIRST_EVENTS, fresh).join(fresh.select("user_id"), "user_id", "left_semi")
         turning = FIRST_EVENTS.combine(touched).where(F.col("n_before") + F.col("place") == ACTIVE_USER_RATINGS)

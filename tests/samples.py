@@ -36,7 +36,8 @@ def awkward_tables():
     ratings += [rating(user, BLOCKBUSTER) for user in range(N_USERS)]
     ratings += [rating(BUSY_USER, BLOCKBUSTER) for _ in range(300)] + [rating(BUSY_USER, BLOCKBUSTER)] * 700
     ratings += [(900, 900, 4.0, None), (901, 900, 6.0, datetime(1970, 1, 1)), (902, 902, 0.0, datetime(2038, 1, 19))]
-    ratings += [(None, 1, 3.0, None), (1, None, 3.0, None), (1, 2, None, None), (1, 2, math.inf, None), (2, 3, 3.75, None)]
+    ratings += [(None, 1, 3.0, None), (1, None, 3.0, None), (1, 2, None, None), (1, 2, math.inf, None)]
+    ratings += [(2, 3, 3.75, None)]
     ratings += [(1, 2, math.nan, None)] * 2
 
     movies = [
@@ -57,12 +58,13 @@ def awkward_tables():
         requests.append((event_id, user, item, received - timedelta(hours=chance.choice([-1, 0, 3, 24, 25]))))
     feed += [(900, None, 1, 3.0, None, FEED_START), (901, 1, 1, None, None, FEED_START)]
     feed += feed[:40] + feed[1:2] * 100
-    requests += [(1000 + number, None, BLOCKBUSTER, FEED_START) for number in range(100)] + [(2000, 1, None, FEED_START)]
+    requests += [(1000 + number, None, BLOCKBUSTER, FEED_START) for number in range(100)]
+    requests += [(2000, 1, None, FEED_START)]
 
-    lines = ["1::Revised (2001)::Drama", "1::Revised Again::Farce", "x::Bad Id::Drama", "4::::Drama", "", "999::New::a::b"]
+    lines = ["1::Revised (2001)::Drama", "1::Again::Farce", "x::Bad Id::Drama", "4::::Drama", "", "999::New::a::b"]
     lines.append("::".join(map(str, movies[0])))
     movie_lines = [(name, number, line) for name in ("a.dat", "B.dat") for number, line in enumerate(lines, 1)]
-    return {"ratings": ratings, "movies": movies, "rating_feed": feed, "score_requests": requests, "movie_lines": movie_lines}
+    return dict(ratings=ratings, movies=movies, rating_feed=feed, score_requests=requests, movie_lines=movie_lines)
 
 
 def zipped(members, compression=zipfile.ZIP_DEFLATED):

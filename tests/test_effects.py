@@ -7,10 +7,10 @@ from starcast.operators.exhibits import best_items, user_mean_bins
 from starcast.operators.histogram import histogram
 from starcast.operators.sweeps import fit_grid, mark_best, penalty_grid
 from starcast.plans.effects import joint_effects_fit
-from starcast.plans.tuning import bootstrap_rmse_interval
 from starcast.plans.shared_sql import model, scored
+from starcast.plans.tuning import bootstrap_rmse_interval, variance_based_penalties
 from starcast.sources.tables import SCHEMAS, small_table
-from tests.support import frame, rows_of, sql_frame
+from tests.support import frame, rows_of, sql_frame, write_tables
 
 COLUMNS = "user_id bigint, item_id bigint, rating double"
 TRAIN = [(1, 10, 5.0), (1, 20, 3.0), (2, 10, 4.0), (2, 20, 2.0), (2, 30, 1.0), (3, 10, 4.5), (3, 20, 3.5), (3, 40, 5.0)]
@@ -93,16 +93,34 @@ def test_joint_fit_is_a_fixed_point_on_both_sides(spark, awkward_dir, as_if_larg
         assert (rest.sum() / (rest.size() + 3) - fitted.effect[kind]).abs().max() < 1e-3
 
 
+def test_penalties_recover_planted_variances(spark, tmp_path):
+    chance = np.random.default_rng(1)
+    users, items = chance.integers(2000, size=40_000), (chance.random(40_000) ** 2 * 1000).astype(int)
+    values = 3 + chance.normal(0, 0.5, 1000)[items] + chance.normal(0, 0.35, 2000)[users] + chance.normal(0, 1, 40_000)
+    ratings = [(*row, None) for row in zip(users.tolist(), items.tolist(), values.tolist())] + [(None, 1, 1e6, None)]
+    penalties = variance_based_penalties(spark, write_tables(tmp_path, ratings=ratings))
+    found = dict(penalties.select("side", "lam").collect())
+    assert found == pytest.approx({"item": (1 + 0.35**2) / 0.5**2, "user": 1 / 0.35**2}, rel=0.15)
+
+
+def test_penalties_are_unknown_without_repeated_ids(spark, tmp_path):
+    folder = write_tables(tmp_path, ratings=[(1, 1, 2.0, None), (2, 2, 4.0, None)])
+    unknown = (None, None, None)
+    assert rows_of(variance_based_penalties(spark, folder)) == [("item", 2, *unknown), ("user", 2, *unknown)]
+
+
 def test_bootstrap_agrees_with_resampling_users_directly(spark, data_dir):
     users = sql_frame(
         data_dir,
-        f""", {model(lam=0, prefix="plain_")}, {scored("feed", "plain_")}, {model(prefix="reg_")}, {scored("feed", "reg_")}
+        f""", {model(lam=0, prefix="plain_")}, {scored("feed", "plain_")},
+        {model(prefix="reg_")}, {scored("feed", "reg_")}
         SELECT count(*), sum(pow(a.rating - a.pred, 2)), sum(pow(b.rating - b.pred, 2))
         FROM plain_scored a JOIN reg_scored b USING (event_id) WHERE a.pred IS NOT NULL GROUP BY a.user_id""",
     ).to_numpy()
     weights = np.random.default_rng(1).multinomial(len(users), np.ones(len(users)) / len(users), 20_000)
     n, plain, shrunk = (np.vstack([np.ones(len(users)), weights]) @ users).T
-    errors = {"plain": np.sqrt(plain / n), "shrunk": np.sqrt(shrunk / n), "gain": np.sqrt(plain / n) - np.sqrt(shrunk / n)}
+    plain, shrunk = np.sqrt(plain / n), np.sqrt(shrunk / n)
+    errors = {"plain": plain, "shrunk": shrunk, "gain": plain - shrunk}
     found = {row.measure: row for row in bootstrap_rmse_interval(spark, data_dir).collect()}
     for measure, (estimate, *resampled) in errors.items():
         lower, upper = np.quantile(resampled, [0.025, 0.975])

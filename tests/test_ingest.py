@@ -80,7 +80,8 @@ def test_members_are_read_as_numbered_lines(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(archives, "CHUNK_BYTES", 8)
     rows = [(number, *archive) for number, archive in enumerate(sample_archives().items())]
     lines = [(MOVIES_MEMBER, 1, "2::Ü::Drama"), (MOVIES_MEMBER, 2, "x")]
-    lines += [(RATINGS_MEMBER, number, line) for number, line in enumerate(["1::2::3::4", "", "bad\ufffd", "1::2::3::4"], 1)]
+    rating_lines = ["1::2::3::4", "", "bad�", "1::2::3::4"]
+    lines += [(RATINGS_MEMBER, number, line) for number, line in enumerate(rating_lines, 1)]
     found = scan_archive_member(spark, write_tables(tmp_path, rating_archives=rows))
     assert rows_of(found) == [(archive, *line) for archive in (0, 1) for line in lines]
 

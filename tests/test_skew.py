@@ -42,7 +42,8 @@ def test_lookup_refuses_joins_that_salting_would_corrupt(facts, table):
 
 def test_wide_sums_of_a_hot_key_add_up(facts, as_if_large):
     terms = [f"value + {k}" for k in range(5)]
-    expected = facts.groupBy("key").agg(F.count("*").alias("n"), F.array(*(F.sum(F.expr(t)) for t in terms)).alias("sums"))
+    sums = F.array(*(F.sum(F.expr(term)) for term in terms))
+    expected = facts.groupBy("key").agg(F.count("*").alias("n"), sums.alias("sums"))
     assert_same_rows(sum_vectors(facts, ["key"], {"sums": terms}), expected)
 
 

@@ -39,7 +39,8 @@ def test_draw_takes_the_exact_quota_in_hash_order(spark, monkeypatch, ticket_dig
     draw = Draw(fraction=0.07, seed=3)
     rows = identify(ratings_of(spark, [4.0] * 100), [draw])
     held = with_rating_id(rows.where(held_out(rows, find_strata(rows), draw, deviations)))
-    in_order = sorted((f"{user}:1:1" for user in range(100)), key=lambda name: hashlib.md5(f"3:{name}".encode()).digest())
+    names = [f"{user}:1:1" for user in range(100)]
+    in_order = sorted(names, key=lambda name: hashlib.md5(f"3:{name}".encode()).digest())
     assert {row.rating_id for row in held.collect()} == set(in_order[:7])
 
 
@@ -55,7 +56,8 @@ def test_fraction_must_be_a_share():
 
 
 def test_stable_holdout_is_even_for_every_user_and_item(spark):
-    pairs = frame(spark.range(160_000).selectExpr("id div 400 AS user_id", "id % 400 AS item_id").withColumn("held", is_stable_holdout(0.1)))
+    grid = spark.range(160_000).selectExpr("id div 400 AS user_id", "id % 400 AS item_id")
+    pairs = frame(grid.withColumn("held", is_stable_holdout(0.1)))
     assert abs(pairs.held.sum() - 16_000) <= 2 * math.sqrt(160_000)
     for key in ("user_id", "item_id"):
         assert (pairs.groupby(key).held.sum() - 40).abs().max() <= 30

@@ -10,10 +10,11 @@ from tests.support import rows_of, session_settings
 
 
 def test_saving_again_replaces_and_keeps_the_old_version(spark, tmp_path):
-    save_tables(spark, str(tmp_path), {"numbers": spark.range(2), "other": spark.range(1)})
+    first = save_tables(spark, str(tmp_path), {"numbers": spark.range(2), "other": spark.range(1)})
+    assert rows_of(first.update({"numbers": spark.range(3)})["other"]) == [(0,)]
     save_tables(spark, str(tmp_path), {"numbers": spark.range(5, 6)})
     latest = load_tables(spark, str(tmp_path))
-    assert (rows_of(latest["numbers"]), rows_of(latest["other"])) == ([(5,)], [(0,)])
+    assert rows_of(latest["numbers"]) == [(5,)] and "other" not in latest
     assert rows_of(load_tables(spark, str(tmp_path), version=1)["numbers"]) == [(0,), (1,)]
 
 
@@ -35,7 +36,8 @@ def test_writer_that_missed_a_version_is_refused(spark, tmp_path):
 
 def test_partitioned_table_has_a_folder_per_value_and_may_be_empty(spark, tmp_path):
     rows = spark.range(4).selectExpr("if(id < 3, 'train', 'test') AS split", "id")
-    saved = save_tables(spark, str(tmp_path), {"full": rows, "empty": rows.limit(0)}, {"full": "split", "empty": "split"})
+    tables = {"full": rows, "empty": rows.limit(0)}
+    saved = save_tables(spark, str(tmp_path), tables, partition_by=dict.fromkeys(tables, "split"))
     assert rows_of(saved["full"]) == rows_of(rows) and saved["empty"].count() == 0
     assert spark.read.parquet(str(next(tmp_path.glob("full/*/split=train")))).count() == 3
 

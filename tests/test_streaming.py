@@ -88,9 +88,11 @@ def test_landing_files_are_loaded_exactly_once(spark, tmp_path, monkeypatch):
     Path(landing).mkdir()
     assert stream_ingest_rating_files(spark, landing, output).isEmpty()
     # The malformed lines are made up for the test.
-    for name, text, after_saving in (("a.dat", "1::2::3::4\n1::2::3::4\n\n2::2::4.5::x\n", True), ("b.dat", "x\n", False)):
+    arrivals = [("a.dat", "1::2::3::4\n1::2::3::4\n\n2::2::4.5::x\n", True), ("b.dat", "x\n", False)]
+    for name, text, after_saving in arrivals:
         Path(landing, name).write_text(text)
         stop_once(monkeypatch, after_saving)
         with pytest.raises(StreamingQueryException):
             stream_ingest_rating_files(spark, landing, output)
-    assert rows_of(stream_ingest_rating_files(spark, landing, output)) == [("a.dat", 3, 1, 2, 3.5), ("b.dat", 0, 1, 0, None)]
+    accounts = stream_ingest_rating_files(spark, landing, output)
+    assert rows_of(accounts) == [("a.dat", 3, 1, 2, 3.5), ("b.dat", 0, 1, 0, None)]

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from starcast.operators import nearest, search
+from starcast.operators import genres, nearest, search
 from starcast.operators.clustering import cluster
 from starcast.plans import tastes
 from starcast.plans.tastes_sql import USER_GENRE_AFFINITY
@@ -17,7 +17,9 @@ def profiles(awkward_dir):
     return affinities.pivot(index="user_id", columns="genre", values="affinity").fillna(0)
 
 
-def test_principal_axes_agree_with_a_dense_decomposition(spark, awkward_dir, profiles, tmp_path):
+@pytest.mark.parametrize("few_genres", [48, 0], ids=["genres as bits", "genres by name"])
+def test_principal_axes_agree_with_a_dense_svd(spark, awkward_dir, profiles, tmp_path, monkeypatch, few_genres):
+    monkeypatch.setattr(genres, "FEW_GENRES", few_genres)
     centred = (profiles - profiles.mean()).to_numpy()
     _, lengths, axes = np.linalg.svd(centred, full_matrices=False)
     axes = np.array([axis * np.sign(axis[np.abs(axis).argmax()]) for axis in axes[:3]])
@@ -36,10 +38,10 @@ def test_taste_clusters_are_compact(spark, awkward_dir, profiles, tmp_path):
         assert saved.size == len(inside) and saved.mean_profile == pytest.approx(inside.mean().to_dict())
 
 
-@pytest.mark.parametrize("distinct", [2, 4])
+@pytest.mark.parametrize("distinct", [1, 4])
 def test_many_copies_leave_no_cluster_empty(spark, distinct):
-    points = [(number, [0.1 + 1e-9 * max(number - 200 + distinct, 0)]) for number in range(200)]
-    members, _ = cluster(small_table(spark, points, "id bigint, vector array<double>"), "id", "vector", 1, k=4)
+    points = [(number, [0.1 + 1e-9 * max(number - 200 + distinct, 0)] * 8) for number in range(200)]
+    members, _ = cluster(small_table(spark, points, "id bigint, vector array<double>"), "id", "vector", 8, k=4)
     assert sorted(set(frame(members).cluster_id)) == list(range(1, distinct + 1))
 
 
@@ -62,8 +64,10 @@ def test_indexed_search_keeps_its_recall_with_a_crowd_of_copies(spark, monkeypat
 def test_distinct_raters_are_close_to_exact_counts(spark, data_dir):
     exact = sql_frame(
         data_dir,
-        """SELECT genre, coalesce(year(rated_at)::VARCHAR, 'all') AS period, count(*) AS n, count(DISTINCT user_id) AS users
-           FROM history JOIN item_genres USING (item_id) WHERE rated_at IS NOT NULL GROUP BY genre, ROLLUP (year(rated_at))""",
+        """SELECT genre, coalesce(year(rated_at)::VARCHAR, 'all') AS period,
+                  count(*) AS n, count(DISTINCT user_id) AS users
+           FROM history JOIN item_genres USING (item_id) WHERE rated_at IS NOT NULL
+           GROUP BY genre, ROLLUP (year(rated_at))""",
     )
     both = frame(tastes.approx_distinct_raters(spark, data_dir)).merge(exact, how="outer")
     assert (both.n_ratings == both.n).all() and ((both.approx_users - both.users).abs() <= 0.03 * both.users).all()
