@@ -1,6 +1,6 @@
 """Products of the sparse user-by-item matrix with tall, thin matrices. Only small square results are collected."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.ratings import PAIR
 from starcast.functions.vectors import as_matrix, as_vectors
-from starcast.operators.skew import SHARD, find_hot_keys, spread
+from starcast.operators.skew import SHARD, find_hot_keys, spread, sum_vectors
 
 
 class RatingMatrix:
@@ -75,3 +75,17 @@ def project(vector: Column, basis: np.ndarray) -> Column:
         return as_vectors(as_matrix(vectors, len(basis)) @ basis)
 
     return multiply(vector)
+
+
+def normal_equations(
+    rows: DataFrame, key: str, features: Sequence[str], target: str, keys_of: DataFrame | None = None
+) -> DataFrame:
+    """Per key, ``n`` and the least-squares sums of SQL terms: ``matrix`` (row by row) and ``moments``."""
+    indices = range(len(features))
+    upper = [(i, j) for i in indices for j in indices if i <= j]
+    terms = {
+        "upper": [f"{features[i]} * {features[j]}" for i, j in upper],
+        "moments": [f"{feature} * {target}" for feature in features],
+    }
+    matrix = ", ".join(f"upper[{upper.index((min(i, j), max(i, j)))}]" for i in indices for j in indices)
+    return sum_vectors(rows, [key], terms, keys_of).selectExpr(key, "n", f"array({matrix}) AS matrix", "moments")
