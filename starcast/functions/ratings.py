@@ -1,7 +1,5 @@
 """Expressions about ratings, scores and errors."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,19 +12,22 @@ STAR_VALUES = tuple(half_stars / 2 for half_stars in range(1, 11))
 # Scores are compared at this many decimals, so that the order of a floating-point sum never decides a ranking.
 SCORE_DECIMALS = 9
 
+# Spark sorts NaN above infinity, so one comparison rules out both.
+_HAS_RATING = "rating IS NOT NULL AND abs(rating) < double('Infinity')"
+
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def is_finite(value: Column | str) -> Column:
-    """False for NaN and the infinities, null for null."""
-    return F.abs(value) < math.inf
+def has_rating() -> Column:
+    """Whether a row's rating is neither null, NaN nor infinite. Never null itself."""
+    return F.expr(_HAS_RATING)
 
 
 def is_usable() -> Column:
     """Whether a row has both ids and a finite rating. Never null, so its negation selects all other rows."""
-    return F.isnotnull("user_id") & F.isnotnull("item_id") & F.isnotnull("rating") & is_finite("rating")
+    return F.expr(f"user_id IS NOT NULL AND item_id IS NOT NULL AND {_HAS_RATING}")
 
 
 def comparable(score: Column | str) -> Column:

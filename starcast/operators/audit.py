@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starcast.functions.ratings import PAIR, RATING_COLUMNS, STAR_VALUES, is_finite
+from starcast.functions.ratings import PAIR, RATING_COLUMNS, STAR_VALUES, has_rating
 from starcast.operators.novelty import flag_new_ids
 from starcast.operators.splits import Splits
 
@@ -21,7 +21,6 @@ def _rows_if(condition: Column) -> Column:
 
 def count_faults(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """``fault, n`` for every kind of fault in the raw tables, zeros included. A row can have several."""
-    has_rating = F.isnotnull("rating") & is_finite("rating")
     pairs = (
         ratings.groupBy(*RATING_COLUMNS)
         .count()
@@ -30,8 +29,8 @@ def count_faults(ratings: DataFrame, movies: DataFrame) -> DataFrame:
             F.sum("count").alias("count"),
             F.count("*").alias("distinct_rows"),
             F.sum(_rows_if(F.isnull("rated_at"))).alias("null_time"),
-            F.sum(_rows_if(~has_rating)).alias("no_rating"),
-            F.sum(_rows_if(has_rating & ~F.col("rating").isin(*STAR_VALUES))).alias("off_scale"),
+            F.sum(_rows_if(~has_rating())).alias("no_rating"),
+            F.sum(_rows_if(has_rating() & ~F.col("rating").isin(*STAR_VALUES))).alias("off_scale"),
         )
     )
     unlisted = ratings.groupBy("item_id").count().join(movies.select("item_id").distinct(), "item_id", "left_anti")
@@ -62,9 +61,13 @@ def count_faults(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 def describe_splits(splits: Splits) -> DataFrame:
     """Size and mean of each non-empty set, its rows that train cannot score, and its rows whose pair is in train."""
+    held = splits.drawn().withColumn("split", F.lit("test"))
+    held = held.unionByName(splits.validation.withColumn("split", F.lit("validation")))
+    judged = flag_new_ids(held, splits.train()).withColumn("cold", F.expr("new_user OR new_item"))
     cells = (
-        flag_new_ids(splits.labelled().select(*PAIR, "rating", "split"), splits.train())
-        .groupBy(*PAIR, "split", F.expr("new_user OR new_item AS cold"))
+        judged.selectExpr(*PAIR, "rating", "if(cold AND split = 'test', 'dropped', split) AS split", "cold")
+        .unionByName(splits.train().selectExpr(*PAIR, "rating", "'train' AS split", "false AS cold"))
+        .groupBy(*PAIR, "split", "cold")
         .agg(F.count("*").alias("count"), F.sum("rating").alias("total"))
         .withColumn("pair_trained", F.bool_or(F.col("split") == "train").over(Window.partitionBy(*PAIR)))
     )

@@ -157,11 +157,11 @@ def sum_vectors(
     return total(shards, keys, "sum(n)", entries)
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def task_count(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, but at least one for every core."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Hash rows over all shuffle partitions ahead of work that is far heavier than their size suggests."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    """Hash rows over all tasks ahead of work that is far heavier than their size suggests."""
+    return rows.repartition(task_count(rows.sparkSession), *keys)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.functions.parsing import is_rating_line
-from starcast.operators.skew import shuffle_partitions, spread
+from starcast.operators.skew import spread, task_count
 from starcast.sources import archives, text
 from starcast.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER
 from starcast.sources.scratch import materialize, output_folder
@@ -49,7 +49,7 @@ def _accounts(chunks: DataFrame, names: DataFrame) -> DataFrame:
 def archive_tables(files: DataFrame) -> dict[str, DataFrame]:
     """The typed tables, the rejects and an account of each archive, from a single unpacking of the files."""
     # Many tiny archives share a task, and the text of a huge one is spread over all tasks before it is parsed.
-    unpacked = archives.unpack(files.coalesce(shuffle_partitions(files.sparkSession)), "file_name")
+    unpacked = archives.unpack(files.coalesce(task_count(files.sparkSession)), "file_name")
     chunks, names = materialize(spread(unpacked, "file_name", "first_line_no")), archives.archive_names(files)
     lines = archives.member_lines(chunks, "file_name")
     rating_lines = lines.where(F.col("member") == RATINGS_MEMBER).drop("member")

@@ -18,7 +18,7 @@ from starcast.plans.ingest import archive_tables
 from starcast.sources import text
 from starcast.sources.archives import read_archives
 from starcast.sources.filesystem import input_files
-from starcast.sources.scratch import output_folder
+from starcast.sources.scratch import materialize, output_folder
 from starcast.sources.store import MissingTableError, SavedTables, load_tables, save_tables
 from starcast.sources.tables import read_history, read_table
 
@@ -40,7 +40,7 @@ BY_SPLIT = {"splits": "split"}
 def _dataset_tables(ratings: DataFrame, movies: DataFrame) -> dict[str, DataFrame]:
     """The split is drawn on the bare ratings and titles are joined last, so they never influence it."""
     catalog = one_row_per_item(movies)
-    titled = lookup(split_ratings(ratings).labelled(), catalog, "item_id")
+    titled = lookup(split_ratings(ratings).labelled(), catalog, "item_id", keys_of=ratings)
     return {
         "splits": titled.select("rating_id", *RATING_COLUMNS, "title", "genres", "split"),
         "titles": rated_titles(ratings, catalog),
@@ -83,8 +83,9 @@ def prepare_datasets(spark: SparkSession, rating_dir: str, movie_dir: str, outpu
     Saves ``splits``, with a subfolder per set, the ``titles`` of the rated items and the rejected lines.
     """
     rating_lines, movie_lines = text.read_lines(spark, rating_dir), text.read_lines(spark, movie_dir)
+    ratings = materialize(text.accepted_ratings(rating_lines).select(*RATING_COLUMNS))
     tables = {
-        **_dataset_tables(text.accepted_ratings(rating_lines), text.accepted_movies(movie_lines)),
+        **_dataset_tables(ratings, text.accepted_movies(movie_lines)),
         "rejected_rating_lines": text.rejected_rating_lines(rating_lines),
         "rejected_movie_lines": text.rejected_movie_lines(movie_lines),
     }

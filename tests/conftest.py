@@ -2,10 +2,9 @@ import os
 
 import pytest
 
-from starcast.operators.skew import HOT_KEY_ROWS_SETTING
 from starcast.session import build_session
 from tests import samples
-from tests.support import session_settings, write_tables
+from tests.support import AS_IF_LARGE, session_settings, write_tables
 
 # The tests run thousands of tiny Spark jobs, so quick compilation matters more than fast compiled code.
 TEST_SETTINGS = {
@@ -42,6 +41,11 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small tables take the routes meant for large ones: no broadcasts, and hot keys split."""
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS_SETTING: "60"}):
+    with session_settings(spark, AS_IF_LARGE):
         yield
+
+
+@pytest.fixture(scope="class")
+def selected_names(request):
+    """The ``name`` parameters of those tests of the class that are going to run."""
+    return [test.callspec.params["name"] for test in request.session.items if test.cls is request.cls]

@@ -3,8 +3,8 @@
 import contextlib
 import importlib
 import importlib.util
-import io
 import math
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -12,9 +12,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from starcast.__main__ import all_jobs
+from starcast.operators.skew import HOT_KEY_ROWS_SETTING
 from starcast.plans.shared_sql import EVENTS, GENRES, HISTORY, model, scored
 from starcast.sources.tables import SCHEMAS
 
+# Settings that make small tables take the routes meant for large ones: no broadcasts, and hot keys split.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS_SETTING: "60"}
+
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "double": pa.float64(),
@@ -124,6 +128,10 @@ def rms(values):
 
 def plan_of(result):
     """The physical plan as text."""
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        result.explain()
-    return text.getvalue()
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def check_together(check, names):
+    """Run a check for each name, several at a time since small Spark jobs mostly wait. Returns finished futures."""
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(check, name) for name in names}

@@ -2,7 +2,15 @@
 
 import pytest
 
-from tests.support import assert_same_rows, plan_of, run_sql, session_settings, stated_in_sql
+from tests.support import (
+    AS_IF_LARGE,
+    assert_same_rows,
+    check_together,
+    plan_of,
+    run_sql,
+    session_settings,
+    stated_in_sql,
+)
 
 JOBS = stated_in_sql()
 
@@ -12,6 +20,7 @@ SENSITIVE_TO_SKEW = [
     "cross_validate_lambda",
     "extended_effects_comparison",
     "join_item_metadata",
+    "latest_rating_sweep",
     "merge_movie_catalog",
     "merge_rating_feed",
     "neighbour_predictions",
@@ -35,24 +44,46 @@ PROMISE_ROWS_FOR_NO_INPUT = [
 ]
 
 
-def check(spark, folder, name):
-    job, statement = JOBS[name]
-    result = job(spark, folder)
-    assert not any(join in plan_of(result) for join in ("CartesianProduct", "BroadcastNestedLoopJoin"))
-    assert_same_rows(result, run_sql(folder, statement))
+def compare_all(spark, folder, names):
+    def compare(name):
+        job, statement = JOBS[name]
+        result = job(spark, folder)
+        assert not any(join in plan_of(result) for join in ("CartesianProduct", "BroadcastNestedLoopJoin"))
+        assert_same_rows(result, run_sql(folder, statement))
 
+    return check_together(compare, names)
 
-@pytest.mark.parametrize("name", JOBS)
-def test_on_the_service_tables(spark, data_dir, name):
-    with session_settings(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
-        check(spark, data_dir, name)
 
+class TestOnTheServiceTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def outcomes(cls, spark, data_dir, selected_names):
+        with session_settings(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
+            return compare_all(spark, data_dir, selected_names)
 
-@pytest.mark.parametrize("name", SENSITIVE_TO_SKEW)
-def test_on_skewed_and_dirty_tables(spark, awkward_dir, as_if_large, name):
-    check(spark, awkward_dir, name)
+    @pytest.mark.parametrize("name", JOBS)
+    def test_result(self, outcomes, name):
+        outcomes[name].result()
 
 
-@pytest.mark.parametrize("name", PROMISE_ROWS_FOR_NO_INPUT)
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, empty_dir, name)
+class TestOnSkewedAndDirtyTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def outcomes(cls, spark, awkward_dir, selected_names):
+        with session_settings(spark, AS_IF_LARGE):
+            return compare_all(spark, awkward_dir, selected_names)
+
+    @pytest.mark.parametrize("name", SENSITIVE_TO_SKEW)
+    def test_result(self, outcomes, name):
+        outcomes[name].result()
+
+
+class TestOnEmptyTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def outcomes(cls, spark, empty_dir, selected_names):
+        return compare_all(spark, empty_dir, selected_names)
+
+    @pytest.mark.parametrize("name", PROMISE_ROWS_FOR_NO_INPUT)
+    def test_result(self, outcomes, name):
+        outcomes[name].result()

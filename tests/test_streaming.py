@@ -1,5 +1,7 @@
+import contextlib
 import random
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,14 +10,23 @@ from starcast.sources.store import SavedTables, load_tables
 from starcast.streaming import batches, statistics
 from starcast.streaming.ingest import stream_ingest_rating_files
 from tests import samples
-from tests.support import assert_same_rows, rows_of, run_sql, session_settings, stated_in_sql, write_table, write_tables
+from tests.support import (
+    assert_same_rows,
+    check_together,
+    rows_of,
+    run_sql,
+    session_settings,
+    stated_in_sql,
+    write_table,
+    write_tables,
+)
 
 STREAMS = {name: pair for name, pair in stated_in_sql().items() if name.startswith("stream_")}
 ARRIVING = ("rating_feed", "score_requests")
 PARTS = 3
 
 
-@pytest.fixture(autouse=True)
+@pytest.fixture(scope="module", autouse=True)
 def few_state_partitions(spark):
     with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
         yield
@@ -36,31 +47,45 @@ class Delivery:
                 write_table(self.folder, name, self.tables[name][part::PARTS], part)
 
 
-def stop_once(monkeypatch, after_saving):
-    """Make the next micro-batch fail just before, or just after, its changes are saved."""
-    update = SavedTables.update
+@contextlib.contextmanager
+def planned_stops():
+    """Yields a dict. Entering a folder makes its next micro-batch fail, after saving if the value is true."""
+    plans, update = {}, SavedTables.update
 
     def failing(self, *tables, **options):
-        if "notes" not in options:
+        if self.folder not in plans or "notes" not in options:
             return update(self, *tables, **options)
-        monkeypatch.setattr(SavedTables, "update", update)
-        if after_saving:
+        if plans.pop(self.folder):
             update(self, *tables, **options)
         raise InterruptedError
 
-    monkeypatch.setattr(SavedTables, "update", failing)
+    with mock.patch.object(SavedTables, "update", failing):
+        yield plans
 
 
-@pytest.mark.parametrize("name", STREAMS)
-def test_batch_cuts_arrival_order_and_a_replay_change_nothing(spark, tmp_path, monkeypatch, name):
-    job, statement = STREAMS[name]
-    delivery, output = Delivery(tmp_path / "data"), str(tmp_path / "out")
-    stop_once(monkeypatch, after_saving=True)
-    with pytest.raises(StreamingQueryException):
-        job(spark, delivery.folder, output)
-    delivery.send_the_rest()
-    assert_same_rows(job(spark, delivery.folder, output, files_per_batch=1), run_sql(delivery.folder, statement))
-    assert load_tables(spark, output).notes["batch"] == PARTS - 1
+class TestBatchCutsArrivalOrderAndReplay:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def outcomes(cls, spark, tmp_path_factory, selected_names):
+        root = tmp_path_factory.mktemp("streams")
+
+        def check(name):
+            job, statement = STREAMS[name]
+            delivery, output = Delivery(root / name / "data"), str(root / name / "out")
+            stop_after_saving[output] = True
+            with pytest.raises(StreamingQueryException):
+                job(spark, delivery.folder, output)
+            delivery.send_the_rest()
+            result = job(spark, delivery.folder, output, files_per_batch=1)
+            assert_same_rows(result, run_sql(delivery.folder, statement))
+            assert load_tables(spark, output).notes["batch"] == PARTS - 1
+
+        with planned_stops() as stop_after_saving:
+            return check_together(check, selected_names)
+
+    @pytest.mark.parametrize("name", STREAMS)
+    def test_result_is_unchanged(self, outcomes, name):
+        outcomes[name].result()
 
 
 @pytest.mark.parametrize(
@@ -83,7 +108,7 @@ def test_untimely_events_are_set_aside(spark, awkward_dir, tmp_path):
     assert_same_rows(load_tables(spark, str(tmp_path))["untimely_events"], run_sql(awkward_dir, expected))
 
 
-def test_landing_files_are_loaded_exactly_once(spark, tmp_path, monkeypatch):
+def test_landing_files_are_loaded_exactly_once(spark, tmp_path):
     landing, output = str(tmp_path / "landing"), str(tmp_path / "out")
     Path(landing).mkdir()
     assert stream_ingest_rating_files(spark, landing, output).isEmpty()
@@ -91,8 +116,8 @@ def test_landing_files_are_loaded_exactly_once(spark, tmp_path, monkeypatch):
     arrivals = [("a.dat", "1::2::3::4\n1::2::3::4\n\n2::2::4.5::x\n", True), ("b.dat", "x\n", False)]
     for name, text, after_saving in arrivals:
         Path(landing, name).write_text(text)
-        stop_once(monkeypatch, after_saving)
-        with pytest.raises(StreamingQueryException):
+        with planned_stops() as stop_after_saving, pytest.raises(StreamingQueryException):
+            stop_after_saving[output] = after_saving
             stream_ingest_rating_files(spark, landing, output)
     accounts = stream_ingest_rating_files(spark, landing, output)
     assert rows_of(accounts) == [("a.dat", 3, 1, 2, 3.5), ("b.dat", 0, 1, 0, None)]
