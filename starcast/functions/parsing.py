@@ -38,6 +38,22 @@ def is_rating_line(text: Column) -> Column:
     return text.rlike(rf"(?s)\A{leading}(?!.*{DELIMITER})")
 
 
+def is_movie_line(text: Column) -> Column:
+    """Whether a line's first field is a well-formed id."""
+    return text.rlike(rf"\A *{ID_FORM} *({DELIMITER}|\z)")
+
+
+def checked_rating_values(text: Column) -> list[Column]:
+    """The four values of a line that passed :func:`is_rating_line`, at a fraction of the cost of splitting it."""
+
+    def field(number: int) -> Column:
+        return F.substring_index(F.substring_index(text, DELIMITER, number), DELIMITER, -1)
+
+    rest = F.substr(text, F.length(F.substring_index(text, DELIMITER, 3)) + len(DELIMITER) + 1)
+    user_id, item_id, rating = field(1).try_cast("bigint"), field(2).try_cast("bigint"), field(3).try_cast("double")
+    return [user_id, item_id, rating, parse_epoch_seconds(rest)]
+
+
 def split_fixed(text: Column, pieces: int) -> list[Column]:
     """Exactly ``pieces`` fields: missing ones are empty, and surplus delimiters stay in the last."""
     fields = F.split(text, DELIMITER, pieces)

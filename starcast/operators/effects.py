@@ -48,9 +48,13 @@ class ItemTotals:
         mean = saved["mean"].first()
         return cls(saved["item_effects"].select("item_id", "n_i", "total"), mean.n, mean.mu)
 
+    def mean(self) -> Column:
+        """``mu`` as a column; null if there are no ratings."""
+        return _number(self.mu)
+
     def surplus(self) -> Column:
         """``sum(rating - mu)`` of an item. Star ratings add up exactly, so the mean is subtracted afterwards."""
-        return F.col("total") - F.col("n_i") * _number(self.mu)
+        return F.col("total") - F.col("n_i") * self.mean()
 
     def effect(self, lam: float) -> Column:
         """An item's ``b_i`` at a penalty."""
@@ -149,7 +153,7 @@ def fit_effects(ratings: DataFrame, lam: float = DEFAULT_PENALTY, totals: ItemTo
         raise ValueError(f"the penalty must not be negative, got {lam}")
     totals = totals or item_totals(ratings)
     items = totals.effects(lam)
-    remainder = F.col("rating") - _number(totals.mu) - F.col("b_i")
+    remainder = F.col("rating") - totals.mean() - F.col("b_i")
     users = (
         lookup(ratings, items.select("item_id", "b_i"), "item_id")
         .groupBy("user_id")

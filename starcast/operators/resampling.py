@@ -20,13 +20,17 @@ from starcast.sources.tables import small_table
 BACKTEST_SCHEMA = "rated_year int, n_train bigint, n_scored bigint, n_cold bigint, rmse double, rmse_mean double"
 
 
+def _per_trial(values: Sequence[int]) -> Column:
+    return F.get(F.lit(list(values)), "trial")
+
+
 def cross_validate(ratings: DataFrame, folds: int = 5, penalties: Sequence[float] = PENALTIES) -> DataFrame:
     """Per penalty, the error pooled over folds that each keep a pair's ratings together, and its range by fold."""
-    folded = ratings.withColumn("fold", pair_fold(folds).cast("int"))
-    other_folds = F.array_remove(F.lit(list(range(folds))), F.col("fold"))
-    fit = fit_grid(folded.withColumn("trial", F.explode(other_folds)), penalties, range(folds))
+    folded = ratings.withColumn("fold", pair_fold(folds))
+    in_fold = [F.col("fold") == fold for fold in range(folds)]
     pooled = (
-        fit.errors(folded.withColumnRenamed("fold", "trial"))
+        fit_grid(folded, penalties, [~held for held in in_fold])
+        .errors(folded, in_fold)
         .groupBy("lam")
         .agg(
             F.sum("n_scored").alias("n_scored"),
@@ -46,13 +50,10 @@ def repeat_holdout(
     rows = identify(ratings, draws)
     strata = find_strata(rows)
     conditions = run_together(rows.sparkSession, lambda draw: held_out(rows, strata, draw), draws)
-    sides = [F.struct(F.lit(seed).alias("trial"), held.alias("held")) for seed, held in zip(seeds, conditions)]
-    trials = rows.select("user_id", "item_id", "rating", F.inline(F.array(*sides)))
-
-    errors = fit_grid(trials.where("NOT held"), (0.0, lam), seeds).errors(trials.where("held"))
+    errors = fit_grid(rows, (0.0, lam), [~held for held in conditions]).errors(rows, conditions)
     n_held = sum(draws[0].quota(size) for size in strata.sizes.values())
     return errors.groupBy(
-        F.col("trial").alias("seed"),
+        _per_trial(seeds).alias("seed"),
         "n_train",
         F.col("n_scored").alias("n_test"),
         (n_held - F.col("n_scored")).alias("n_dropped"),
@@ -69,11 +70,10 @@ def backtest_by_year(ratings: DataFrame, lam: float = DEFAULT_PENALTY) -> DataFr
     years = sorted(sizes)[1:]
     if not years:
         return small_table(ratings.sparkSession, [], BACKTEST_SCHEMA)
-    past = dated.withColumn("trial", F.explode(F.lit(years))).where("trial > rated_year")
-    errors = fit_grid(past, (lam,), years).errors(dated.withColumnRenamed("rated_year", "trial"))
-    size = F.expr(f"map({', '.join(f'{year}, {sizes[year]}L' for year in years)})[trial]")
-    n_cold = (size - F.col("n_scored")).alias("n_cold")
-    return errors.select(F.col("trial").alias("rated_year"), "n_train", "n_scored", n_cold, "rmse", "rmse_mean")
+    fit = fit_grid(dated, (lam,), [F.expr(f"rated_year < {year}") for year in years])
+    errors = fit.errors(dated, [F.expr(f"rated_year = {year}") for year in years])
+    n_cold = (_per_trial([sizes[year] for year in years]) - F.col("n_scored")).alias("n_cold")
+    return errors.select(_per_trial(years).alias("rated_year"), "n_train", "n_scored", n_cold, "rmse", "rmse_mean")
 
 
 def hold_out_latest(ratings: DataFrame) -> DataFrame:

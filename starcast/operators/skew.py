@@ -102,11 +102,15 @@ _counted: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], HotKeys]] = WeakKey
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Find the keys that would overload a task. A DataFrame is counted once per key, and a tiny one not at all."""
+    """Find the keys that would overload a task. A DataFrame is counted once per key, and a tiny one not at all.
+
+    ``rows`` may have only some of the key columns: where a whole key is hot, so is any part of it.
+    """
+    present = tuple(name for name in keys if name in rows.columns)
     known = _counted.setdefault(rows, {})
-    if tuple(keys) not in known:
-        known[tuple(keys)] = _count_hot_keys(rows, keys)
-    return known[tuple(keys)]
+    if present not in known:
+        known[present] = _count_hot_keys(rows, present)
+    return known[present]
 
 
 def lookup(
@@ -162,6 +166,9 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Hash rows over all tasks ahead of work that is far heavier than their size suggests."""
-    return rows.repartition(task_count(rows.sparkSession), *keys)
+def spread(rows: DataFrame, *keys: str, waves: int = 1) -> DataFrame:
+    """Hash rows over all tasks ahead of work that is far heavier than their size suggests.
+
+    A few large groups hash unevenly; several ``waves`` of smaller tasks let the scheduler even that out.
+    """
+    return rows.repartition(waves * task_count(rows.sparkSession), *keys)

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.operators.effects import DEFAULT_PENALTY
+from starcast.operators.effects import DEFAULT_PENALTY, item_totals
 from starcast.operators.splits import Splits
-from starcast.operators.sweeps import PENALTIES, fit_grid, fit_items, mark_best
+from starcast.operators.sweeps import PENALTIES, fit_grid, item_model_errors, mark_best
 
 
 def error_curves(splits: Splits, penalties: Sequence[float] = PENALTIES) -> DataFrame:
@@ -16,9 +16,9 @@ def error_curves(splits: Splits, penalties: Sequence[float] = PENALTIES) -> Data
     The curves ``mean``, ``item`` and ``item_user`` fit on train and score test. ``final`` fits item and user
     effects on all development rows and scores validation.
     """
-    fitted = splits.dev.withColumn("trial", F.expr("explode(if(held, array(1), array(0, 1)))"))
-    scored = splits.drawn().withColumn("trial", F.lit(0)).unionByName(splits.validation.withColumn("trial", F.lit(1)))
-    errors = fit_grid(fitted, penalties, trials=(0, 1)).errors(scored)
+    fit = fit_grid(splits.dev, penalties, trials=[~F.col("held"), F.lit(True)])
+    scored = splits.dev.where("held").unionByName(splits.validation.withColumn("held", F.lit(False)))
+    errors = fit.errors(scored, trials=[F.col("held"), ~F.col("held")])
     named = F.expr("if(trial = 0, map('mean', rmse_mean, 'item', rmse_item, 'item_user', rmse), map('final', rmse))")
     curves = errors.select(F.explode(named).alias("curve", "rmse"), "lam", "n_scored")
     return mark_best(curves.select("curve", "lam", "rmse", "n_scored"), by=["curve"])
@@ -84,7 +84,7 @@ def penalty_curve(train: DataFrame, test: DataFrame, penalties: Sequence[float]
 
 def item_penalty_curve(train: DataFrame, test: DataFrame, penalties: Sequence[float] = PENALTIES) -> DataFrame:
     """``lam, rmse, is_best`` of the model with item effects only."""
-    return mark_best(fit_items(train).errors(test, penalties).select("lam", "rmse"))
+    return mark_best(item_model_errors(item_totals(train), test, penalties))
 
 
 def chosen_penalty(curve: DataFrame) -> float:

@@ -1,22 +1,27 @@
 """The additive model at many penalties, and on several training sets, in one pass over the ratings.
 
 An item's effect at any penalty follows from its count and sum. A user's effect depends on the item effects of
-the same penalty, so each user carries one residual sum per penalty. The ratings are joined and shuffled once
-for the whole grid. Several training sets are told apart by an integer ``trial`` column: a fold, seed or year.
+the same penalty, so each user carries one residual sum per penalty. The ratings are joined to their items once,
+whatever the size of the grid.
+
+A trial is one training set: a fold, a seed or a year. It is given as a condition on the rows, so that all trials
+share the scans and that join. Trials are numbered from 0 in the order of their conditions.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starcast.functions.ratings import PAIR, comparable
-from starcast.operators.effects import item_sums
-from starcast.operators.skew import lookup, lookup_both, sum_vectors
+from starcast.functions.ratings import comparable
+from starcast.operators.effects import ItemTotals
+from starcast.operators.skew import lookup, sum_vectors
 from starcast.sources.scratch import materialize_measured
 from starcast.sources.tables import small_table
 
+Trials = Sequence[Column] | None
+
 
 def penalty_grid(start: float = 0.0, stop: float = 10.0, step: float = 0.25) -> tuple[float, ...]:
     """Evenly spaced penalties, both ends included."""
@@ -29,73 +34,69 @@ PENALTIES = penalty_grid()
 
 
 def _doubles(values: Sequence[float]) -> str:
-    return f"array({', '.join(f'{float(value)!r}D' for value in values)})"
+    return "array({})".format(", ".join(f"double('{value!r}')" for value in values))
 
 
-def _on_grid(sums: DataFrame, grid: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per point of a small ``grid``, with its other columns and those of ``sums``, null where it has none."""
-    both = sums.unionByName(grid, allowMissingColumns=True)
-    return both.groupBy(*keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in both.columns if name not in keys))
+def _summed_on_grid(terms: DataFrame, points: Sequence[tuple], schema: str) -> DataFrame:
+    """Add up the other columns of ``terms`` for every one of a few ``points``; null where a point has no terms."""
+    grid = small_table(terms.sparkSession, points, schema)
+    sums = [F.expr(f"sum({name}) AS {name}") for name in terms.columns if name not in grid.columns]
+    return terms.unionByName(grid, allowMissingColumns=True).groupBy(*grid.columns).agg(*sums)
 
 
 @dataclass(frozen=True)
-class ItemFit:
-    """The item side of every trial: ``items`` has the ``by`` columns, ``item_id, n_i`` and ``s = sum(rating - mu)``."""
-
-    by: Sequence[str]
-    n_train: Mapping[int, int]
-    means: Mapping[int, float]
-    items: DataFrame
-
-    def with_mean(self, rows: DataFrame) -> DataFrame:
-        """Add ``mu``, the mean of a row's trial. With a single training set, that is trial 0."""
-        means = ", ".join(f"{trial}, double('{mean!r}')" for trial, mean in self.means.items())
-        rows = rows if self.by else rows.withColumn("trial", F.lit(0))
-        return rows.withColumn("mu", F.expr(f"cast(map({means}) AS map<int, double>)[trial]"))
-
-    def curves(self, terms: DataFrame, penalties: Sequence[float], errors: Sequence[str]) -> DataFrame:
-        """Turn ``trial, step, n_scored`` rows with sums of squares into root mean squares per trial and penalty."""
-        spark, keys = terms.sparkSession, ("trial", "step")
-        points = [(trial, step, n, 0) for trial, n in self.n_train.items() for step in range(len(penalties))]
-        grid = small_table(spark, points, "trial int, step int, n_train bigint, n_scored bigint")
-        totals = _on_grid(terms, grid, keys)
-        roots = [f"sqrt(try_divide({name}, n_scored)) AS {name}" for name in errors]
-        return totals.selectExpr("trial", f"{_doubles(penalties)}[step] AS lam", "n_train", "n_scored", *roots)
-
-    def errors(self, test: DataFrame, penalties: Sequence[float] = PENALTIES) -> DataFrame:
-        """``trial, lam, n_train, n_scored, rmse`` of ``mu + b_i`` over the rows whose item was fitted.
-
-        All of an item's test rows get one prediction, so their mean and variance stand in for them.
-        """
-        keys = [*self.by, "item_id"]
-        tested = test.groupBy(*keys).agg(
-            F.count("*").alias("m"), F.avg("rating").alias("mean"), F.var_pop("rating").alias("variance")
+class TrialTotals:
+    """``table`` has each item's ``counts`` and ``totals`` by trial; ``sizes`` and ``means`` describe the trials."""
+
+    table: DataFrame
+    sizes: Sequence[int]
+    means: Sequence[float]
+
+    @classmethod
+    def of(cls, rows: DataFrame, trials: Trials) -> "TrialTotals":
+        """Summarise by item the rows of each trial."""
+        ratings = [F.when(included, F.col("rating")) for included in trials] if trials else [F.col("rating")]
+        items = rows.groupBy("item_id").agg(
+            F.array(*map(F.count, ratings)).alias("counts"), F.array(*map(F.sum, ratings)).alias("totals")
         )
-        squares = F.expr("m * (variance + pow(mean - mu - s / (n_i + lam), 2))")
-        terms = (
-            self.with_mean(tested.join(self.items, keys))
-            .selectExpr("*", f"posexplode({_doubles(penalties)}) AS (step, lam)")
-            .groupBy("trial", "step")
-            .agg(F.sum("m").alias("n_scored"), F.sum(squares).alias("rmse"))
-        )
-        return self.curves(terms, penalties, ["rmse"])
+
+        def overall(name: str) -> Column:
+            return F.expr(f"array({', '.join(f'sum({name}[{trial}])' for trial in range(len(ratings)))})")
+
+        table, sums = materialize_measured(items, counts=overall("counts"), totals=overall("totals"))
+        sizes = [n or 0 for n in sums["counts"]]
+        return cls(table, sizes, [total / n if n else None for n, total in zip(sizes, sums["totals"])])
+
+    def attach(self, rows: DataFrame, trials: Trials) -> DataFrame:
+        """Each row once per ``trial`` it is in, with ``mu``, and ``n_i`` and ``s = sum(rating - mu)`` if fitted."""
+        joined = lookup(rows, self.table, "item_id")
+        if trials:
+            numbers = F.array(*(F.when(included, trial) for trial, included in enumerate(trials)))
+            joined = joined.withColumn("trial", F.explode(numbers)).where("trial IS NOT NULL")
+        else:
+            joined = joined.withColumn("trial", F.lit(0))
+        means = ", ".join("double(NULL)" if mean is None else f"double('{mean!r}')" for mean in self.means)
+        fitted = joined.selectExpr("*", f"array({means})[trial] AS mu", "nullif(counts[trial], 0) AS n_i")
+        return fitted.selectExpr(*rows.columns, "trial", "mu", "n_i", "totals[trial] - n_i * mu AS s")
 
 
 @dataclass(frozen=True)
 class GridFit:
-    """Both sides. ``users`` has ``user_id, n_u`` and ``sums``, the ``sum(rating - mu - b_i)`` at each penalty."""
+    """``users`` has the ``user_keys``, ``n_u`` and ``sums``, the ``sum(rating - mu - b_i)`` at each penalty."""
 
-    item_side: ItemFit
     penalties: Sequence[float]
+    items: TrialTotals
     users: DataFrame
+    user_keys: Sequence[str]
 
-    def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
+    def attach(self, rows: DataFrame) -> DataFrame:
         """Add what the effects and predictions below need; nulls for an item or a user that was not fitted."""
-        return self.item_side.with_mean(lookup_both(rows, self.item_side.items, self.users, how, self.item_side.by))
+        return lookup(self.items.attach(rows, None), self.users, self.user_keys, keys_of=rows)
 
-    def scorable(self, rows: DataFrame) -> DataFrame:
-        """Like :meth:`attach`, keeping only the rows whose item and user were both fitted."""
-        return self.attach(rows, "inner")
+    def scorable(self, rows: DataFrame, trials: Trials = None) -> DataFrame:
+        """Like :meth:`attach`, for each trial that a row is in and in which its item and its user were fitted."""
+        with_item = self.items.attach(rows, trials).where("n_i IS NOT NULL")
+        return lookup(with_item, self.users, self.user_keys, "inner", keys_of=rows)
 
     def item_effect(self, lam: float) -> Column:
         """``b_i`` of an attached row."""
@@ -109,21 +110,28 @@ class GridFit:
         """``mu + b_i + b_u`` of an attached row, a missing effect taken as 0."""
         return F.col("mu") + F.zeroifnull(self.item_effect(lam)) + F.zeroifnull(self.user_effect(lam))
 
-    def _remainders(self, test: DataFrame) -> DataFrame:
+    def _remainders(self, test: DataFrame, trials: Trials = None) -> DataFrame:
         """Each scorable row once per penalty: ``centred`` on the mean, and its ``remainder`` after the item."""
         return (
-            self.scorable(test)
+            self.scorable(test, trials)
             .selectExpr("trial", "n_i", "s", "n_u", "rating - mu AS centred", "posexplode(sums) AS (step, user_sum)")
             .selectExpr("*", f"{_doubles(self.penalties)}[step] AS lam")
             .selectExpr("*", "centred - s / (n_i + lam) AS remainder")
         )
 
-    def errors(self, test: DataFrame) -> DataFrame:
-        """``trial, lam, n_train, n_scored, rmse_mean, rmse_item, rmse`` over the scorable rows."""
+    def errors(self, test: DataFrame, trials: Trials = None) -> DataFrame:
+        """``trial, lam, n_train, n_scored, rmse_mean, rmse_item, rmse`` over each trial's scorable test rows."""
         errors = {"rmse_mean": "centred", "rmse_item": "remainder", "rmse": "(remainder - user_sum / (n_u + lam))"}
-        squares = [F.expr(f"sum({error} * {error}) AS {name}") for name, error in errors.items()]
-        terms = self._remainders(test).groupBy("trial", "step").agg(F.count("*").alias("n_scored"), *squares)
-        return self.item_side.curves(terms, self.penalties, list(errors))
+        squares = [F.expr(f"sum({error} * {error}) AS {name}_squares") for name, error in errors.items()]
+        terms = self._remainders(test, trials).groupBy("trial", "step").agg(F.count("*").alias("m"), *squares)
+        points = [(trial, step) for trial in range(len(self.items.sizes)) for step in range(len(self.penalties))]
+        return _summed_on_grid(terms, points, "trial int, step int").selectExpr(
+            "trial",
+            f"{_doubles(self.penalties)}[step] AS lam",
+            f"array({', '.join(f'{n}L' for n in self.items.sizes)})[trial] AS n_train",
+            "zeroifnull(m) AS n_scored",
+            *(f"sqrt({name}_squares / m) AS {name}" for name in errors),
+        )
 
     def errors_by_two_penalties(self, test: DataFrame) -> DataFrame:
         """``lam_item, lam_user, rmse`` for every combination of an item penalty and a user penalty.
@@ -146,37 +154,37 @@ class GridFit:
             .selectExpr("lam_item", "lam_user", "m", squares)
         )
         points = [(lam_item, lam_user) for lam_item in self.penalties for lam_user in self.penalties]
-        grid = small_table(test.sparkSession, points, "lam_item double, lam_user double")
-        return _on_grid(terms, grid, grid.columns).selectExpr(*grid.columns, "sqrt(greatest(squares, 0) / m) AS rmse")
-
-
-def fit_items(train: DataFrame, trials: Sequence[int] | None = None) -> ItemFit:
-    """Summarise one training set by item, or each of the ``trials`` that its ``trial`` column names."""
-    by, trials = (["trial"], trials) if trials else ([], [0])
-
-    def per_trial(column: str) -> Column:
-        sums = [f"sum(if(trial = {trial}, {column}, 0))" if by else f"sum({column})" for trial in trials]
-        return F.expr(f"array({', '.join(sums)})")
-
-    totals, overall = materialize_measured(item_sums(train, by), n=per_trial("n_i"), total=per_trial("total"))
-    n_train = {trial: n or 0 for trial, n in zip(trials, overall["n"])}
-    means = {trial: total / n_train[trial] for trial, total in zip(trials, overall["total"]) if n_train[trial]}
-    totals = ItemFit(by, n_train, means, totals).with_mean(totals)
-    items = totals.selectExpr(*by, "item_id", "n_i", "total - n_i * mu AS s")
-    return ItemFit(by, n_train, means, items)
+        surface = _summed_on_grid(terms, points, "lam_item double, lam_user double")
+        return surface.selectExpr("lam_item", "lam_user", "sqrt(greatest(squares, 0) / m) AS rmse")
 
 
-def fit_grid(train: DataFrame, penalties: Sequence[float] = PENALTIES, trials: Sequence[int] | None = None) -> GridFit:
-    """Fit item and user effects at every penalty, on one training set or on each of several ``trials``."""
+def fit_grid(rows: DataFrame, penalties: Sequence[float] = PENALTIES, trials: Trials = None) -> GridFit:
+    """Fit item and user effects at every penalty, on all rows or on those of each of several ``trials``."""
     penalties = tuple(dict.fromkeys(map(float, penalties)))
-    item_side = fit_items(train, trials)
-    by = item_side.by
-    train = train.select(*by, *PAIR, "rating")
-    rows = item_side.with_mean(lookup(train, item_side.items, [*by, "item_id"]))
-    rows = rows.selectExpr(*by, "user_id", "double(n_i) AS n_i", "s", "rating - mu AS centred")
+    user_keys = ["trial", "user_id"] if trials else ["user_id"]
+    items = TrialTotals.of(rows, trials)
+    train = items.attach(rows, trials).selectExpr(*user_keys, "double(n_i) AS n_i", "s", "rating - mu AS centred")
     remainders = [f"centred - s / (n_i + {lam!r}D)" for lam in penalties]
-    users = sum_vectors(rows, [*by, "user_id"], {"sums": remainders}, keys_of=train)
-    return GridFit(item_side, penalties, users.withColumnRenamed("n", "n_u"))
+    users = sum_vectors(train, user_keys, {"sums": remainders}, keys_of=rows).withColumnRenamed("n", "n_u")
+    return GridFit(penalties, items, users, user_keys)
+
+
+def item_model_errors(totals: ItemTotals, test: DataFrame, penalties: Sequence[float] = PENALTIES) -> DataFrame:
+    """``lam, rmse`` of ``mu + b_i`` over the rows whose item was fitted.
+
+    All of an item's test rows get one prediction, so their mean and variance stand in for them.
+    """
+    tested = test.groupBy("item_id").agg(
+        F.count("*").alias("m"), F.avg("rating").alias("mean"), F.var_pop("rating").alias("variance")
+    )
+    terms = (
+        tested.join(totals.table, "item_id")
+        .withColumns({"centred": F.col("mean") - totals.mean(), "s": totals.surplus()})
+        .selectExpr("*", f"explode({_doubles(penalties)}) AS lam")
+        .selectExpr("lam", "m", "m * (variance + pow(centred - s / (n_i + lam), 2)) AS squares")
+    )
+    curve = _summed_on_grid(terms, [(lam,) for lam in penalties], "lam double")
+    return curve.selectExpr("lam", "sqrt(squares / m) AS rmse")
 
 
 def mark_best(curves: DataFrame, by: Sequence[str] = (), settings: Sequence[str] = ("lam",)) -> DataFrame:

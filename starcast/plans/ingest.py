@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.functions.parsing import is_rating_line
+from starcast.functions.parsing import is_movie_line, is_rating_line
 from starcast.operators.skew import spread, task_count
 from starcast.sources import archives, text
 from starcast.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER
@@ -36,12 +36,12 @@ def _accounts(chunks: DataFrame, names: DataFrame) -> DataFrame:
     def count(member: str, condition: Column) -> Column:
         return F.sum(F.when(F.col("member") == member, F.when(condition, 1).otherwise(0)))
 
-    lines = text.parse_movie_lines(chunks.withColumn("line_text", F.explode_outer("lines")))
+    lines = chunks.withColumn("line_text", F.explode_outer("lines"))
     counts = lines.groupBy("file_name", "damaged").agg(
         count(RATINGS_MEMBER, F.isnotnull("line_text")).alias("n_rating_lines"),
         count(RATINGS_MEMBER, is_rating_line(F.col("line_text"))).alias("n_ratings"),
         count(MOVIES_MEMBER, F.isnotnull("line_text")).alias("n_movie_lines"),
-        count(MOVIES_MEMBER, F.isnotnull("item_id")).alias("n_movies"),
+        count(MOVIES_MEMBER, is_movie_line(F.col("line_text"))).alias("n_movies"),
     )
     return names.join(counts, "file_name", "left").fillna(True, "damaged")
 

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from starcast.functions.parsing import (
     DELIMITER,
+    checked_rating_values,
+    is_movie_line,
     is_rating_line,
     parse_epoch_seconds,
     parse_id,
@@ -68,7 +70,9 @@ def parse_movie_lines(lines: DataFrame) -> DataFrame:
 
 def accepted_ratings(lines: DataFrame) -> DataFrame:
     """The typed values of the usable rating lines, with where each came from."""
-    return parse_rating_lines(lines.where(is_rating_line(F.col("line_text")))).drop("rejected_text")
+    line = F.col("line_text")
+    values = dict(zip(RATING_COLUMNS, checked_rating_values(line)))
+    return lines.where(is_rating_line(line)).withColumns(values).drop("line_text")
 
 
 def rejected_rating_lines(lines: DataFrame) -> DataFrame:
@@ -78,9 +82,9 @@ def rejected_rating_lines(lines: DataFrame) -> DataFrame:
 
 def accepted_movies(lines: DataFrame) -> DataFrame:
     """The typed values of the movie lines that have an id, with where each came from."""
-    return parse_movie_lines(lines).where(F.isnotnull("item_id")).drop("line_text")
+    return parse_movie_lines(lines.where(is_movie_line(F.col("line_text")))).drop("line_text")
 
 
 def rejected_movie_lines(lines: DataFrame) -> DataFrame:
     """All other movie lines, unchanged."""
-    return parse_movie_lines(lines).where(F.isnull("item_id")).select(*lines.columns)
+    return lines.where(~is_movie_line(F.col("line_text")))
