@@ -12,17 +12,19 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starcast.functions.ratings import PAIR
+
 HOT_KEY_ROWS_SETTING = "spark.starcast.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
 TINY_BYTES = 1 << 20
 
 # Keys are counted by hash bucket, so the counts have a fixed size however many keys there are.
 BUCKETS = 16_384
+# A bucket is hot above this many times the mean load, and each such load is cut into this many shards.
 HOT_LOAD_FACTOR = 8
 SHARDS_PER_HOT_LOAD = 4
 
 SHARD = "_shard"
-EXACT_TYPES = {"boolean", "int", "bigint", "string", "date", "timestamp", "timestamp_ntz"}
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -68,13 +70,13 @@ class HotKeys:
         return F.expr(f"if({bucket} IN ({listed}), map({counts})[{bucket}], 1)")
 
     def scatter(self, facts: DataFrame) -> DataFrame:
-        """Assign every row to one shard of its key.
+        """Assign every row to one shard of its key, by its ids and the partition it is in.
 
-        The partition number separates identical rows. Random numbers and floating-point columns are avoided:
-        a task that is run again after a failure must route each row as it did before.
+        The partition number separates identical rows. A random number would too, but a task that is run again
+        after a failure must route each row as it did before.
         """
-        exact = [name for name, data_type in facts.dtypes if data_type in EXACT_TYPES]
-        return facts.withColumn(SHARD, F.pmod(F.hash(F.spark_partition_id(), *exact), self.shard_count()))
+        ids = F.hash(*self.key_types, *(name for name in PAIR if name in facts.columns)).cast("bigint")
+        return facts.withColumn(SHARD, F.pmod(ids + F.spark_partition_id(), self.shard_count()).cast("int"))
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Copy every row to all shards of its key."""
@@ -131,11 +133,9 @@ def lookup(
     return hot.scatter(facts).join(hot.replicate(table), [*keys, SHARD], how).drop(SHARD)
 
 
-def lookup_both(
-    facts: DataFrame, items: DataFrame, users: DataFrame, how: str = "left", by: Sequence[str] = ()
-) -> DataFrame:
+def lookup_both(facts: DataFrame, items: DataFrame, users: DataFrame, how: str = "left") -> DataFrame:
     """Look up each row's item in ``items`` and its user in ``users``."""
-    return lookup(lookup(facts, items, [*by, "item_id"], how), users, [*by, "user_id"], how, keys_of=facts)
+    return lookup(lookup(facts, items, "item_id", how), users, "user_id", how, keys_of=facts)
 
 
 def sum_vectors(

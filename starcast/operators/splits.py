@@ -101,6 +101,8 @@ def held_out(rows: DataFrame, strata: Strata, draw: Draw, deviations: float = SE
     if not strata.sizes:
         return F.lit(False)
     while len(cutoffs := _find_cutoffs(rows, strata, draw, deviations)) < len(strata.sizes):
+        if deviations > 2 * math.sqrt(max(strata.sizes.values())):
+            raise ValueError("the strata were not found on these rows: a quota cannot be filled")
         deviations *= 4
     held = F.expr(f"{draw.ticket} <= {strata.choose({cutoff.stratum: cutoff.ticket for cutoff in cutoffs})}")
     for cutoff in cutoffs:

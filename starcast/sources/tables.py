@@ -5,6 +5,7 @@ from collections.abc import Iterable
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from starcast.functions.ratings import is_usable
@@ -22,19 +23,24 @@ SCHEMAS = {
     "score_requests": "request_id bigint, user_id bigint, item_id bigint, requested_at timestamp_ntz",
 }
 
+BYTES_PER_BATCH = 16 << 30
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as it is stored, faults included."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def stream_reader(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
+    """A file stream that works off a backlog in bounded micro-batches: by count if one is given, else by size."""
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BYTES_PER_BATCH)
+    return spark.readStream.schema(schema).option(*limit)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """An input table as a stream of the files that make it up, including those added later."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream must be given a folder or a pattern; the braces make a pattern that also matches a single file.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return stream_reader(spark, SCHEMAS[name], files_per_batch).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:

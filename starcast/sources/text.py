@@ -14,6 +14,7 @@ from starcast.functions.parsing import (
     split_fixed,
 )
 from starcast.functions.ratings import RATING_COLUMNS
+from starcast.sources.tables import stream_reader
 
 LINE_SCHEMA = "line_text string"
 
@@ -31,10 +32,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Like :func:`read_lines`, taking up files as they land."""
-    reader = spark.readStream.schema(LINE_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.text(folder).select(source_file_name(), "line_text")
+    return stream_reader(spark, LINE_SCHEMA, files_per_batch).text(folder).select(source_file_name(), "line_text")
 
 
 def _origin(lines: DataFrame) -> list[str]:

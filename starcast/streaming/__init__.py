@@ -3,6 +3,6 @@
 A job takes up whatever has arrived since it last ran on the same output folder, updates its tables there and
 returns them. Its result never depends on how the input is cut into batches, on arrival order or on restarts.
 
-Events count however late they come, so there is no watermark and the ids seen stay in the state store. On a
-cluster, use the RocksDB state store provider to keep them off the heap.
+Events count however late they come, so there is no watermark and the ids seen stay in the state store. Sessions
+from ``build_session`` keep that state in RocksDB, off the heap.
 """
