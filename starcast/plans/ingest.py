@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from starcast.functions.parsing import is_movie_line, is_rating_line
 from starcast.operators.skew import spread, task_count
 from starcast.sources import archives, text
-from starcast.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER
 from starcast.sources.scratch import materialize, output_folder
 from starcast.sources.store import save_tables
 from starcast.sources.tables import read_table
@@ -32,49 +31,56 @@ def ingest_movie_files(spark: SparkSession, movie_dir: str, output_dir: str | No
     return save_tables(spark, output_folder(spark, output_dir, "movie-files"), {"movies": movies})["movies"]
 
 
-def _accounts(chunks: DataFrame, names: DataFrame) -> DataFrame:
+def _accounts(chunks: DataFrame, names: DataFrame, ratings_member: str, movies_member: str) -> DataFrame:
     def count(member: str, condition: Column) -> Column:
         return F.sum(F.when(F.col("member") == member, F.when(condition, 1).otherwise(0)))
 
-    lines = chunks.withColumn("line_text", F.explode_outer("lines"))
-    counts = lines.groupBy("file_name", "damaged").agg(
-        count(RATINGS_MEMBER, F.isnotnull("line_text")).alias("n_rating_lines"),
-        count(RATINGS_MEMBER, is_rating_line(F.col("line_text"))).alias("n_ratings"),
-        count(MOVIES_MEMBER, F.isnotnull("line_text")).alias("n_movie_lines"),
-        count(MOVIES_MEMBER, is_movie_line(F.col("line_text"))).alias("n_movies"),
+    line = F.col("line_text")
+    counts = (
+        chunks.withColumn("line_text", F.explode_outer("lines"))
+        .groupBy("file_name", "damaged")
+        .agg(
+            count(ratings_member, line.isNotNull()).alias("n_rating_lines"),
+            count(ratings_member, is_rating_line(line)).alias("n_ratings"),
+            count(movies_member, line.isNotNull()).alias("n_movie_lines"),
+            count(movies_member, is_movie_line(line)).alias("n_movies"),
+        )
     )
     return names.join(counts, "file_name", "left").fillna(True, "damaged")
 
 
-def archive_tables(files: DataFrame) -> dict[str, DataFrame]:
+def archive_tables(files: DataFrame, member_folder: str) -> dict[str, DataFrame]:
     """The typed tables, the rejects and an account of each archive, from a single unpacking of the files."""
+    members = archives.member_names(member_folder)
     # Many tiny archives share a task, and the text of a huge one is spread over all tasks before it is parsed.
-    unpacked = archives.unpack(files.coalesce(task_count(files.sparkSession)), "file_name")
+    unpacked = archives.unpack(files.coalesce(task_count(files.sparkSession)), "file_name", members)
     chunks, names = materialize(spread(unpacked, "file_name", "first_line_no")), archives.archive_names(files)
     lines = archives.member_lines(chunks, "file_name")
-    rating_lines = lines.where(F.col("member") == RATINGS_MEMBER).drop("member")
-    movie_lines = lines.where(F.col("member") == MOVIES_MEMBER).drop("member")
+    rating_lines, movie_lines = (lines.where(F.col("member") == member).drop("member") for member in members)
     return {
         "ratings": text.accepted_ratings(rating_lines),
         "movies": text.accepted_movies(movie_lines),
         "rejected_rating_lines": text.rejected_rating_lines(rating_lines),
         "rejected_movie_lines": text.rejected_movie_lines(movie_lines),
         "damaged_archives": names.join(chunks.where("NOT damaged AND member IS NULL"), "file_name", "left_anti"),
-        "archives": _accounts(chunks, names),
+        "archives": _accounts(chunks, names, *members),
     }
 
 
-def ingest_archives(spark: SparkSession, archive_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_archives(
+    spark: SparkSession, archive_dir: str, output_dir: str | None = None, member_folder: str = archives.MEMBER_FOLDER
+) -> DataFrame:
     """Unpack a folder of zipped exports into ``ratings`` and ``movies``, setting aside what cannot be used.
 
     Returns for each file whether it is damaged, and how many lines and usable rows each member holds. The counts
     are null for a damaged archive and for a missing member.
     """
-    tables = archive_tables(archives.read_archives(spark, archive_dir))
+    tables = archive_tables(archives.read_archives(spark, archive_dir), member_folder)
     return save_tables(spark, output_folder(spark, output_dir, "archives"), tables)["archives"]
 
 
-def scan_archive_member(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_archive_member(spark: SparkSession, data_dir: str, member_folder: str = archives.MEMBER_FOLDER) -> DataFrame:
     """Read the rating and movie members of every sound archive in ``rating_archives`` as numbered lines."""
-    chunks = archives.unpack(read_table(spark, data_dir, "rating_archives"), "archive_id")
+    stored = read_table(spark, data_dir, "rating_archives")
+    chunks = archives.unpack(stored, "archive_id", archives.member_names(member_folder))
     return archives.member_lines(chunks, "archive_id")

@@ -16,7 +16,7 @@ from starcast.operators.splits import Splits, split_ratings
 from starcast.operators.study import METHODS, chosen_penalty, compare_models, error_curves, final_scores
 from starcast.plans.ingest import archive_tables
 from starcast.sources import text
-from starcast.sources.archives import read_archives
+from starcast.sources.archives import MEMBER_FOLDER, read_archives
 from starcast.sources.filesystem import input_files
 from starcast.sources.scratch import materialize, output_folder
 from starcast.sources.store import MissingTableError, SavedTables, load_tables, save_tables
@@ -92,7 +92,9 @@ def prepare_datasets(spark: SparkSession, rating_dir: str, movie_dir: str, outpu
     return save_tables(spark, output_folder(spark, output_dir, "datasets"), tables, BY_SPLIT)["splits"]
 
 
-def full_analysis_run(spark: SparkSession, archive_dir: str, output_dir: str | None = None) -> DataFrame:
+def full_analysis_run(
+    spark: SparkSession, archive_dir: str, output_dir: str | None = None, member_folder: str = MEMBER_FOLDER
+) -> DataFrame:
     """Run the study from a folder of zipped exports to saved results, and return the table of model errors.
 
     Run again on the same output folder, it continues after the last finished stage. If the names, sizes or
@@ -101,14 +103,15 @@ def full_analysis_run(spark: SparkSession, archive_dir: str, output_dir: str | N
     files = read_archives(spark, archive_dir)
     listing = files.agg(F.bit_xor(F.xxhash64("file_name", "length", "modified_at"))).first()[0]
     stages = {
-        "ingest": lambda saved: archive_tables(files),
+        "ingest": lambda saved: archive_tables(files, member_folder),
         "split": lambda saved: _dataset_tables(saved["ratings"], saved["movies"]),
         "tune": _curve_tables,
         "fit": _model_tables,
         "describe": _exhibit_tables,
     }
     saved = load_tables(spark, output_folder(spark, output_dir, "study"))
-    return _run_stages(saved, stages, f"{len(input_files(files))} files, digest {listing}")["scores"]
+    input_id = f"'{member_folder}' in {len(input_files(files))} files with digest {listing}"
+    return _run_stages(saved, stages, input_id)["scores"]
 
 
 def save_analysis(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -23,8 +23,7 @@ from starcast.sources.filesystem import input_files
 from starcast.sources.tables import small_table
 from starcast.sources.text import source_file_name
 
-RATINGS_MEMBER = "export/ratings.dat"
-MOVIES_MEMBER = "export/movies.dat"
+MEMBER_FOLDER = "export"
 
 CHUNK_BYTES = 1 << 20
 CHUNK_SCHEMA = "damaged boolean, member string, first_line_no bigint, lines array<string>"
@@ -43,6 +42,11 @@ DAMAGE_ERRORS = (
 )
 
 
+def member_names(member_folder: str = MEMBER_FOLDER) -> tuple[str, str]:
+    """The names of the rating member and the movie member, given the folder they have inside an archive."""
+    return posixpath.join(member_folder, "ratings.dat"), posixpath.join(member_folder, "movies.dat")
+
+
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name, zip_bytes, length, modified_at`` of the non-empty files in a folder."""
     files = spark.read.format("binaryFile").load(folder)
@@ -84,7 +88,7 @@ def _chunks(content: bytes | None, members: Sequence[str]) -> Iterator[dict]:
                 line_no += len(lines)
 
 
-def unpack(archives: DataFrame, key: str, members: Sequence[str] = (RATINGS_MEMBER, MOVIES_MEMBER)) -> DataFrame:
+def unpack(archives: DataFrame, key: str, members: Sequence[str]) -> DataFrame:
     """Unpack ``zip_bytes`` into rows of ``key, damaged, member, first_line_no, lines``.
 
     Every archive, and every wanted member of a sound archive, has at least one row, so that damaged, missing

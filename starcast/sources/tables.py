@@ -1,7 +1,8 @@
 """The input tables of a rating service: ``<data_dir>/<name>.parquet``, each a file or a folder of files."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -34,7 +35,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_reader(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
     """A file stream that works off a backlog in bounded micro-batches: by count if one is given, else by size."""
     limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BYTES_PER_BATCH)
-    return spark.readStream.schema(schema).option(*limit)
+    # By default Spark skips a file that lands with a date over a week older than the newest one.
+    return spark.readStream.schema(schema).option(*limit).option("maxFileAge", "36500d")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -48,19 +50,25 @@ def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ratings").where(is_usable())
 
 
-def distinct_events(feed: DataFrame) -> DataFrame:
-    """The usable events of a batch or streaming feed, each once however often or late it is delivered again."""
-    return feed.where(is_usable()).dropDuplicates(["event_id"])
+def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usable new ratings of the feed, each once however often it was delivered."""
+    return read_table(spark, data_dir, "rating_feed").where(is_usable()).dropDuplicates(["event_id"])
 
 
-def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usable new ratings of the feed, each once."""
-    return distinct_events(read_table(spark, data_dir, "rating_feed"))
+def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        _, firsts = np.unique(batch["event_id"], return_index=True)
+        yield batch.take(firsts)
 
 
 def stream_events(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """The usable new ratings of the feed as a stream, each once."""
-    return distinct_events(stream_table(spark, data_dir, "rating_feed", files_per_batch))
+    """The usable new ratings of the feed as a stream, each once however often or late it is delivered again.
+
+    Streaming deduplication does not combine before its shuffle, so a storm of redeliveries would all reach one
+    task. The tasks that read them thin them out first.
+    """
+    feed = stream_table(spark, data_dir, "rating_feed", files_per_batch).where(is_usable())
+    return feed.mapInArrow(_without_nearby_copies, feed.schema).dropDuplicates(["event_id"])
 
 
 def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:

@@ -9,6 +9,7 @@ from datetime import datetime, timedelta
 GENRES = ("Drama", "Farce", "Heist", "Nature", "Sport", "Féerie")
 N_USERS, N_ITEMS = 150, 80
 BUSY_USER, BLOCKBUSTER, WIDE_ID = 7, 7, 2**40 + 1
+RATINGS_MEMBER, MOVIES_MEMBER = "export/ratings.dat", "export/movies.dat"
 FEED_START = datetime(2024, 1, 1)
 
 

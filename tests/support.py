@@ -61,7 +61,8 @@ def rows_of(table):
 
     def order(row):
         exact = [repr(value) for value in row if not isinstance(value, float)]
-        return exact, [repr(round(value, 6) + 0.0) if isinstance(value, float) else "" for value in row]
+        coarse = [repr(round(value, 6) + 0.0) if isinstance(value, float) else "" for value in row]
+        return exact, coarse, repr(row)
 
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=order)
 

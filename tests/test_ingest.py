@@ -5,9 +5,8 @@ from datetime import datetime
 
 from starcast.plans.ingest import ingest_archives, ingest_movie_files, ingest_rating_files, scan_archive_member
 from starcast.sources import archives
-from starcast.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER
 from starcast.sources.store import load_tables
-from tests.samples import zipped
+from tests.samples import MOVIES_MEMBER, RATINGS_MEMBER, zipped
 from tests.support import rows_of, session_settings, write_tables
 
 EPOCH = datetime(1970, 1, 1)
@@ -84,6 +83,8 @@ def test_members_are_read_as_numbered_lines(spark, tmp_path, monkeypatch):
     lines += [(RATINGS_MEMBER, number, line) for number, line in enumerate(rating_lines, 1)]
     found = scan_archive_member(spark, write_tables(tmp_path, rating_archives=rows))
     assert rows_of(found) == [(archive, *line) for archive in (0, 1) for line in lines]
+    elsewhere = scan_archive_member(spark, str(tmp_path), member_folder="export/old")
+    assert rows_of(elsewhere) == [(2, "export/old/movies.dat", 1, "9::Old::Drama")]
 
 
 def test_archives_are_accounted_for_and_a_rerun_doubles_nothing(spark, tmp_path):

@@ -1,4 +1,5 @@
 import contextlib
+import os
 import random
 from pathlib import Path
 from unittest import mock
@@ -116,6 +117,8 @@ def test_landing_files_are_loaded_exactly_once(spark, tmp_path):
     arrivals = [("a.dat", "1::2::3::4\n1::2::3::4\n\n2::2::4.5::x\n", True), ("b.dat", "x\n", False)]
     for name, text, after_saving in arrivals:
         Path(landing, name).write_text(text)
+        if name == "b.dat":
+            os.utime(Path(landing, name), (0, 86_400))
         with planned_stops() as stop_after_saving, pytest.raises(StreamingQueryException):
             stop_after_saving[output] = after_saving
             stream_ingest_rating_files(spark, landing, output)

@@ -9,9 +9,8 @@ from starcast.plans import study
 from starcast.plans.shared_sql import PARSED_MOVIES, PARSED_RATINGS
 from starcast.plans.splits_sql import NESTED_SPLIT
 from starcast.plans.study_sql import MODEL_COMPARISON, REPORT_FROM_SAVED_RESULTS
-from starcast.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER
 from starcast.sources.store import MissingTableError, load_tables
-from tests.samples import zipped
+from tests.samples import MOVIES_MEMBER, RATINGS_MEMBER, zipped
 from tests.support import assert_same_rows, run_sql, write_tables
 
 
