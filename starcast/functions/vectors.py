@@ -44,12 +44,15 @@ def as_vectors(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def solve(matrix: Column | str, target: Column | str, length: int, ridge: float = 0.0) -> Column:
-    """The ``x`` with ``(matrix + ridge * identity) x = target``, for a square matrix stored row by row."""
+def solve(triangle: Column | str, target: Column | str, ridge: Column, length: int) -> Column:
+    """The ``x`` with ``(A + diagonal(ridge)) x = target``, given a symmetric ``A``'s lower triangle row by row."""
+    rows, columns = np.tril_indices(length)
 
     @F.arrow_udf("array<double>")
-    def solve_batch(matrices: pa.Array, targets: pa.Array) -> pa.Array:
-        systems = as_matrix(matrices, length * length).reshape(-1, length, length) + ridge * np.eye(length)
+    def solve_batch(triangles: pa.Array, targets: pa.Array, ridges: pa.Array) -> pa.Array:
+        systems = np.empty((len(triangles), length, length))
+        systems[:, rows, columns] = systems[:, columns, rows] = as_matrix(triangles, len(rows))
+        systems += as_matrix(ridges, length)[..., None] * np.eye(length)
         return as_vectors(np.linalg.solve(systems, as_matrix(targets, length)[..., None])[..., 0])
 
-    return solve_batch(matrix, target)
+    return solve_batch(triangle, target, ridge)

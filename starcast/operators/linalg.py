@@ -1,6 +1,7 @@
 """Products of the sparse user-by-item matrix with tall, thin matrices. Only small square results are collected."""
 
 from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -80,12 +81,12 @@ def project(vector: Column, basis: np.ndarray) -> Column:
 def normal_equations(
     rows: DataFrame, key: str, features: Sequence[str], target: str, keys_of: DataFrame | None = None
 ) -> DataFrame:
-    """Per key, ``n`` and the least-squares sums of SQL terms: ``matrix`` (row by row) and ``moments``."""
-    indices = range(len(features))
-    upper = [(i, j) for i in indices for j in indices if i <= j]
-    terms = {
-        "upper": [f"{features[i]} * {features[j]}" for i, j in upper],
-        "moments": [f"{feature} * {target}" for feature in features],
-    }
-    matrix = ", ".join(f"upper[{upper.index((min(i, j), max(i, j)))}]" for i in indices for j in indices)
-    return sum_vectors(rows, [key], terms, keys_of).selectExpr(key, "n", f"array({matrix}) AS matrix", "moments")
+    """Per key, ``n`` and the least-squares sums of SQL terms, nulls counting as 0.
+
+    ``triangle`` is the lower triangle of the features' products, row by row, and ``moments`` has their products
+    with the target.
+    """
+    terms = [f"coalesce({term}, 0D) AS x{i}" for i, term in enumerate([*features, target])]
+    products = [[f"x{i} * x{j}" for j in range(i + 1)] for i in range(len(terms))]
+    sums = {"triangle": list(chain(*products[:-1])), "moments": products[-1][:-1]}
+    return sum_vectors(rows.selectExpr(key, *terms), [key], sums, keys_of)

@@ -4,7 +4,6 @@ Writing an intermediate result as Parquet cuts its lineage, survives the loss of
 steps read single columns, and gives the planner a true size on which to choose a join strategy.
 """
 
-import functools
 import logging
 import tempfile
 import uuid
@@ -17,6 +16,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 log = logging.getLogger(__name__)
 
+_scratch_folders: dict[str, str] = {}
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -36,15 +37,16 @@ def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
     return folder
 
 
-@functools.lru_cache(maxsize=1)
-def _scratch_folder(spark: SparkSession, parent: str) -> str:
-    return create_temporary_folder(spark, parent)
+def _scratch_folder(spark: SparkSession) -> str:
+    parent = checkpoint_dir(spark)
+    if parent not in _scratch_folders:
+        _scratch_folders[parent] = create_temporary_folder(spark, parent)
+    return _scratch_folders[parent]
 
 
 def write_scratch(rows: DataFrame) -> str:
     """Write ``rows`` to a new folder that lasts as long as the application, and return that folder."""
-    spark = rows.sparkSession
-    folder = f"{_scratch_folder(spark, checkpoint_dir(spark))}/{uuid.uuid4().hex}"
+    folder = f"{_scratch_folder(rows.sparkSession)}/{uuid.uuid4().hex}"
     rows.write.parquet(folder)
     return folder
 

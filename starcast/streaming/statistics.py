@@ -12,7 +12,7 @@ from starcast.operators.exhibits import ACTIVE_USER_RATINGS
 from starcast.operators.merge import RECENCY
 from starcast.operators.ordering import top_per_group
 from starcast.operators.skew import lookup
-from starcast.sources.scratch import output_folder
+from starcast.sources.scratch import materialize, output_folder
 from starcast.sources.store import load_tables
 from starcast.sources.tables import read_history, read_table, stream_events
 from starcast.streaming.batches import Changes, RunningTable, run_batches
@@ -109,7 +109,7 @@ def stream_weekly_top_items(
         dated = events.where(timely).withColumn("week_start", F.expr("date(rated_at) - weekday(rated_at)"))
         touched = F.col("week_start").isin([row.week_start for row in dated.select("week_start").distinct().collect()])
         totals = changes.upsert(WEEKLY_TOTALS, item_sums(dated, ["week_start"]))
-        best = changes.keep(_best_of_each_week(WEEKLY_TOTALS.combine(totals.where(touched))))
+        best = materialize(_best_of_each_week(WEEKLY_TOTALS.combine(totals.where(touched))))
         lists = with_titles(best, movies).selectExpr("week_start", "rank", "item_id", "title", "n_i AS n", "b_i")
         if "weekly_top_items" in changes.saved:
             lists = lists.unionByName(changes.saved["weekly_top_items"].where(~touched))
@@ -134,7 +134,7 @@ def stream_users_turning_active(
     def detect(events: DataFrame, changes: Changes) -> None:
         counted = lookup(events, changes.saved["history_counts"], "user_id").fillna(0, "n_before")
         fresh = counted.select("user_id", "n_before", "event_id", "received_at")
-        fresh = changes.keep(FIRST_EVENTS.combine(fresh))
+        fresh = materialize(FIRST_EVENTS.combine(fresh))
         touched = changes.upsert(FIRST_EVENTS, fresh).join(fresh.select("user_id"), "user_id", "left_semi")
         turning = FIRST_EVENTS.combine(touched).where(F.col("n_before") + F.col("place") == ACTIVE_USER_RATINGS)
         changes.upsert(ACTIVE_USERS, turning.drop("place"))
