@@ -26,6 +26,9 @@ SHARDS_PER_HOT_LOAD = 4
 
 SHARD = "_shard"
 
+BYTES_PER_HEAVY_TASK = 1 << 20
+TILE_TASKS_PER_CORE = 4
+
 
 def hot_key_rows(spark: SparkSession) -> int:
     """How many rows a key may always have before it is worth splitting."""
@@ -166,9 +169,13 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def spread(rows: DataFrame, *keys: str, waves: int = 1) -> DataFrame:
-    """Hash rows over all tasks ahead of work that is far heavier than their size suggests.
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Hash rows over at least all cores, ahead of work that is far heavier than their size suggests."""
+    spark = rows.sparkSession
+    by_size = max(estimated_bytes(rows) // BYTES_PER_HEAVY_TASK, spark.sparkContext.defaultParallelism)
+    return rows.repartition(min(by_size, task_count(spark)), *keys)
 
-    A few large groups hash unevenly; several ``waves`` of smaller tasks let the scheduler even that out.
-    """
-    return rows.repartition(waves * task_count(rows.sparkSession), *keys)
+
+def spread_tiles(rows: DataFrame, keys: Sequence[str], tiles: int) -> DataFrame:
+    """Hash a known number of heavy groups over several tasks per core, so that uneven hashing evens out."""
+    return rows.repartition(min(max(tiles, 1), TILE_TASKS_PER_CORE * task_count(rows.sparkSession)), *keys)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.ratings import PAIR, RATING_COLUMNS, hashed_uniform
 from starcast.operators.ordering import number_within
-from starcast.operators.skew import lookup_both
+from starcast.operators.skew import is_small, lookup_both
 from starcast.operators.strata import Strata, find_strata
 from starcast.sources.scratch import materialize, write_scratch
 
@@ -126,7 +126,9 @@ def judge_held(drawn: DataFrame) -> DataFrame:
     """
 
     def wholly_held(kind: str) -> DataFrame:
-        return drawn.groupBy(f"{kind}_id").agg(F.bool_and("held").alias(f"cold_{kind}")).where(f"cold_{kind}")
+        ids = drawn.groupBy(f"{kind}_id").agg(F.bool_and("held").alias(f"cold_{kind}")).where(f"cold_{kind}")
+        # These are far fewer than the planner guesses; once stored, their true size decides how they are joined.
+        return ids if is_small(ids) else materialize(ids)
 
     held = lookup_both(drawn.where("held"), wholly_held("item"), wholly_held("user"))
     return held.selectExpr(*drawn.columns, "cold_item IS NOT NULL OR cold_user IS NOT NULL AS cold")

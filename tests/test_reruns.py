@@ -4,18 +4,27 @@ import pytest
 
 from starcast.operators.effects import EffectModel
 from starcast.plans import serving, upserts
+from starcast.plans.joins import anti_join_removed
+from starcast.plans.joins_sql import ANTI_JOIN_REMOVED
 from starcast.plans.serving_sql import REFRESH_SAVED_MODEL
+from starcast.plans.shared_sql import EVENTS, HISTORY, model
 from starcast.sources.store import MissingTableError, load_tables
+from starcast.sources.tables import read_events
+from starcast.streaming.monitoring import stream_score_ratings
 from tests import samples
 from tests.support import assert_same_rows, run_sql, write_table, write_tables
 
 
-@pytest.mark.parametrize("merge", [upserts.merge_rating_feed, upserts.merge_movie_catalog])
-def test_merging_again_keeps_everything(spark, awkward_dir, tmp_path, merge):
+@pytest.mark.parametrize(
+    "merge, rejects, n_rejected",
+    [(upserts.merge_rating_feed, "rejected_events", 2), (upserts.merge_movie_catalog, "rejected_movie_lines", 6)],
+)
+def test_merging_again_keeps_everything(spark, awkward_dir, tmp_path, merge, rejects, n_rejected):
     first, second = (merge(spark, awkward_dir, str(tmp_path)) for _ in range(2))
     assert_same_rows(second.drop("outcome"), first.drop("outcome"))
     assert {row.outcome for row in first.collect()} == {"inserted", "updated", "kept"}
     assert {row.outcome for row in second.collect()} == {"kept"}
+    assert load_tables(spark, str(tmp_path))[rejects].count() == n_rejected
 
 
 def test_refreshing_in_steps_equals_a_fresh_fit(spark, tmp_path):
@@ -40,3 +49,26 @@ def test_scoring_needs_only_the_saved_model(spark, awkward_dir, tmp_path):
         serving.score_requests(spark, requests_only, folder)
     first = serving.score_with_saved_model(spark, awkward_dir, folder)
     assert_same_rows(serving.score_requests(spark, requests_only, folder, folder), first)
+
+
+def test_tuned_model_can_be_monitored_and_refreshed(spark, awkward_dir, tmp_path):
+    folder = str(tmp_path)
+    lam = serving.train_and_save_model(spark, awkward_dir, folder).first().lam
+    saved = load_tables(spark, folder)
+    assert [row.lam for row in saved["tuning_curve"].collect() if row.is_best] == [lam]
+
+    in_batch = EffectModel.load(saved).score(read_events(spark, awkward_dir)).select("event_id", "pred")
+    assert_same_rows(stream_score_ratings(spark, awkward_dir, model_dir=folder).select("event_id", "pred"), in_batch)
+
+    refreshed = serving.refresh_saved_model(spark, awkward_dir, folder).where("kind = 'user'")
+    expected = f"""WITH {HISTORY}, {EVENTS}, together AS (FROM history UNION ALL BY NAME FROM feed),
+                   {model("together", lam)} SELECT user_id AS id, b_u AS new_value FROM user_fx"""
+    assert_same_rows(refreshed.select("id", "new_value"), run_sql(awkward_dir, expected))
+
+
+def test_unseen_events_join_the_training_table_once(spark, awkward_dir, tmp_path):
+    for _ in range(2):
+        anti_join_removed(spark, awkward_dir, str(tmp_path))
+    expected = f"""WITH {HISTORY} FROM history
+                   UNION ALL SELECT user_id, item_id, rating, rated_at FROM ({ANTI_JOIN_REMOVED})"""
+    assert_same_rows(load_tables(spark, str(tmp_path))["training"], run_sql(awkward_dir, expected))
