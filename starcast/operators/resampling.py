@@ -7,7 +7,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.functions.ratings import hashed_uniform
+from starcast.functions.ratings import hashed_uniform, rmse
 from starcast.operators.effects import DEFAULT_PENALTY
 from starcast.operators.skew import lookup, spread
 from starcast.operators.splits import TEST_DRAW, Draw, held_out, identify, pair_fold
@@ -18,6 +18,7 @@ from starcast.sources.scratch import materialize
 from starcast.sources.tables import small_table
 
 BACKTEST_SCHEMA = "rated_year int, n_train bigint, n_scored bigint, n_cold bigint, rmse double, rmse_mean double"
+WINDOW_SCHEMA = "years int, n_train bigint, n_cold bigint, rmse double"
 
 
 def _per_trial(values: Sequence[int]) -> Column:
@@ -76,6 +77,25 @@ def backtest_by_year(ratings: DataFrame, lam: float = DEFAULT_PENALTY) -> DataFr
     return errors.select(_per_trial(years).alias("rated_year"), "n_train", "n_scored", n_cold, "rmse", "rmse_mean")
 
 
+def sweep_history_windows(
+    history: DataFrame, events: DataFrame, years: Sequence[int], lam: float = DEFAULT_PENALTY
+) -> DataFrame:
+    """``years, n_train, n_cold, rmse`` on all events, of models fitted on only the last so many years before them.
+
+    A missing effect is taken as 0, so a short window pays for the users and items that it forgets.
+    """
+    start = events.agg(F.min("received_at").cast("string")).first()[0]
+    if start is None:
+        return small_table(history.sparkSession, [], WINDOW_SCHEMA)
+    end = f"TIMESTAMP_NTZ '{start}'"
+    fit = fit_grid(history, (lam,), [F.expr(f"rated_at BETWEEN {end} - INTERVAL {n} YEARS AND {end}") for n in years])
+    return (
+        fit.attach(events, [F.lit(True)] * len(years))
+        .groupBy(_per_trial(years).alias("years"), _per_trial(fit.items.sizes).cast("bigint").alias("n_train"))
+        .agg(F.expr("count_if(n_i IS NULL OR n_u IS NULL) AS n_cold"), rmse(fit.prediction(lam)).alias("rmse"))
+    )
+
+
 def hold_out_latest(ratings: DataFrame) -> DataFrame:
     """Add ``held``, true for a user's ratings of the item they rated last, if they also rated another.
 

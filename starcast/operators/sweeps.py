@@ -89,12 +89,12 @@ class GridFit:
     users: DataFrame
     user_keys: Sequence[str]
 
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """Add what the effects and predictions below need; nulls for an item or a user that was not fitted."""
-        return lookup(self.items.attach(rows, None), self.users, self.user_keys, keys_of=rows)
+    def attach(self, rows: DataFrame, trials: Trials = None) -> DataFrame:
+        """Each row once per trial it is in, with what the effects below need; nulls where one was not fitted."""
+        return lookup(self.items.attach(rows, trials), self.users, self.user_keys, keys_of=rows)
 
     def scorable(self, rows: DataFrame, trials: Trials = None) -> DataFrame:
-        """Like :meth:`attach`, for each trial that a row is in and in which its item and its user were fitted."""
+        """Like :meth:`attach`, keeping only the rows whose item and user were both fitted."""
         with_item = self.items.attach(rows, trials).where("n_i IS NOT NULL")
         return lookup(with_item, self.users, self.user_keys, "inner", keys_of=rows)
 

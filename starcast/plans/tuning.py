@@ -17,11 +17,14 @@ __all__ = [
     "cross_validate_lambda",
     "repeated_holdout",
     "yearly_backtest",
+    "history_window_sweep",
     "latest_rating_sweep",
     "variance_based_penalties",
     "bootstrap_rmse_interval",
 ]
 
+WINDOW_YEARS = (1, 2, 4, 8, 16)
+
 
 def sweep_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the test error of the movie-effect model at every penalty of the grid, and mark the best."""
@@ -61,6 +64,11 @@ def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return resampling.backtest_by_year(read_history(spark, data_dir))
 
 
+def history_window_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the error on the feed of models fitted on recent years only, to see how much history is worth keeping."""
+    return resampling.sweep_history_windows(read_history(spark, data_dir), read_events(spark, data_dir), WINDOW_YEARS)
+
+
 def latest_rating_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune the shared penalty on each user's most recent movie, the kind of rating a service has to predict."""
     rows = resampling.hold_out_latest(read_history(spark, data_dir))

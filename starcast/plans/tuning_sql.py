@@ -80,6 +80,18 @@ SELECT rated_year, n_train, count(b_i + b_u) AS n_scored, count(*) - count(b_i +
 FROM dated JOIN overall USING (rated_year)
 LEFT JOIN items USING (rated_year, item_id) LEFT JOIN users USING (rated_year, user_id) GROUP BY ALL"""
 
+
+def _window(years: int) -> str:
+    return f"""(
+    WITH recent AS (SELECT * FROM history, (SELECT min(received_at) AS until FROM feed)
+                    WHERE rated_at BETWEEN until - INTERVAL {years} YEARS AND until),
+    {model("recent")}, {scored("feed")}
+    SELECT {years} AS years, n_fitted AS n_train, count(*) - count(pred) AS n_cold, {rmse("fallback_pred")} AS rmse
+    FROM scored GROUP BY n_fitted)"""
+
+
+HISTORY_WINDOW_SWEEP = f"WITH {HISTORY}, {EVENTS} {' UNION ALL '.join(map(_window, (1, 2, 4, 8, 16)))}"
+
 LATEST_RATING_SWEEP = f"""
 WITH {HISTORY}, {GRID},
 marked AS MATERIALIZED (
