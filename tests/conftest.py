@@ -17,7 +17,8 @@ TEST_SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", TEST_SETTINGS)
+    """A local session that, like a cluster, runs a failed task again."""
+    session = build_session("local[*,2]", TEST_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
