@@ -3,6 +3,7 @@
 import argparse
 import importlib
 import inspect
+import logging
 import pkgutil
 import typing
 from collections.abc import Callable, Sequence
@@ -12,6 +13,19 @@ from pyspark.sql import DataFrame
 from starcast import plans, streaming
 from starcast.session import build_session
 
+PARAMETER_HELP = {
+    "data_dir": "folder of the input tables",
+    "rating_dir": "folder of rating files",
+    "movie_dir": "folder of movie files",
+    "archive_dir": "folder of zipped exports",
+    "model_dir": "folder of a saved model",
+    "results_dir": "folder of a saved study",
+    "output_dir": "folder for the job's tables (default: a new one under spark.checkpoint.dir)",
+    "files_per_batch": "most input files in one micro-batch (default: bounded by size)",
+    "member_folder": "folder of the two members inside each archive (default: %(default)s)",
+    "lam": "penalty that shrinks effects towards zero (default: %(default)s)",
+}
+
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job that a module of ``plans`` or ``streaming`` exports, by name."""
@@ -35,12 +49,13 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
         command.add_argument("--save-result", metavar="FOLDER", help="write the whole result there as Parquet")
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
+            meaning = PARAMETER_HELP.get(parameter.name, "default: %(default)s")
             if parameter.default is parameter.empty:
-                command.add_argument(parameter.name)
+                command.add_argument(parameter.name, help=meaning)
             else:
                 kind = (typing.get_args(parameter.annotation) or [parameter.annotation])[0]
                 option = "--" + parameter.name.replace("_", "-")
-                command.add_argument(option, type=kind, default=parameter.default, help="default: %(default)s")
+                command.add_argument(option, type=kind, default=parameter.default, help=meaning)
     return parser
 
 
@@ -52,6 +67,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.print_help()
         return
     job, rows, folder = arguments.pop("job"), arguments.pop("show"), arguments.pop("save_result")
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("starcast").setLevel(logging.INFO)
     spark = build_session()
     result = job(spark, **arguments)
     if folder:

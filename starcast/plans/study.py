@@ -37,14 +37,15 @@ Stage = Callable[[SavedTables], Mapping[str, DataFrame]]
 BY_SPLIT = {"splits": "split"}
 
 
-def _dataset_tables(ratings: DataFrame, movies: DataFrame) -> dict[str, DataFrame]:
+def _split_tables(ratings: DataFrame, movies: DataFrame) -> dict[str, DataFrame]:
+    return {"splits": split_ratings(ratings).labelled(), "titles": rated_titles(ratings, one_row_per_item(movies))}
+
+
+def _titled_split_tables(ratings: DataFrame, movies: DataFrame) -> dict[str, DataFrame]:
     """The split is drawn on the bare ratings and titles are joined last, so they never influence it."""
-    catalog = one_row_per_item(movies)
-    titled = lookup(split_ratings(ratings).labelled(), catalog, "item_id", keys_of=ratings)
-    return {
-        "splits": titled.select("rating_id", *RATING_COLUMNS, "title", "genres", "split"),
-        "titles": rated_titles(ratings, catalog),
-    }
+    tables = _split_tables(ratings, movies)
+    titled = lookup(tables["splits"], one_row_per_item(movies), "item_id", keys_of=ratings)
+    return {**tables, "splits": titled.select("rating_id", *RATING_COLUMNS, "title", "genres", "split")}
 
 
 def _curve_tables(saved: SavedTables) -> dict[str, DataFrame]:
@@ -69,7 +70,9 @@ def _exhibit_tables(saved: SavedTables) -> dict[str, DataFrame]:
 
 def _run_stages(saved: SavedTables, stages: Mapping[str, Stage], input_id: str) -> SavedTables:
     """Run the stages that have not finished for this input. A stage is saved together with the note that it did."""
-    finished = saved.notes["finished"] if saved.notes.get("input") == input_id else []
+    if saved.notes.get("input") != input_id:
+        saved = saved.emptied()
+    finished = saved.notes.get("finished", [])
     for name, stage in stages.items():
         if name not in finished:
             finished = [*finished, name]
@@ -85,7 +88,7 @@ def prepare_datasets(spark: SparkSession, rating_dir: str, movie_dir: str, outpu
     rating_lines, movie_lines = text.read_lines(spark, rating_dir), text.read_lines(spark, movie_dir)
     ratings = materialize(text.accepted_ratings(rating_lines).select(*RATING_COLUMNS))
     tables = {
-        **_dataset_tables(ratings, text.accepted_movies(movie_lines)),
+        **_titled_split_tables(ratings, text.accepted_movies(movie_lines)),
         "rejected_rating_lines": text.rejected_rating_lines(rating_lines),
         "rejected_movie_lines": text.rejected_movie_lines(movie_lines),
     }
@@ -104,7 +107,7 @@ def full_analysis_run(
     listing = files.agg(F.bit_xor(F.xxhash64("file_name", "length", "modified_at"))).first()[0]
     stages = {
         "ingest": lambda saved: archive_tables(files, member_folder),
-        "split": lambda saved: _dataset_tables(saved["ratings"], saved["movies"]),
+        "split": lambda saved: _titled_split_tables(saved["ratings"], saved["movies"]),
         "tune": _curve_tables,
         "fit": _model_tables,
         "describe": _exhibit_tables,
@@ -117,7 +120,7 @@ def full_analysis_run(
 def save_analysis(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split the stored ratings, tune and fit the models, and save all that a report needs. Returns the scores."""
     ratings, movies = read_history(spark, data_dir), read_table(spark, data_dir, "movies")
-    stages = {"split": lambda saved: _dataset_tables(ratings, movies), "tune": _curve_tables, "fit": _model_tables}
+    stages = {"split": lambda saved: _split_tables(ratings, movies), "tune": _curve_tables, "fit": _model_tables}
     saved = load_tables(spark, output_folder(spark, output_dir, "study"))
     return _run_stages(saved, stages, uuid.uuid4().hex)["scores"]
 

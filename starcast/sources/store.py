@@ -44,6 +44,10 @@ class SavedTables:
         """The table as it was last replaced, followed by each append since."""
         return [self._read(name, [part]) for part in self._entry(name)["parts"]]
 
+    def emptied(self) -> "SavedTables":
+        """A starting point for a next version to which nothing carries over."""
+        return SavedTables(self.spark, self.folder, self.version)
+
     def update(
         self,
         replace: Mapping[str, DataFrame] | None = None,
@@ -109,4 +113,4 @@ def save_tables(
     spark: SparkSession, folder: str, tables: Mapping[str, DataFrame], partition_by: Mapping[str, str] | None = None
 ) -> SavedTables:
     """Save a version of ``folder`` that holds these tables only, so nothing stale is left beside them."""
-    return SavedTables(spark, folder, load_tables(spark, folder).version).update(tables, partition_by=partition_by)
+    return load_tables(spark, folder).emptied().update(tables, partition_by=partition_by)

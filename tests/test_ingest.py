@@ -1,13 +1,16 @@
 """All lines and archives here, the corrupted ones included, are made up for the tests."""
 
+import random
 import zipfile
 from datetime import datetime
 
 from starcast.plans.ingest import ingest_archives, ingest_movie_files, ingest_rating_files, scan_archive_member
-from starcast.sources import archives
+from starcast.plans.shared_sql import PARSED_MOVIES, PARSED_RATINGS
+from starcast.sources import archives, text
 from starcast.sources.store import load_tables
+from starcast.sources.tables import read_table
 from tests.samples import MOVIES_MEMBER, RATINGS_MEMBER, zipped
-from tests.support import rows_of, session_settings, write_tables
+from tests.support import assert_same_rows, rows_of, run_sql, session_settings, write_tables
 
 EPOCH = datetime(1970, 1, 1)
 NOTHING = (None, None, None, None)
@@ -61,6 +64,29 @@ def test_movie_titles_come_through_unharmed(spark, tmp_path):
     assert sorted(rows_of(ingest_movie_files(spark, str(tmp_path))), key=repr) == sorted(lines.values(), key=repr)
 
 
+def test_randomly_mangled_lines_are_read_as_in_sql(spark, tmp_path):
+    chance = random.Random(5)
+
+    def mangled():
+        pieces = ["12", "::", "345", "::", "4", ".5", "::", "1500000000"]
+        for _ in range(chance.randrange(4)):
+            place = chance.randrange(len(pieces) + 1)
+            pieces[place : place + chance.randrange(2)] = [chance.choice([*" :.0-+eé\t\u2028", "", "::", "9" * 16])]
+        return "".join(pieces)
+
+    lines = [("a.dat", number, mangled()) for number in range(5000)]
+    folder = write_tables(tmp_path, rating_lines=lines, movie_lines=lines)
+    stored = read_table(spark, folder, "rating_lines").select("line_text")
+    expected = {
+        text.accepted_ratings: "SELECT user_id, item_id, rating, rated_at FROM parsed_ratings WHERE accepted",
+        text.parse_rating_lines: """SELECT user_id, item_id, rating, rated_at,
+                                    if(accepted, NULL, line_text) AS rejected_text FROM parsed_ratings""",
+        text.accepted_movies: "SELECT item_id, title, genres FROM parsed_movies WHERE item_id IS NOT NULL",
+    }
+    for read, select in expected.items():
+        assert_same_rows(read(stored), run_sql(folder, f"WITH {PARSED_RATINGS}, {PARSED_MOVIES} {select}"))
+
+
 def sample_archives():
     sound = zipped({RATINGS_MEMBER: b"1::2::3::4\r\n\rbad\xff\n1::2::3::4", MOVIES_MEMBER: "2::Ü::Drama\nx\n"})
     stored = zipped({RATINGS_MEMBER: "1::2::3::4\n", MOVIES_MEMBER: "2::Title::Drama\n"}, zipfile.ZIP_STORED)

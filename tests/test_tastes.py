@@ -7,7 +7,7 @@ from starcast.plans import tastes
 from starcast.plans.tastes_sql import USER_GENRE_AFFINITY
 from starcast.sources.store import load_tables
 from starcast.sources.tables import small_table
-from tests.checks import check_clusters, check_nearest
+from tests.brute_force import check_clusters, check_nearest
 from tests.support import frame, run_sql, sql_frame
 
 
