@@ -18,14 +18,22 @@ def current_ratings(history: DataFrame) -> DataFrame:
 
 
 def merge_ratings(stored: DataFrame, events: DataFrame) -> DataFrame:
-    """The current ratings after usable ``events``, each with the ``outcome`` inserted, updated or kept."""
-    rows = stored.select(*PAIR, *RECENCY, F.lit(True).alias("stored"))
-    rows = rows.unionByName(events.select(*PAIR, *RECENCY, F.lit(False).alias("stored")))
-    merged = rows.groupBy(*PAIR).agg(
-        F.max(F.struct(*RECENCY, "stored")).alias("newest"), F.bool_or("stored").alias("existed")
+    """The current ratings after usable ``events``, each with the ``outcome`` inserted, updated or kept.
+
+    Only the pairs that have events are compared. If those are few, the other rows are not even shuffled.
+    """
+    touched = events.select(*PAIR).distinct()
+    untouched = stored.join(touched, list(PAIR), "left_anti").withColumn("outcome", F.lit("kept"))
+    contested = (
+        stored.join(touched, list(PAIR), "left_semi")
+        .select(*PAIR, *RECENCY, F.lit(True).alias("stored"))
+        .unionByName(events.select(*PAIR, *RECENCY, F.lit(False).alias("stored")))
+        .groupBy(*PAIR)
+        .agg(F.max(F.struct(*RECENCY, "stored")).alias("newest"), F.bool_or("stored").alias("existed"))
     )
     outcome = F.when(F.col("newest.stored"), "kept").when(F.col("existed"), "updated").otherwise("inserted")
-    return merged.select(*PAIR, "newest.rating", "newest.rated_at", "newest.event_id", outcome.alias("outcome"))
+    decided = contested.select(*PAIR, "newest.rating", "newest.rated_at", "newest.event_id", outcome.alias("outcome"))
+    return decided.unionByName(untouched)
 
 
 def is_catalog_entry() -> Column:

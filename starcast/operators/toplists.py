@@ -30,7 +30,7 @@ def first_unrated(users: DataFrame, rated: DataFrame, ranking: DataFrame, k: int
     carried = [name for name in users.columns if name != "user_id"]
     pages = users.withColumn("list", F.explode(F.lit(list(lists))))
     pages = pages.withColumn("page", F.explode(F.expr(f"sequence(0L, (n_u + {k} - 1) div {PAGE})")))
-    taken = lookup(rated.select(*PAIR), ranking.select("list", "position", "item_id"), "item_id", "inner", rated)
+    taken = lookup(rated, ranking.select("list", "position", "item_id"), "item_id", "inner")
     taken = taken.selectExpr("list", "user_id", f"(position - 1) div {PAGE} AS page", "bigint(position) AS position")
 
     first_positions = f"sequence(page * {PAGE} + 1, page * {PAGE} + least({PAGE}, size(taken) + {k}))"
@@ -94,12 +94,17 @@ def mean_ndcg(totals: ItemTotals, ratings: DataFrame, k: int = 10) -> DataFrame:
     return _for_every_model(results, list(scores), ["n_users"])
 
 
+def _likes_and_past_pairs(history: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The pairs liked in ``ratings`` and those users' pairs in ``history``, with ``past`` true for the latter."""
+    liked = ratings.where(F.col("rating") >= LIKED_FROM).selectExpr(*PAIR, "false AS past")
+    past = lookup(history, liked.select("user_id").distinct(), "user_id", "left_semi").selectExpr(*PAIR, "true AS past")
+    return liked.unionByName(past).groupBy(*PAIR).agg(F.bool_or("past").alias("past"))
+
+
 def hit_rates(totals: ItemTotals, history: DataFrame, ratings: DataFrame, k: int = 10) -> DataFrame:
     """Per ranking, how often a known user's top ``k`` holds an item they newly liked, and how many items it lists."""
     scores = ranking_scores(totals)
-    liked = ratings.where(F.col("rating") >= LIKED_FROM).select(*PAIR, F.lit(False).alias("past"))
-    pairs = liked.unionByName(history.select(*PAIR, F.lit(True).alias("past")))
-    pairs = materialize(pairs.groupBy(*PAIR).agg(F.bool_or("past").alias("past")))
+    pairs = materialize(_likes_and_past_pairs(history, ratings))
     users = pairs.groupBy("user_id").agg(F.expr("count_if(past) AS n_u"), F.expr("count_if(NOT past) AS likes"))
     users, overall = materialize_measured(
         users.where("n_u > 0 AND likes > 0"), n_users=F.count("*"), n_likes=F.sum("likes"), n_u=F.max("n_u")

@@ -8,6 +8,7 @@ from starcast.operators import genres
 from starcast.operators.clustering import cluster
 from starcast.operators.effects import EffectModel, fit_effects
 from starcast.operators.nearest import nearest_by_cosine
+from starcast.operators.skew import lookup
 from starcast.sources.scratch import output_folder
 from starcast.sources.store import save_tables
 from starcast.sources.tables import read_history, read_table
@@ -54,9 +55,9 @@ def user_taste_clusters(spark: SparkSession, data_dir: str, output_dir: str | No
 def approx_similar_users(spark: SparkSession, data_dir: str, k: int = 10, min_ratings: int = 20) -> DataFrame:
     """Find for each regular user the others with the most similar genre profile, allowing a few misses."""
     model, history, movies = _fitted(spark, data_dir)
-    profiles = genres.taste_profiles(model, history, movies)
-    regulars = profiles.users.join(model.users.where(F.col("n_u") >= min_ratings), "user_id", "left_semi")
-    vectors = regulars.where(norm("profile") > SHORTEST_PROFILE).selectExpr("user_id AS id", "profile AS vector")
+    regulars = model.users.where(F.col("n_u") >= min_ratings).select("user_id")
+    profiles = genres.taste_profiles(model, lookup(history, regulars, "user_id", "left_semi"), movies)
+    vectors = profiles.users.where(norm("profile") > SHORTEST_PROFILE).selectExpr("user_id AS id", "profile AS vector")
     return nearest_by_cosine(vectors, len(profiles.genres), k).withColumnRenamed("id", "user_id")
 
 
