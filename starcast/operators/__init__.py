@@ -1 +1 @@
-"""DataFrame-to-DataFrame building blocks. They know nothing about where their input is kept."""
+"""DataFrame-to-DataFrame building blocks. The jobs choose their input and store their output."""

@@ -1,7 +1,5 @@
 """Checks on the input tables and on a finished split."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,8 +17,7 @@ def _rows_if(condition: Column) -> Column:
     return F.when(condition, F.col("count"))
 
 
-def count_faults(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """``fault, n`` for every kind of fault in the raw tables, zeros included. A row can have several."""
+def _rating_faults(ratings: DataFrame) -> DataFrame:
     pairs = (
         ratings.groupBy(*RATING_COLUMNS)
         .count()
@@ -33,30 +30,35 @@ def count_faults(ratings: DataFrame, movies: DataFrame) -> DataFrame:
             F.sum(_rows_if(has_rating() & ~F.col("rating").isin(*STAR_VALUES))).alias("off_scale"),
         )
     )
-    unlisted = ratings.groupBy("item_id").count().join(movies.select("item_id").distinct(), "item_id", "left_anti")
+    return _tally(
+        pairs,
+        null_user=_rows_if(F.isnull("user_id")),
+        null_item=_rows_if(F.isnull("item_id")),
+        null_time=F.col("null_time"),
+        no_rating=F.col("no_rating"),
+        off_scale=F.col("off_scale"),
+        repeated_row=F.col("count") - F.col("distinct_rows"),
+        repeated_pair=_rows_if(F.isnotnull("user_id") & F.isnotnull("item_id")) - 1,
+    )
+
+
+def _catalog_faults(movies: DataFrame) -> DataFrame:
     listings = movies.groupBy("item_id").agg(
         F.count("*").alias("count"), F.expr("count_if(title IS NULL OR trim(title) = '') AS untitled")
     )
-    tallies = [
-        _tally(
-            pairs,
-            null_user=_rows_if(F.isnull("user_id")),
-            null_item=_rows_if(F.isnull("item_id")),
-            null_time=F.col("null_time"),
-            no_rating=F.col("no_rating"),
-            off_scale=F.col("off_scale"),
-            repeated_row=F.col("count") - F.col("distinct_rows"),
-            repeated_pair=_rows_if(F.isnotnull("user_id") & F.isnotnull("item_id")) - 1,
-        ),
-        _tally(unlisted, unlisted_item=_rows_if(F.isnotnull("item_id"))),
-        _tally(
-            listings,
-            movie_null_id=_rows_if(F.isnull("item_id")),
-            movie_repeated_id=_rows_if(F.isnotnull("item_id")) - 1,
-            movie_no_title=F.col("untitled"),
-        ),
-    ]
-    return reduce(DataFrame.unionByName, tallies)
+    return _tally(
+        listings,
+        movie_null_id=_rows_if(F.isnull("item_id")),
+        movie_repeated_id=_rows_if(F.isnotnull("item_id")) - 1,
+        movie_no_title=F.col("untitled"),
+    )
+
+
+def count_faults(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """``fault, n`` for every kind of fault in the raw tables, zeros included. A row can have several."""
+    unlisted = ratings.groupBy("item_id").count().join(movies.select("item_id").distinct(), "item_id", "left_anti")
+    unlisted = _tally(unlisted, unlisted_item=_rows_if(F.isnotnull("item_id")))
+    return _rating_faults(ratings).unionByName(unlisted).unionByName(_catalog_faults(movies))
 
 
 def describe_splits(splits: Splits) -> DataFrame:

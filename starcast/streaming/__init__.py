@@ -1,7 +1,7 @@
 """Structured Streaming jobs over the rating feed, the score requests and landing files.
 
 A job takes up whatever has arrived since it last ran on the same output folder, updates its tables there and
-returns them. Its result never depends on how the input is cut into batches, on arrival order or on restarts.
+returns them. Restarts never change its result. Nor do batch cuts or arrival order, except in online learning.
 
 Events count however late they come, so there is no watermark and the ids seen stay in the state store. Sessions
 from ``build_session`` keep that state in RocksDB, off the heap.

@@ -23,7 +23,7 @@ def stream_ingest_rating_files(
         changes.append("rejected_rating_lines", text.rejected_rating_lines(lines))
 
     folder = output_folder(spark, output_dir, "rating-files")
-    saved = run_batches(text.stream_lines(spark, rating_dir, files_per_batch), folder, load)
+    saved = run_batches("rating files", text.stream_lines(spark, rating_dir, files_per_batch), folder, load)
     return (
         saved["ratings"]
         .unionByName(saved["rejected_rating_lines"], allowMissingColumns=True)

@@ -43,7 +43,7 @@ def stream_score_ratings(
         changes.append("scored_events", scored.select("event_id", *PAIR, "rating", "pred", "error"))
 
     feed = stream_events(spark, data_dir, files_per_batch)
-    return run_batches(feed, folder, score)["scored_events"]
+    return run_batches("scored events", feed, folder, score)["scored_events"]
 
 
 def _add_up_days(rows: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ def stream_daily_rmse(
         changes.upsert(DAILY_SCORES, terms)
 
     feed = stream_events(spark, data_dir, files_per_batch)
-    return DAILY_SCORES.read(run_batches(feed, folder, tally)).drop("error_sum", "square_sum")
+    return DAILY_SCORES.read(run_batches("daily scores", feed, folder, tally)).drop("error_sum", "square_sum")
 
 
 def answered_requests(requests: DataFrame, events: DataFrame) -> DataFrame:
@@ -103,4 +103,5 @@ def stream_request_outcomes(
     requests = stream_table(spark, data_dir, "score_requests", files_per_batch)
     matches = answered_requests(requests, stream_events(spark, data_dir, files_per_batch))
     folder = output_folder(spark, output_dir, "request-outcomes")
-    return run_batches(matches, folder, lambda found, changes: changes.append("outcomes", found))["outcomes"]
+    saved = run_batches("request outcomes", matches, folder, lambda found, changes: changes.append("outcomes", found))
+    return saved["outcomes"]

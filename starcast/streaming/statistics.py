@@ -64,7 +64,8 @@ def stream_item_effects(
     def count(events: DataFrame, changes: Changes) -> None:
         changes.upsert(ITEM_TOTALS, events.selectExpr("item_id", "1L AS n_i", "rating AS total", "1L AS n_new"))
 
-    saved = run_batches(stream_events(spark, data_dir, files_per_batch), saved.folder, count)
+    feed = stream_events(spark, data_dir, files_per_batch)
+    saved = run_batches("item effects", feed, saved.folder, count)
     return ItemTotals.store(ITEM_TOTALS.read(saved)).effects().select("item_id", "n_i", "n_new", "b_i")
 
 
@@ -77,7 +78,8 @@ def stream_latest_ratings(
         changes.upsert(CURRENT_RATINGS, events.selectExpr(*PAIR, *RECENCY, "1L AS n_events"))
 
     folder = output_folder(spark, output_dir, "latest-ratings")
-    current = CURRENT_RATINGS.read(run_batches(stream_events(spark, data_dir, files_per_batch), folder, keep_newest))
+    feed = stream_events(spark, data_dir, files_per_batch)
+    current = CURRENT_RATINGS.read(run_batches("latest ratings", feed, folder, keep_newest))
     return current.groupBy("item_id").agg(
         F.count("*").alias("n_users"),
         F.sum(F.col("n_events") - 1).alias("n_replaced"),
@@ -116,7 +118,8 @@ def stream_weekly_top_items(
         changes.replace("weekly_top_items", lists)
 
     folder = output_folder(spark, output_dir, "weekly-top-items")
-    return run_batches(stream_events(spark, data_dir, files_per_batch), folder, publish)["weekly_top_items"]
+    feed = stream_events(spark, data_dir, files_per_batch)
+    return run_batches("weekly top items", feed, folder, publish)["weekly_top_items"]
 
 
 def stream_users_turning_active(
@@ -133,10 +136,10 @@ def stream_users_turning_active(
 
     def detect(events: DataFrame, changes: Changes) -> None:
         counted = lookup(events, changes.saved["history_counts"], "user_id").fillna(0, "n_before")
-        fresh = counted.select("user_id", "n_before", "event_id", "received_at")
-        fresh = materialize(FIRST_EVENTS.combine(fresh))
+        fresh = materialize(FIRST_EVENTS.combine(counted.select("user_id", "n_before", "event_id", "received_at")))
         touched = changes.upsert(FIRST_EVENTS, fresh).join(fresh.select("user_id"), "user_id", "left_semi")
         turning = FIRST_EVENTS.combine(touched).where(F.col("n_before") + F.col("place") == ACTIVE_USER_RATINGS)
         changes.upsert(ACTIVE_USERS, turning.drop("place"))
 
-    return ACTIVE_USERS.read(run_batches(stream_events(spark, data_dir, files_per_batch), saved.folder, detect))
+    feed = stream_events(spark, data_dir, files_per_batch)
+    return ACTIVE_USERS.read(run_batches("active users", feed, saved.folder, detect))

@@ -124,3 +124,10 @@ def test_landing_files_are_loaded_exactly_once(spark, tmp_path):
             stream_ingest_rating_files(spark, landing, output)
     accounts = stream_ingest_rating_files(spark, landing, output)
     assert rows_of(accounts) == [("a.dat", 3, 1, 2, 3.5), ("b.dat", 0, 1, 0, None)]
+
+
+@pytest.mark.parametrize("owner, complaint", [("daily scores", "belongs to"), ("latest ratings", "has lost")])
+def test_folder_without_the_streams_own_checkpoint_is_refused(spark, awkward_dir, tmp_path, owner, complaint):
+    load_tables(spark, str(tmp_path)).update(notes={"stream": owner, "batch": 4})
+    with pytest.raises(ValueError, match=complaint):
+        statistics.stream_latest_ratings(spark, awkward_dir, str(tmp_path))
