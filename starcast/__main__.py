@@ -26,8 +26,10 @@ PARAMETER_HELP = {
     "lam": "penalty that shrinks effects towards zero (default: %(default)s)",
 }
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+
+def all_jobs() -> Jobs:
     """Every job that a module of ``plans`` or ``streaming`` exports, by name."""
     modules = [
         importlib.import_module(found.name)
@@ -37,11 +39,11 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     return {name: getattr(module, name) for module in modules for name in getattr(module, "__all__", ())}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs) -> argparse.ArgumentParser:
     """One subcommand per job. Its required parameters become arguments, and the others options."""
-    parser = argparse.ArgumentParser(prog="starcast", description="Rating analytics and recommendation on Spark.")
+    parser = argparse.ArgumentParser(prog="starcast", description="Run one job on Spark.")
     commands = parser.add_subparsers(metavar="JOB")
-    for name, job in sorted(all_jobs().items()):
+    for name, job in sorted(jobs.items()):
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -59,9 +61,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job and print the start of its result."""
-    parser = build_parser()
+def main(argv: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
+    """Run one of ``jobs``, by default one of the rating jobs, and print the start of its result."""
+    parser = build_parser(jobs or all_jobs())
     arguments = vars(parser.parse_args(argv))
     if "job" not in arguments:
         parser.print_help()

@@ -1,6 +1,6 @@
-"""Row numbers and top lists that never send an unbounded group through one task."""
+"""Row numbers, running totals and top lists that never send an unbounded group through one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -44,6 +44,25 @@ def number_within(rows: DataFrame, keys: Sequence[str], order: Order, name: str)
     return rows.where(~is_hot).withColumn(name, place).unionByName(renumbered)
 
 
+def totals_before(rows: DataFrame, order: Order, terms: Mapping[str, Column], keys: Sequence[str] = ()) -> DataFrame:
+    """Add, under each name, the sum of a term over the earlier rows with the same non-null keys.
+
+    ``order`` must have no ties. It is cut into ranges, and a row's sum is that within its range plus the totals
+    of the ranges before, so no window holds more than one range or one row per range.
+    """
+
+    def earlier(term: Column | str, within: Sequence[str], by: Order) -> Column:
+        frame = Window.partitionBy(*within).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
+        return F.zeroifnull(F.sum(term).over(frame))
+
+    ranged = materialize(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+    stretch = [*keys, "_range"]
+    totals = ranged.groupBy(*stretch).agg(*(F.sum(term).alias(name) for name, term in terms.items()))
+    offsets = totals.select(*stretch, *(earlier(name, keys, ["_range"]).alias(f"_{name}") for name in terms))
+    sums = [(F.col(f"_{name}") + earlier(term, stretch, order)).alias(name) for name, term in terms.items()]
+    return ranged.join(offsets, stretch).select(*rows.columns, *sums)
+
+
 def top(rows: DataFrame, order: Order, k: int, name: str = "rank") -> DataFrame:
     """The first ``k`` rows of the table, numbered from 1. Only a short list is merged in a single task."""
     if k > hot_key_rows(rows.sparkSession):

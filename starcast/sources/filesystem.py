@@ -5,14 +5,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _locate(spark: SparkSession, location: str):
+def locate(spark: SparkSession, location: str):
+    """The Hadoop file system of a location, and its path there."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names directly inside ``folder``; none if it does not exist."""
-    system, path = _locate(spark, folder)
+    system, path = locate(spark, folder)
     if not system.exists(path):
         return []
     return [status.getPath().getName() for status in system.listStatus(path)]
@@ -26,7 +27,7 @@ def input_files(rows: DataFrame) -> list[str]:
 
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small UTF-8 file."""
-    system, path = _locate(spark, location)
+    system, path = locate(spark, location)
     stream = system.open(path)
     try:
         return bytes(stream.readAllBytes()).decode("utf-8")
@@ -36,7 +37,7 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 def create_text(spark: SparkSession, location: str, text: str) -> None:
     """Create a small file that appears whole or not at all. An existing file is never replaced."""
-    system, target = _locate(spark, location)
+    system, target = locate(spark, location)
     draft = target.suffix(f".{uuid.uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:
@@ -50,7 +51,7 @@ def create_text(spark: SparkSession, location: str, text: str) -> None:
 def create_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Create a uniquely named folder in ``parent``. It is removed when the application ends."""
     folder = f"{parent}/scratch-{uuid.uuid4().hex}"
-    system, path = _locate(spark, folder)
+    system, path = locate(spark, folder)
     system.mkdirs(path)
     system.deleteOnExit(path)
     return folder

@@ -7,16 +7,18 @@ steps read single columns, and gives the planner a true size on which to choose
 import logging
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from starcast.sources.filesystem import create_temporary_folder
+from starcast.sources.filesystem import create_temporary_folder, locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 log = logging.getLogger(__name__)
 
 _scratch_folders: dict[str, str] = {}
+_table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -51,9 +53,23 @@ def write_scratch(rows: DataFrame) -> str:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and return them as a stored table."""
-    return rows.sparkSession.read.schema(rows.schema).parquet(write_scratch(rows))
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once and return them as a stored table, in another session if ``spark`` is given.
+
+    The table lasts until it is released or the application ends.
+    """
+    folder = write_scratch(rows)
+    table = (spark or rows.sparkSession).read.schema(rows.schema).parquet(folder)
+    _table_folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free tables from :func:`materialize` that nothing will read again. Any other DataFrame is left alone."""
+    for table in tables:
+        if table in _table_folders:
+            system, path = locate(table.sparkSession, _table_folders.pop(table))
+            system.delete(path, True)
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
