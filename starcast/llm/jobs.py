@@ -13,6 +13,7 @@ from starcast.llm.columns import nulls_last
 from starcast.llm.decontamination import WINDOW_WORDS, find_contamination
 from starcast.llm.digests import conversation_digests, token_digests
 from starcast.llm.mixing import cycled_weights, mix_sources, word_count
+from starcast.llm.texts import limit_batch_bytes
 from starcast.llm.token_counts import length_histogram
 from starcast.llm.token_files import write_token_files
 from starcast.llm.tokenizer import read_tokenizer
@@ -53,7 +54,8 @@ URL_RULES = (
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of a data folder, with whatever further columns it has."""
+    """A table of a data folder, with whatever further columns it has. The session is readied for long texts."""
+    limit_batch_bytes(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

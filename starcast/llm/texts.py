@@ -6,7 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.functions.batches import bounded_slices
@@ -14,9 +14,19 @@ from starcast.functions.batches import bounded_slices
 # Working arrays are some twenty times the size of their texts, so a batch is taken in slices of this size.
 BYTES_AT_ONCE = 1 << 20
 
+# Spark's own limit suits short rows. With documents, each task would hold several copies of 64 MB.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 3 << 20
+
 SPACE = ord(" ")
 
 
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Keep the batches that go to Python workers small, unless the session has chosen their size itself."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def word_rule(separators: bytes) -> bytes:
     """A byte translation that lower-cases A to Z and turns the separators of words into spaces."""
     return bytes(SPACE if byte in separators else byte for byte in bytes(range(256)).lower())

@@ -85,6 +85,8 @@ class Encoder:
         if not self._by_pieces:
             each = (self._tokenizer.encode(text.as_py(), add_special_tokens=False).ids for text in texts)
             return pa.array(each, TOKEN_LISTS)
+        # The remembered arrays grow with every call, and Arrow would keep each size that it has ever allocated.
+        pa.default_memory_pool().release_unused()
         pieces, firsts = split_pieces(texts)
         coded = pieces.dictionary_encode()
         ids = self._ids_of(coded.dictionary).take(coded.indices)
