@@ -52,6 +52,11 @@ def rmse(predicted: Column | str, actual: str = "rating") -> Column:
     return F.sqrt(F.avg(error * error))
 
 
+def seconds_between(earlier: Column | str, later: Column | str) -> Column:
+    """The exact seconds between two times without a zone. Unlike ``timestampdiff`` it ignores the session's zone."""
+    return (_column(later) - _column(earlier)).cast("interval second").cast("decimal(18, 6)")
+
+
 def clip_to_scale(predicted: Column) -> Column:
     """A prediction limited to the ends of the star scale."""
     lowest, highest = STAR_VALUES[0], STAR_VALUES[-1]

@@ -18,22 +18,16 @@ def current_ratings(history: DataFrame) -> DataFrame:
 
 
 def merge_ratings(stored: DataFrame, events: DataFrame) -> DataFrame:
-    """The current ratings after usable ``events``, each with the ``outcome`` inserted, updated or kept.
-
-    Only the pairs that have events are compared. If those are few, the other rows are not even shuffled.
-    """
-    touched = events.select(*PAIR).distinct()
-    untouched = stored.join(touched, list(PAIR), "left_anti").withColumn("outcome", F.lit("kept"))
+    """The current rating of each pair that has usable ``events``, with the ``outcome`` inserted, updated or kept."""
     contested = (
-        stored.join(touched, list(PAIR), "left_semi")
+        stored.join(events.select(*PAIR).distinct(), list(PAIR), "left_semi")
         .select(*PAIR, *RECENCY, F.lit(True).alias("stored"))
         .unionByName(events.select(*PAIR, *RECENCY, F.lit(False).alias("stored")))
         .groupBy(*PAIR)
         .agg(F.max(F.struct(*RECENCY, "stored")).alias("newest"), F.bool_or("stored").alias("existed"))
     )
     outcome = F.when(F.col("newest.stored"), "kept").when(F.col("existed"), "updated").otherwise("inserted")
-    decided = contested.select(*PAIR, "newest.rating", "newest.rated_at", "newest.event_id", outcome.alias("outcome"))
-    return decided.unionByName(untouched)
+    return contested.select(*PAIR, "newest.rating", "newest.rated_at", "newest.event_id", outcome.alias("outcome"))
 
 
 def is_catalog_entry() -> Column:
@@ -42,13 +36,13 @@ def is_catalog_entry() -> Column:
 
 
 def merge_catalog(stored: DataFrame, entries: DataFrame) -> DataFrame:
-    """The catalogue after a delivery in which each id's last line, by file and line number, wins."""
+    """The catalogue rows of the delivered ids. Each id's last line, by file and line number, wins."""
     last_line = F.max(F.struct("file_name", "line_no", F.struct("title", "genres").alias("text")))
     delivered = entries.groupBy("item_id").agg(last_line["text"].alias("new"))
     outcome = F.when(F.isnull("old"), "inserted").when(F.expr("text <=> old"), "kept").otherwise("updated")
     return (
         stored.select("item_id", F.struct("title", "genres").alias("old"))
-        .join(delivered, "item_id", "full")
+        .join(delivered, "item_id", "right")
         .withColumn("text", F.coalesce("new", "old"))
         .withColumn("outcome", outcome)
         .select("item_id", "text.title", "text.genres", "outcome")

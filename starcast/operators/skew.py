@@ -141,6 +141,22 @@ def lookup_both(facts: DataFrame, items: DataFrame, users: DataFrame, how: str =
     return lookup(lookup(facts, items, "item_id", how), users, "user_id", how, keys_of=facts)
 
 
+def join_skewed(left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str, right_id: str) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides, each side with a column that tells them apart.
+
+    The rows of a hot key are cut into shards on either side, and every shard meets every shard of the other side.
+    """
+    sides, shards = [left, right], []
+    for own, (rows, row_id) in enumerate([(left, left_id), (right, right_id)]):
+        if hot := find_hot_keys(rows, keys):
+            shard, count = f"{SHARD}_{own}", hot.shard_count()
+            sides[own] = sides[own].withColumn(shard, F.pmod(F.hash(row_id), count))
+            sides[1 - own] = sides[1 - own].withColumn(shard, F.explode(F.sequence(F.lit(0), count - 1)))
+            shards.append(shard)
+    # The result can be far larger than its inputs, so it must be spread even if one of them could be broadcast.
+    return sides[0].join(sides[1].hint("merge") if shards else sides[1], [*keys, *shards]).drop(*shards)
+
+
 def sum_vectors(
     rows: DataFrame, keys: Sequence[str], vectors: Mapping[str, Sequence[str]], keys_of: DataFrame | None = None
 ) -> DataFrame:

@@ -1,8 +1,13 @@
-"""Keeping the stored ratings and the catalogue current. A stopped merge leaves the earlier version readable."""
+"""Keeping the stored ratings and the catalogue current.
+
+A merge writes only the rows that it concerns, and a stopped one leaves the earlier version readable. A row's
+``outcome`` is that of the latest merge that concerned it.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starcast.functions.ratings import is_usable
+from starcast.functions.ratings import PAIR, is_usable
 from starcast.operators.catalog import one_row_per_item
 from starcast.operators.merge import current_ratings, is_catalog_entry, merge_catalog, merge_ratings
 from starcast.sources.scratch import output_folder
@@ -20,10 +25,12 @@ def merge_rating_feed(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     saved = load_tables(spark, output_folder(spark, output_dir, "current-ratings"))
     if "current_ratings" not in saved:
-        saved = saved.update({"current_ratings": current_ratings(read_history(spark, data_dir))})
+        newest = current_ratings(read_history(spark, data_dir))
+        saved = saved.update({"current_ratings": newest.withColumn("outcome", F.lit("kept"))})
     feed = read_table(spark, data_dir, "rating_feed")
     merged = merge_ratings(saved["current_ratings"], feed.where(is_usable()))
-    return saved.update({"current_ratings": merged, "rejected_events": feed.where(~is_usable())})["current_ratings"]
+    rejected = {"rejected_events": feed.where(~is_usable())}
+    return saved.update(rejected, {"current_ratings": merged}, keys={"current_ratings": PAIR})["current_ratings"]
 
 
 def merge_movie_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -33,9 +40,10 @@ def merge_movie_catalog(spark: SparkSession, data_dir: str, output_dir: str | No
     """
     saved = load_tables(spark, output_folder(spark, output_dir, "catalog"))
     if "catalog" not in saved:
-        saved = saved.update({"catalog": one_row_per_item(read_table(spark, data_dir, "movies"))})
+        listed = one_row_per_item(read_table(spark, data_dir, "movies"))
+        saved = saved.update({"catalog": listed.withColumn("outcome", F.lit("kept"))})
     lines = read_table(spark, data_dir, "movie_lines")
     parsed = parse_movie_lines(lines)
     merged = merge_catalog(saved["catalog"], parsed.where(is_catalog_entry()))
-    rejected = parsed.where(~is_catalog_entry()).select(*lines.columns)
-    return saved.update({"catalog": merged, "rejected_movie_lines": rejected})["catalog"]
+    rejected = {"rejected_movie_lines": parsed.where(~is_catalog_entry()).select(*lines.columns)}
+    return saved.update(rejected, {"catalog": merged}, keys={"catalog": ["item_id"]})["catalog"]

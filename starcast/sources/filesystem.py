@@ -1,9 +1,12 @@
 """The few file operations that DataFrames lack, on any file system Spark can reach."""
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 
 def locate(spark: SparkSession, location: str):
     """The Hadoop file system of a location, and its path there."""
@@ -11,18 +14,33 @@ def locate(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """Names directly inside ``folder``; none if it does not exist."""
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at a location."""
+    system, path = locate(spark, location)
+    return system.exists(path)
+
+
+def stored_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files in a folder."""
     system, path = locate(spark, folder)
-    if not system.exists(path):
-        return []
-    return [status.getPath().getName() for status in system.listStatus(path)]
+    return system.getContentSummary(path).getLength()
+
+
+def input_files(rows: DataFrame) -> DataFrame:
+    """``location`` of every file behind ``rows``, also of empty ones. The list never leaves the JVM."""
+    spark, jvm = rows.sparkSession, rows.sparkSession._jvm
+    locations = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(rows._jdf.inputFiles())
+    table = spark._jsparkSession.createDataset(locations, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(table.toDF(), spark).toDF("location")
 
 
-def input_files(rows: DataFrame) -> list[str]:
-    """Like ``rows.inputFiles()``, but fetched in one call to the JVM instead of two for every file."""
-    jvm = rows.sparkSession._jvm
-    return jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(rows._jdf.inputFiles()).mkString("\n").splitlines()
+def report_hidden_files(spark: SparkSession, folder: str) -> None:
+    """Warn of files with content that Spark skips because their names begin with an underscore or a dot."""
+    system, pattern = locate(spark, f"{folder}/[_.]*")
+    matches = system.globStatus(pattern) or ()
+    hidden = [found.getPath().getName() for found in matches if found.isFile() and found.getLen()]
+    if hidden:
+        log.warning("%s holds files that are not read unless they are renamed: %s", folder, ", ".join(sorted(hidden)))
 
 
 def read_text(spark: SparkSession, location: str) -> str:

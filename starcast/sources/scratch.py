@@ -7,6 +7,9 @@ steps read single columns, and gives the planner a true size on which to choose
 import logging
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -19,6 +22,7 @@ log = logging.getLogger(__name__)
 
 _scratch_folders: dict[str, str] = {}
 _table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_scope: ContextVar[list[DataFrame]] = ContextVar("scratch_scope")
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -61,6 +65,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     folder = write_scratch(rows)
     table = (spark or rows.sparkSession).read.schema(rows.schema).parquet(folder)
     _table_folders[table] = folder
+    _scope.get([]).append(table)
     return table
 
 
@@ -72,6 +77,18 @@ def release(*tables: DataFrame) -> None:
             system.delete(path, True)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release, at the end of a block, the tables that this thread materialized in it."""
+    tables = []
+    token = _scope.set(tables)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        release(*tables)
+
+
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """Like :func:`materialize`, and evaluate some aggregates of the rows in the same pass."""
     observation = Observation()

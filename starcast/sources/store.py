@@ -5,25 +5,37 @@
 
 The version file is written last. A job that stops midway therefore leaves the previous version as the current
 one, and a rerun replaces tables without deleting anything. A folder takes one writer at a time.
+
+Appends and upserts write only their own rows, as a further part of the table. In a table with a key, every read
+takes each key's rows from the newest part that has it. Older parts are merged as they pile up, so their number
+grows with the logarithm of the table's size.
 """
 
 import json
 import uuid
-from collections.abc import Mapping
+from bisect import bisect_left
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starcast.session import run_together
-from starcast.sources.filesystem import create_text, list_names, read_text
+from starcast.sources.filesystem import create_text, exists, read_text, stored_bytes
 
 
 class MissingTableError(LookupError):
     """A saved table that a job needs is not there."""
 
 
+def supersede(older: DataFrame, newer: DataFrame, key: Sequence[str] | None) -> DataFrame:
+    """The newer rows, and those older ones whose non-null ``key`` is not among them; all of them without a key."""
+    kept = older.join(newer.select(*key), list(key), "left_anti") if key else older
+    return kept.unionByName(newer).select(*newer.columns)
+
+
 @dataclass(frozen=True)
 class SavedTables:
     """One version of a folder of tables. Version 0 is the state before anything was saved."""
@@ -40,9 +52,9 @@ class SavedTables:
     def __getitem__(self, name: str) -> DataFrame:
         return self._read(name, self._entry(name)["parts"])
 
-    def parts(self, name: str) -> list[DataFrame]:
-        """The table as it was last replaced, followed by each append since."""
-        return [self._read(name, [part]) for part in self._entry(name)["parts"]]
+    def last_added(self, name: str) -> DataFrame:
+        """The rows that the latest change of a table wrote."""
+        return self._read(name, self._entry(name)["parts"][-1:])
 
     def emptied(self) -> "SavedTables":
         """A starting point for a next version to which nothing carries over."""
@@ -54,21 +66,23 @@ class SavedTables:
         append: Mapping[str, DataFrame] | None = None,
         partition_by: Mapping[str, str] | None = None,
         notes: Mapping[str, object] | None = None,
+        keys: Mapping[str, Sequence[str]] | None = None,
     ) -> "SavedTables":
         """Save the next version. Tables and notes that are not named carry over unchanged.
 
-        ``partition_by`` gives a replaced table one subfolder per value of a column.
+        Rows appended to a table that has an entry in ``keys`` take the place of its earlier rows with those keys.
+        ``partition_by`` gives a table one subfolder per value of a column.
         """
-        replace, append, partition_by = replace or {}, append or {}, partition_by or {}
+        replace, append, partition_by, keys = replace or {}, append or {}, partition_by or {}, keys or {}
         tables = {**replace, **append}
         version = self.version + 1
         attempt = f"{version:08d}-{uuid.uuid4().hex[:8]}"
 
         def write(name: str) -> tuple[str, dict]:
-            part = f"{name}/{attempt}"
-            tables[name].write.parquet(f"{self.folder}/{part}", partitionBy=partition_by.get(name))
-            earlier = self.entries[name]["parts"] if name in append and name in self else []
-            return name, {"schema": tables[name].schema.jsonValue(), "parts": [*earlier, part]}
+            part, layout = f"{name}/{attempt}", {"key": keys.get(name), "partition": partition_by.get(name)}
+            tables[name].write.parquet(f"{self.folder}/{part}", partitionBy=layout["partition"])
+            earlier = self._merged_parts(name, f"{part}-merged") if name in append and name in self else []
+            return name, {"schema": tables[name].schema.jsonValue(), "parts": [*earlier, part], **layout}
 
         content = {
             "entries": {**self.entries, **dict(run_together(self.spark, write, tables))},
@@ -82,30 +96,51 @@ class SavedTables:
             raise MissingTableError(f"no table '{name}' is saved in {self.folder}; it holds {sorted(self.entries)}")
         return self.entries[name]
 
+    def _merged_parts(self, name: str, merged: str) -> list[str]:
+        """A table's parts, after the first that is no larger than all later ones together is merged with them."""
+        parts, partition = self.entries[name]["parts"], self.entries[name].get("partition")
+        sizes = [stored_bytes(self.spark, f"{self.folder}/{part}") for part in parts]
+        for first in range(len(parts) - 1):
+            if sizes[first] <= sum(sizes[first + 1 :]):
+                self._read(name, parts[first:]).write.parquet(f"{self.folder}/{merged}", partitionBy=partition)
+                return [*parts[:first], merged]
+        return parts
+
     def _read(self, name: str, parts: list[str]) -> DataFrame:
-        schema = StructType.fromJson(self.entries[name]["schema"])
+        schema, key = StructType.fromJson(self.entries[name]["schema"]), self.entries[name].get("key")
         try:
-            table = self.spark.read.schema(schema).parquet(*(f"{self.folder}/{part}" for part in parts))
+            scans = [self.spark.read.schema(schema).parquet(f"{self.folder}/{part}") for part in parts]
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
             raise MissingTableError(f"the files of table '{name}' are gone from {self.folder}") from error
-        return table.select(*schema.names)
+        return reduce(lambda older, newer: supersede(older, newer, key), scans).select(*schema.names)
 
 
 def _version_file(folder: str, version: int) -> str:
     return f"{folder}/_versions/{version:08d}.json"
 
 
+def _latest_version(spark: SparkSession, folder: str) -> int:
+    """Versions are numbered without gaps, so the last one is found by bisection rather than by listing them all."""
+
+    def is_missing(version: int) -> bool:
+        return not exists(spark, _version_file(folder, version))
+
+    beyond = 1
+    while not is_missing(beyond):
+        beyond *= 2
+    return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+
+
 def load_tables(spark: SparkSession, folder: str, version: int | None = None) -> SavedTables:
     """Open the given version of a folder, by default the latest complete one."""
-    names = list_names(spark, f"{folder}/_versions")
-    versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-    if version is None and not versions:
-        return SavedTables(spark, folder)
-    version = max(versions) if version is None else version
-    if version not in versions:
+    if version is None:
+        version = _latest_version(spark, folder)
+    elif not exists(spark, _version_file(folder, version)):
         raise MissingTableError(f"{folder} has no version {version}")
+    if not version:
+        return SavedTables(spark, folder)
     return SavedTables(spark, folder, version, **json.loads(read_text(spark, _version_file(folder, version))))
 
 

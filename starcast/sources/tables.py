@@ -1,8 +1,7 @@
 """The input tables of a rating service: ``<data_dir>/<name>.parquet``, each a file or a folder of files."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -55,20 +54,9 @@ def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "rating_feed").where(is_usable()).dropDuplicates(["event_id"])
 
 
-def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        _, firsts = np.unique(batch["event_id"], return_index=True)
-        yield batch.take(firsts)
-
-
-def stream_events(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """The usable new ratings of the feed as a stream, each once however often or late it is delivered again.
-
-    Streaming deduplication does not combine before its shuffle, so a storm of redeliveries would all reach one
-    task. The tasks that read them thin them out first.
-    """
-    feed = stream_table(spark, data_dir, "rating_feed", files_per_batch).where(is_usable())
-    return feed.mapInArrow(_without_nearby_copies, feed.schema).dropDuplicates(["event_id"])
+def stream_feed(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """The usable new ratings of the feed as a stream, redeliveries included."""
+    return stream_table(spark, data_dir, "rating_feed", files_per_batch).where(is_usable())
 
 
 def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:

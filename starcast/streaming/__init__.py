@@ -1,8 +1,8 @@
 """Structured Streaming jobs over the rating feed, the score requests and landing files.
 
 A job takes up whatever has arrived since it last ran on the same output folder, updates its tables there and
-returns them. Restarts never change its result. Nor do batch cuts or arrival order, except in online learning.
+returns them. Restarts, batch cuts and the order of arrival never change its result.
 
-Events count however late they come, so there is no watermark and the ids seen stay in the state store. Sessions
-from ``build_session`` keep that state in RocksDB, off the heap.
+Events count however late they come, so there is no watermark. What must be remembered lies in the saved tables,
+and the streams themselves have no state.
 """

@@ -1,14 +1,17 @@
 """Watching a deployed model against the ratings that arrive."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.functions.ratings import PAIR
+from starcast.functions.ratings import PAIR, seconds_between
 from starcast.operators.effects import EffectModel, fit_effects
+from starcast.operators.skew import join_skewed
 from starcast.sources.scratch import output_folder
 from starcast.sources.store import load_tables
-from starcast.sources.tables import read_history, stream_events, stream_table
-from starcast.streaming.batches import Changes, RunningTable, run_batches
+from starcast.sources.tables import read_history, stream_feed, stream_table
+from starcast.streaming.batches import Changes, RunningTable, run_events
 
 __all__ = ["stream_score_ratings", "stream_daily_rmse", "stream_request_outcomes"]
 
@@ -42,8 +45,8 @@ def stream_score_ratings(
         scored = _with_errors(model, events)
         changes.append("scored_events", scored.select("event_id", *PAIR, "rating", "pred", "error"))
 
-    feed = stream_events(spark, data_dir, files_per_batch)
-    return run_batches("scored events", feed, folder, score)["scored_events"]
+    feed = stream_feed(spark, data_dir, files_per_batch)
+    return run_events("scored events", feed, folder, score)["scored_events"]
 
 
 def _add_up_days(rows: DataFrame) -> DataFrame:
@@ -52,7 +55,7 @@ def _add_up_days(rows: DataFrame) -> DataFrame:
     return rows.groupBy("received_on").agg(*sums).withColumns({name: F.expr(value) for name, value in figures.items()})
 
 
-DAILY_SCORES = RunningTable("daily_scores", _add_up_days)
+DAILY_SCORES = RunningTable("daily_scores", ["received_on"], _add_up_days)
 
 
 def stream_daily_rmse(
@@ -76,32 +79,53 @@ def stream_daily_rmse(
         )
         changes.upsert(DAILY_SCORES, terms)
 
-    feed = stream_events(spark, data_dir, files_per_batch)
-    return DAILY_SCORES.read(run_batches("daily scores", feed, folder, tally)).drop("error_sum", "square_sum")
+    feed = stream_feed(spark, data_dir, files_per_batch)
+    return run_events("daily scores", feed, folder, tally)[DAILY_SCORES.name].drop("error_sum", "square_sum")
 
 
 def answered_requests(requests: DataFrame, events: DataFrame) -> DataFrame:
-    """Each request with each rating of its pair that was received within the following day; batch or stream.
+    """Each request with each rating of its pair that was received within the following day.
 
-    The day of receipt is part of the join key, and a request is filed under both days that its window touches.
-    A much-requested pair is thereby spread over days, and a rating is compared with two days of requests only.
+    The day of receipt is part of the join key, and a request is filed under both days that its window touches, so
+    a rating is compared with two days of requests only. A pair that is hot on either side is spread over tasks.
     """
     days = F.expr(f"explode(sequence(date(requested_at), date(requested_at + {ANSWER_WINDOW})))")
+    delay = (seconds_between("requested_at", "received_at") * 1_000_000).cast("bigint")
+    sides = requests.withColumn("day", days), events.withColumn("day", F.col("received_at").cast("date"))
     return (
-        requests.withColumn("day", days)
-        .join(events.withColumn("day", F.col("received_at").cast("date")), [*PAIR, "day"])
+        join_skewed(*sides, [*PAIR, "day"], "request_id", "event_id")
         .where(f"received_at >= requested_at AND received_at <= requested_at + {ANSWER_WINDOW}")
-        .withColumn("delay_micros", F.expr("timestampdiff(MICROSECOND, requested_at, received_at)"))
-        .select("request_id", "event_id", *PAIR, "rating", "delay_micros")
+        .select("request_id", "event_id", *PAIR, "rating", delay.alias("delay_micros"))
     )
 
 
+def _match_arrivals(batch: DataFrame, changes: Changes) -> None:
+    """Match a batch with itself and with the stored days that it touches, and file it under its own days."""
+    dated = batch.withColumn("day", F.coalesce("requested_at", "received_at").cast("date"))
+    requests = dated.select("request_id", *PAIR, "requested_at", "day").dropna()
+    events = dated.select("event_id", *PAIR, "rating", "received_at", "day").dropna()
+
+    def stored(name: str, arrivals: DataFrame, reach: timedelta) -> DataFrame:
+        days = [row.day for row in arrivals.select("day").distinct().collect()]
+        return changes.saved[name].where(F.col("day").isin([*days, *(day + reach for day in days)]))
+
+    matches = answered_requests(requests, events)
+    if "requests" in changes.saved:
+        matches = matches.unionByName(answered_requests(requests, stored("events", requests, timedelta(days=1))))
+        matches = matches.unionByName(answered_requests(stored("requests", events, timedelta(days=-1)), events))
+    changes.append("outcomes", matches)
+    changes.append("requests", requests.hint("rebalance", "day"), partition_by="day")
+    changes.append("events", events.hint("rebalance", "day"), partition_by="day")
+
+
 def stream_request_outcomes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Append to ``outcomes`` each score request with the ratings that follow within a day, whichever is read first."""
+    """Append to ``outcomes`` each score request with the ratings that follow within a day, whichever is read first.
+
+    Past ``requests`` and ``events`` are kept by day, so a match counts however late one of its sides arrives.
+    """
     requests = stream_table(spark, data_dir, "score_requests", files_per_batch)
-    matches = answered_requests(requests, stream_events(spark, data_dir, files_per_batch))
+    arrivals = requests.unionByName(stream_feed(spark, data_dir, files_per_batch), allowMissingColumns=True)
     folder = output_folder(spark, output_dir, "request-outcomes")
-    saved = run_batches("request outcomes", matches, folder, lambda found, changes: changes.append("outcomes", found))
-    return saved["outcomes"]
+    return run_events("request outcomes", arrivals, folder, _match_arrivals, ["request_id"])["outcomes"]

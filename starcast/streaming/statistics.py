@@ -14,8 +14,8 @@ from starcast.operators.ordering import top_per_group
 from starcast.operators.skew import lookup
 from starcast.sources.scratch import materialize, output_folder
 from starcast.sources.store import load_tables
-from starcast.sources.tables import read_history, read_table, stream_events
-from starcast.streaming.batches import Changes, RunningTable, run_batches
+from starcast.sources.tables import read_history, read_table, stream_feed
+from starcast.streaming.batches import Changes, RunningTable, run_events
 
 __all__ = ["stream_item_effects", "stream_latest_ratings", "stream_weekly_top_items", "stream_users_turning_active"]
 
@@ -39,15 +39,10 @@ def _events_until_active(rows: DataFrame) -> DataFrame:
     return earliest.where(F.col("n_before") + F.col("place") <= ACTIVE_USER_RATINGS)
 
 
-def _earliest_per_user(rows: DataFrame) -> DataFrame:
-    return top_per_group(rows, ["user_id"], ["received_at", "event_id"], 1).drop("rank")
-
-
-ITEM_TOTALS = RunningTable("item_totals", _add_up_items)
-CURRENT_RATINGS = RunningTable("current_ratings", _newest_per_pair)
-WEEKLY_TOTALS = RunningTable("weekly_totals", partial(add_item_sums, by=["week_start"]))
-FIRST_EVENTS = RunningTable("first_events", _events_until_active)
-ACTIVE_USERS = RunningTable("active_users", _earliest_per_user)
+ITEM_TOTALS = RunningTable("item_totals", ["item_id"], _add_up_items)
+CURRENT_RATINGS = RunningTable("current_ratings", PAIR, _newest_per_pair)
+WEEKLY_TOTALS = RunningTable("weekly_totals", ["week_start", "item_id"], partial(add_item_sums, by=["week_start"]))
+FIRST_EVENTS = RunningTable("first_events", ["user_id"], _events_until_active)
 
 
 def stream_item_effects(
@@ -64,9 +59,9 @@ def stream_item_effects(
     def count(events: DataFrame, changes: Changes) -> None:
         changes.upsert(ITEM_TOTALS, events.selectExpr("item_id", "1L AS n_i", "rating AS total", "1L AS n_new"))
 
-    feed = stream_events(spark, data_dir, files_per_batch)
-    saved = run_batches("item effects", feed, saved.folder, count)
-    return ItemTotals.store(ITEM_TOTALS.read(saved)).effects().select("item_id", "n_i", "n_new", "b_i")
+    feed = stream_feed(spark, data_dir, files_per_batch)
+    saved = run_events("item effects", feed, saved.folder, count)
+    return ItemTotals.store(saved[ITEM_TOTALS.name]).effects().select("item_id", "n_i", "n_new", "b_i")
 
 
 def stream_latest_ratings(
@@ -78,8 +73,8 @@ def stream_latest_ratings(
         changes.upsert(CURRENT_RATINGS, events.selectExpr(*PAIR, *RECENCY, "1L AS n_events"))
 
     folder = output_folder(spark, output_dir, "latest-ratings")
-    feed = stream_events(spark, data_dir, files_per_batch)
-    current = CURRENT_RATINGS.read(run_batches("latest ratings", feed, folder, keep_newest))
+    feed = stream_feed(spark, data_dir, files_per_batch)
+    current = run_events("latest ratings", feed, folder, keep_newest)[CURRENT_RATINGS.name]
     return current.groupBy("item_id").agg(
         F.count("*").alias("n_users"),
         F.sum(F.col("n_events") - 1).alias("n_replaced"),
@@ -110,16 +105,14 @@ def stream_weekly_top_items(
         changes.append("untimely_events", events.where(~timely))
         dated = events.where(timely).withColumn("week_start", F.expr("date(rated_at) - weekday(rated_at)"))
         touched = F.col("week_start").isin([row.week_start for row in dated.select("week_start").distinct().collect()])
-        totals = changes.upsert(WEEKLY_TOTALS, item_sums(dated, ["week_start"]))
-        best = materialize(_best_of_each_week(WEEKLY_TOTALS.combine(totals.where(touched))))
+        changes.upsert(WEEKLY_TOTALS, item_sums(dated, ["week_start"]))
+        best = materialize(_best_of_each_week(changes.outcome(WEEKLY_TOTALS.name).where(touched)))
         lists = with_titles(best, movies).selectExpr("week_start", "rank", "item_id", "title", "n_i AS n", "b_i")
-        if "weekly_top_items" in changes.saved:
-            lists = lists.unionByName(changes.saved["weekly_top_items"].where(~touched))
-        changes.replace("weekly_top_items", lists)
+        changes.overwrite("weekly_top_items", lists, ["week_start"])
 
     folder = output_folder(spark, output_dir, "weekly-top-items")
-    feed = stream_events(spark, data_dir, files_per_batch)
-    return run_batches("weekly top items", feed, folder, publish)["weekly_top_items"]
+    feed = stream_feed(spark, data_dir, files_per_batch)
+    return run_events("weekly top items", feed, folder, publish)["weekly_top_items"]
 
 
 def stream_users_turning_active(
@@ -136,10 +129,9 @@ def stream_users_turning_active(
 
     def detect(events: DataFrame, changes: Changes) -> None:
         counted = lookup(events, changes.saved["history_counts"], "user_id").fillna(0, "n_before")
-        fresh = materialize(FIRST_EVENTS.combine(counted.select("user_id", "n_before", "event_id", "received_at")))
-        touched = changes.upsert(FIRST_EVENTS, fresh).join(fresh.select("user_id"), "user_id", "left_semi")
-        turning = FIRST_EVENTS.combine(touched).where(F.col("n_before") + F.col("place") == ACTIVE_USER_RATINGS)
-        changes.upsert(ACTIVE_USERS, turning.drop("place"))
+        earliest = changes.upsert(FIRST_EVENTS, counted.select("user_id", "n_before", "event_id", "received_at"))
+        turning = earliest.where(F.col("n_before") + F.col("place") == ACTIVE_USER_RATINGS)
+        changes.overwrite("active_users", turning.drop("place"), ["user_id"])
 
-    feed = stream_events(spark, data_dir, files_per_batch)
-    return ACTIVE_USERS.read(run_batches("active users", feed, saved.folder, detect))
+    feed = stream_feed(spark, data_dir, files_per_batch)
+    return run_events("active users", feed, saved.folder, detect)["active_users"]

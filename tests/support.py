@@ -18,6 +18,7 @@ from starcast.sources.tables import SCHEMAS
 
 # Settings that make small tables take the routes meant for large ones: no broadcasts, and hot keys split.
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS_SETTING: "60"}
+UNMERGED_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 ARROW_TYPES = {
     "bigint": pa.int64(),

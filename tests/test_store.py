@@ -1,10 +1,11 @@
+import math
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from starcast.sources.scratch import CHECKPOINT_SETTING, checkpoint_dir, materialize
+from starcast.sources.scratch import CHECKPOINT_SETTING, checkpoint_dir, materialize, release, scratch_scope
 from starcast.sources.store import MissingTableError, load_tables, save_tables
 from tests.support import rows_of, session_settings
 
@@ -27,6 +28,27 @@ def test_stopped_save_leaves_the_earlier_tables(spark, tmp_path):
     assert after.update(append={"numbers": spark.range(1)})["numbers"].count() == 2
 
 
+def test_upserts_supersede_by_key_and_their_parts_stay_few(spark, tmp_path):
+    saved = save_tables(spark, str(tmp_path), {"latest": spark.range(0, 8, 1, 1).selectExpr("id", "0 AS batch")})
+    for batch in range(1, 7):
+        rows = spark.range(batch, batch + 3, 1, 1).selectExpr("id", f"{batch} AS batch")
+        saved = saved.update(append={"latest": rows}, keys={"latest": ["id"]})
+        assert load_tables(spark, str(tmp_path)).version == batch + 1
+    expected = [(number, min(number, 6)) for number in range(9)]
+    assert rows_of(load_tables(spark, str(tmp_path))["latest"]) == expected
+    assert len(saved.entries["latest"]["parts"]) <= 2 + math.log2(saved.version)
+
+
+def test_only_scratch_tables_are_released(spark, tmp_path):
+    given = save_tables(spark, str(tmp_path), {"numbers": spark.range(1)})["numbers"]
+    outside = materialize(given)
+    with scratch_scope():
+        files = materialize(given).inputFiles()
+    release(given)
+    assert files and not any(Path(name.removeprefix("file:")).exists() for name in files)
+    assert given.count() == outside.count() == 1
+
+
 def test_writer_that_missed_a_version_is_refused(spark, tmp_path):
     stale = load_tables(spark, str(tmp_path))
     save_tables(spark, str(tmp_path), {"numbers": spark.range(1)})

@@ -1,19 +1,25 @@
 import contextlib
 import os
 import random
+from datetime import datetime
 from pathlib import Path
 from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from starcast.sources.store import SavedTables, load_tables
-from starcast.streaming import batches, statistics
+from starcast.sources.tables import SCHEMAS, small_table
+from starcast.streaming import monitoring, statistics
 from starcast.streaming.ingest import stream_ingest_rating_files
 from tests import samples
 from tests.support import (
+    AS_IF_LARGE,
+    UNMERGED_TASKS,
     assert_same_rows,
     check_together,
+    frame,
     rows_of,
     run_sql,
     session_settings,
@@ -89,17 +95,28 @@ class TestBatchCutsArrivalOrderAndReplay:
         outcomes[name].result()
 
 
-@pytest.mark.parametrize(
-    "name, table", [("stream_latest_ratings", "current_ratings"), ("stream_users_turning_active", "first_events")]
-)
-def test_changes_to_a_large_table_may_wait_beside_it(spark, tmp_path, monkeypatch, name, table):
-    monkeypatch.setattr(batches, "ALWAYS_REWRITE_BYTES", 0)
-    monkeypatch.setattr(batches, "REWRITE_AT_SHARE", 10)
-    job, statement = STREAMS[name]
-    delivery, output = Delivery(tmp_path / "data"), str(tmp_path / "out")
-    delivery.send_the_rest()
-    assert_same_rows(job(spark, delivery.folder, output, files_per_batch=1), run_sql(delivery.folder, statement))
-    assert len(load_tables(spark, output).parts(table)) == PARTS
+def test_stored_ratings_have_one_current_row_per_pair_after_every_batch(spark, tmp_path):
+    feed, output = samples.awkward_tables()["rating_feed"], str(tmp_path / "out")
+    data = write_tables(tmp_path / "data")
+    expected = """SELECT DISTINCT ON (user_id, item_id) user_id, item_id, event_id FROM rating_feed
+                  ORDER BY rated_at DESC NULLS LAST, event_id DESC"""
+    for part, events in enumerate([feed[:700], feed[690:720], feed[720:735]], 1):
+        write_table(data, "rating_feed", events, part)
+        statistics.stream_latest_ratings(spark, data, output)
+        saved = load_tables(spark, output)
+        assert_same_rows(saved["current_ratings"].select("user_id", "item_id", "event_id"), run_sql(data, expected))
+        assert saved.last_added("current_ratings").count() <= len(events)
+
+
+def test_hot_pair_is_matched_in_several_tasks_and_delays_ignore_daylight_saving(spark):
+    asked, answered = datetime(2024, 3, 10, 2, 30), datetime(2024, 3, 10, 3, 10, 0, 7)
+    requests = small_table(spark, [(number, 1, 1, asked) for number in range(200)], SCHEMAS["score_requests"])
+    events = small_table(spark, [(number, 1, 1, 4.0, None, answered) for number in range(150)], SCHEMAS["rating_feed"])
+    settings = {"spark.sql.session.timeZone": "America/New_York", "spark.sql.shuffle.partitions": "8"}
+    with session_settings(spark, {**AS_IF_LARGE, **UNMERGED_TASKS, **settings}):
+        matches = frame(monitoring.answered_requests(requests, events).withColumn("task", F.spark_partition_id()))
+    assert len(matches) == len(matches.drop_duplicates(["request_id", "event_id"])) == 200 * 150
+    assert set(matches.delay_micros) == {2_400_000_007} and matches.task.value_counts().max() < len(matches) / 3
 
 
 def test_untimely_events_are_set_aside(spark, awkward_dir, tmp_path):
