@@ -16,9 +16,9 @@ def norm(vector: Column | str) -> Column:
     return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, entry: total + entry * entry))
 
 
-def distance(left: Column | str, right: Column | str) -> Column:
-    """Euclidean distance."""
-    return norm(F.zip_with(left, right, lambda a, b: a - b))
+def unit(vector: Column | str) -> Column:
+    """A vector scaled to length 1. The length is a lambda's argument, or it would be computed anew for every entry."""
+    return F.transform(F.array(norm(vector)), lambda length: F.transform(vector, lambda entry: entry / length))[0]
 
 
 def add(left: Column | str, right: Column | str) -> Column:
@@ -26,11 +26,6 @@ def add(left: Column | str, right: Column | str) -> Column:
     return F.zip_with(left, right, lambda a, b: a + b)
 
 
-def mean_vector(vector: str, length: int) -> Column:
-    """Aggregate: the entry-wise mean."""
-    return F.expr(f"array({', '.join(f'avg({vector}[{k}])' for k in range(length))})")
-
-
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, length: int) -> np.ndarray:
     """An Arrow column of non-null vectors as a matrix with one row each."""
     if isinstance(vectors, pa.ChunkedArray):
@@ -44,15 +39,22 @@ def as_vectors(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def solve(triangle: Column | str, target: Column | str, ridge: Column, length: int) -> Column:
-    """The ``x`` with ``(A + diagonal(ridge)) x = target``, given a symmetric ``A``'s lower triangle row by row."""
+def solve_triangles(triangles: np.ndarray, targets: np.ndarray, ridges: np.ndarray) -> np.ndarray:
+    """Row by row, the ``x`` with ``(A + diagonal(ridge)) x = target``, given a symmetric ``A``'s lower triangle."""
+    count, length = targets.shape
     rows, columns = np.tril_indices(length)
+    systems = np.empty((count, length, length))
+    systems[:, rows, columns] = systems[:, columns, rows] = triangles
+    systems[:, range(length), range(length)] += ridges
+    return np.linalg.solve(systems, targets[..., None])[..., 0]
+
+
+def solve(triangle: Column | str, target: Column | str, ridge: Column, length: int) -> Column:
+    """:func:`solve_triangles` for vector columns."""
 
     @F.arrow_udf("array<double>")
     def solve_batch(triangles: pa.Array, targets: pa.Array, ridges: pa.Array) -> pa.Array:
-        systems = np.empty((len(triangles), length, length))
-        systems[:, rows, columns] = systems[:, columns, rows] = as_matrix(triangles, len(rows))
-        systems += as_matrix(ridges, length)[..., None] * np.eye(length)
-        return as_vectors(np.linalg.solve(systems, as_matrix(targets, length)[..., None])[..., 0])
+        triangles = as_matrix(triangles, length * (length + 1) // 2)
+        return as_vectors(solve_triangles(triangles, as_matrix(targets, length), as_matrix(ridges, length)))
 
     return solve_batch(triangle, target, ridge)
