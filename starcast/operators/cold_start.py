@@ -12,6 +12,8 @@ from starcast.sources.scratch import materialize_measured
 
 # A trait's weight is shrunk as if it had been seen on about this many more movies without any effect.
 TRAIT_PENALTY = 5.0
+# Left to its default, the vocabulary would silently drop the rarest traits of a large catalogue.
+EVERY_TRAIT = 2**31 - 1
 
 
 def predict_item_effects(totals: ItemTotals, movies: DataFrame, lam: float = DEFAULT_PENALTY) -> DataFrame:
@@ -36,7 +38,7 @@ def predict_item_effects(totals: ItemTotals, movies: DataFrame, lam: float = DEF
     # Spark averages the squared error over the rows and divides the penalty by the label's deviation.
     penalty = TRAIT_PENALTY * rated["deviation"] / rated["n"]
     steps = [
-        CountVectorizer(inputCol="traits", outputCol="features", binary=True),
+        CountVectorizer(inputCol="traits", outputCol="features", binary=True, vocabSize=EVERY_TRAIT),
         LinearRegression(labelCol="b_i", predictionCol="predicted_b_i", regParam=penalty, standardization=False),
     ]
     return Pipeline(stages=steps).fit(items.where("n > 0")).transform(items).drop("traits", "features")

@@ -1,6 +1,6 @@
 """Products of the sparse user-by-item matrix with tall, thin matrices. Only small square results are collected."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import chain
 
 import numpy as np
@@ -51,21 +51,31 @@ class RatingMatrix:
         return terms.groupBy(target).agg(F.expr(f"array({sums}) AS vector"))
 
 
-def gram(rows: DataFrame, vector: Column, length: int) -> np.ndarray:
-    """The ``length`` by ``length`` sum of each row's vector times its own transpose."""
+def accumulate(rows: DataFrame, shape: Sequence[int], add: Callable[[np.ndarray, pa.RecordBatch], None]) -> np.ndarray:
+    """An array whose size does not depend on the rows, to which ``add`` has added every batch of them."""
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((length, length))
+        total = np.zeros(shape)
         for batch in batches:
-            block = as_matrix(batch["vector"], length)
-            total += block.T @ block
-        yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
+            add(total, batch)
+        cells = np.flatnonzero(total)
+        yield pa.record_batch({"cell": cells, "value": total.ravel()[cells]})
 
-    partial = rows.select(vector.alias("vector")).mapInArrow(partial_sums, "cell bigint, value double")
+    partial = rows.mapInArrow(partial_sums, "cell bigint, value double")
     cells = partial.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
-    result = np.zeros(length * length)
-    result[cells["cell"].to_numpy()] = cells["value"].to_numpy()
-    return result.reshape(length, length)
+    result = np.zeros(shape)
+    result.flat[cells["cell"].to_numpy()] = cells["value"].to_numpy()
+    return result
+
+
+def gram(rows: DataFrame, vector: Column, length: int) -> np.ndarray:
+    """The ``length`` by ``length`` sum of each row's vector times its own transpose."""
+
+    def add_products(total: np.ndarray, batch: pa.RecordBatch) -> None:
+        block = as_matrix(batch[0], length)
+        total += block.T @ block
+
+    return accumulate(rows.select(vector.alias("vector")), (length, length), add_products)
 
 
 def project(vector: Column, basis: np.ndarray) -> Column:

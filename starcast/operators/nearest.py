@@ -9,75 +9,93 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.ratings import best_first, comparable
-from starcast.functions.vectors import as_matrix, as_vectors, norm
+from starcast.functions.sparse import entries
+from starcast.functions.vectors import as_vectors, unit
+from starcast.operators.linalg import accumulate
 from starcast.operators.ordering import top_per_group
 from starcast.operators.search import MATCH_SCHEMA, best_matches, largest, match_within_cells, score_blocks
 from starcast.sources.scratch import materialize, materialize_measured
 from starcast.sources.tables import small_table
 
 SMALLEST_CELL = 256
-MOST_CELLS = 16_384
-TRAINING_POINTS_PER_CELL = 32
+TRAINING_PASSES = 3
+# Cells are chosen on vectors folded to this length, so the most used indices should be the lowest.
+FOLDED_LENGTH = 64
 CALIBRATION_QUERIES = 256
 
 
+def _folded(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    rows, indices, values = entries(vectors)
+    matrix = np.zeros((len(vectors), FOLDED_LENGTH))
+    np.add.at(matrix, (rows, indices % FOLDED_LENGTH), values)
+    return matrix
+
+
 def _nearest_cells(points: np.ndarray, centres: np.ndarray, probes: int) -> np.ndarray:
     blocks = [largest(scores, probes) for _, scores in score_blocks(points, centres)]
     return np.concatenate([np.empty((0, probes), np.int32), *blocks], dtype=np.int32)
 
 
-def _cell_centres(points: np.ndarray, cells: int, iterations: int = 5) -> np.ndarray:
-    """Unit vectors that split a bounded sample into compact cells, by spherical k-means."""
-    centres = points[:cells].copy()
-    for _ in range(iterations):
-        np.add.at(centres, _nearest_cells(points, centres, 1)[:, 0], points)
-        centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), np.finfo(float).tiny)
+def _cell_centres(points: DataFrame, cells: int) -> np.ndarray:
+    """Unit vectors that split all points into compact cells, by spherical k-means from random ones of them."""
+
+    def normalised(vectors: np.ndarray) -> np.ndarray:
+        return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), np.finfo(float).tiny)
+
+    def add_members(total: np.ndarray, batch: pa.RecordBatch) -> None:
+        members = _folded(batch["vector"])
+        np.add.at(total, _nearest_cells(members, centres, 1)[:, 0], members)
+
+    seeds = points.groupBy(F.pmod(F.hash("id"), cells).alias("cell")).agg(F.min_by("vector", F.xxhash64("id")))
+    centres = normalised(_folded(seeds.toArrow().sort_by("cell")[1]))
+    for _ in range(TRAINING_PASSES if cells > 1 else 0):
+        centres = normalised(centres + accumulate(points.select("vector"), centres.shape, add_members))
     return centres
 
 
-def _probes_for_recall(sample: pa.Table, targets: DataFrame, centres: np.ndarray, k: int, recall: float) -> int:
+def _probes_for_recall(points: DataFrame, targets: DataFrame, centres: np.ndarray, k: int, recall: float) -> int:
     """How many cells a query must visit to reach ``recall``, measured by an exact search for a few queries."""
-    length = centres.shape[1]
+    sample = points.orderBy(F.xxhash64("id", F.lit(1))).limit(CALIBRATION_QUERIES).toArrow()
 
     def search_exactly(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from best_matches(sample, pa.table(batch), length, k + 1).to_batches()
+            yield from best_matches(sample, pa.table(batch), k + 1).to_batches()
 
     matches = targets.mapInArrow(search_exactly, MATCH_SCHEMA).where("id != target_id")
     truth = top_per_group(matches, ["id"], best_first("score", "target_id"), k)
     located = F.broadcast(truth).join(targets.selectExpr("id AS target_id", "cell"), "target_id").select("id", "cell")
-    closeness = dict(zip(sample["id"].to_pylist(), as_matrix(sample["vector"], length) @ centres.T))
+    closeness = dict(zip(sample["id"].to_pylist(), _folded(sample["vector"]) @ centres.T))
     visits = [np.sum(closeness[query] > closeness[query][cell]) + 1 for query, cell in located.collect()]
     return int(np.quantile(visits or [1], recall, method="higher"))
 
 
-def nearest_by_cosine(rows: DataFrame, length: int, k: int = 10, recall: float = 0.93) -> DataFrame:
-    """``id, rank, neighbour_id, similarity``: about the ``k`` nearest others of each non-zero ``id, vector`` row.
+def nearest_by_cosine(rows: DataFrame, k: int = 10, recall: float = 0.93) -> DataFrame:
+    """``id, rank, neighbour_id, similarity``: about the ``k`` nearest others of each non-zero sparse ``id, vector``.
 
     Vectors are indexed under the nearest of some cell centres, and each visits its closest cells. How many is
     calibrated on the data to find the ``recall`` share of the true neighbours. Similarities are exact.
     """
-    unit = rows.withColumn("norm", norm("vector")).selectExpr("id", "transform(vector, x -> x / norm) AS vector")
-    points, size = materialize_measured(unit, n=F.count("*"))
+    scaled = rows.withColumn("vector", F.col("vector").withField("values", unit("vector.values")))
+    points, size = materialize_measured(scaled, n=F.count("*"))
     if not size["n"]:
         return small_table(rows.sparkSession, [], "id bigint, rank int, neighbour_id bigint, similarity double")
-    cells = min(math.ceil(size["n"] / SMALLEST_CELL), 4 * math.isqrt(size["n"]), MOST_CELLS)
-    sample = points.orderBy(F.xxhash64("id")).limit(cells * TRAINING_POINTS_PER_CELL + CALIBRATION_QUERIES).toArrow()
-    centres = _cell_centres(as_matrix(sample["vector"], length)[: cells * TRAINING_POINTS_PER_CELL], cells)
+    cells = min(math.ceil(size["n"] / SMALLEST_CELL), 4 * math.isqrt(size["n"]))
+    centres = _cell_centres(points, cells)
 
     def in_cells(vectors: DataFrame, probes: int) -> DataFrame:
         @F.arrow_udf("array<int>")
         def closest(batch: pa.Array) -> pa.Array:
-            return as_vectors(_nearest_cells(as_matrix(batch, length), centres, probes))
+            return as_vectors(_nearest_cells(_folded(batch), centres, probes))
 
         return materialize(vectors.select("id", "vector", closest("vector").alias("cells"))).select(
             F.explode("cells").alias("cell"), "id", "vector"
         )
 
     # Ties go to the smaller id, so of many copies of a vector only the first k + 1 can be anyone's neighbours.
-    directions = points.withColumn("direction", F.transform("vector", lambda entry: comparable(entry)))
+    rounded = F.transform("vector.values", lambda entry: comparable(entry))
+    directions = points.withColumn("direction", F.struct("vector.indices", rounded))
     targets = in_cells(top_per_group(directions, ["direction"], ["id"], k + 1), 1)
-    probes = _probes_for_recall(sample[-CALIBRATION_QUERIES:], targets, centres, k, recall) if cells > 1 else 1
-    matches = match_within_cells(in_cells(points, probes), targets, length, k + 1).where("id != target_id")
+    probes = _probes_for_recall(points, targets, centres, k, recall) if cells > 1 else 1
+    matches = match_within_cells(in_cells(points, probes), targets, k + 1).where("id != target_id")
     nearest = top_per_group(matches, ["id"], best_first("score", "target_id"), k)
     return nearest.selectExpr("id", "rank", "target_id AS neighbour_id", "score AS similarity")

@@ -46,9 +46,10 @@ def taste_pca(spark: SparkSession, data_dir: str, output_dir: str | None = None,
 def user_taste_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 6) -> DataFrame:
     """Group users into taste segments. Saves the ``members`` and the ``clusters`` with size and mean profile."""
     profiles = genres.taste_profiles(*_fitted(spark, data_dir))
-    members, clusters = cluster(profiles.users, "user_id", "profile", len(profiles.genres), k)
-    by_genre = F.map_from_arrays(F.lit(profiles.genres).cast("array<string>"), "mean").alias("mean_profile")
-    tables = {"members": members.drop("profile"), "clusters": clusters.select("cluster_id", "size", by_genre)}
+    members, clusters = cluster(profiles.users, "user_id", "profile", profiles.length, k)
+    means = profiles.genres.join(clusters.selectExpr("cluster_id", "size", "posexplode(mean) (index, mean)"), "index")
+    by_genre = F.map_from_entries(F.collect_list(F.struct("genre", "mean"))).alias("mean_profile")
+    tables = {"members": members.drop("profile"), "clusters": means.groupBy("cluster_id", "size").agg(by_genre)}
     return save_tables(spark, output_folder(spark, output_dir, "taste-clusters"), tables)["members"]
 
 
@@ -57,8 +58,8 @@ def approx_similar_users(spark: SparkSession, data_dir: str, k: int = 10, min_ra
     model, history, movies = _fitted(spark, data_dir)
     regulars = model.users.where(F.col("n_u") >= min_ratings).select("user_id")
     profiles = genres.taste_profiles(model, lookup(history, regulars, "user_id", "left_semi"), movies)
-    vectors = profiles.users.where(norm("profile") > SHORTEST_PROFILE).selectExpr("user_id AS id", "profile AS vector")
-    return nearest_by_cosine(vectors, len(profiles.genres), k).withColumnRenamed("id", "user_id")
+    vectors = profiles.users.where(norm("profile.values") > SHORTEST_PROFILE).select("user_id", "profile")
+    return nearest_by_cosine(vectors.toDF("id", "vector"), k).withColumnRenamed("id", "user_id")
 
 
 def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:

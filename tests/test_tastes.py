@@ -1,37 +1,49 @@
 import numpy as np
 import pytest
 
-from starcast.operators import genres, nearest, search
+from starcast.functions.sparse import from_dense
+from starcast.operators import nearest, search
 from starcast.operators.clustering import cluster
 from starcast.plans import tastes
 from starcast.plans.tastes_sql import USER_GENRE_AFFINITY
 from starcast.sources.store import load_tables
 from starcast.sources.tables import small_table
+from tests import samples
 from tests.brute_force import check_clusters, check_nearest
-from tests.support import frame, run_sql, sql_frame
+from tests.support import frame, run_sql, sql_frame, write_tables
+
+
+def sparse_rows(spark, points):
+    return small_table(spark, points, "id bigint, vector array<double>").withColumn("vector", from_dense("vector"))
+
+
+@pytest.fixture(scope="module", params=[0, 5000], ids=["few genres", "thousands of genres"])
+def tastes_dir(request, tmp_path_factory):
+    """The awkward tables, with that many made-up words posing as genres of twenty movies."""
+    tables = samples.awkward_tables()
+    tables["movies"] += [(20 + k, None, "|".join(map(str, range(k, request.param, 20)))) for k in range(20)]
+    return write_tables(tmp_path_factory.mktemp("tastes"), **tables)
 
 
 @pytest.fixture(scope="module")
-def profiles(awkward_dir):
-    affinities = run_sql(awkward_dir, USER_GENRE_AFFINITY).to_pandas()
+def profiles(tastes_dir):
+    affinities = run_sql(tastes_dir, USER_GENRE_AFFINITY).to_pandas()
     return affinities.pivot(index="user_id", columns="genre", values="affinity").fillna(0)
 
 
-@pytest.mark.parametrize("few_genres", [48, 0], ids=["genres as bits", "genres by name"])
-def test_principal_axes_agree_with_a_dense_svd(spark, awkward_dir, profiles, tmp_path, monkeypatch, few_genres):
-    monkeypatch.setattr(genres, "FEW_GENRES", few_genres)
+def test_principal_axes_agree_with_a_dense_svd(spark, tastes_dir, profiles, tmp_path):
     centred = (profiles - profiles.mean()).to_numpy()
     _, lengths, axes = np.linalg.svd(centred, full_matrices=False)
     axes = np.array([axis * np.sign(axis[np.abs(axis).argmax()]) for axis in axes[:3]])
-    found = frame(tastes.taste_pca(spark, awkward_dir, str(tmp_path)))
+    found = frame(tastes.taste_pca(spark, tastes_dir, str(tmp_path)))
     assert np.allclose(found.pivot(index="component", columns="genre", values="loading"), axes)
     assert np.allclose(found.groupby("component").variance_share.first(), (lengths**2 / (lengths**2).sum())[:3])
     coordinates = frame(load_tables(spark, str(tmp_path))["coordinates"])
     assert np.allclose(coordinates.pivot(index="user_id", columns="component", values="coordinate"), centred @ axes.T)
 
 
-def test_taste_clusters_are_compact(spark, awkward_dir, profiles, tmp_path):
-    members = frame(tastes.user_taste_clusters(spark, awkward_dir, str(tmp_path))).set_index("user_id")
+def test_taste_clusters_are_compact(spark, tastes_dir, profiles, tmp_path):
+    members = frame(tastes.user_taste_clusters(spark, tastes_dir, str(tmp_path))).set_index("user_id")
     check_clusters(members, profiles, 6)
     for saved in load_tables(spark, str(tmp_path))["clusters"].collect():
         inside = profiles.loc[members.index[members.cluster_id == saved.cluster_id]]
@@ -41,13 +53,13 @@ def test_taste_clusters_are_compact(spark, awkward_dir, profiles, tmp_path):
 @pytest.mark.parametrize("distinct", [1, 4])
 def test_many_copies_leave_no_cluster_empty(spark, distinct):
     points = [(number, [0.1 + 1e-9 * max(number - 200 + distinct, 0)] * 8) for number in range(200)]
-    members, _ = cluster(small_table(spark, points, "id bigint, vector array<double>"), "id", "vector", 8, k=4)
+    members, _ = cluster(sparse_rows(spark, points), "id", "vector", 8, k=4)
     assert sorted(set(frame(members).cluster_id)) == list(range(1, distinct + 1))
 
 
-def test_similar_users_are_the_regular_ones(spark, awkward_dir, profiles):
-    regulars = sql_frame(awkward_dir, "SELECT user_id FROM user_fx WHERE n_u >= 20 ORDER BY 1").user_id
-    found = frame(tastes.approx_similar_users(spark, awkward_dir).withColumnRenamed("user_id", "id"))
+def test_similar_users_are_the_regular_ones(spark, tastes_dir, profiles):
+    regulars = sql_frame(tastes_dir, "SELECT user_id FROM user_fx WHERE n_u >= 20 ORDER BY 1").user_id
+    found = frame(tastes.approx_similar_users(spark, tastes_dir).withColumnRenamed("user_id", "id"))
     check_nearest(found, profiles.loc[regulars], recall=1.0)
 
 
@@ -57,8 +69,13 @@ def test_indexed_search_keeps_its_recall_with_a_crowd_of_copies(spark, monkeypat
     monkeypatch.setattr(search, "TILE_TARGETS", 30)
     vectors = np.random.default_rng(1).normal(size=(1500, 12))
     vectors[::3] = vectors[0]
-    rows = small_table(spark, enumerate(vectors.tolist()), "id bigint, vector array<double>")
-    check_nearest(frame(nearest.nearest_by_cosine(rows, 12)), vectors, recall=0.85)
+    rows = sparse_rows(spark, enumerate(vectors.tolist()))
+    check_nearest(frame(nearest.nearest_by_cosine(rows)), vectors, recall=0.85)
+
+
+@pytest.mark.parametrize("job", [tastes.taste_pca, tastes.user_taste_clusters, tastes.approx_similar_users])
+def test_no_profiles_give_no_rows(spark, empty_dir, job):
+    assert job(spark, empty_dir).collect() == []
 
 
 def test_distinct_raters_are_close_to_exact_counts(spark, data_dir):
