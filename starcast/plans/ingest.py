@@ -31,39 +31,45 @@ def ingest_movie_files(spark: SparkSession, movie_dir: str, output_dir: str | No
     return save_tables(spark, output_folder(spark, output_dir, "movie-files"), {"movies": movies})["movies"]
 
 
-def _accounts(chunks: DataFrame, names: DataFrame, ratings_member: str, movies_member: str) -> DataFrame:
+def _accounts(lines: DataFrame, names: DataFrame, ratings_member: str, movies_member: str) -> DataFrame:
     def count(member: str, condition: Column) -> Column:
         return F.sum(F.when(F.col("member") == member, F.when(condition, 1).otherwise(0)))
 
-    line = F.col("line_text")
-    counts = (
-        chunks.withColumn("line_text", F.explode_outer("lines"))
-        .groupBy("file_name", "damaged")
+    return (
+        lines.select("file_name", "damaged", "member", "usable")
+        .unionByName(names, allowMissingColumns=True)
+        .groupBy("file_name")
         .agg(
-            count(ratings_member, line.isNotNull()).alias("n_rating_lines"),
-            count(ratings_member, is_rating_line(line)).alias("n_ratings"),
-            count(movies_member, line.isNotNull()).alias("n_movie_lines"),
-            count(movies_member, is_movie_line(line)).alias("n_movies"),
+            F.coalesce(F.bool_or("damaged"), F.lit(True)).alias("damaged"),
+            count(ratings_member, F.isnotnull("usable")).alias("n_rating_lines"),
+            count(ratings_member, F.col("usable")).alias("n_ratings"),
+            count(movies_member, F.isnotnull("usable")).alias("n_movie_lines"),
+            count(movies_member, F.col("usable")).alias("n_movies"),
         )
     )
-    return names.join(counts, "file_name", "left").fillna(True, "damaged")
 
 
 def archive_tables(files: DataFrame, member_folder: str) -> dict[str, DataFrame]:
-    """The typed tables, the rejects and an account of each archive, from a single unpacking of the files."""
-    members = archives.member_names(member_folder)
+    """The typed tables, the rejects and an account of each archive. Each line is unpacked and judged once."""
+    members, line = archives.member_names(member_folder), F.col("line_text")
     # Many tiny archives share a task, and the text of a huge one is spread over all tasks before it is parsed.
     unpacked = archives.unpack(files.coalesce(task_count(files.sparkSession)), "file_name", members)
-    chunks, names = materialize(spread(unpacked, "file_name", "first_line_no")), archives.archive_names(files)
-    lines = archives.member_lines(chunks, "file_name")
-    rating_lines, movie_lines = (lines.where(F.col("member") == member).drop("member") for member in members)
+    usable = F.when(F.col("member") == members[0], is_rating_line(line)).otherwise(is_movie_line(line))
+    lines = archives.member_lines(spread(unpacked, "file_name", "first_line_no"), "file_name")
+    lines = materialize(lines.withColumn("usable", F.when(line.isNotNull(), usable)))
+    accounts = materialize(_accounts(lines, archives.archive_names(files), *members))
+
+    def judged(member: str, verdict: bool) -> DataFrame:
+        chosen = lines.where((F.col("member") == member) & (F.col("usable") == verdict))
+        return chosen.select("file_name", "line_no", "line_text")
+
     return {
-        "ratings": text.accepted_ratings(rating_lines),
-        "movies": text.accepted_movies(movie_lines),
-        "rejected_rating_lines": text.rejected_rating_lines(rating_lines),
-        "rejected_movie_lines": text.rejected_movie_lines(movie_lines),
-        "damaged_archives": names.join(chunks.where("NOT damaged AND member IS NULL"), "file_name", "left_anti"),
-        "archives": _accounts(chunks, names, *members),
+        "ratings": text.typed_ratings(judged(members[0], True)),
+        "movies": text.parse_movie_lines(judged(members[1], True)).drop("line_text"),
+        "rejected_rating_lines": judged(members[0], False),
+        "rejected_movie_lines": judged(members[1], False),
+        "damaged_archives": accounts.where("damaged").select("file_name"),
+        "archives": accounts,
     }
 
 
@@ -83,4 +89,4 @@ def scan_archive_member(spark: SparkSession, data_dir: str, member_folder: str =
     """Read the rating and movie members of every sound archive in ``rating_archives`` as numbered lines."""
     stored = read_table(spark, data_dir, "rating_archives")
     chunks = archives.unpack(stored, "archive_id", archives.member_names(member_folder))
-    return archives.member_lines(chunks, "archive_id")
+    return archives.member_lines(chunks, "archive_id").where("line_text IS NOT NULL").drop("damaged")

@@ -11,20 +11,26 @@ import struct
 import zipfile
 import zlib
 from collections.abc import Iterator, Sequence
-from urllib.parse import unquote
+from typing import BinaryIO
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starcast.sources.filesystem import input_files
-from starcast.sources.tables import small_table
+from starcast.sources.filesystem import input_files, report_hidden_files
 from starcast.sources.text import source_file_name
 
 MEMBER_FOLDER = "export"
 
+# Spark hands small archives to their task as bytes. The task opens any other itself, as a seekable stream.
+LARGEST_READ_WHOLE = 64 << 20
+# The file systems that Hadoop and Arrow name differently.
+ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 CHUNK_BYTES = 1 << 20
 CHUNK_SCHEMA = "damaged boolean, member string, first_line_no bigint, lines array<string>"
 
@@ -48,23 +54,33 @@ def member_names(member_folder: str = MEMBER_FOLDER) -> tuple[str, str]:
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name, zip_bytes, length, modified_at`` of the non-empty files in a folder."""
+    """``file_name, location, length, modified_at`` of a folder's non-empty files, and small ones' ``zip_bytes``."""
+    report_hidden_files(spark, folder)
     files = spark.read.format("binaryFile").load(folder)
-    return files.select(
-        source_file_name(), F.expr("content AS zip_bytes"), "length", F.expr("modificationTime AS modified_at")
-    )
+    files = files.select(source_file_name(), "path", "length", "modificationTime", "content")
+    files = files.toDF("file_name", "location", "length", "modified_at", "zip_bytes")
+    is_small = F.col("length") <= LARGEST_READ_WHOLE
+    return files.where(is_small).unionByName(files.where(~is_small).drop("zip_bytes"), allowMissingColumns=True)
 
 
 def archive_names(archives: DataFrame) -> DataFrame:
     """``file_name`` of every file behind :func:`read_archives`, also of the empty ones that Spark gives no row."""
-    names = [(unquote(posixpath.basename(location)),) for location in input_files(archives)]
-    return small_table(archives.sparkSession, names, "file_name string")
+    return input_files(archives).select(source_file_name(F.substring_index("location", "/", -1)))
+
+
+def _open_stream(content: bytes | None, location: str | None) -> BinaryIO:
+    """An archive's bytes if Spark has read them, and otherwise its file."""
+    if content is not None or location is None:
+        return io.BytesIO(content or b"")
+    scheme, _, rest = location.partition(":")
+    system, path = fs.FileSystem.from_uri(f"{ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
+    return system.open_input_file(path)
 
 
-def _open_verified(content: bytes | None, members: Sequence[str]) -> zipfile.ZipFile | None:
+def _open_verified(source: BinaryIO, members: Sequence[str]) -> zipfile.ZipFile | None:
     """Open an archive if each wanted member that it has unpacks and passes its checksum."""
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content or b""))
+        archive = zipfile.ZipFile(source)
         for member in set(members) & set(archive.namelist()):
             with archive.open(member) as stream:
                 while stream.read(CHUNK_BYTES):
@@ -74,8 +90,8 @@ def _open_verified(content: bytes | None, members: Sequence[str]) -> zipfile.Zip
     return archive
 
 
-def _chunks(content: bytes | None, members: Sequence[str]) -> Iterator[dict]:
-    archive = _open_verified(content, members)
+def _chunks(source: BinaryIO, members: Sequence[str]) -> Iterator[dict]:
+    archive = _open_verified(source, members)
     yield {"damaged": archive is None, "lines": []}
     if archive is None:
         return
@@ -89,7 +105,7 @@ def _chunks(content: bytes | None, members: Sequence[str]) -> Iterator[dict]:
 
 
 def unpack(archives: DataFrame, key: str, members: Sequence[str]) -> DataFrame:
-    """Unpack ``zip_bytes`` into rows of ``key, damaged, member, first_line_no, lines``.
+    """Unpack ``zip_bytes``, or the file at ``location``, into rows of ``key, damaged, member, first_line_no, lines``.
 
     Every archive, and every wanted member of a sound archive, has at least one row, so that damaged, missing
     and empty can be told apart. A damaged archive yields no lines at all. Lines end at LF, CRLF or CR.
@@ -100,19 +116,21 @@ def unpack(archives: DataFrame, key: str, members: Sequence[str]) -> DataFrame:
     def unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, size = [], 0
-            for name, content in zip(batch[key], batch["zip_bytes"]):
-                for chunk in _chunks(content.as_py(), members):
-                    rows.append({key: name.as_py(), **chunk})
-                    size += len(chunk["lines"]) + sum(map(len, chunk["lines"]))
-                    if size >= CHUNK_BYTES:
-                        yield pa.RecordBatch.from_pylist(rows, layout)
-                        rows, size = [], 0
+            for name, content, location in zip(*batch.columns):
+                with _open_stream(content.as_py(), location.as_py()) as source:
+                    for chunk in _chunks(source, members):
+                        rows.append({key: name.as_py(), **chunk})
+                        size += len(chunk["lines"]) + sum(map(len, chunk["lines"]))
+                        if size >= CHUNK_BYTES:
+                            yield pa.RecordBatch.from_pylist(rows, layout)
+                            rows, size = [], 0
             yield pa.RecordBatch.from_pylist(rows, layout)
 
-    return archives.select(key, "zip_bytes").mapInArrow(unpack_batches, schema)
+    location = F.col("location") if "location" in archives.columns else F.expr("string(NULL) AS location")
+    return archives.select(key, "zip_bytes", location).mapInArrow(unpack_batches, schema)
 
 
 def member_lines(chunks: DataFrame, key: str) -> DataFrame:
-    """``key, member, line_no, line_text`` from the rows of :func:`unpack`."""
-    lines = chunks.select(key, "member", "first_line_no", F.posexplode("lines").alias("offset", "line_text"))
-    return lines.select(key, "member", (F.col("first_line_no") + F.col("offset")).alias("line_no"), "line_text")
+    """``key, damaged, member, line_no, line_text`` from the rows of :func:`unpack`; nulls for a row without lines."""
+    lines = chunks.select("*", F.posexplode_outer("lines").alias("offset", "line_text"))
+    return lines.selectExpr(key, "damaged", "member", "first_line_no + offset AS line_no", "line_text")

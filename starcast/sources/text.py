@@ -14,24 +14,27 @@ from starcast.functions.parsing import (
     split_fixed,
 )
 from starcast.functions.ratings import RATING_COLUMNS
+from starcast.sources.filesystem import report_hidden_files
 from starcast.sources.tables import stream_reader
 
 LINE_SCHEMA = "line_text string"
 
 
-def source_file_name() -> Column:
+def source_file_name(encoded: Column | str = "_metadata.file_name") -> Column:
     """The name, without folder, of the file a row was read from."""
     # Spark reports it percent-encoded, but leaves a plus sign standing for itself.
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("file_name")
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name, line_text`` for every line of every file in a folder. Large files are read in parallel."""
+    report_hidden_files(spark, folder)
     return spark.read.schema(LINE_SCHEMA).text(folder).select(source_file_name(), "line_text")
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Like :func:`read_lines`, taking up files as they land."""
+    report_hidden_files(spark, folder)
     return stream_reader(spark, LINE_SCHEMA, files_per_batch).text(folder).select(source_file_name(), "line_text")
 
 
@@ -66,11 +69,14 @@ def parse_movie_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumns({"item_id": parse_id(item_id), "title": title, "genres": genres})
 
 
+def typed_ratings(lines: DataFrame) -> DataFrame:
+    """The typed values of rating lines that are known to be usable, with where each came from."""
+    return lines.withColumns(dict(zip(RATING_COLUMNS, checked_rating_values(F.col("line_text"))))).drop("line_text")
+
+
 def accepted_ratings(lines: DataFrame) -> DataFrame:
     """The typed values of the usable rating lines, with where each came from."""
-    line = F.col("line_text")
-    values = dict(zip(RATING_COLUMNS, checked_rating_values(line)))
-    return lines.where(is_rating_line(line)).withColumns(values).drop("line_text")
+    return typed_ratings(lines.where(is_rating_line(F.col("line_text"))))
 
 
 def rejected_rating_lines(lines: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ import random
 import zipfile
 from datetime import datetime
 
+import pytest
+
 from starcast.plans.ingest import ingest_archives, ingest_movie_files, ingest_rating_files, scan_archive_member
 from starcast.plans.shared_sql import PARSED_MOVIES, PARSED_RATINGS
 from starcast.sources import archives, text
@@ -113,7 +115,15 @@ def test_members_are_read_as_numbered_lines(spark, tmp_path, monkeypatch):
     assert rows_of(elsewhere) == [(2, "export/old/movies.dat", 1, "9::Old::Drama")]
 
 
-def test_archives_are_accounted_for_and_a_rerun_doubles_nothing(spark, tmp_path):
+def test_files_that_spark_hides_are_reported(spark, tmp_path, caplog):
+    for name, content in {"a.dat": "1\n", "_b.dat": "2\n", ".c": "3\n", "_SUCCESS": ""}.items():
+        (tmp_path / name).write_text(content)
+    assert text.read_lines(spark, str(tmp_path)).count() == 1 and caplog.messages[-1].endswith(": .c, _b.dat")
+
+
+@pytest.mark.parametrize("largest_read_whole", [1 << 20, 0], ids=["as bytes", "as streams"])
+def test_archives_are_accounted_for_and_a_rerun_doubles_nothing(spark, tmp_path, monkeypatch, largest_read_whole):
+    monkeypatch.setattr(archives, "LARGEST_READ_WHOLE", largest_read_whole)
     (tmp_path / "in").mkdir()
     for name, content in sample_archives().items():
         (tmp_path / "in" / name).write_bytes(content or b"")
