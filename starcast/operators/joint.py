@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starcast.functions.ratings import PAIR
 from starcast.operators.effects import DEFAULT_PENALTY, EffectModel, fit_effects
 from starcast.operators.linalg import RatingMatrix
-from starcast.sources.scratch import materialize, materialize_measured
+from starcast.sources.scratch import materialize, materialize_measured, release
 
 
 def _conjugate_gradients(
@@ -23,8 +23,11 @@ def _conjugate_gradients(
     progress = {"energy": F.sum(gap * move), "largest_move": F.zeroifnull(F.max(F.abs(move)))}
 
     state, now = materialize_measured(state.withColumns({"shift": F.lit(0.0), "direction": move}), **progress)
+    superseded = state
     while now["largest_move"] > tolerance:
         state, along = materialize_measured(respond(state), curvature=F.sum(direction * response))
+        release(superseded)
+        superseded = state
         step = now["energy"] / along["curvature"]
         state = state.withColumns({"shift": F.col("shift") + step * direction, "gap": gap - step * response})
         before, now = now, state.agg(*(measure.alias(name) for name, measure in progress.items())).first()

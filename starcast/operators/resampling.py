@@ -4,11 +4,11 @@ import math
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starcast.functions.ratings import hashed_uniform, rmse
-from starcast.operators.effects import DEFAULT_PENALTY
+from starcast.functions.ratings import PAIR, hashed_uniform, rmse, shrunk_mean
+from starcast.operators.effects import DEFAULT_PENALTY, item_sums
 from starcast.operators.skew import lookup, spread
 from starcast.operators.splits import TEST_DRAW, Draw, held_out, identify, pair_fold
 from starcast.operators.strata import find_strata
@@ -17,7 +17,6 @@ from starcast.session import run_together
 from starcast.sources.scratch import materialize
 from starcast.sources.tables import small_table
 
-BACKTEST_SCHEMA = "rated_year int, n_train bigint, n_scored bigint, n_cold bigint, rmse double, rmse_mean double"
 WINDOW_SCHEMA = "years int, n_train bigint, n_cold bigint, rmse double"
 
 
@@ -65,16 +64,51 @@ def repeat_holdout(
 
 
 def backtest_by_year(ratings: DataFrame, lam: float = DEFAULT_PENALTY) -> DataFrame:
-    """For each calendar year but the first, the error of a model fitted on all earlier years."""
-    dated = ratings.where(F.isnotnull("rated_at")).withColumn("rated_year", F.year("rated_at"))
-    sizes = dict(dated.groupBy("rated_year").count().collect())
-    years = sorted(sizes)[1:]
-    if not years:
-        return small_table(ratings.sparkSession, [], BACKTEST_SCHEMA)
-    fit = fit_grid(dated, (lam,), [F.expr(f"rated_year < {year}") for year in years])
-    errors = fit.errors(dated, [F.expr(f"rated_year = {year}") for year in years])
-    n_cold = (_per_trial([sizes[year] for year in years]) - F.col("n_scored")).alias("n_cold")
-    return errors.select(_per_trial(years).alias("rated_year"), "n_train", "n_scored", n_cold, "rmse", "rmse_mean")
+    """For each calendar year but the first, the error of a model fitted on all earlier years.
+
+    Every item carries its running totals by year, which give its effect at any time. A user's effect is fitted only
+    for the years in which they rate again, so a year costs no more than its own users' histories.
+    """
+    dated = ratings.where(F.isnotnull("rated_at")).select(*PAIR, "rating", F.year("rated_at").alias("year"))
+    by_item = materialize(item_sums(dated, ["year"]))
+    before = Window.orderBy("rated_year").rowsBetween(Window.unboundedPreceding, -1)
+    years = (
+        by_item.groupBy(F.col("year").alias("rated_year"))
+        .agg(F.sum("n_i").alias("n"), F.sum("total").alias("total"))
+        .select("rated_year", "n", F.sum("n").over(before).alias("n_train"), F.sum("total").over(before).alias("total"))
+        .selectExpr("rated_year", "n", "n_train", "total / n_train AS mu")
+        .dropna()
+    )
+    so_far = (F.sum(name).over(Window.partitionBy("item_id").orderBy("year")).alias(name) for name in ("n_i", "total"))
+    steps = by_item.select("item_id", F.struct("year", *so_far).alias("step"))
+    items = materialize(steps.groupBy("item_id").agg(F.collect_list("step").alias("steps")))
+    users = materialize(dated.groupBy("user_id").agg(F.collect_set("year").alias("years")).where("size(years) > 1"))
+
+    # A rating appears once to be scored in its own year, and once for each later year of its user to be fitted on.
+    sums = {"centred": "centred * centred", "rest": "rest", "squares": "rest * rest"}
+    errors = (
+        lookup(lookup(dated, users, "user_id", "inner"), items, "item_id", keys_of=dated)
+        .selectExpr("user_id", "rating", "year", "steps", "explode(filter(years, y -> y >= year)) AS rated_year")
+        .join(F.broadcast(years), "rated_year")
+        .selectExpr("*", "rating - mu AS centred", "array_max(filter(steps, s -> s.year < rated_year)) AS item")
+        .withColumn("rest", F.expr(f"centred - (item.total - item.n_i * mu) / (item.n_i + {float(lam)!r}D)"))
+        .where("rest IS NOT NULL")
+        .groupBy("rated_year", "user_id")
+        .agg(
+            shrunk_mean(F.expr("if(year < rated_year, rest, NULL)"), lam).alias("b_u"),
+            F.expr("count_if(year = rated_year) AS m"),
+            *(F.expr(f"sum(if(year = rated_year, {term}, 0)) AS {name}") for name, term in sums.items()),
+        )
+        .where("b_u IS NOT NULL AND m > 0")
+        .groupBy("rated_year")
+        .agg(
+            F.sum("m").alias("n_scored"),
+            F.expr("sqrt(greatest(sum(squares - 2 * b_u * rest + m * b_u * b_u), 0) / sum(m)) AS rmse"),
+            F.expr("sqrt(sum(centred) / sum(m)) AS rmse_mean"),
+        )
+    )
+    report = years.join(errors, "rated_year", "left").fillna(0, "n_scored")
+    return report.selectExpr("rated_year", "n_train", "n_scored", "n - n_scored AS n_cold", "rmse", "rmse_mean")
 
 
 def sweep_history_windows(

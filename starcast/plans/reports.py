@@ -48,9 +48,9 @@ def item_effect_histogram(spark: SparkSession, data_dir: str, bins: int = 10) ->
     return exhibits.item_effect_bins(item_totals(read_history(spark, data_dir)), bins)
 
 
-def user_mean_histogram(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
-    """Show how the users' mean ratings are distributed, provided there are at least 100 users."""
-    return exhibits.user_mean_bins(read_history(spark, data_dir), bins)
+def user_mean_histogram(spark: SparkSession, data_dir: str, bins: int = 30, min_ratings: int = 1) -> DataFrame:
+    """Show how the mean ratings of the users with enough ratings are distributed, provided there are 100 of them."""
+    return exhibits.user_mean_bins(read_history(spark, data_dir), bins, min_ratings)
 
 
 def shrinkage_table(spark: SparkSession, data_dir: str, lam: float = DEFAULT_PENALTY) -> DataFrame:
