@@ -57,7 +57,8 @@ def build_parser(jobs: Jobs) -> argparse.ArgumentParser:
             else:
                 kind = (typing.get_args(parameter.annotation) or [parameter.annotation])[0]
                 option = "--" + parameter.name.replace("_", "-")
-                command.add_argument(option, type=kind, default=parameter.default, help=meaning)
+                several = "+" if typing.get_origin(parameter.annotation) is Sequence else None
+                command.add_argument(option, type=kind, nargs=several, default=parameter.default, help=meaning)
     return parser
 
 

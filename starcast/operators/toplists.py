@@ -1,6 +1,6 @@
 """Personal top lists from a ranking that all users share, and measures of how good a ranking is."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -101,8 +101,17 @@ def _likes_and_past_pairs(history: DataFrame, ratings: DataFrame) -> DataFrame:
     return liked.unionByName(past).groupBy(*PAIR).agg(F.bool_or("past").alias("past"))
 
 
-def hit_rates(totals: ItemTotals, history: DataFrame, ratings: DataFrame, k: int = 10) -> DataFrame:
-    """Per ranking, how often a known user's top ``k`` holds an item they newly liked, and how many items it lists."""
+def hit_rates(
+    totals: ItemTotals,
+    history: DataFrame,
+    ratings: DataFrame,
+    k: int = 10,
+    personal: Mapping[str, DataFrame] | None = None,
+) -> DataFrame:
+    """Per ranking, how often a known user's top ``k`` holds an item they newly liked, and how many items it lists.
+
+    ``personal`` has, by name, further lists of ``user_id, item_id`` to be measured in the same way.
+    """
     scores = ranking_scores(totals)
     pairs = materialize(_likes_and_past_pairs(history, ratings))
     users = pairs.groupBy("user_id").agg(F.expr("count_if(past) AS n_u"), F.expr("count_if(NOT past) AS likes"))
@@ -115,7 +124,9 @@ def hit_rates(totals: ItemTotals, history: DataFrame, ratings: DataFrame, k: int
         return best.select(F.lit(model).alias("list"), "position", "item_id")
 
     ranking = materialize(reduce(DataFrame.unionByName, map(leading, scores)))
-    lists = first_unrated(users.drop("likes"), pairs.where("past"), ranking, k, list(scores))
+    lists = first_unrated(users.drop("likes"), pairs.where("past"), ranking, k, list(scores)).select("list", *PAIR)
+    for name, own in (personal or {}).items():
+        lists = lists.union(own.join(users, "user_id", "left_semi").select(F.lit(name), *PAIR))
     results = (
         lists.join(pairs.where("NOT past").select(*PAIR, F.col("user_id").alias("hit_user")), list(PAIR), "left")
         .groupBy(F.col("list").alias("model"))
@@ -125,7 +136,8 @@ def hit_rates(totals: ItemTotals, history: DataFrame, ratings: DataFrame, k: int
             F.count_distinct("hit_user").alias("n_users_hit"),
         )
     )
-    return _for_every_model(results, list(scores), ["n_hits", "n_items_listed", "n_users_hit"]).select(
+    models = [*scores, *(personal or ())]
+    return _for_every_model(results, models, ["n_hits", "n_items_listed", "n_users_hit"]).select(
         "model",
         F.lit(overall["n_users"]).cast("bigint").alias("n_users"),
         F.lit(overall["n_likes"] or 0).cast("bigint").alias("n_likes"),

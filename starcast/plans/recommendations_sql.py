@@ -34,3 +34,16 @@ shifts AS (
 SELECT event_id, rating, fallback_pred AS base_pred, coalesce(used, 0)::INT AS n_neighbours,
        fallback_pred + coalesce(shift, 0) AS pred
 FROM scored LEFT JOIN shifts USING (event_id)"""
+
+EXPLAINED_RECOMMENDATIONS = f"""
+WITH {NEIGHBOURS},
+offers AS (SELECT user_id, neighbour_id AS item_id, item_id AS source, similarity, similarity * r AS support
+           FROM residuals JOIN neighbours USING (item_id)),
+candidates AS (
+    SELECT user_id, item_id, sum(support) / (1 + sum(similarity)) AS shift, count(*) AS n_sources,
+           first(source ORDER BY round(support, 9) DESC, source) AS because_item_id
+    FROM offers ANTI JOIN residuals USING (user_id, item_id) GROUP BY ALL HAVING round(max(support), 9) > 0)
+SELECT user_id,
+       row_number() OVER (PARTITION BY user_id ORDER BY round(mu + b_i + b_u + shift, 9) DESC, item_id)::INT AS rank,
+       item_id, mu + b_i + b_u + shift AS pred, n_sources, because_item_id
+FROM candidates JOIN item_fx USING (item_id) JOIN user_fx USING (user_id), overall QUALIFY rank <= 10"""

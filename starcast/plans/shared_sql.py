@@ -71,13 +71,13 @@ def draw(name: str, rows: str, percent: int, seed: int) -> str:
         FROM {name}_sides)"""
 
 
-def nested_split(ratings: str = "history") -> str:
-    """``labelled`` and the sets ``train``, ``test``, ``dev`` and ``validation``."""
+def nested_split(ratings: str = "history", first: tuple[int, int] = (10, 1), second: tuple[int, int] = (20, 2)) -> str:
+    """``labelled`` and the sets ``train``, ``test``, ``dev`` and ``validation``, given each draw's percent and seed."""
     columns = "rating_id, user_id, item_id, rating, rated_at"
-    return f"""{identified(ratings)}, {draw("first_draw", "identified", 10, 1)},
+    return f"""{identified(ratings)}, {draw("first_draw", "identified", *first)},
     validation AS (SELECT {columns} FROM first_draw WHERE held AND known),
     dev AS (SELECT {columns} FROM first_draw WHERE NOT (held AND known)),
-    {draw("second_draw", "dev", 20, 2)},
+    {draw("second_draw", "dev", *second)},
     labelled AS MATERIALIZED (
         SELECT *, 'validation' AS split FROM validation UNION ALL
         SELECT {columns}, CASE WHEN NOT held THEN 'train' WHEN known THEN 'test' ELSE 'dropped' END FROM second_draw),

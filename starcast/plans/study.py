@@ -1,8 +1,8 @@
 """The whole study: from raw deliveries to stored splits, tuned models, scores and a report."""
 
 import uuid
-from collections.abc import Callable, Mapping
-from functools import reduce
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,15 +12,16 @@ from starcast.operators import exhibits
 from starcast.operators.catalog import one_row_per_item, rated_titles
 from starcast.operators.effects import ItemTotals, fit_effects
 from starcast.operators.skew import lookup
-from starcast.operators.splits import Splits, split_ratings
+from starcast.operators.splits import TEST_DRAW, VALIDATION_DRAW, Draw, Splits, split_ratings
 from starcast.operators.study import METHODS, chosen_penalty, compare_models, error_curves, final_scores
+from starcast.operators.sweeps import PENALTIES, penalty_grid
 from starcast.plans.ingest import archive_tables
 from starcast.sources import text
 from starcast.sources.archives import MEMBER_FOLDER, read_archives
 from starcast.sources.filesystem import input_files
 from starcast.sources.scratch import materialize, output_folder
 from starcast.sources.store import MissingTableError, SavedTables, load_tables, save_tables
-from starcast.sources.tables import read_history, read_table
+from starcast.sources.tables import read_history, read_table, small_table
 
 __all__ = [
     "prepare_datasets",
@@ -30,12 +31,21 @@ __all__ = [
     "report_from_saved_results",
     "model_comparison",
     "final_validation",
+    "run_study",
+    "configured_study_run",
 ]
 
 Stage = Callable[[SavedTables], Mapping[str, DataFrame]]
 
 BY_SPLIT = {"splits": "split"}
 
+SETTINGS_SCHEMA = (
+    "validation_fraction double, validation_seed bigint, test_fraction double, test_seed bigint,"
+    " penalties array<double>, min_ratings bigint"
+)
+SPLIT_ORDER = ["train", "test", "dropped", "validation"]
+PROTOCOL_ORDER = ["tuned_on_test", "tuned_on_validation"]
+
 
 def _split_tables(ratings: DataFrame, movies: DataFrame) -> dict[str, DataFrame]:
     return {"splits": split_ratings(ratings).labelled(), "titles": rated_titles(ratings, one_row_per_item(movies))}
@@ -113,7 +123,7 @@ def full_analysis_run(
         "describe": _exhibit_tables,
     }
     saved = load_tables(spark, output_folder(spark, output_dir, "study"))
-    input_id = f"'{member_folder}' in {len(input_files(files))} files with digest {listing}"
+    input_id = f"'{member_folder}' in {input_files(files).count()} files with digest {listing}"
     return _run_stages(saved, stages, input_id)["scores"]
 
 
@@ -168,3 +178,61 @@ def model_comparison(spark: SparkSession, data_dir: str, output_dir: str | None
 def final_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the final model on the validation set, with the penalty tuned there and with the one chosen on test."""
     return final_scores(error_curves(split_ratings(read_history(spark, data_dir))))
+
+
+def _study_results(saved: SavedTables, penalties: list[float]) -> DataFrame:
+    def section(name: str, rows: DataFrame, position: Column, *cells: str) -> DataFrame:
+        return rows.select(F.lit(name).alias("section"), position.cast("int").alias("position"), *map(F.expr, cells))
+
+    def place(order: list, column: str) -> Column:
+        return F.array_position(F.lit(order), F.col(column))
+
+    every_split = small_table(saved.spark, [(name, 0) for name in SPLIT_ORDER], "split string, n bigint")
+    sizes = saved["splits"].selectExpr("split", "1L AS n").union(every_split).groupBy("split").agg(F.expr("sum(n) n"))
+    curves, errors = saved["tuning_curves"], ("lam", "rmse AS value", "n_scored AS n")
+    sections = [
+        section("curve", curves.where("curve = 'item_user'"), place(penalties, "lam"), *errors),
+        section("final", final_scores(curves), place(PROTOCOL_ORDER, "protocol"), *errors),
+        section("splits", sizes, place(SPLIT_ORDER, "split"), "n"),
+        section("active_users", saved["active_user_histogram"], F.col("bin"), "(lower + upper) / 2 AS value", "n"),
+    ]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sections)
+
+
+def run_study(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    validation_fraction: float = VALIDATION_DRAW.fraction,
+    validation_seed: int = VALIDATION_DRAW.seed,
+    test_fraction: float = TEST_DRAW.fraction,
+    test_seed: int = TEST_DRAW.seed,
+    penalties: Sequence[float] = PENALTIES,
+    min_ratings: int = exhibits.ACTIVE_USER_RATINGS,
+) -> DataFrame:
+    """Run the study with your own holdouts and penalties, and save these ``settings`` with all that they lead to.
+
+    Returns ``section, position, lam, value, n``: the sizes of the splits, the test error at each penalty, the final
+    validation errors, and a histogram of the mean train ratings of the users with ``min_ratings`` of them. Whatever
+    the folder held before is superseded, so results of other settings are never returned.
+    """
+    if not penalties or min(penalties) < 0:
+        raise ValueError("the study needs at least one penalty, and none may be negative")
+    penalties = sorted(set(map(float, penalties)))
+    draws = Draw(validation_fraction, validation_seed), Draw(test_fraction, test_seed)
+    splits = split_ratings(read_history(spark, data_dir), *draws)
+    settings = (validation_fraction, validation_seed, test_fraction, test_seed, penalties, min_ratings)
+    tables = {
+        "settings": small_table(spark, [settings], SETTINGS_SCHEMA),
+        "splits": splits.labelled(),
+        "tuning_curves": error_curves(splits, penalties),
+        "active_user_histogram": exhibits.user_mean_bins(splits.train(), min_ratings=min_ratings, min_users=1),
+    }
+    saved = save_tables(spark, output_folder(spark, output_dir, "study"), tables, BY_SPLIT)
+    return saved.update({"results": _study_results(saved, penalties)})["results"]
+
+
+def configured_study_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Check the study's findings with smaller holdouts, other seeds and penalties up to 15."""
+    draws = {"validation_fraction": 0.07, "validation_seed": 7, "test_fraction": 0.15, "test_seed": 11}
+    return run_study(spark, data_dir, output_dir, **draws, penalties=penalty_grid(0.5, 15, 0.5))

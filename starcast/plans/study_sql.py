@@ -2,10 +2,10 @@
 
 from starcast.plans.shared_sql import GRID, HISTORY, TITLES, histogram, is_best, model, nested_split, sweep
 
-CURVES = f"""{HISTORY}, {nested_split()}, {GRID},
-    {sweep("on_test", "train", "test")}, {sweep("on_validation", "dev", "validation")},
+SWEEPS = f"""{sweep("on_test", "train", "test")}, {sweep("on_validation", "dev", "validation")},
     best_on_test AS (SELECT * FROM on_test QUALIFY {is_best("rmse")}),
     best_on_validation AS (SELECT * FROM on_validation QUALIFY {is_best("rmse")})"""
+CURVES = f"{HISTORY}, {nested_split()}, {GRID}, {SWEEPS}"
 
 SCORES = """scores(position, method, eval_set, lam, rmse, n_scored) AS (
     SELECT 1, 'mean', 'test', NULL::DOUBLE, rmse_mean, n_scored FROM on_test WHERE lam = 0 UNION ALL
@@ -35,3 +35,15 @@ UNION ALL SELECT 'user_mean_histogram', bin, NULL, (lower + upper) / 2, n
 FROM ({histogram("SELECT avg(rating) AS x FROM train GROUP BY user_id", 30, min_values=100)})
 UNION ALL SELECT 'top_items', row_number() OVER (ORDER BY round(b_i, 9) DESC, item_id)::INT AS rank, title, b_i, n_i
 FROM item_fx LEFT JOIN titles USING (item_id) QUALIFY rank <= 10"""
+
+CONFIGURED_STUDY_RUN = f"""
+WITH {HISTORY}, {nested_split(first=(7, 7), second=(15, 11))},
+grid AS (SELECT step::DOUBLE / 2 AS lam FROM range(1, 31) AS steps(step)), {SWEEPS},
+names(position, split) AS (VALUES (1, 'train'), (2, 'test'), (3, 'dropped'), (4, 'validation')),
+choices(position, lam) AS (SELECT 1, min(lam) FROM best_on_test UNION ALL SELECT 2, min(lam) FROM best_on_validation)
+SELECT 'curve' AS section, (2 * lam)::INT AS position, lam, rmse AS value, n_scored AS n FROM on_test
+UNION ALL SELECT 'splits', position, NULL, NULL, count(rating) FROM names LEFT JOIN labelled USING (split) GROUP BY 2
+UNION ALL SELECT 'final', position, lam, rmse, (SELECT count(*) FROM validation)
+FROM choices LEFT JOIN on_validation USING (lam)
+UNION ALL SELECT 'active_users', bin, NULL, (lower + upper) / 2, n
+FROM ({histogram("SELECT avg(rating) AS x FROM train GROUP BY user_id HAVING count(*) >= 100", 30)})"""

@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.operators import resampling
+from starcast.operators.recency import fit_with_decay
 from starcast.operators.splits import split_ratings
 from starcast.operators.study import error_curves, item_penalty_curve, penalty_curve
 from starcast.operators.sweeps import fit_grid, mark_best
 from starcast.operators.variance import estimate_penalties
+from starcast.sources.scratch import materialize, output_folder
+from starcast.sources.store import save_tables
 from starcast.sources.tables import read_events, read_history
 
 __all__ = [
@@ -18,12 +21,14 @@ __all__ = [
     "repeated_holdout",
     "yearly_backtest",
     "history_window_sweep",
+    "recency_weighted_effects",
     "latest_rating_sweep",
     "variance_based_penalties",
     "bootstrap_rmse_interval",
 ]
 
 WINDOW_YEARS = (1, 2, 4, 8, 16)
+HALF_LIFE_YEARS = (0, 1, 2, 4, 8, 16)
 
 
 def sweep_item(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +74,17 @@ def history_window_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return resampling.sweep_history_windows(read_history(spark, data_dir), read_events(spark, data_dir), WINDOW_YEARS)
 
 
+def recency_weighted_effects(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: str = "2024-01-01"
+) -> DataFrame:
+    """Choose, by the error on the feed, a half-life after which ratings count half, and save the model that has it."""
+    fits = fit_with_decay(read_history(spark, data_dir), HALF_LIFE_YEARS, as_of)
+    curve = materialize(fits.errors(read_events(spark, data_dir)))
+    best = next((row.half_life_years for row in curve.collect() if row.is_best), HALF_LIFE_YEARS[0])
+    tables = {**fits.model(best).tables(), "half_life_curve": curve}
+    return save_tables(spark, output_folder(spark, output_dir, "model"), tables)["half_life_curve"]
+
+
 def latest_rating_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune the shared penalty on each user's most recent movie, the kind of rating a service has to predict."""
     rows = resampling.hold_out_latest(read_history(spark, data_dir))

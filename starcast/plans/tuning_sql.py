@@ -100,3 +100,18 @@ marked AS MATERIALIZED (
     FROM history),
 {sweep("errors", "(SELECT * FROM marked WHERE NOT held)", "(SELECT * FROM marked WHERE held)")}
 SELECT lam, rmse, {is_best("rmse")} AS is_best FROM errors"""
+
+RECENCY_WEIGHTED_EFFECTS = f"""
+WITH {HISTORY}, {EVENTS}, half_lives AS (SELECT unnest([0, 1, 2, 4, 8, 16]) AS h),
+weighted AS (
+    SELECT *, if(h = 0, 1, pow(0.5, greatest(epoch(TIMESTAMP '2024-01-01') - epoch(rated_at), 0) / 31557600 / h)) AS w
+    FROM history, half_lives WHERE rated_at IS NOT NULL),
+means AS (SELECT h, sum(w * rating) / sum(w) AS mu FROM weighted GROUP BY h),
+items AS (SELECT h, item_id, mu, sum(w * (rating - mu)) / (sum(w) + 3) AS b_i
+          FROM weighted JOIN means USING (h) GROUP BY ALL),
+users AS (SELECT h, user_id, sum(w * (rating - mu - b_i)) / (sum(w) + 3) AS b_u
+          FROM weighted JOIN items USING (h, item_id) GROUP BY ALL),
+curve AS (
+    SELECT h AS half_life_years, count(rating) AS n_scored, {rmse("mu + b_i + b_u")} AS rmse
+    FROM half_lives LEFT JOIN (FROM feed JOIN items USING (item_id) JOIN users USING (h, user_id)) USING (h) GROUP BY h)
+SELECT *, {is_best("rmse", "half_life_years")} AS is_best FROM curve"""

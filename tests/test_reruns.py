@@ -3,7 +3,7 @@
 import pytest
 
 from starcast.operators.effects import EffectModel
-from starcast.plans import serving, upserts
+from starcast.plans import promotion, serving, upserts
 from starcast.plans.joins import anti_join_removed
 from starcast.plans.joins_sql import ANTI_JOIN_REMOVED
 from starcast.plans.serving_sql import REFRESH_SAVED_MODEL
@@ -66,6 +66,24 @@ def test_tuned_model_can_be_monitored_and_refreshed(spark, awkward_dir, tmp_path
     assert_same_rows(refreshed.select("id", "new_value"), run_sql(awkward_dir, expected))
 
 
+def test_better_candidate_goes_live_once_and_only_when_the_run_finishes(spark, awkward_dir, tmp_path, monkeypatch):
+    def fitted_rows(version=None):
+        return EffectModel.load(load_tables(spark, str(tmp_path), version)).n
+
+    def stop(*arguments):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(promotion, "small_table", stop)
+        promotion.retrain_and_promote(spark, awkward_dir, str(tmp_path))
+    after_the_stop = fitted_rows()
+    for _ in range(2):
+        candidate, deployed = sorted(promotion.retrain_and_promote(spark, awkward_dir, str(tmp_path)).collect())
+        assert load_tables(spark, str(tmp_path)).version == 2
+    assert candidate.is_live and fitted_rows() == candidate.n_fitted
+    assert after_the_stop == fitted_rows(version=1) == deployed.n_fitted
+
+
 def test_unseen_events_join_the_training_table_once(spark, awkward_dir, tmp_path):
     for _ in range(2):
         anti_join_removed(spark, awkward_dir, str(tmp_path))

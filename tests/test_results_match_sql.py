@@ -18,6 +18,7 @@ JOBS = stated_in_sql()
 SENSITIVE_TO_SKEW = [
     "anti_join_removed",
     "cross_validate_lambda",
+    "explained_recommendations",
     "extended_effects_comparison",
     "join_item_metadata",
     "latest_rating_sweep",
@@ -29,15 +30,19 @@ SENSITIVE_TO_SKEW = [
     "recommend_top_ten",
     "score_with_saved_model",
     "top_ten_hit_rate",
+    "yearly_backtest",
 ]
 
 PROMISE_ROWS_FOR_NO_INPUT = [
+    "configured_study_run",
     "cross_validate_lambda",
     "final_validation",
     "rating_quality_audit",
     "rating_summary",
+    "recency_weighted_effects",
     "repeated_holdout",
     "report_from_saved_results",
+    "retrain_and_promote",
     "rmse_new_ratings",
     "sweep_separate_lambdas",
     "top_ten_hit_rate",
