@@ -51,10 +51,10 @@ def build_parser(jobs: Jobs) -> argparse.ArgumentParser:
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
         command.add_argument("--save-result", metavar="FOLDER", help="write the whole result there as Parquet")
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            meaning = PARAMETER_HELP.get(parameter.name, "default: %(default)s")
             if parameter.default is parameter.empty:
-                command.add_argument(parameter.name, help=meaning)
+                command.add_argument(parameter.name, help=PARAMETER_HELP.get(parameter.name))
             else:
+                meaning = PARAMETER_HELP.get(parameter.name, "default: %(default)s")
                 kind = (typing.get_args(parameter.annotation) or [parameter.annotation])[0]
                 option = "--" + parameter.name.replace("_", "-")
                 several = "+" if typing.get_origin(parameter.annotation) is Sequence else None

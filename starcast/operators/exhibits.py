@@ -1,33 +1,28 @@
 """Descriptive tables: the data behind the charts and top lists of a report."""
 
-from functools import partial, reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.functions.ratings import PAIR, best_first, power_band
 from starcast.operators.catalog import item_genres, with_titles
 from starcast.operators.effects import DEFAULT_PENALTY, ItemTotals
+from starcast.operators.graph import degrees
 from starcast.operators.histogram import histogram
 from starcast.operators.ordering import number_rows, top, top_per_group
-from starcast.sources.scratch import materialize_measured
 
 ACTIVE_USER_RATINGS = 100
 
 
 def summarize(ratings: DataFrame) -> DataFrame:
     """One row: the size and density of the rating matrix, its mean, and the error of predicting that mean."""
-    moments = F.count("*").alias("n"), F.sum("rating").alias("total"), F.var_pop("rating").alias("variance")
-    pairs, overall = materialize_measured(ratings.groupBy(*PAIR).agg(*moments), mu=F.sum("total") / F.sum("n"))
-    mu = F.lit(overall["mu"]).cast("double")
-    spread = F.col("n") * (F.col("variance") + (F.col("total") / F.col("n") - mu) ** 2)
-    parts = [
-        pairs.agg(F.sum("n").alias("n_ratings"), F.count("*").alias("n_pairs"), F.sum(spread).alias("squares")),
-        *(pairs.agg(F.count_distinct(f"{kind}_id").alias(f"n_{kind}s")) for kind in ("user", "item")),
-    ]
-    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-    totals = stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
-    totals = totals.withColumns({"mu": mu, "rmse": F.expr("sqrt(squares / n_ratings)")}).fillna(0, "n_ratings")
+    moments = ratings.agg(*map(F.expr, ("count(1) AS n_ratings", "avg(rating) AS mu", "stddev_pop(rating) AS rmse")))
+    sizes = degrees(ratings.select(*PAIR).distinct(), "n").agg(
+        F.expr("count_if(kind = 'user') AS n_users"),
+        F.expr("count_if(kind = 'item') AS n_items"),
+        F.expr("zeroifnull(sum(n)) div 2 AS n_pairs"),
+    )
+    both = moments.unionByName(sizes, allowMissingColumns=True)
+    totals = both.agg(*(F.max(name).alias(name) for name in both.columns))
     density = F.expr("try_divide(n_pairs, double(n_users) * n_items) AS density")
     return totals.select("n_ratings", "n_users", "n_items", "n_pairs", density, "mu", "rmse")
 

@@ -1,7 +1,7 @@
 """Principal components of sparse vectors, by a restarted block Krylov iteration.
 
 The covariance matrix is never formed. Each pass over the vectors multiplies it with a few search directions, and
-only those are held on the driver. Short vectors are searched in all directions at once and take a single pass.
+only those products are collected. Short vectors are searched in all directions at once and take a single pass.
 """
 
 from dataclasses import dataclass

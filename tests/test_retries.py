@@ -1,6 +1,5 @@
 """Results must not change when tasks fail after doing their work and are run again."""
 
-from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from starcast.operators.effects import fit_effects
@@ -9,20 +8,7 @@ from starcast.plans.effects_sql import REGULARIZED_USER_EFFECTS
 from starcast.plans.splits_sql import NESTED_SPLIT
 from starcast.sources.scratch import materialize_measured
 from starcast.sources.tables import read_history
-from tests.support import assert_same_rows, run_sql
-
-
-def failing_once(rows):
-    """The same rows, from tasks that fail at their end the first time and deliver in another order the second."""
-
-    def deliver(batches):
-        first_attempt = TaskContext.get().attemptNumber() == 0
-        for batch in batches:
-            yield batch if first_attempt else batch[::-1]
-        if first_attempt:
-            raise ConnectionError("a failure made up for the test")
-
-    return rows.mapInArrow(deliver, rows.schema)
+from tests.support import assert_same_rows, failing_once, run_sql
 
 
 def test_measures_count_a_repeated_task_once(spark):

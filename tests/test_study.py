@@ -78,3 +78,10 @@ def test_command_line_lists_and_runs_jobs(spark, data_dir, tmp_path, capsys):
     main(["top_items", data_dir, "--k", "3", "--save-result", str(tmp_path / "best")])
     assert "title" in capsys.readouterr().out
     assert spark.read.parquet(str(tmp_path / "best")).count() == 3
+
+
+def test_study_saves_the_settings_given_on_the_command_line(spark, awkward_dir, tmp_path):
+    main(["run_study", awkward_dir, "--output-dir", str(tmp_path), "--test-seed", "5", "--penalties", "2", "0.5"])
+    saved = load_tables(spark, str(tmp_path))
+    assert tuple(saved["settings"].first()) == (0.1, 1, 0.2, 5, [0.5, 2.0], 100)
+    assert sorted(row[1:3] for row in saved["results"].where("section = 'curve'").collect()) == [(1, 0.5), (2, 2.0)]
