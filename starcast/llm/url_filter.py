@@ -73,10 +73,10 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, iter
 
 def _with_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Add the longest ``rule`` that fits each row, and its ``verdict``. Rules are found once per host, by suffix."""
-    labels = F.split("host", r"\.")
-    suffixes = F.transform(labels, lambda _, index: F.array_join(F.slice(labels, index + 1, F.size(labels)), "."))
-    hosts = rows.select("host").distinct().withColumn("suffix", F.explode(suffixes))
     rules = rules.select(_lower_ascii(F.col("host")).alias("suffix"), "path", "verdict").dropna().distinct()
+    depth = rules.agg(F.max(F.size(F.split("suffix", r"\.")))).first()[0] or 1
+    suffixes = F.array_distinct(F.array(*(F.substring_index("host", ".", -labels) for labels in range(1, depth + 1))))
+    hosts = rows.select("host").distinct().withColumn("suffix", F.explode(suffixes))
     entry = F.expr("struct(length(suffix || path) AS size, verdict, suffix || path AS rule, path)")
     fitting = lookup(hosts, rules, "suffix", "inner")
     by_host = materialize(fitting.groupBy("host").agg(F.collect_list(entry).alias("rules")))

@@ -1,4 +1,5 @@
 import math
+import os
 import zlib
 
 import pytest
@@ -81,8 +82,8 @@ def test_empty_tables(spark):
     assert score_toxicity(table(spark, []), LEXICON).collect() == []
 
 
-def test_job_is_accurate_on_held_out_labels(spark, data_dir):
-    folder = data_dir.replace("sf0.001", "sf0.1")
+def test_job_is_accurate_on_held_out_labels(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     rows = {row["doc_id"]: row for row in records(toxicity_scores(spark, folder))}
     assert all(row["held_out"] == (zlib.crc32(str(doc_id).encode()) % 5 == 0) for doc_id, row in rows.items())
     held_out = [label for label in stored(folder, "labels") if rows[label["doc_id"]]["held_out"]]

@@ -30,6 +30,7 @@ def test_longest_rule_wins_on_odd_urls(spark):
     urls = [None, "", "example.com/en/", "://", "http://a.com", "http://a.com?x=/en/", "http://a.com:80/", "x://É.COM/"]
     urls += ["HTTP://WWW.Example.com/en/a#b", "ftp://m.www.example.com/en/", "http://notexample.com/en/", "a://com./"]
     urls += ["http://example.com/EN/", "http://b.net/es", "a://b.net/fr/\n?c://d", *["http://example.com/en/1"] * 2]
+    urls += [f"http://{'a.' * 50_000}example.com/en/"]
     pages = table(spark, [(url, None, "mine", "mine") for url in urls], f"{PAGES}, host string, best string")
     judged = judge_urls(pages, table(spark, [*URL_RULES, *URL_RULES, (None, "/", "block")], RULES))
     assert judged.columns == ["url", "html", "best", "host", "path", "rule", "verdict", "trust", "distrust"]
