@@ -1,12 +1,16 @@
 """From raw documents to token files for training: filter, deduplicate, decontaminate, mix and encode.
 
 Every stage takes the documents that its predecessor kept. Its result is written as Parquet and read again, so no
-stage is repeated when an executor is lost in a later one.
+stage is repeated when an executor is lost in a later one. The first four stages pass all columns through unchanged,
+whatever their names. No stage cuts a text short, and an empty table gives an empty result.
+
+    python corpus_pipeline.py run FOLDER
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starcast.__main__ import main
 from starcast.llm import jobs
 from starcast.llm.decontamination import drop_contaminated
 from starcast.llm.digests import token_digests
@@ -19,22 +23,34 @@ from starcast.sources.scratch import materialize, output_folder, release
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a lexicon, learned from the folder's labels, finds toxic."""
+    """Drop the documents that a lexicon, learned from the folder's labels, finds toxic.
+
+    Null and empty texts stay, as does everything if there are no toxic labels. Repeated rows share their verdict.
+    """
     return drop_toxic(docs, jobs.corpus_lexicon(docs, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of close SimHash fingerprints."""
+    """Keep one document of each group of close SimHash fingerprints: the one with the least id, nulls last.
+
+    Null and empty texts are copies of each other, and so are repeated rows.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that repeat a passage of the folder's benchmark."""
+    """Drop the documents that repeat a passage of the folder's benchmark.
+
+    Null and empty texts stay, as does everything if the benchmark is empty. Repeated rows share their verdict.
+    """
     return drop_contaminated(docs, jobs.read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or thin out the sources to their target weights, in shuffled shards. A repeated document keeps its id."""
+    """Repeat or thin out the sources to their target weights, in shuffled shards. A repeated document keeps its id.
+
+    Null is a source of its own, a null text has no words, and rows with a null or shared id are drawn separately.
+    """
     wrapped = docs.select("doc_id", "source", F.struct("*").alias("document"))
     weights = cycled_weights(docs, jobs.WEIGHT_CYCLE)
     mix, _ = mix_sources(wrapped, weights, jobs.TOTAL_SHARE, jobs.MAX_EPOCHS, word_count("document.text"))
@@ -44,7 +60,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write token files in the order of the mix, and list each document's place and checksum as read back.
 
-    The files go to a new folder under ``spark.checkpoint.dir``, whose name is logged.
+    The files go to a new folder under ``spark.checkpoint.dir``, whose name is logged. Every row is written, repeats
+    and null ids included; a null or empty text is the end id alone.
     """
     folder = output_folder(spark, None, "token-files")
     files = write_token_files(docs, folder, read_tokenizer(), jobs.END_ID, sort_by_id=False, metadata=["source"])
@@ -67,3 +84,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         previous, docs = docs, materialize(stage(spark, docs, sf_dir))
         release(previous)
     return docs
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})
