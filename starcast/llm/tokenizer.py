@@ -6,11 +6,13 @@ smuggle in a control token.
 
 import json
 import os
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -20,7 +22,7 @@ from starcast.llm.texts import raw_bytes, text_slices
 DEFAULT_FILE = "byte_bpe_50k.json"
 
 ENCODE_BYTES = 4 << 20
-LIBRARY_CALL_BYTES = 4096
+LIBRARY_CALL_BYTES = 64 << 10
 REMEMBERED_BYTES = 32 << 20
 
 TOKEN_LISTS = pa.list_(pa.int32())
@@ -28,6 +30,13 @@ TOKEN_LISTS = pa.list_(pa.int32())
 # The bytes with which a white space character can begin in UTF-8.
 _MAY_BE_BLANK = np.isin(np.arange(256), [*range(33), 0xC2, 0xE1, 0xE2, 0xE3])
 
+# Byte-level BPE writes a visible Latin-1 byte as that character, and the others in turn as those from U+0100 on.
+_IS_VISIBLE = np.array([chr(byte).isprintable() and byte != ord(" ") for byte in range(256)])
+_BYTE_SIGNS = np.where(_IS_VISIBLE, np.arange(256), 255 + np.cumsum(~_IS_VISIBLE)).astype("<u2")
+
+# Latin, Greek or Cyrillic letters after at most one space: a piece that the tokenizer's splitter would leave whole.
+ONE_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+$"
+
 
 def read_tokenizer(path: str | None = None) -> str:
     """The content of a tokenizer file, by default one in ``$TOKENIZER_DIR``. It travels with the job."""
@@ -78,7 +87,9 @@ class Encoder:
         self._tokenizer.encode_special_tokens = True
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
-        self._pieces, self._ids = pa.array([], pa.string()), pa.array([], TOKEN_LISTS)
+        # What is remembered: pieces with their ids, and their sorted hashes with the slot of each.
+        self._pieces, self._ids = pa.array([""]), pa.array([[]], TOKEN_LISTS)
+        self._hashes, self._slots = np.zeros(1, np.uint64), np.zeros(1, np.int32)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of non-null texts, which should be a slice of about ``ENCODE_BYTES``."""
@@ -93,20 +104,38 @@ class Encoder:
         return pa.ListArray.from_arrays(ids.offsets.take(firsts), ids.values)
 
     def _ids_of(self, pieces: pa.Array) -> pa.ListArray:
-        known = pc.index_in(self._pieces, pieces)
-        slots = np.full(len(pieces), -1)
-        slots[known.drop_null().to_numpy()] = pc.indices_nonzero(known.is_valid()).to_numpy()
-        new = pieces.filter(slots < 0)
-        slots[slots < 0] = len(self._pieces) + np.arange(len(new))
-        ids = pa.concat_arrays([self._ids, *map(self._encode_pieces, text_slices(new, LIBRARY_CALL_BYTES))])
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, np.asarray(pieces.cast(pa.binary()))), np.uint64)
+        order, slots = np.argsort(hashes), np.empty(len(pieces), np.int32)
+        slots[order] = self._slots[np.searchsorted(self._hashes, hashes[order], "right") - 1]
+        missing = order[np.asarray(pc.not_equal(pieces, self._pieces.take(slots)))[order]]
+
+        is_word = np.asarray(pc.match_substring_regex(pieces.take(missing), ONE_WORD))
+        words, others = pieces.take(missing[is_word]), pieces.take(missing[~is_word])
+        slots[np.concatenate([missing[is_word], missing[~is_word]])] = len(self._pieces) + np.arange(len(missing))
+        of_words = map(self._encode_words, text_slices(words, LIBRARY_CALL_BYTES))
+        of_others = map(self._encode_pieces, text_slices(others, LIBRARY_CALL_BYTES))
+        ids = pa.concat_arrays([self._ids, *of_words, *of_others])
         # Frequent pieces come early, so once the memory is full it simply stays as it is.
-        if self._pieces.nbytes + new.nbytes + ids.nbytes <= REMEMBERED_BYTES:
-            self._pieces, self._ids = pa.concat_arrays([self._pieces, new]), ids
+        if self._pieces.nbytes + ids.nbytes <= REMEMBERED_BYTES:
+            self._pieces, self._ids = pa.concat_arrays([self._pieces, words, others]), ids
+            places = np.searchsorted(self._hashes, hashes[missing])
+            self._hashes = np.insert(self._hashes, places, hashes[missing])
+            self._slots = np.insert(self._slots, places, slots[missing])
         return ids.take(slots)
 
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Single words go straight to the tokenizer's model, without the cost of its splitter."""
+        data, offsets = raw_bytes(words)
+        signs, tokenize = _BYTE_SIGNS[data].tobytes().decode("utf-16-le"), self._tokenizer.model.tokenize
+        return self._by_piece([t.id for a, b in pairwise(offsets.tolist()) for t in tokenize(signs[a:b])], words)
+
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
-        words = pieces.to_pylist()
-        (encoded,) = self._tokenizer.encode_batch_fast([words], is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoded.ids, np.int32)
+        texts = [pieces.to_pylist()]
+        (encoded,) = self._tokenizer.encode_batch_fast(texts, is_pretokenized=True, add_special_tokens=False)
+        return self._by_piece(encoded.ids, pieces)
+
+    def _by_piece(self, ids: list[int], pieces: pa.Array) -> pa.ListArray:
+        """Tell the ids of consecutive pieces apart by the bytes that each token stands for."""
+        ids = np.array(ids, np.int32)
         bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(pc.binary_length(pieces).to_numpy()))
         return pa.ListArray.from_arrays(bounds.astype(np.int32), ids)

@@ -37,6 +37,11 @@ def test_encoding_by_pieces_gives_the_ids_of_the_whole_text(texts):
     assert ENCODER.encode(pa.array(["skipped", *texts])[1:]).to_pylist() == plain_ids(texts)
 
 
+def test_every_character_is_encoded_within_a_word_as_the_library_does():
+    texts = [f"a {sign}s é{sign}{sign}{sign}\n" for sign in map(chr, range(0x3100))]
+    assert ENCODER.encode(pa.array(texts)).to_pylist() == plain_ids(texts)
+
+
 def test_ids_stay_right_once_no_more_pieces_are_remembered(monkeypatch):
     monkeypatch.setattr(tokenizer, "REMEMBERED_BYTES", 50_000)
     encoder, texts = tokenizer.Encoder(DEFINITION), [prose(seed % 7, 400) for seed in range(12)]
