@@ -86,4 +86,6 @@ def drop_near_duplicates(
     rank = F.struct(nulls_last("doc_id").alias("id"), F.xxhash64(text_or_empty("text")).alias("content"))
     prints = docs.select(rank.alias("rank"), simhash("text", shingle_words).alias("fingerprint"))
     firsts = materialize(_labelled(prints, max_distance).groupBy("node").agg(F.min("rank").alias("rank")).drop("node"))
-    return unpacked(packed(docs, rank=rank).dropDuplicates(["rank"]).join(firsts, "rank"))
+    # With the key in its stored type, the join reuses the shuffle that drops repeated rows.
+    rows = packed(docs, rank=rank.cast(firsts.schema["rank"].dataType))
+    return unpacked(rows.dropDuplicates(["rank"]).join(firsts, "rank"))

@@ -10,6 +10,7 @@ from starcast.llm import hamming
 from starcast.llm.jobs import simhash_duplicates
 from starcast.llm.simhash import drop_near_duplicates, simhash_groups
 from tests.llm.support import DOCS, ODD_TEXTS, edited, least_reachable, lower_ascii, prose, stored, table
+from tests.support import plan_of
 
 
 def plain_fingerprint(text):
@@ -50,12 +51,12 @@ def test_job_matches_brute_force(spark, data_dir):
     assert found == [(doc_id, f"{fingerprint:016x}", component) for doc_id, fingerprint, component in expected]
 
 
-def test_exactly_one_row_of_each_group_stays_with_its_columns(spark):
+def test_exactly_one_row_of_each_group_stays_with_its_columns(spark, as_if_large):
     docs = table(spark, [(*row, "mine", 1) for row in odd_corpus()], f"{DOCS}, rank string, fingerprint int")
     kept = drop_near_duplicates(docs)
     groups = plain_groups(odd_corpus())
     firsts = set(least_reachable(close_pairs([fingerprint for _, fingerprint, _ in groups])))
-    assert kept.schema == docs.schema
+    assert kept.schema == docs.schema and plan_of(kept).count("Exchange") == 2
     found = Counter((row.doc_id, plain_fingerprint(row.text)) for row in kept.collect())
     assert found == {groups[i][:2]: 1 for i in firsts}
 
