@@ -58,7 +58,8 @@ def build_parser(jobs: Jobs) -> argparse.ArgumentParser:
                 kind = (typing.get_args(parameter.annotation) or [parameter.annotation])[0]
                 option = "--" + parameter.name.replace("_", "-")
                 several = "+" if typing.get_origin(parameter.annotation) is Sequence else None
-                command.add_argument(option, type=kind, nargs=several, default=parameter.default, help=meaning)
+                form = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": kind, "nargs": several}
+                command.add_argument(option, default=parameter.default, help=meaning, **form)
     return parser
 
 

@@ -4,7 +4,7 @@ from itertools import groupby
 
 import pytest
 
-from starcast.__main__ import all_jobs, main
+from starcast.__main__ import all_jobs, build_parser, main
 from starcast.plans import study
 from starcast.plans.shared_sql import PARSED_MOVIES, PARSED_RATINGS
 from starcast.plans.splits_sql import NESTED_SPLIT
@@ -80,6 +80,14 @@ def test_command_line_lists_and_runs_jobs(spark, data_dir, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "best")).count() == 3
 
 
+def test_boolean_parameters_become_switches():
+    def job(spark, thorough: bool = True):
+        """A job with one option."""
+
+    parse = build_parser({"job": job}).parse_args
+    assert parse(["job"]).thorough and not parse(["job", "--no-thorough"]).thorough
+
+
 def test_study_saves_the_settings_given_on_the_command_line(spark, awkward_dir, tmp_path):
     main(["run_study", awkward_dir, "--output-dir", str(tmp_path), "--test-seed", "5", "--penalties", "2", "0.5"])
     saved = load_tables(spark, str(tmp_path))
