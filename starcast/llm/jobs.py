@@ -145,11 +145,15 @@ def token_length_histogram(spark: SparkSession, data_dir: str, tokenizer_file: s
 
 
 def deduplicate_passages(
-    spark: SparkSession, data_dir: str, unit: str = "line", min_words: int = repeated_passages.MIN_PASSAGE_WORDS
+    spark: SparkSession,
+    data_dir: str,
+    unit: str = "line",
+    min_words: int = repeated_passages.MIN_PASSAGE_WORDS,
+    sentences: bool = True,
 ) -> DataFrame:
     """Cut repeated passages out of all but their earliest place, and return every text with what was removed."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    return repeated_passages.cut_repeated_passages(docs, unit, min_words)
+    return repeated_passages.cut_repeated_passages(docs, unit, min_words, sentences=sentences)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """Removing passages that a corpus repeats, by hashing its lines or paragraphs.
 
 Units are normalised and hashed, the digests are grouped over the whole corpus, and the earliest occurrence of each
-stays. Only digests and offsets take part in the grouping, and it combines before its shuffle, so a line that every
-document has costs no more than any other.
+stays. Only digests and offsets take part in the grouping. A passage that was pasted into the middle of a line
+leaves no repeated line, so the sentences of each unit can be hashed beside it.
 """
 
 import re
+from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +19,12 @@ from pyspark.sql import functions as F
 from starcast.functions.batches import as_lists
 from starcast.llm.columns import nulls_last, packed, text_or_empty, unpacked
 from starcast.llm.texts import SPLIT_AT_PUNCTUATION, Words, by_slices, cut_spans
-from starcast.operators.skew import lookup
+from starcast.operators.skew import find_hot_keys, lookup
 from starcast.sources.scratch import materialize, release
 
 # What ends a unit. It belongs to that unit, so that cutting a unit out leaves no gap behind.
 UNIT_ENDS = {"line": re.compile(r"\n(?:[^\S\n]*\n)*"), "paragraph": re.compile(r"\n(?:[^\S\n]*\n)+")}
+SENTENCE_END = re.compile(r"""[.!?。！？]["'”’)\]]*(?:[^\S\n]+|(?<=[。！？]))(?=\S)""")
 
 # Shorter repeats are mostly headings, greetings and other phrases that belong where they stand.
 MIN_PASSAGE_WORDS = 30
@@ -29,15 +32,25 @@ MIN_PASSAGE_WORDS = 30
 UNITS_SCHEMA = "array<struct<digest: binary, start: int, end: int, words: int>>"
 
 
-def units_of(texts: pa.Array, unit: str) -> pa.Array:
+def _pieces(text: str, start: int, end: int, ending: re.Pattern) -> list[tuple[int, int]]:
+    cuts = [start, *(found.end() for found in ending.finditer(text, start, end))]
+    return list(pairwise(cuts if cuts[-1] == end else [*cuts, end]))
+
+
+def _unit_spans(text: str, unit: str, sentences: bool) -> Iterator[tuple[int, int]]:
+    for span in _pieces(text, 0, len(text), UNIT_ENDS[unit]):
+        yield span
+        if sentences and len(inner := _pieces(text, *span, SENTENCE_END)) > 1:
+            yield from inner
+
+
+def units_of(texts: pa.Array, unit: str, sentences: bool) -> pa.Array:
     """Each text's units, with a digest that ignores Unicode form, case, spacing and ASCII punctuation."""
     places, pieces = [], []
     for number, text in enumerate(texts.to_pylist()):
-        cuts = [0, *(end.end() for end in UNIT_ENDS[unit].finditer(text)), len(text)]
-        for start, end in zip(cuts, cuts[1:]):
-            if start < end:
-                places.append((number, start, end))
-                pieces.append(text[start:end])
+        for start, end in _unit_spans(text, unit, sentences):
+            places += number, start, end
+            pieces.append(text[start:end])
     owners, starts, ends = np.array(places, np.int32).reshape(-1, 3).T
     words = Words.of(pc.utf8_lower(pc.utf8_normalize(pa.array(pieces, pa.string()), "NFKC")), SPLIT_AT_PUNCTUATION)
     digests = pa.array(map(xxhash.xxh3_128_digest, words.phrases(words.firsts[:-1], words.firsts[1:])), pa.binary())
@@ -45,30 +58,39 @@ def units_of(texts: pa.Array, unit: str) -> pa.Array:
     return as_lists(pa.record_batch(units).to_struct_array(), owners, len(texts))
 
 
-def _later_occurrences(ranked: DataFrame, unit: str) -> tuple[DataFrame, list[DataFrame]]:
-    """The units that have an earlier occurrence, with where that is, and the stored tables that they are read from."""
+def _later_occurrences(ranked: DataFrame, unit: str, sentences: bool) -> tuple[DataFrame, list[DataFrame]]:
+    """The units that have an earlier occurrence, with where that is, and the stored tables that they are read from.
+
+    Most digests occur once, so they are shuffled once and compared where they meet. Frequent ones would overload a
+    task that way: their earliest place is aggregated before the shuffle, and joined back.
+    """
 
     @F.arrow_udf(UNITS_SCHEMA)
     def hashed_units(texts: pa.Array) -> pa.Array:
-        return by_slices(lambda part: units_of(part, unit), texts)
+        return by_slices(lambda part: units_of(part, unit, sentences), texts)
 
-    units = materialize(ranked.select("rank", "content", F.inline_outer(hashed_units(text_or_empty("row.text")))))
-    place = F.struct("rank", "content", "start")
-    groups = units.groupBy("digest").agg(F.min(place).alias("first"), F.count("digest").alias("n"))
-    repeated = materialize(groups.where("n > 1").drop("n"))
-    return lookup(units, repeated, "digest", "inner").where(place != F.col("first")), [units, repeated]
+    units = ranked.select("rank", "content", F.inline_outer(hashed_units(text_or_empty("row.text"))))
+    units = materialize(units.dropna(subset="digest"))
+    place, frequent = F.struct("rank", "content", "start"), find_hot_keys(units, ["digest"]).shard_count() > 1
+    firsts = materialize(units.where(frequent).groupBy("digest").agg(F.min(place).alias("first")))
+    rare = units.where(~frequent).withColumn("first", F.min(place).over(Window.partitionBy("digest")))
+    placed = rare.unionByName(lookup(units.where(frequent), firsts, "digest", "inner", keys_of=units))
+    return placed.where(place != F.col("first")), [units, firsts]
 
 
 def _removals(later: DataFrame, min_words: int) -> DataFrame:
-    """Per document, those of the repeated units that stand in an unbroken run of at least ``min_words`` words."""
+    """Per document, those of the repeated units that stand in an unbroken run of at least ``min_words`` words.
+
+    A unit that is repeated whole stands for its sentences, and for its twins in rows that repeat the document.
+    """
     document = ["rank", "content"]
-    in_order = Window.partitionBy(*document).orderBy("start")
+    in_order = Window.partitionBy(*document).orderBy("start", F.desc("end"))
     kept_at = F.col("first.rank.id.value").alias("kept_doc_id"), F.col("first.start").alias("kept_start")
     return (
         later.select(*document, "start", "end", "words", *kept_at)
-        .distinct()
-        .withColumn("gap", ~F.equal_null("start", F.lag("end").over(in_order)))
-        .withColumn("run", F.count_if("gap").over(in_order))
+        .withColumn("covered", F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
+        .where(F.col("end") > F.zeroifnull("covered"))
+        .withColumn("run", F.count_if(~F.equal_null("start", "covered")).over(in_order))
         .withColumn("run_words", F.sum("words").over(Window.partitionBy(*document, "run")))
         .where(F.col("run_words") >= min_words)
         .groupBy(*document)
@@ -77,14 +99,21 @@ def _removals(later: DataFrame, min_words: int) -> DataFrame:
 
 
 def cut_repeated_passages(
-    docs: DataFrame, unit: str = "line", min_words: int = MIN_PASSAGE_WORDS, priority: Column | None = None
+    docs: DataFrame,
+    unit: str = "line",
+    min_words: int = MIN_PASSAGE_WORDS,
+    priority: Column | None = None,
+    sentences: bool = False,
 ) -> DataFrame:
     """All ``doc_id, text`` rows, with every repeated line or paragraph cut out of all but its earliest place.
 
     Places are ranked by ``priority`` if one is given, then by ``doc_id``, then by position, so a repeat inside one
     document counts too. Repeats are cut where consecutive ones add up to ``min_words`` words; 1 cuts them all.
     ``removed`` lists each cut unit's ``start, end`` in code points of the original text, and the ``kept_doc_id``
-    and ``kept_start`` where it stays. ``n_removed_chars`` is their total length.
+    and ``kept_start`` of its earliest place. ``n_removed_chars`` is their total length.
+
+    With ``sentences``, a unit that is not repeated whole loses its repeated sentences by the same rules. That finds
+    passages that begin or end inside a line, except for a sentence that they share with the text around them.
 
     Null and empty texts pass unchanged, long texts are read whole, and a text that is all repeats becomes empty.
     Null ids and priorities rank last, and ties are settled by a hash of the text. Rows equal in rank and text are
@@ -97,7 +126,7 @@ def cut_repeated_passages(
     rank = F.struct(*(nulls_last(value).alias(name) for name, value in order.items()))
     ranked = packed(docs, rank=rank, content=F.xxhash64(text_or_empty("text")))
 
-    later, stored = _later_occurrences(ranked, unit)
+    later, stored = _later_occurrences(ranked, unit, sentences)
     removals = materialize(_removals(later, min_words))
     release(*stored)
 

@@ -15,17 +15,28 @@ from tests.llm.support import DOCS, ODD_TEXTS, prose, records, stored, table
 PASSAGE = f"{prose('a', 28)}\nIn short.\n{prose('b', 25)}\n"
 
 
-def plain_remainders(rows, min_words):
-    seen = set()
+def plain_sentences(line):
+    marked = re.sub(r"""([.!?。！？]["'”’)\]]*[^\S\n]+|[。！？])(?=\S)""", "\\1\uffff", line)
+    return marked.split("\uffff")
+
+
+def plain_remainders(rows, min_words, sentences=False):
+    first_places = {}
+
+    def judged(unit, place):
+        words = tuple(re.findall(WORD, unicodedata.normalize("NFKC", unit).lower()))
+        return first_places.setdefault(words, place) != place, len(words), unit
+
     for doc_id, text in sorted(rows, key=lambda row: (row[0] is None, row[0] or 0)):
-        lines = []
-        for line in re.findall(r"[^\n]*\n(?:[^\S\n]*\n)*|[^\n]+", text or ""):
-            words = tuple(re.findall(WORD, unicodedata.normalize("NFKC", line).lower()))
-            lines.append((words in seen, len(words), line))
-            seen.add(words)
-        runs = [(repeated, list(run)) for repeated, run in groupby(lines, lambda line: line[0])]
-        kept = [run for repeated, run in runs if not repeated or sum(line[1] for line in run) < min_words]
-        yield doc_id, text and "".join(line[2] for run in kept for line in run)
+        units = []
+        for number, line in enumerate(re.findall(r"[^\n]*\n(?:[^\S\n]*\n)*|[^\n]+", text or "")):
+            whole = judged(line, (doc_id, number, 0))
+            pieces = plain_sentences(line) if sentences else [line]
+            parts = [judged(piece, (doc_id, number, k)) for k, piece in enumerate(pieces)]
+            units += [whole] if whole[0] else parts
+        runs = [(repeated, list(run)) for repeated, run in groupby(units, lambda unit: unit[0])]
+        kept = [run for repeated, run in runs if not repeated or sum(unit[1] for unit in run) < min_words]
+        yield doc_id, text and "".join(unit[2] for run in kept for unit in run)
 
 
 @pytest.mark.parametrize("min_words", [1, MIN_PASSAGE_WORDS])
@@ -45,6 +56,21 @@ def test_remainders_match_brute_force_and_offsets_point_into_the_originals(spark
             assert re.findall(WORD, original[span["start"] : span["end"]].lower()) == re.findall(WORD, kept.lower())
 
 
+def test_sentences_find_passages_inside_lines_and_leave_short_repeats(spark, as_if_large):
+    passage = f'{prose("c", 20)}. "{prose("d", 18)}!"  {prose("e", 17)}? '
+    around = [(f"😀 {prose(seed, 6)}. Thank you. {prose(-seed, 4)}. ", prose(seed + 0.5, 7)) for seed in range(1, 150)]
+    texts = [before + passage + after for before, after in around]
+    texts += [texts[0].replace(".", ""), f"{prose(0, 5)} {passage}", "你好。" * 40, "Hi. ***\nHi. ***", *ODD_TEXTS]
+    rows = list(enumerate(texts))
+    found = records(cut_repeated_passages(table(spark, [*rows, rows[7]]), sentences=True).orderBy("doc_id"))
+    assert found.pop(7) == found[7]
+    assert [(row["doc_id"], row["text"]) for row in found] == list(plain_remainders(rows, MIN_PASSAGE_WORDS, True))
+    assert [row["text"] for row in found[:150]] == [texts[0], *map("".join, around[1:]), ""]
+    for span in found[1]["removed"]:
+        assert span["kept_doc_id"] == 0
+        assert texts[0].startswith(texts[1][span["start"] : span["end"]], span["kept_start"])
+
+
 def test_paragraphs_and_priorities(spark):
     rows = [(1, "a b\nc d\n\ne f", 2, "mine"), (2, "x\n \nA b c\nd", 1, "mine"), (3, "a b\n\ne f", None, "mine")]
     docs = table(spark, rows, f"{DOCS}, rank int, removed string")
@@ -63,7 +89,8 @@ def test_empty_table(spark):
     assert cut_repeated_passages(table(spark, [])).collect() == []
 
 
-def test_job_matches_brute_force(spark, data_dir):
+@pytest.mark.parametrize("sentences", [True, False])
+def test_job_matches_brute_force(spark, data_dir, sentences):
     rows = [(row["doc_id"], row["text"]) for row in stored(data_dir, "documents")]
-    found = dict(deduplicate_passages(spark, data_dir).select("doc_id", "text").collect())
-    assert found == dict(plain_remainders(rows, MIN_PASSAGE_WORDS)) != dict(rows)
+    found = dict(deduplicate_passages(spark, data_dir, sentences=sentences).select("doc_id", "text").collect())
+    assert found == dict(plain_remainders(rows, MIN_PASSAGE_WORDS, sentences)) != dict(rows)
