@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from starcast.functions.batches import as_lists
 from starcast.llm.columns import nulls_last, packed, text_or_empty, unpacked
 from starcast.llm.texts import SPLIT_AT_PUNCTUATION, Words, by_slices, cut_spans
-from starcast.operators.skew import find_hot_keys, lookup
+from starcast.operators.skew import SHARD, find_hot_keys, lookup
 from starcast.sources.scratch import materialize, release
 
 # What ends a unit. It belongs to that unit, so that cutting a unit out leaves no gap behind.
@@ -58,24 +58,25 @@ def units_of(texts: pa.Array, unit: str, sentences: bool) -> pa.Array:
     return as_lists(pa.record_batch(units).to_struct_array(), owners, len(texts))
 
 
-def _later_occurrences(ranked: DataFrame, unit: str, sentences: bool) -> tuple[DataFrame, list[DataFrame]]:
-    """The units that have an earlier occurrence, with where that is, and the stored tables that they are read from.
-
-    Most digests occur once, so they are shuffled once and compared where they meet. Frequent ones would overload a
-    task that way: their earliest place is aggregated before the shuffle, and joined back.
-    """
-
+def _hashed(ranked: DataFrame, unit: str, sentences: bool) -> DataFrame:
     @F.arrow_udf(UNITS_SCHEMA)
     def hashed_units(texts: pa.Array) -> pa.Array:
         return by_slices(lambda part: units_of(part, unit, sentences), texts)
 
     units = ranked.select("rank", "content", F.inline_outer(hashed_units(text_or_empty("row.text"))))
-    units = materialize(units.dropna(subset="digest"))
-    place, frequent = F.struct("rank", "content", "start"), find_hot_keys(units, ["digest"]).shard_count() > 1
-    firsts = materialize(units.where(frequent).groupBy("digest").agg(F.min(place).alias("first")))
-    rare = units.where(~frequent).withColumn("first", F.min(place).over(Window.partitionBy("digest")))
-    placed = rare.unionByName(lookup(units.where(frequent), firsts, "digest", "inner", keys_of=units))
-    return placed.where(place != F.col("first")), [units, firsts]
+    return units.dropna(subset="digest")
+
+
+def _later_occurrences(units: DataFrame) -> DataFrame:
+    """The units that have an earlier occurrence, with the ``first`` place of their digest, in one shuffle of them.
+
+    A frequent digest is split into shards. Its earliest place is aggregated beforehand, and sent to each of them.
+    """
+    place, hot = F.struct("rank", "content", "start"), find_hot_keys(units, ["digest"])
+    earliest = units.where(hot.shard_count() > 1).groupBy("digest").agg(F.min(place).alias("first"))
+    shards = hot.scatter(units).unionByName(hot.replicate(earliest.select("digest", "first.*")), True)
+    placed = shards.withColumn("first", F.min(place).over(Window.partitionBy("digest", SHARD)))
+    return placed.where(place != F.col("first"))
 
 
 def _removals(later: DataFrame, min_words: int) -> DataFrame:
@@ -126,9 +127,9 @@ def cut_repeated_passages(
     rank = F.struct(*(nulls_last(value).alias(name) for name, value in order.items()))
     ranked = packed(docs, rank=rank, content=F.xxhash64(text_or_empty("text")))
 
-    later, stored = _later_occurrences(ranked, unit, sentences)
-    removals = materialize(_removals(later, min_words))
-    release(*stored)
+    units = materialize(_hashed(ranked, unit, sentences))
+    removals = materialize(_removals(_later_occurrences(units), min_words))
+    release(units)
 
     removed = F.coalesce("removed", F.array().cast(removals.schema["removed"].dataType))
     marked = lookup(ranked, removals, ["rank", "content"], keys_of=ranked.select("rank")).withColumn("removed", removed)
