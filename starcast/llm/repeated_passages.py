@@ -25,6 +25,8 @@ from starcast.sources.scratch import materialize, release
 # What ends a unit. It belongs to that unit, so that cutting a unit out leaves no gap behind.
 UNIT_ENDS = {"line": re.compile(r"\n(?:[^\S\n]*\n)*"), "paragraph": re.compile(r"\n(?:[^\S\n]*\n)+")}
 SENTENCE_END = re.compile(r"""[.!?。！？]["'”’)\]]*(?:[^\S\n]+|(?<=[。！？]))(?=\S)""")
+# A sentence of fewer characters would repeat by chance, so it is hashed together with the next one.
+SHORTEST_SENTENCE = 20
 
 # Shorter repeats are mostly headings, greetings and other phrases that belong where they stand.
 MIN_PASSAGE_WORDS = 30
@@ -32,15 +34,16 @@ MIN_PASSAGE_WORDS = 30
 UNITS_SCHEMA = "array<struct<digest: binary, start: int, end: int, words: int>>"
 
 
-def _pieces(text: str, start: int, end: int, ending: re.Pattern) -> list[tuple[int, int]]:
-    cuts = [start, *(found.end() for found in ending.finditer(text, start, end))]
+def _pieces(text: str, start: int, end: int, ending: re.Pattern, shortest: int = 1) -> list[tuple[int, int]]:
+    ends = [start, *(found.end() for found in ending.finditer(text, start, end))]
+    cuts = [start, *(cut for before, cut in pairwise(ends) if cut - before >= shortest)]
     return list(pairwise(cuts if cuts[-1] == end else [*cuts, end]))
 
 
 def _unit_spans(text: str, unit: str, sentences: bool) -> Iterator[tuple[int, int]]:
     for span in _pieces(text, 0, len(text), UNIT_ENDS[unit]):
         yield span
-        if sentences and len(inner := _pieces(text, *span, SENTENCE_END)) > 1:
+        if sentences and len(inner := _pieces(text, *span, SENTENCE_END, SHORTEST_SENTENCE)) > 1:
             yield from inner
 
 

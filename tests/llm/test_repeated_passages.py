@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starcast.llm.decontamination import WORD
 from starcast.llm.jobs import deduplicate_passages
-from starcast.llm.repeated_passages import MIN_PASSAGE_WORDS, cut_repeated_passages
+from starcast.llm.repeated_passages import MIN_PASSAGE_WORDS, SHORTEST_SENTENCE, cut_repeated_passages
 from tests.llm.support import DOCS, ODD_TEXTS, prose, records, stored, table
 
 # A made-up passage of three lines, one of them short.
@@ -17,7 +17,8 @@ PASSAGE = f"{prose('a', 28)}\nIn short.\n{prose('b', 25)}\n"
 
 def plain_sentences(line):
     marked = re.sub(r"""([.!?。！？]["'”’)\]]*[^\S\n]+|[。！？])(?=\S)""", "\\1\uffff", line)
-    return marked.split("\uffff")
+    *ended, last = marked.split("\uffff")
+    return ("".join(part + "\uffff" * (len(part) >= SHORTEST_SENTENCE) for part in ended) + last).split("\uffff")
 
 
 def plain_remainders(rows, min_words, sentences=False):
@@ -58,14 +59,18 @@ def test_remainders_match_brute_force_and_offsets_point_into_the_originals(spark
 
 def test_sentences_find_passages_inside_lines_and_leave_short_repeats(spark, as_if_large):
     passage = f'{prose("c", 20)}. "{prose("d", 18)}!"  {prose("e", 17)}? '
-    around = [(f"😀 {prose(seed, 6)}. Thank you. {prose(-seed, 4)}. ", prose(seed + 0.5, 7)) for seed in range(1, 150)]
+    thanks = "Thank you for reading this."
+    around = [(f"😀 {prose(seed, 7)}. {thanks} {prose(-seed, 8)}. ", prose(seed + 0.5, 7)) for seed in range(1, 150)]
     texts = [before + passage + after for before, after in around]
     texts += [texts[0].replace(".", ""), f"{prose(0, 5)} {passage}", "你好。" * 40, "Hi. ***\nHi. ***", *ODD_TEXTS]
+    shouted = ["!! ".join(prose("f", 60).split()[::step]) for step in (1, -1)]
+    texts += shouted
     rows = list(enumerate(texts))
     found = records(cut_repeated_passages(table(spark, [*rows, rows[7]]), sentences=True).orderBy("doc_id"))
     assert found.pop(7) == found[7]
     assert [(row["doc_id"], row["text"]) for row in found] == list(plain_remainders(rows, MIN_PASSAGE_WORDS, True))
     assert [row["text"] for row in found[:150]] == [texts[0], *map("".join, around[1:]), ""]
+    assert [row["text"] for row in found[-2:]] == shouted
     for span in found[1]["removed"]:
         assert span["kept_doc_id"] == 0
         assert texts[0].startswith(texts[1][span["start"] : span["end"]], span["kept_start"])

@@ -1,6 +1,7 @@
 """Results must not change when tasks fail after doing their work and are run again with their rows in another order."""
 
 from starcast.llm.mixing import mix_sources
+from starcast.llm.repeated_passages import cut_repeated_passages
 from starcast.llm.simhash import drop_near_duplicates
 from starcast.llm.token_files import write_token_files
 from starcast.llm.tokenizer import read_tokenizer
@@ -20,6 +21,12 @@ def test_deduplication(spark):
     assert sorted(map(tuple, drop_near_duplicates(failing).collect())) == ROWS[:70]
 
 
+def test_repeated_passages(spark):
+    _, failing = steady_and_failing(spark)
+    found = cut_repeated_passages(failing, min_words=20, sentences=True).select("doc_id", "text")
+    assert dict(found.collect()) == {number: text if number < 70 else "" for number, text, _ in ROWS}
+
+
 def test_mixing(spark):
     weights = table(spark, [("a", 3.0), ("b", 1.0)], "source string, weight double")
     steady, failing = (mix_sources(docs, weights, shard_words=1500)[0] for docs in steady_and_failing(spark))
