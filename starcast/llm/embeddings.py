@@ -7,22 +7,24 @@ Approximate Nearest Neighbor Search", 2015).
 A window over the whole table would hold a fixed share of it, and the counting would be quadratic. So the vectors
 are dealt several times into cells, by the signs of further projections, and windows are searched within cells.
 The number of deals and the collisions required are both derived from the recall wanted.
+
+Collisions are counted on sketches of a few dozen bytes. A vector itself, however long, travels only to the cells in
+which one of its pairs has earned verification.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from starcast.functions.vectors import as_matrix, as_vectors
+from starcast.functions.vectors import as_matrix
+from starcast.llm.texts import raw_bytes
 from starcast.operators.connectivity import label_components, least_connected
 from starcast.operators.skew import lookup, task_count
-from starcast.sources.scratch import materialize, materialize_measured
+from starcast.sources.scratch import materialize, materialize_measured, release
 
 MIN_COSINE = 0.95
 RECALL = 0.999
@@ -30,10 +32,15 @@ RECALL = 0.999
 PROJECTIONS = 32
 # Half the width of a window, in units of the distance between two vectors that are just similar enough.
 WINDOW_RADIUS = 1.5
+# A projection of a unit vector is standard normal. In steps of this size, one byte covers four deviations each way.
+PROJECTION_STEP = 1 / 32
 
 CELL_ROWS = 512
 TILE_ROWS = 1024
 
+CELL = ["length", "deal", "cell"]
+TILE = [*CELL, "low", "high"]
+
 
 def _unit(matrix: np.ndarray) -> np.ndarray:
     # Scaling by a power of two is exact, and keeps the squares of extreme values finite.
@@ -51,8 +58,8 @@ def required_collisions(miss: float) -> int:
 def count_collisions(queries: np.ndarray, targets: np.ndarray, radius: float) -> np.ndarray:
     """For each query and target, in how many projections (rows) the target lies in the query's window."""
     counts = np.zeros((queries.shape[1], targets.shape[1]), np.uint8)
-    orders = np.argsort(targets, axis=1)
-    ranks = np.argsort(orders, axis=1).astype(np.uint16)
+    orders = np.argsort(targets, axis=1, stable=True)
+    ranks = np.argsort(orders.astype(np.uint16), axis=1, stable=True).astype(np.uint16)
     for centres, line, rank in zip(queries, np.take_along_axis(targets, orders, axis=1), ranks):
         low = np.searchsorted(line, centres - radius, "left").astype(np.uint16)[:, None]
         high = np.searchsorted(line, centres + radius, "right").astype(np.uint16)[:, None]
@@ -81,84 +88,111 @@ class CollisionSearch:
         deals = math.ceil(math.log(miss) / math.log1p(-same_cell)) if signs else 1
         return cls(min_cosine, deals, signs, required_collisions(miss), seed)
 
+    @property
+    def cell_bytes(self) -> int:
+        """The size of one deal's signs in a sketch."""
+        return math.ceil(self.signs / 8)
+
     def _projected(self, units: np.ndarray, purpose: int, count: int) -> np.ndarray:
-        return np.random.default_rng([self.seed, purpose]).standard_normal((count, units.shape[1])) @ units.T
+        return units @ np.random.default_rng([self.seed, purpose]).standard_normal((count, units.shape[1])).T
 
-    def cells(self, units: np.ndarray) -> np.ndarray:
-        """Each vector's cell (columns) in each deal (rows)."""
-        above = self._projected(units, 0, self.deals * self.signs) > 0
-        return (above.reshape(self.deals, self.signs, len(units)) << np.arange(self.signs)[:, None]).sum(axis=1)
+    def sketches(self, units: np.ndarray) -> np.ndarray:
+        """A row of bytes for each vector: its rounded projections, and then its cell in one deal after the other."""
+        steps = np.floor(self._projected(units, 1, PROJECTIONS) / PROJECTION_STEP)
+        above = self._projected(units, 0, self.deals * self.signs).reshape(len(units), self.deals, self.signs) > 0
+        cells = np.packbits(above, axis=2).reshape(len(units), self.deals * self.cell_bytes)
+        return np.hstack([np.clip(steps + 128, 0, 255).astype(np.uint8), cells])
 
-    def links(self, deal: int, units: np.ndarray, queries: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The similar pairs of a query and a later target, as two rows of positions in ``units``.
+    def candidates(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Some rows of a tile as queries, some as targets, and which of their pairs to verify.
 
-        A pair belongs to the first deal that brings it together, so no link is counted twice.
+        A pair belongs to the first deal that brings it together, so no link is counted twice. Windows are rounded
+        outwards, so no collision is lost to the sketch.
         """
-        lines = self._projected(units, 1, PROJECTIONS)
-        radius = WINDOW_RADIUS * math.sqrt(2 - 2 * self.min_cosine)
-        passed = count_collisions(lines[:, queries], lines[:, targets], radius) >= self.collisions
-        passed &= queries[:, None] < targets
+        deal, low, high = (tile[name][0].as_py() for name in ("deal", "low", "high"))
+        queries, targets = (np.flatnonzero(tile["part"].to_numpy() == part) for part in (low, high))
+        sketches = raw_bytes(tile["sketch"].combine_chunks())[0].reshape(len(tile), -1)
+        lines = (np.ascontiguousarray(sketches[side, :PROJECTIONS].T, np.int16) for side in (queries, targets))
+        radius = math.ceil(WINDOW_RADIUS * math.sqrt(2 - 2 * self.min_cosine) / PROJECTION_STEP)
+        passed = count_collisions(*lines, radius) >= self.collisions
+        if low == high:
+            passed &= queries[:, None] < targets
         rows, columns = passed.any(axis=1), passed.any(axis=0)
-        passed, queries, targets = passed[np.ix_(rows, columns)], queries[rows], targets[columns]
-        for query_cells, target_cells in zip(self.cells(units[queries])[:deal], self.cells(units[targets])):
-            passed &= query_cells[:, None] != target_cells
-        rows, columns = np.nonzero(passed & (units[queries] @ units[targets].T >= self.min_cosine))
-        return np.stack([queries[rows], targets[columns]])
-
-    def search_tile(self, tile: pa.Table) -> pa.Table:
+        queries, targets, passed = queries[rows], targets[columns], passed[rows][:, columns]
+        earlier = sketches[:, PROJECTIONS:].reshape(len(tile), deal, self.cell_bytes)
+        for cells in (earlier @ 256 ** np.arange(self.cell_bytes)).T:
+            passed &= cells[queries, None] != cells[targets]
+        return queries, targets, passed
+
+    def shortlist(self, tile: pa.Table) -> pa.Table:
+        """The rows of a tile that are in a pair to verify."""
+        queries, targets, passed = self.candidates(tile)
+        return tile.take(np.union1d(queries[passed.any(axis=1)], targets[passed.any(axis=0)]))
+
+    def verify(self, tile: pa.Table) -> pa.Table:
         """``node, n_links, partner`` for each linked vector: its links here, and one vector that they connect it to."""
-        tile = tile.sort_by("part")
-        nodes, copies, parts = (tile[name].to_numpy() for name in ("node", "copies", "part"))
-        deal, length, low, high = (tile[name][0].as_py() for name in ("deal", "length", "low", "high"))
-        units = _unit(as_matrix(tile["vector"], length))
-        links = self.links(deal, units, np.flatnonzero(parts == low), np.flatnonzero(parts == high))
+        queries, targets, passed = self.candidates(tile)
+        units = _unit(as_matrix(tile["vector"], tile["length"][0].as_py()))
+        rows, columns = np.nonzero(passed & (units[queries] @ units[targets].T >= self.min_cosine))
+        links = np.stack([queries[rows], targets[columns]])
+        nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
         n_links = np.bincount(links.ravel(), copies[links[::-1].ravel()], len(tile)).astype(np.int64)
         linked, partners = links.ravel()[np.stack(least_connected(links))]
         return pa.table({"node": nodes[linked], "n_links": n_links[linked], "partner": nodes[partners]})
 
 
-def _digest(vector: Column) -> Column:
+def _digest(vector: str) -> Column:
     """128 bits that identify a vector; null for one without a direction."""
+    finite = F.forall(vector, lambda entry: F.abs(entry) < math.inf)
+    halves = (F.xxhash64(F.lit(name), F.size(vector), vector).alias(name) for name in ("high", "low"))
+    return F.when(finite & F.exists(vector, lambda entry: entry != 0), F.struct(*halves))
 
-    def digests(vectors: pa.Array) -> Iterator[bytes | None]:
-        for entry in vectors:
-            values = entry.values.to_numpy(zero_copy_only=False) if entry.is_valid else np.empty(0)
-            yield xxhash.xxh3_128_digest(values) if values.any() and np.isfinite(values).all() else None
 
+def _sketched(distinct: DataFrame, search: CollisionSearch) -> DataFrame:
     @F.arrow_udf("binary")
-    def vector_digest(vectors: pa.Array) -> pa.Array:
-        return pa.array(digests(vectors), pa.binary())
-
-    return vector_digest(vector)
-
-
-def _dealt(distinct: DataFrame, search: CollisionSearch) -> DataFrame:
-    @F.arrow_udf("array<bigint>")
-    def cells_of(vectors: pa.Array) -> pa.Array:
+    def sketch(vectors: pa.Array) -> pa.Array:
         lengths = vectors.value_lengths().to_numpy()
-        cells = np.empty((len(vectors), search.deals), np.int64)
+        sketches = np.empty((len(vectors), PROJECTIONS + search.deals * search.cell_bytes), np.uint8)
         for length in np.unique(lengths):
             alike = lengths == length
-            cells[alike] = search.cells(_unit(as_matrix(vectors.filter(alike), length))).T
-        return as_vectors(cells)
+            sketches[alike] = search.sketches(_unit(as_matrix(vectors.filter(alike), length)))
+        return pa.array(map(bytes, sketches), pa.binary())
 
-    places = F.posexplode_outer(cells_of("vector")).alias("deal", "cell")
-    return distinct.select("node", "copies", "vector", F.size("vector").alias("length"), places)
+    return distinct.select("node", F.size("vector").alias("length"), sketch("vector").alias("sketch"))
 
 
-def _search(distinct: DataFrame, search: CollisionSearch) -> DataFrame:
-    """The results of all tiles. A crowded cell is hashed into parts, and every two parts make one tile."""
-    dealt, cell = _dealt(distinct, search), ["length", "deal", "cell"]
-    loads = dealt.groupBy(*cell).agg(F.ceil(F.count("*") / TILE_ROWS).cast("int").alias("parts"))
-    tiles = (
-        lookup(dealt, materialize(loads.where("parts > 1")), cell)
+def _in_tiles(sketched: DataFrame, search: CollisionSearch) -> DataFrame:
+    """Each sketch in its tiles of every deal, with its earlier cells only.
+
+    A crowded cell is hashed into parts, and every two parts make one tile.
+    """
+    known = PROJECTIONS + F.col("deal") * search.cell_bytes
+    dealt = sketched.withColumn("deal", F.explode(F.sequence(F.lit(0), F.lit(search.deals - 1)))).withColumns(
+        {"cell": F.substring("sketch", known + 1, search.cell_bytes), "sketch": F.substring("sketch", 1, known)}
+    )
+    loads = dealt.groupBy(*CELL).agg(F.ceil(F.count("*") / TILE_ROWS).cast("int").alias("parts"))
+    return (
+        lookup(dealt, materialize(loads.where("parts > 1")), CELL)
         .fillna(1, "parts")
         .selectExpr("*", "int(pmod(xxhash64(node), parts)) AS part", "explode(sequence(0, parts - 1)) AS other")
         .selectExpr(*dealt.columns, "part", "least(part, other) AS low", "greatest(part, other) AS high")
     )
-    tile = [*cell, "low", "high"]
-    groups = tiles.repartition(task_count(distinct.sparkSession), *tile).groupBy(*tile)
-    return groups.applyInArrow(lambda rows: search.search_tile(rows), "node bigint, n_links bigint, partner bigint")
+
+
+def _search(distinct: DataFrame, search: CollisionSearch) -> DataFrame:
+    """The verified results of all tiles, as a stored table."""
+
+    def by_tile(rows: DataFrame) -> GroupedData:
+        return rows.repartition(task_count(rows.sparkSession), *TILE).groupBy(*TILE)
+
+    sketched = materialize(_sketched(distinct, search))
+    tiles = _in_tiles(sketched, search)
+    shortlisted = materialize(by_tile(tiles).applyInArrow(lambda tile: search.shortlist(tile), tiles.schema))
+    loaded = by_tile(shortlisted.join(distinct.select("node", "copies", "vector"), "node"))
+    schema = "node bigint, n_links bigint, partner bigint"
+    found = materialize(loaded.applyInArrow(lambda tile: search.verify(tile), schema))
+    release(sketched, shortlisted)
+    return found
 
 
 def embedding_groups(
@@ -174,20 +208,19 @@ def embedding_groups(
     different lengths. Repeated rows each give a row and are linked to each other. A null id takes part, but names a
     group only if all its ids are null. An empty table gives no rows, and other columns are ignored.
     """
-    rows = vectors.select("vec_id", F.col("embedding").alias("vector"), _digest(F.col("embedding")).alias("digest"))
-    rows = materialize(rows)
+    rows = vectors.select("vec_id", F.col("embedding").alias("vector"), _digest("embedding").alias("digest"))
     copies = F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("vec_id").alias("id")
-    distinct = rows.dropna(subset="digest").groupBy("digest").agg(*copies)
+    distinct = rows.where(F.isnotnull("digest")).groupBy("digest").agg(*copies)
     numbered = distinct.withColumn("node", F.monotonically_increasing_id())
     distinct, measured = materialize_measured(numbered, n=F.count("*"))
 
-    found = materialize(_search(distinct, CollisionSearch.calibrated(measured["n"], min_cosine, recall, seed)))
+    found = _search(distinct, CollisionSearch.calibrated(measured["n"], min_cosine, recall, seed))
     counted = distinct.join(found.groupBy("node").agg(F.sum("n_links").alias("others")), "node", "left")
     counted = counted.select("node", "digest", "id", (F.zeroifnull("others") + F.col("copies") - 1).alias("n_links"))
     labelled = label_components(materialize(counted), found.select("node", "partner"))
     names = materialize(labelled.groupBy("node").agg(F.min("id").alias("component_id")))
     return (
-        lookup(rows.drop("vector"), lookup(labelled, names, "node"), "digest")
+        lookup(materialize(rows.drop("vector")), lookup(labelled, names, "node"), "digest")
         .selectExpr("vec_id", "zeroifnull(n_links) AS n_links", "coalesce(component_id, vec_id) AS component_id")
         .withColumn("kept", F.equal_null("vec_id", "component_id"))
     )

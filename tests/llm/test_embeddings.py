@@ -2,6 +2,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from starcast.llm import embeddings
 from starcast.llm.jobs import embedding_duplicates
@@ -50,6 +51,21 @@ def test_collisions_match_brute_force():
     assert (embeddings.count_collisions(queries, targets, 0.4) == expected).all()
 
 
+def test_only_vectors_with_a_promising_pair_are_shortlisted_and_in_one_deal_only():
+    rng = np.random.default_rng(4)
+    matrix = rng.normal(size=(300, 768))
+    matrix[290:] = matrix[:10] + 1e-6 * rng.normal(size=(10, 768))
+    search = embeddings.CollisionSearch.calibrated(10**6, 0.99, 0.999, seed=1)
+    sketches = search.sketches(units(matrix))
+
+    def shortlisted(deal):
+        known = [bytes(row[: embeddings.PROJECTIONS + deal * search.cell_bytes]) for row in sketches]
+        place = {name: [value] * 300 for name, value in {"deal": deal, "part": 0, "low": 0, "high": 0}.items()}
+        return search.shortlist(pa.table({"node": range(300), "sketch": known, **place}))["node"].to_pylist()
+
+    assert shortlisted(0) == [*range(10), *range(290, 300)] and shortlisted(1) == []
+
+
 def test_odd_vectors_and_ids(spark):
     unusable = [None, None, [], [0.0, -0.0], [0.0, -0.0], [1.0, None], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     usable = [(20, [1.0, 2.0]), (20, [1.0, 2.0]), (None, [1e-300, 2e-300]), (23, [1e300, 2e300]), (24, [1.0, 2.0, 0.0])]
