@@ -6,13 +6,14 @@ those who link to bad sites are seldom good (Krishnan and Raj, "Web Spam Detecti
 """
 
 import string
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.llm.columns import packed, unpacked
-from starcast.operators.skew import lookup
+from starcast.operators.skew import SHARD, find_hot_keys, lookup, spread
 from starcast.sources.scratch import materialize, materialize_measured, release
 
 ALLOW, BLOCK = "allow", "block"
@@ -22,6 +23,9 @@ ITERATIONS = 20
 # A host is blocked if its distrust exceeds its trust by this much of what one seed starts with.
 THRESHOLD = 0.1
 
+# A host passes on trust and distrust over different edges, so it is one sender for each verdict.
+SENDER = ["verdict", "host"]
+
 URL_PARTS = r"://([^/?#]*)([^?#]*)"
 # Comments and scripts are matched as well, so that no anchor inside them is.
 ANCHOR_TAG = r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)|(a\s[^<>]*))"
@@ -47,6 +51,29 @@ def host_links(pages: DataFrame) -> DataFrame:
     return links.where("source != '' AND target != '' AND source != target").distinct()
 
 
+def _waves(edges: DataFrame, seeds: DataFrame, damping: float, iterations: int) -> Iterator[DataFrame]:
+    """Stored ``verdict, host, mass`` tables: what the seeds start with, and what arrives after each further step.
+
+    The edges are partitioned once, hubs in several shards, so a step shuffles only masses. Their cached copy is
+    rebuilt from the stored table if an executor is lost.
+    """
+    fans, hot, keys = materialize(edges.groupBy(*SENDER).count()), find_hot_keys(edges, SENDER), [*SENDER, SHARD]
+    laid_out = spread(hot.scatter(edges), *keys).sortWithinPartitions(*keys).persist()
+    try:
+        wave = materialize(seeds.select(*SENDER, F.lit(1.0).alias("mass")))
+        yield wave
+        for _ in range(iterations):
+            shares = wave.join(fans, SENDER).select(*SENDER, (damping * F.col("mass") / F.col("count")).alias("mass"))
+            sent = laid_out.join(hot.replicate(shares), keys).groupBy("verdict", F.col("next").alias("host"))
+            wave, measured = materialize_measured(sent.agg(F.sum("mass").alias("mass")), n=F.count("*"))
+            yield wave
+            if not measured["n"]:
+                break
+    finally:
+        laid_out.unpersist()
+        release(fans)
+
+
 def propagate(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, iterations: int = ITERATIONS) -> DataFrame:
     """``host, trust, distrust`` of the hosts that can be reached from ``host, verdict`` seeds.
 
@@ -54,20 +81,12 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, iter
     wave by wave, and a wave holds only the hosts it has reached. What arrives at a dead end stays there.
     """
     both_ways = f"stack(2, '{ALLOW}', source, target, '{BLOCK}', target, source) AS (verdict, host, next)"
-    edges, sender = materialize(links.selectExpr(both_ways)), ["verdict", "host"]
-    fans = materialize(edges.groupBy(*sender).count())
-    waves = [materialize(seeds.select(*sender, F.lit(1.0).alias("mass")))]
-    for _ in range(iterations):
-        shares = waves[-1].join(fans, sender).select(*sender, (damping * F.col("mass") / F.col("count")).alias("mass"))
-        sent = lookup(edges, shares, sender, "inner").groupBy("verdict", F.col("next").alias("host"))
-        wave, measured = materialize_measured(sent.agg(F.sum("mass").alias("mass")), n=F.count("*"))
-        waves.append(wave)
-        if not measured["n"]:
-            break
+    edges = materialize(links.selectExpr(both_ways))
+    waves = list(_waves(edges, seeds, damping, iterations))
     kinds = {"trust": ALLOW, "distrust": BLOCK}
     sums = (F.expr(f"sum(if(verdict = '{verdict}', mass, 0D)) AS {name}") for name, verdict in kinds.items())
     scores = materialize(reduce(DataFrame.unionByName, waves).groupBy("host").agg(*sums))
-    release(edges, fans, *waves)
+    release(edges, *waves)
     return scores
 
 
