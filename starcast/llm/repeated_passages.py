@@ -40,25 +40,29 @@ def _pieces(text: str, start: int, end: int, ending: re.Pattern, shortest: int =
     return list(pairwise(cuts if cuts[-1] == end else [*cuts, end]))
 
 
-def _unit_spans(text: str, unit: str, sentences: bool) -> Iterator[tuple[int, int]]:
+def _unit_spans(text: str, unit: str, sentences: bool) -> Iterator[tuple[int, tuple[int, int]]]:
+    """The span of each unit, numbered 0, followed by those of its sentences, numbered from 1."""
     for span in _pieces(text, 0, len(text), UNIT_ENDS[unit]):
-        yield span
+        yield 0, span
         if sentences and len(inner := _pieces(text, *span, SENTENCE_END, SHORTEST_SENTENCE)) > 1:
-            yield from inner
+            yield from enumerate(inner, 1)
 
 
 def units_of(texts: pa.Array, unit: str, sentences: bool) -> pa.Array:
     """Each text's units, with a digest that ignores Unicode form, case, spacing and ASCII punctuation."""
     places, pieces = [], []
     for number, text in enumerate(texts.to_pylist()):
-        for start, end in _unit_spans(text, unit, sentences):
-            places += number, start, end
+        for sentence, (start, end) in _unit_spans(text, unit, sentences):
+            places += number, sentence, start, end
             pieces.append(text[start:end])
-    owners, starts, ends = np.array(places, np.int32).reshape(-1, 3).T
+    owners, sentence, starts, ends = np.array(places, np.int32).reshape(-1, 4).T
     words = Words.of(pc.utf8_lower(pc.utf8_normalize(pa.array(pieces, pa.string()), "NFKC")), SPLIT_AT_PUNCTUATION)
     digests = pa.array(map(xxhash.xxh3_128_digest, words.phrases(words.firsts[:-1], words.firsts[1:])), pa.binary())
-    units = {"digest": digests, "start": starts, "end": ends, "words": words.counts().astype(np.int32)}
-    return as_lists(pa.record_batch(units).to_struct_array(), owners, len(texts))
+    counts = words.counts().astype(np.int32)
+    units = pa.record_batch({"digest": digests, "start": starts, "end": ends, "words": counts})
+    # A sentence that has all the words of its unit would pass for a repeat of it.
+    distinct = (sentence == 0) | (counts < counts[np.arange(len(counts)) - sentence])
+    return as_lists(units.filter(distinct).to_struct_array(), owners[distinct], len(texts))
 
 
 def _hashed(ranked: DataFrame, unit: str, sentences: bool) -> DataFrame:

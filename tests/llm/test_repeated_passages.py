@@ -76,6 +76,12 @@ def test_sentences_find_passages_inside_lines_and_leave_short_repeats(spark, as_
         assert texts[0].startswith(texts[1][span["start"] : span["end"]], span["kept_start"])
 
 
+def test_only_sentence_of_a_line_is_no_repeat_of_that_line(spark):
+    rows = [(1, f"{'.' * 25} {prose(1, 40)}"), (2, f"{prose(2, 9)}. {prose(1, 40)}")]
+    found = cut_repeated_passages(table(spark, rows), sentences=True).select("doc_id", "text")
+    assert dict(found.collect()) == {1: rows[0][1], 2: f"{prose(2, 9)}. "}
+
+
 def test_paragraphs_and_priorities(spark):
     rows = [(1, "a b\nc d\n\ne f", 2, "mine"), (2, "x\n \nA b c\nd", 1, "mine"), (3, "a b\n\ne f", None, "mine")]
     docs = table(spark, rows, f"{DOCS}, rank int, removed string")
