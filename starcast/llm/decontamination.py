@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.batches import as_lists, expand_ranges
 from starcast.llm.columns import packed, text_or_empty, unpacked
-from starcast.llm.texts import SPLIT_AT_PUNCTUATION, Words, by_slices, cut_spans, raw_bytes
+from starcast.llm.texts import MIXER, SPLIT_AT_PUNCTUATION, Words, by_slices, cut_spans
 from starcast.operators.skew import lookup
 from starcast.sources.scratch import materialize, materialize_measured
 
@@ -31,36 +31,12 @@ BROADCAST_BYTES = 128 << 20
 BYTES_PER_WINDOW = 52
 FILTER_SLOTS_PER_WINDOW = 16
 
-MIXER = np.uint64(0x9E3779B97F4A7C15)
-
 SCAN_SCHEMA = (
     "n_words bigint, items array<string>,"
     " spans array<struct<first_word: bigint, end_word: bigint, start: bigint, end: bigint>>"
 )
 
 
-def _word_hashes(words: Words) -> np.ndarray:
-    """A hash of each word's length and its first and last eight bytes. Hits are verified, so that is enough."""
-    eight_bytes = np.ndarray(len(words.joined), "<u8", words.joined + bytes(8), strides=1)
-    starts, lengths = words.starts[:-1], np.diff(words.starts) - 1
-    unused_bits = (64 - 8 * np.minimum(lengths, 8)).astype(np.uint64)
-    head = eight_bytes[starts] << unused_bits >> unused_bits
-    tail = eight_bytes[starts + np.maximum(lengths - 8, 0)] << unused_bits
-    mixed = (head * MIXER + tail + lengths.astype(np.uint64)) * MIXER
-    return mixed ^ (mixed >> np.uint64(29))
-
-
-def _window_hashes(words: Words, lengths: list[int]) -> dict[int, np.ndarray]:
-    """For each window length, the hash of the window that begins at every word."""
-    each = _word_hashes(words)
-    rolling, found = np.zeros(len(each) + 1, np.uint64), {}
-    for length in range(1, max(lengths, default=0) + 1):
-        rolling = (rolling[:-1] + each[length - 1 :]) * MIXER
-        if length in lengths:
-            found[length] = rolling
-    return found
-
-
 @dataclass(frozen=True)
 class WindowSet:
     """Benchmark windows sorted by hash, with the items of each. A bit filter turns most probes away at once."""
@@ -78,7 +54,7 @@ class WindowSet:
         table = pairs.group_by("window").aggregate([("item_id", "list")])
         windows, items = (table[name].combine_chunks() for name in ("window", "item_id_list"))
         words = Words.of(windows, SPLIT_AT_PUNCTUATION)
-        each, counts, hashes = _word_hashes(words), words.counts(), np.zeros(len(windows), np.uint64)
+        each, counts, hashes = words.hashes(), words.counts(), np.zeros(len(windows), np.uint64)
         for place in range(counts.max(initial=0)):
             longer = counts > place
             hashes[longer] = (hashes[longer] + each[words.firsts[:-1][longer] + place]) * MIXER
@@ -92,7 +68,7 @@ class WindowSet:
     def occurrences(self, words: Words) -> np.ndarray:
         """Three rows: the first word, the end and the window's number of every verified occurrence, in text order."""
         found = [np.empty((3, 0), np.int64)]
-        for length, hashes in _window_hashes(words, self.lengths).items():
+        for length, hashes in words.window_hashes(self.lengths).items():
             firsts = np.flatnonzero(self.taken_slots[hashes >> self.slot_shift])
             low, high = (np.searchsorted(self.hashes, hashes[firsts], side) for side in ("left", "right"))
             firsts, numbers = np.repeat(firsts, high - low), expand_ranges(low, high - low)
@@ -122,21 +98,8 @@ def _covered_spans(texts: pa.Array, words: Words, firsts: np.ndarray, ends: np.n
     opens = np.ones(len(firsts), bool)
     opens[1:] = (firsts[1:] > reach[:-1]) | (owners[1:] != owners[:-1])
     owners, firsts, ends = owners[opens], firsts[opens], reach[np.roll(opens, -1)]
-
-    data, offsets = raw_bytes(texts)
-    continuations = np.flatnonzero(data & 0xC0 == 0x80)
-
-    def in_code_points(places: np.ndarray) -> np.ndarray:
-        before, within = np.searchsorted(continuations, [offsets[owners], offsets[owners] + places])
-        return places - (within - before)
-
-    last_lengths = words.starts[ends] - words.starts[ends - 1] - 1
-    spans = {
-        "first_word": firsts - words.firsts[owners],
-        "end_word": ends - words.firsts[owners],
-        "start": in_code_points(words.origins[firsts]),
-        "end": in_code_points(words.origins[ends - 1] + last_lengths),
-    }
+    spans = {"first_word": firsts - words.firsts[owners], "end_word": ends - words.firsts[owners]}
+    spans["start"], spans["end"] = words.extents(texts, firsts, ends)
     return as_lists(pa.record_batch(spans).to_struct_array(), owners, len(texts))
 
 

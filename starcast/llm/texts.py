@@ -1,6 +1,6 @@
 """Working on many texts at once inside a task."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +19,7 @@ BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 3 << 20
 
 SPACE = ord(" ")
+MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def limit_batch_bytes(spark: SparkSession) -> None:
@@ -95,6 +96,34 @@ class Words:
         stops = np.maximum(self.starts[ends] - 1, begins)
         return map(self.joined.__getitem__, map(slice, memoryview(begins), memoryview(stops)))
 
+    def extents(self, texts: pa.Array, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Two rows: the code points of its own text at which each non-empty range of words starts and ends."""
+        data, offsets = raw_bytes(texts)
+        continuations, begins = np.flatnonzero(data & 0xC0 == 0x80), offsets[self.text_of(firsts)]
+        last_lengths = self.starts[ends] - self.starts[ends - 1] - 1
+        places = np.stack([self.origins[firsts], self.origins[ends - 1] + last_lengths])
+        return places - (np.searchsorted(continuations, begins + places) - np.searchsorted(continuations, begins))
+
+    def hashes(self) -> np.ndarray:
+        """A quick hash of each word's length and its first and last eight bytes. Equal hashes prove nothing."""
+        eight_bytes = np.ndarray(len(self.joined), "<u8", self.joined + bytes(8), strides=1)
+        starts, lengths = self.starts[:-1], np.diff(self.starts) - 1
+        unused_bits = (64 - 8 * np.minimum(lengths, 8)).astype(np.uint64)
+        head = eight_bytes[starts] << unused_bits >> unused_bits
+        tail = eight_bytes[starts + np.maximum(lengths - 8, 0)] << unused_bits
+        mixed = (head * MIXER + tail + lengths.astype(np.uint64)) * MIXER
+        return mixed ^ (mixed >> np.uint64(29))
+
+    def window_hashes(self, lengths: Collection[int]) -> dict[int, np.ndarray]:
+        """For each length, the :meth:`hashes` combined over the window that begins at every word."""
+        each = self.hashes()
+        rolling, found = np.zeros(len(each) + 1, np.uint64), {}
+        for length in range(1, max(lengths, default=0) + 1):
+            rolling = (rolling[:-1] + each[length - 1 :]) * MIXER
+            if length in lengths:
+                found[length] = rolling
+        return found
+
 
 def cut_spans(text: Column, spans: Column) -> Column:
     """A text without its ``start, end`` spans, which are in code points, ascending and disjoint."""
