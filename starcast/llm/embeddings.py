@@ -9,7 +9,8 @@ are dealt several times into cells, by the signs of further projections, and win
 The number of deals and the collisions required are both derived from the recall wanted.
 
 Collisions are counted on sketches of a few dozen bytes. A vector itself, however long, travels only to the cells in
-which one of its pairs has earned verification.
+which one of its pairs has earned verification. Pairs inside a clump of near copies are known to be linked, and are
+left out of the search.
 """
 
 import math
@@ -21,10 +22,12 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starcast.functions.vectors import as_matrix
+from starcast.llm.clumps import NO_CLUMP, clump_members, links_within, unit_rows, units_by_length
 from starcast.llm.texts import raw_bytes
 from starcast.operators.connectivity import label_components, least_connected
 from starcast.operators.skew import lookup, task_count
 from starcast.sources.scratch import materialize, materialize_measured, release
+from starcast.sources.tables import small_table
 
 MIN_COSINE = 0.95
 RECALL = 0.999
@@ -37,17 +40,13 @@ PROJECTION_STEP = 1 / 32
 
 CELL_ROWS = 512
 TILE_ROWS = 1024
+# Clumps are sought around so many of the cells that fill more than two tiles. All other pairs are searched in tiles.
+CROWDS_TRIED = 256
 
 CELL = ["length", "deal", "cell"]
 TILE = [*CELL, "low", "high"]
 
 
-def _unit(matrix: np.ndarray) -> np.ndarray:
-    # Scaling by a power of two is exact, and keeps the squares of extreme values finite.
-    scaled = np.ldexp(matrix.astype(float), -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
-
-
 def required_collisions(miss: float) -> int:
     """The highest count that a pair right at the threshold fails to reach with a chance of at most ``miss``."""
     p = math.erf(WINDOW_RADIUS / math.sqrt(2))
@@ -106,8 +105,8 @@ class CollisionSearch:
     def candidates(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Some rows of a tile as queries, some as targets, and which of their pairs to verify.
 
-        A pair belongs to the first deal that brings it together, so no link is counted twice. Windows are rounded
-        outwards, so no collision is lost to the sketch.
+        A pair belongs to its clump, or else to the first deal that brings it together, so no link is counted twice.
+        Windows are rounded outwards, so no collision is lost to the sketch.
         """
         deal, low, high = (tile[name][0].as_py() for name in ("deal", "low", "high"))
         queries, targets = (np.flatnonzero(tile["part"].to_numpy() == part) for part in (low, high))
@@ -117,6 +116,9 @@ class CollisionSearch:
         passed = count_collisions(*lines, radius) >= self.collisions
         if low == high:
             passed &= queries[:, None] < targets
+        clumps = tile["clump"].to_numpy()
+        clumped = clumps[queries] != NO_CLUMP
+        passed[clumped] &= clumps[queries[clumped], None] != clumps[targets]
         rows, columns = passed.any(axis=1), passed.any(axis=0)
         queries, targets, passed = queries[rows], targets[columns], passed[rows][:, columns]
         earlier = sketches[:, PROJECTIONS:].reshape(len(tile), deal, self.cell_bytes)
@@ -132,7 +134,7 @@ class CollisionSearch:
     def verify(self, tile: pa.Table) -> pa.Table:
         """``node, n_links, partner`` for each linked vector: its links here, and one vector that they connect it to."""
         queries, targets, passed = self.candidates(tile)
-        units = _unit(as_matrix(tile["vector"], tile["length"][0].as_py()))
+        units = unit_rows(as_matrix(tile["vector"], tile["length"][0].as_py()))
         rows, columns = np.nonzero(passed & (units[queries] @ units[targets].T >= self.min_cosine))
         links = np.stack([queries[rows], targets[columns]])
         nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
@@ -151,46 +153,67 @@ def _digest(vector: str) -> Column:
 def _sketched(distinct: DataFrame, search: CollisionSearch) -> DataFrame:
     @F.arrow_udf("binary")
     def sketch(vectors: pa.Array) -> pa.Array:
-        lengths = vectors.value_lengths().to_numpy()
         sketches = np.empty((len(vectors), PROJECTIONS + search.deals * search.cell_bytes), np.uint8)
-        for length in np.unique(lengths):
-            alike = lengths == length
-            sketches[alike] = search.sketches(_unit(as_matrix(vectors.filter(alike), length)))
+        for rows, units in units_by_length(vectors):
+            sketches[rows] = search.sketches(units)
         return pa.array(map(bytes, sketches), pa.binary())
 
-    return distinct.select("node", F.size("vector").alias("length"), sketch("vector").alias("sketch"))
+    return distinct.select("node", "vector", F.size("vector").alias("length"), sketch("vector").alias("sketch"))
+
+
+def _clumped(distinct: DataFrame, sketched: DataFrame, search: CollisionSearch) -> DataFrame:
+    """The :func:`clump_members` around the most crowded cells of the first deal."""
+    cell, keys = F.substring("sketch", PROJECTIONS + 1, search.cell_bytes), ["length", "cell"]
+    loads = sketched.withColumn("cell", cell).groupBy(*keys).count().where(F.col("count") > 2 * TILE_ROWS)
+    crowded = loads.orderBy(F.desc("count"), *keys).select(*keys).take(CROWDS_TRIED)
+    numbered = [(number, row.length, row.cell.hex().upper()) for number, row in enumerate(crowded)]
+    numbers = small_table(distinct.sparkSession, numbered, "crowd int, length int, cell string")
+    crowds = _sketched(distinct, search).withColumn("cell", F.hex(cell)).join(F.broadcast(numbers), keys)
+    return clump_members(distinct, crowds, [row.length for row in crowded], search.min_cosine)
 
 
 def _in_tiles(sketched: DataFrame, search: CollisionSearch) -> DataFrame:
     """Each sketch in its tiles of every deal, with its earlier cells only.
 
-    A crowded cell is hashed into parts, and every two parts make one tile.
+    A crowded cell is hashed into parts, and every two parts make one tile. The cell's largest clump, its ``core``,
+    has parts of its own, which meet only the others.
     """
     known = PROJECTIONS + F.col("deal") * search.cell_bytes
     dealt = sketched.withColumn("deal", F.explode(F.sequence(F.lit(0), F.lit(search.deals - 1)))).withColumns(
         {"cell": F.substring("sketch", known + 1, search.cell_bytes), "sketch": F.substring("sketch", 1, known)}
     )
-    loads = dealt.groupBy(*CELL).agg(F.ceil(F.count("*") / TILE_ROWS).cast("int").alias("parts"))
+    sizes = dealt.groupBy(*CELL, "clump").count().groupBy(*CELL)
+    largest = F.max(F.when(F.col("clump") != NO_CLUMP, F.struct("count", "clump"))).alias("largest")
+    loads = sizes.agg(F.sum("count").alias("rows"), largest).where(F.col("rows") > TILE_ROWS)
+    crowded = loads.selectExpr(
+        *CELL,
+        "largest.clump AS core",
+        f"int(ceil(largest.count / {TILE_ROWS})) AS core_parts",
+        f"int(ceil((rows - zeroifnull(largest.count)) / {TILE_ROWS})) AS parts",
+    )
+    part = "int(if(clump <=> core, parts + pmod(xxhash64(node), core_parts), pmod(xxhash64(node), parts))) AS part"
     return (
-        lookup(dealt, materialize(loads.where("parts > 1")), CELL)
-        .fillna(1, "parts")
-        .selectExpr("*", "int(pmod(xxhash64(node), parts)) AS part", "explode(sequence(0, parts - 1)) AS other")
+        lookup(dealt, materialize(crowded), CELL)
+        .fillna({"parts": 1, "core_parts": 0})
+        .where("parts > 0")
+        .selectExpr("*", part, "explode(sequence(0, parts + if(clump <=> core, 0, core_parts) - 1)) AS other")
         .selectExpr(*dealt.columns, "part", "least(part, other) AS low", "greatest(part, other) AS high")
     )
 
 
 def _search(distinct: DataFrame, search: CollisionSearch) -> DataFrame:
-    """The verified results of all tiles, as a stored table."""
+    """The verified results of all tiles and the links inside clumps, as a stored table."""
 
     def by_tile(rows: DataFrame) -> GroupedData:
         return rows.repartition(task_count(rows.sparkSession), *TILE).groupBy(*TILE)
 
-    sketched = materialize(_sketched(distinct, search))
-    tiles = _in_tiles(sketched, search)
+    sketched = materialize(_sketched(distinct, search).drop("vector"))
+    members = _clumped(distinct, sketched, search)
+    tiles = _in_tiles(sketched.join(members.drop("copies"), "node", "left").fillna(NO_CLUMP, "clump"), search)
     shortlisted = materialize(by_tile(tiles).applyInArrow(lambda tile: search.shortlist(tile), tiles.schema))
     loaded = by_tile(shortlisted.join(distinct.select("node", "copies", "vector"), "node"))
     schema = "node bigint, n_links bigint, partner bigint"
-    found = materialize(loaded.applyInArrow(lambda tile: search.verify(tile), schema))
+    found = materialize(loaded.applyInArrow(lambda tile: search.verify(tile), schema).union(links_within(members)))
     release(sketched, shortlisted)
     return found
 

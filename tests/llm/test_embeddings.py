@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 
 from starcast.llm import embeddings
+from starcast.llm.clumps import NO_CLUMP
 from starcast.llm.jobs import embedding_duplicates
 from tests.llm.support import least_reachable, stored, table
 
@@ -35,6 +36,25 @@ def test_links_are_counted_once_across_deals_tiles_and_copies(spark, monkeypatch
     assert groups_of(spark, matrix, recall=1 - 1e-7) == plain_groups(matrix)
 
 
+def test_a_clump_of_near_copies_is_counted_exactly_without_pairing_its_members(spark, monkeypatch, as_if_large):
+    monkeypatch.setattr(embeddings, "CELL_ROWS", 50)
+    monkeypatch.setattr(embeddings, "TILE_ROWS", 100)
+    in_tiles, copies_per_deal = embeddings._in_tiles, []
+
+    def counted(sketched, search):
+        tiles = in_tiles(sketched, search)
+        copies_per_deal.append(tiles.count() / sketched.count() / search.deals)
+        return tiles
+
+    monkeypatch.setattr(embeddings, "_in_tiles", counted)
+    rng = np.random.default_rng(5)
+    scattered = units(rng.normal(size=(500, 24)))
+    clump, fringe = (scattered[0] + noise * rng.normal(size=(rows, 24)) for rows, noise in [(2000, 0.015), (40, 0.06)])
+    matrix = np.vstack([scattered, clump, fringe, clump[:30]])
+    assert groups_of(spark, matrix, recall=1 - 1e-7) == plain_groups(matrix)
+    assert copies_per_deal[0] < 2
+
+
 def test_recall_right_at_the_threshold_is_as_calibrated(spark):
     rng = np.random.default_rng(2)
     first, other = units(rng.normal(size=(2000, 64))), rng.normal(size=(2000, 64))
@@ -60,7 +80,8 @@ def test_only_vectors_with_a_promising_pair_are_shortlisted_and_in_one_deal_only
 
     def shortlisted(deal):
         known = [bytes(row[: embeddings.PROJECTIONS + deal * search.cell_bytes]) for row in sketches]
-        place = {name: [value] * 300 for name, value in {"deal": deal, "part": 0, "low": 0, "high": 0}.items()}
+        shared = {"deal": deal, "part": 0, "low": 0, "high": 0, "clump": NO_CLUMP}
+        place = {name: [value] * 300 for name, value in shared.items()}
         return search.shortlist(pa.table({"node": range(300), "sketch": known, **place}))["node"].to_pylist()
 
     assert shortlisted(0) == [*range(10), *range(290, 300)] and shortlisted(1) == []
