@@ -150,10 +150,11 @@ def deduplicate_passages(
     unit: str = "line",
     min_words: int = repeated_passages.MIN_PASSAGE_WORDS,
     sentences: bool = True,
+    windows: bool = True,
 ) -> DataFrame:
     """Cut repeated passages out of all but their earliest place, and return every text with what was removed."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    return repeated_passages.cut_repeated_passages(docs, unit, min_words, sentences=sentences)
+    return repeated_passages.cut_repeated_passages(docs, unit, min_words, sentences=sentences, windows=windows)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Units are normalised and hashed, the digests are grouped over the whole corpus, and the earliest occurrence of each
 stays. Only digests and offsets take part in the grouping. A passage that was pasted into the middle of a line
-leaves no repeated line, so the sentences of each unit can be hashed beside it.
+leaves no repeated line, so finer units can be hashed beside the lines: their sentences, and for passages that begin
+or end inside a sentence, anchored windows of words.
 """
 
 import re
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.functions.batches import as_lists
+from starcast.llm.anchors import anchored_windows
 from starcast.llm.columns import nulls_last, packed, text_or_empty, unpacked
 from starcast.llm.texts import SPLIT_AT_PUNCTUATION, Words, by_slices, cut_spans
 from starcast.operators.skew import SHARD, find_hot_keys, lookup
@@ -48,8 +50,8 @@ def _unit_spans(text: str, unit: str, sentences: bool) -> Iterator[tuple[int, tu
             yield from enumerate(inner, 1)
 
 
-def units_of(texts: pa.Array, unit: str, sentences: bool) -> pa.Array:
-    """Each text's units, with a digest that ignores Unicode form, case, spacing and ASCII punctuation."""
+def _written_units(texts: pa.Array, unit: str, sentences: bool) -> pa.Table:
+    """The units of all texts, with a digest that ignores Unicode form, case, spacing and ASCII punctuation."""
     places, pieces = [], []
     for number, text in enumerate(texts.to_pylist()):
         for sentence, (start, end) in _unit_spans(text, unit, sentences):
@@ -59,16 +61,26 @@ def units_of(texts: pa.Array, unit: str, sentences: bool) -> pa.Array:
     words = Words.of(pc.utf8_lower(pc.utf8_normalize(pa.array(pieces, pa.string()), "NFKC")), SPLIT_AT_PUNCTUATION)
     digests = pa.array(map(xxhash.xxh3_128_digest, words.phrases(words.firsts[:-1], words.firsts[1:])), pa.binary())
     counts = words.counts().astype(np.int32)
-    units = pa.record_batch({"digest": digests, "start": starts, "end": ends, "words": counts})
+    units = pa.table({"text": owners, "digest": digests, "start": starts, "end": ends, "words": counts})
     # A sentence that has all the words of its unit would pass for a repeat of it.
-    distinct = (sentence == 0) | (counts < counts[np.arange(len(counts)) - sentence])
-    return as_lists(units.filter(distinct).to_struct_array(), owners[distinct], len(texts))
+    return units.filter((sentence == 0) | (counts < counts[np.arange(len(counts)) - sentence]))
 
 
-def _hashed(ranked: DataFrame, unit: str, sentences: bool) -> DataFrame:
+def units_of(texts: pa.Array, unit: str, sentences: bool, window_words: int | None) -> pa.Array:
+    """For each text, a list of the ``digest, start, end, words`` of its units."""
+    units = _written_units(texts, unit, sentences)
+    if window_words:
+        windows = anchored_windows(texts, window_words)
+        windows = windows.append_column("words", pa.repeat(window_words, len(windows)))
+        units = pa.concat_tables([units, windows.cast(units.schema)]).sort_by("text")
+    owners, *fields = (column.combine_chunks() for column in units.columns)
+    return as_lists(pa.StructArray.from_arrays(fields, units.column_names[1:]), owners.to_numpy(), len(texts))
+
+
+def _hashed(ranked: DataFrame, unit: str, sentences: bool, window_words: int | None) -> DataFrame:
     @F.arrow_udf(UNITS_SCHEMA)
     def hashed_units(texts: pa.Array) -> pa.Array:
-        return by_slices(lambda part: units_of(part, unit, sentences), texts)
+        return by_slices(lambda part: units_of(part, unit, sentences, window_words), texts)
 
     units = ranked.select("rank", "content", F.inline_outer(hashed_units(text_or_empty("row.text"))))
     return units.dropna(subset="digest")
@@ -78,18 +90,21 @@ def _later_occurrences(units: DataFrame) -> DataFrame:
     """The units that have an earlier occurrence, with the ``first`` place of their digest, in one shuffle of them.
 
     A frequent digest is split into shards. Its earliest place is aggregated beforehand, and sent to each of them.
+    Repeated rows of a document share their places, and a shard passes each place on once.
     """
     place, hot = F.struct("rank", "content", "start"), find_hot_keys(units, ["digest"])
     earliest = units.where(hot.shard_count() > 1).groupBy("digest").agg(F.min(place).alias("first"))
     shards = hot.scatter(units).unionByName(hot.replicate(earliest.select("digest", "first.*")), True)
-    placed = shards.withColumn("first", F.min(place).over(Window.partitionBy("digest", SHARD)))
-    return placed.where(place != F.col("first"))
+    in_order = Window.partitionBy("digest", SHARD).orderBy("rank", "content", "start")
+    first = F.first(place).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    placed = shards.withColumns({"first": first, "before": F.lag(place).over(in_order)})
+    return placed.where(place != F.col("before"))
 
 
 def _removals(later: DataFrame, min_words: int) -> DataFrame:
     """Per document, those of the repeated units that stand in an unbroken run of at least ``min_words`` words.
 
-    A unit that is repeated whole stands for its sentences, and for its twins in rows that repeat the document.
+    A unit stands for all that lie inside it. One that reaches out of an earlier unit is shortened to that part.
     """
     document = ["rank", "content"]
     in_order = Window.partitionBy(*document).orderBy("start", F.desc("end"))
@@ -98,9 +113,11 @@ def _removals(later: DataFrame, min_words: int) -> DataFrame:
         later.select(*document, "start", "end", "words", *kept_at)
         .withColumn("covered", F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
         .where(F.col("end") > F.zeroifnull("covered"))
-        .withColumn("run", F.count_if(~F.equal_null("start", "covered")).over(in_order))
+        .withColumn("run", F.count_if(F.col("start") > F.col("covered")).over(in_order))
         .withColumn("run_words", F.sum("words").over(Window.partitionBy(*document, "run")))
         .where(F.col("run_words") >= min_words)
+        .withColumn("overlap", F.greatest("start", "covered") - F.col("start"))
+        .withColumns({name: F.col(name) + F.col("overlap") for name in ("start", "kept_start")})
         .groupBy(*document)
         .agg(F.sort_array(F.collect_list(F.struct("start", "end", "kept_doc_id", "kept_start"))).alias("removed"))
     )
@@ -112,6 +129,7 @@ def cut_repeated_passages(
     min_words: int = MIN_PASSAGE_WORDS,
     priority: Column | None = None,
     sentences: bool = False,
+    windows: bool = False,
 ) -> DataFrame:
     """All ``doc_id, text`` rows, with every repeated line or paragraph cut out of all but its earliest place.
 
@@ -122,6 +140,9 @@ def cut_repeated_passages(
 
     With ``sentences``, a unit that is not repeated whole loses its repeated sentences by the same rules. That finds
     passages that begin or end inside a line, except for a sentence that they share with the text around them.
+    With ``windows``, repeated :func:`anchored_windows` of ``min_words`` words, but at least 30, are cut as well.
+    Then no repeat of 20 words more than that is missed, and at most 20 words stay at either end of it. Where two
+    cuts overlap, the later one starts, in both of its places, that many code points further on.
 
     Null and empty texts pass unchanged, long texts are read whole, and a text that is all repeats becomes empty.
     Null ids and priorities rank last, and ties are settled by a hash of the text. Rows equal in rank and text are
@@ -134,7 +155,7 @@ def cut_repeated_passages(
     rank = F.struct(*(nulls_last(value).alias(name) for name, value in order.items()))
     ranked = packed(docs, rank=rank, content=F.xxhash64(text_or_empty("text")))
 
-    units = materialize(_hashed(ranked, unit, sentences))
+    units = materialize(_hashed(ranked, unit, sentences, max(min_words, MIN_PASSAGE_WORDS) if windows else None))
     removals = materialize(_removals(_later_occurrences(units), min_words))
     release(units)
 

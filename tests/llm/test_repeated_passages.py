@@ -3,13 +3,15 @@ import unicodedata
 from collections import Counter
 from itertools import groupby
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from starcast.llm.anchors import SPACING, anchored_windows
 from starcast.llm.decontamination import WORD
 from starcast.llm.jobs import deduplicate_passages
 from starcast.llm.repeated_passages import MIN_PASSAGE_WORDS, SHORTEST_SENTENCE, cut_repeated_passages
-from tests.llm.support import DOCS, ODD_TEXTS, prose, records, stored, table
+from tests.llm.support import DOCS, ODD_TEXTS, lower_ascii, prose, records, stored, table
 
 # A made-up passage of three lines, one of them short.
 PASSAGE = f"{prose('a', 28)}\nIn short.\n{prose('b', 25)}\n"
@@ -82,6 +84,36 @@ def test_only_sentence_of_a_line_is_no_repeat_of_that_line(spark):
     assert dict(found.collect()) == {1: rows[0][1], 2: f"{prose(2, 9)}. "}
 
 
+def test_windows_find_every_passage_of_fifty_words_wherever_it_begins(spark, as_if_large):
+    passages = [prose(f"passage {number}", 50 + number // 40 * 35) for number in range(120)]
+    passages += [prose(f"short {number}", MIN_PASSAGE_WORDS - 1) for number in range(20)]
+    around = [(f"😀 {prose(seed, seed % 30)} ", f" {prose(-seed - 1, seed % 7)}") for seed in range(280)]
+    texts = [before + passage + after for passage, (before, after) in zip(passages * 2, around)]
+    rows = list(enumerate([*texts, *ODD_TEXTS]))
+    found = records(cut_repeated_passages(table(spark, rows), sentences=True, windows=True).orderBy("doc_id"))
+    assert [row["doc_id"] for row in found if row["text"] != rows[row["doc_id"]][1]] == list(range(140, 260))
+    for row, text, (before, after) in zip(found[140:260], texts[140:], around[140:]):
+        assert row["text"].startswith(before) and row["text"].endswith(after[1:])
+        assert len(row["text"].split()) <= len((before + after).split()) + 2 * (SPACING - 1)
+        assert row["n_removed_chars"] == len(text) - len(row["text"])
+        for span in row["removed"]:
+            assert span["kept_doc_id"] == row["doc_id"] - 140
+            assert texts[span["kept_doc_id"]].startswith(text[span["start"] : span["end"]], span["kept_start"])
+
+
+def test_windows_are_few_also_where_one_word_is_repeated():
+    windows = anchored_windows(pa.array(["", prose(1, 14_000), "echo " * 14_000, prose(2, 49)]), MIN_PASSAGE_WORDS)
+    counts = Counter(windows["text"].to_pylist())
+    assert counts == {1: pytest.approx(1000, rel=0.1), 2: pytest.approx(14_000 / SPACING, rel=0.01)}
+    assert len(anchored_windows(pa.array([""]), MIN_PASSAGE_WORDS)) == 0
+
+
+def test_a_crowd_of_repeated_rows_gets_one_result(spark, as_if_large):
+    rows = [(1, PASSAGE), *[(None, f"{PASSAGE}the end")] * 300]
+    found = cut_repeated_passages(table(spark, rows), sentences=True, windows=True).where("doc_id IS NULL").collect()
+    assert Counter((row.text, row.n_removed_chars) for row in found) == {("the end", len(PASSAGE)): 300}
+
+
 def test_paragraphs_and_priorities(spark):
     rows = [(1, "a b\nc d\n\ne f", 2, "mine"), (2, "x\n \nA b c\nd", 1, "mine"), (3, "a b\n\ne f", None, "mine")]
     docs = table(spark, rows, f"{DOCS}, rank int, removed string")
@@ -103,5 +135,28 @@ def test_empty_table(spark):
 @pytest.mark.parametrize("sentences", [True, False])
 def test_job_matches_brute_force(spark, data_dir, sentences):
     rows = [(row["doc_id"], row["text"]) for row in stored(data_dir, "documents")]
-    found = dict(deduplicate_passages(spark, data_dir, sentences=sentences).select("doc_id", "text").collect())
+    cut = deduplicate_passages(spark, data_dir, sentences=sentences, windows=False)
+    found = dict(cut.select("doc_id", "text").collect())
     assert found == dict(plain_remainders(rows, MIN_PASSAGE_WORDS, sentences)) != dict(rows)
+
+
+def test_job_misses_no_long_repeat_and_its_windows_cut_only_repeated_words(spark, data_dir):
+    texts = {row["doc_id"]: lower_ascii(row["text"]) for row in stored(data_dir, "documents")}
+    both = (deduplicate_passages(spark, data_dir, windows=windows).orderBy("doc_id") for windows in (True, False))
+    first_places = {}
+
+    def repeats(doc_id, words, length):
+        for first in range(len(words) - length + 1):
+            phrase = tuple(word[0] for word in words[first : first + length])
+            if (earliest := first_places.setdefault(phrase, (doc_id, first))) != (doc_id, first):
+                yield earliest[0], set(range(first, first + length))
+
+    def cut_words(row, words):
+        cut = {place for span in row["removed"] for place in range(span["start"], span["end"])}
+        return {number for number, word in enumerate(words) if word.start() in cut}
+
+    for row, without in zip(*map(records, both)):
+        doc_id, words = row["doc_id"], list(re.finditer(WORD, texts[row["doc_id"]]))
+        cut, repeated = cut_words(row, words), set().union(*(run for _, run in repeats(doc_id, words, 30)))
+        assert cut_words(without, words) <= cut <= cut_words(without, words) | repeated
+        assert all(run & cut for source, run in repeats(doc_id, words, 50) if source != doc_id)
