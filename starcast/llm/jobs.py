@@ -157,8 +157,16 @@ def deduplicate_passages(
     return repeated_passages.cut_repeated_passages(docs, unit, min_words, sentences=sentences, windows=windows)
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page: by the longest URL rule that fits, or else by the links of its host."""
-    rules = small_table(spark, URL_RULES, "host string, path string, verdict string")
-    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url", "html")
-    return judge_urls(pages, rules).drop("url", "html")
+def page_verdicts(pages: DataFrame, links: DataFrame | None = None) -> DataFrame:
+    """Each ``page_id`` with its verdict under the URL rules, given any further ``source, target`` host links."""
+    rules = small_table(pages.sparkSession, URL_RULES, "host string, path string, verdict string")
+    return judge_urls(pages.select("page_id", "url", "html"), rules, links=links).drop("url", "html")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str, links_table: str | None = None) -> DataFrame:
+    """Allow or block every page: by the longest URL rule that fits, or else by the links of its host.
+
+    ``links_table`` is the path of a Parquet table of ``source, target`` hosts that adds to the pages' own links.
+    """
+    links = spark.read.parquet(links_table) if links_table else None
+    return page_verdicts(read_corpus_table(spark, data_dir, "pages"), links)

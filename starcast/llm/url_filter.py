@@ -43,11 +43,16 @@ def host_and_path(url: Column | str) -> dict[str, Column]:
     return {"host": _lower_ascii(host), "path": path}
 
 
-def host_links(pages: DataFrame) -> DataFrame:
-    """The distinct ``source, target`` hosts of the links in ``url, html`` rows, without those a page disowns."""
+def host_links(pages: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """The distinct ``source, target`` hosts of the links in ``url, html`` rows, without those a page disowns.
+
+    ``known`` has more such pairs. Links from a host to itself, and those with a null or empty end, are left out.
+    """
     tags = F.filter(F.regexp_extract_all("html", F.lit(ANCHOR_TAG), 1), lambda tag: ~tag.rlike(UNENDORSED))
     targets = F.transform(tags, lambda tag: _lower_ascii(F.regexp_extract(tag, LINKED_HOST, 1)))
     links = pages.select(host_and_path("url")["host"].alias("source"), F.explode_outer(targets).alias("target"))
+    if known is not None:
+        links = links.union(known.select(*(_lower_ascii(F.col(name)) for name in links.columns)))
     return links.where("source != '' AND target != '' AND source != target").distinct()
 
 
@@ -116,13 +121,15 @@ def judge_urls(
     threshold: float = THRESHOLD,
     damping: float = DAMPING,
     iterations: int = ITERATIONS,
+    links: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``host, path, rule, verdict, trust, distrust`` to every ``url, html`` row.
 
     A ``host, path, verdict`` rule fits its host and all subdomains if the URL's path starts with its own. The
     longest decides, and of two as long, one that blocks. Without a rule, a page follows its host: a seed keeps its
     own verdict, and any other host is blocked if its distrust exceeds its trust by ``threshold``. ``seeds`` has
-    ``host, verdict``; by default they are the hosts most of whose pages the rules decide one way.
+    ``host, verdict``; by default they are the hosts most of whose pages the rules decide one way. ``links`` adds
+    ``source, target`` hosts to the pages' own links, such as the host graph of a whole crawl.
 
     A null URL, or one without ``://``, has an empty host and path and is allowed. Null or empty HTML has no links,
     and long pages are read whole. Repeated rows are each judged, and repeated links and rules count once. Rules and
@@ -133,7 +140,7 @@ def judge_urls(
     ruled = _with_rules(rows, rules)
     seeds = (_seeds_from_rules(ruled) if seeds is None else seeds).dropna(subset=["host", "verdict"])
     seeds = materialize(seeds.groupBy(_lower_ascii(F.col("host")).alias("host")).agg(F.max("verdict").alias("verdict")))
-    scores = propagate(host_links(pages), seeds, damping, iterations)
+    scores = propagate(host_links(pages, links), seeds, damping, iterations)
 
     by_links = F.when(F.col("distrust") - F.col("trust") > threshold, BLOCK).otherwise(ALLOW)
     hosts = scores.join(seeds, "host", "left").withColumn("standing", F.coalesce("verdict", by_links)).drop("verdict")

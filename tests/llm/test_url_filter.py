@@ -77,6 +77,17 @@ def test_given_seeds_replace_those_of_the_rules(spark):
     assert {row.host for row in judged.collect() if row.verdict == "block"} == {"spam", "farm"}
 
 
+def test_job_follows_a_given_host_graph_as_well_as_the_pages(spark, tmp_path):
+    pages = [("http://spam.net/es/", None), page("farm.org", "spam.net"), page("feeder.org"), page("island.org")]
+    numbered = [(number, *row) for number, row in enumerate(pages)]
+    links = [("Feeder.org", "relay.org"), *[("relay.org", "farm.org")] * 2, (None, "spam.net"), ("island.org", "")]
+    table(spark, numbered, f"page_id bigint, {PAGES}").write.parquet(f"{tmp_path}/pages.parquet")
+    table(spark, links, "source string, target string").write.parquet(f"{tmp_path}/links")
+    judged = url_verdicts(spark, str(tmp_path), f"{tmp_path}/links").orderBy("page_id").collect()
+    assert [row.verdict for row in judged] == ["block", "block", "block", "allow"]
+    assert [row.distrust for row in judged] == pytest.approx([1, 0.85, 0.85**3, 0])
+
+
 def test_empty_table(spark):
     assert judge_urls(table(spark, [], PAGES), table(spark, URL_RULES, RULES)).collect() == []
 
