@@ -33,6 +33,9 @@ SHORTEST_SENTENCE = 20
 # Shorter repeats are mostly headings, greetings and other phrases that belong where they stand.
 MIN_PASSAGE_WORDS = 30
 
+# Among ten trillion different units, the chance that any two share a digest of this size is below 0.001.
+DIGEST_BYTES = 12
+
 UNITS_SCHEMA = "array<struct<digest: binary, start: int, end: int, words: int>>"
 
 
@@ -73,8 +76,20 @@ def units_of(texts: pa.Array, unit: str, sentences: bool, window_words: int | No
         windows = anchored_windows(texts, window_words)
         windows = windows.append_column("words", pa.repeat(window_words, len(windows)))
         units = pa.concat_tables([units, windows.cast(units.schema)]).sort_by("text")
-    owners, *fields = (column.combine_chunks() for column in units.columns)
-    return as_lists(pa.StructArray.from_arrays(fields, units.column_names[1:]), owners.to_numpy(), len(texts))
+    owners, digests, *places = (column.combine_chunks() for column in units.columns)
+    entries = pa.StructArray.from_arrays([pc.binary_slice(digests, 0, DIGEST_BYTES), *places], units.column_names[1:])
+    return as_lists(entries, owners.to_numpy(), len(texts))
+
+
+def _ranked(docs: DataFrame, priority: Column | None) -> DataFrame:
+    """Packed rows with their ``rank`` and, to settle ties, a hash of their ``content``.
+
+    Every unit carries both through the shuffle, so the hash is left at zero if there is no tie to settle.
+    """
+    order = {"id": "doc_id"} if priority is None else {"priority": priority, "id": "doc_id"}
+    rows = packed(docs, rank=F.struct(*(nulls_last(value).alias(name) for name, value in order.items())))
+    no_ties = rows.groupBy("rank").count().where("count > 1").isEmpty()
+    return rows.withColumn("content", F.expr("0L") if no_ties else F.xxhash64(text_or_empty("row.text")))
 
 
 def _hashed(ranked: DataFrame, unit: str, sentences: bool, window_words: int | None) -> DataFrame:
@@ -151,10 +166,7 @@ def cut_repeated_passages(
     """
     if unit not in UNIT_ENDS:
         raise ValueError(f"unit must be one of {sorted(UNIT_ENDS)}")
-    order = {"id": "doc_id"} if priority is None else {"priority": priority, "id": "doc_id"}
-    rank = F.struct(*(nulls_last(value).alias(name) for name, value in order.items()))
-    ranked = packed(docs, rank=rank, content=F.xxhash64(text_or_empty("text")))
-
+    ranked = _ranked(docs, priority)
     units = materialize(_hashed(ranked, unit, sentences, max(min_words, MIN_PASSAGE_WORDS) if windows else None))
     removals = materialize(_removals(_later_occurrences(units), min_words))
     release(units)
