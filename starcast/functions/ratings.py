@@ -57,6 +57,11 @@ def seconds_between(earlier: Column | str, later: Column | str) -> Column:
     return (_column(later) - _column(earlier)).cast("interval second").cast("decimal(18, 6)")
 
 
+def epoch_micros(time: Column | str) -> Column:
+    """A time without a zone as the microseconds since 1970, whatever the session's zone."""
+    return (seconds_between(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), time) * 1_000_000).cast("bigint")
+
+
 def clip_to_scale(predicted: Column) -> Column:
     """A prediction limited to the ends of the star scale."""
     lowest, highest = STAR_VALUES[0], STAR_VALUES[-1]

@@ -59,10 +59,14 @@ VALIDATION_DRAW = Draw(fraction=0.1, seed=1)
 TEST_DRAW = Draw(fraction=0.2, seed=2)
 
 
+def with_occurrence(ratings: DataFrame) -> DataFrame:
+    """The four values of usable ratings, and each one's ``occurrence`` within its pair, by time and then value."""
+    return number_within(ratings.select(*RATING_COLUMNS), PAIR, [F.asc_nulls_first("rated_at"), "rating"], "occurrence")
+
+
 def _with_tickets(ratings: DataFrame, draws: Iterable[Draw]) -> DataFrame:
-    order = [F.asc_nulls_first("rated_at"), "rating"]
     tickets = {draw.ticket: F.expr(f"bigint(conv(left({draw.digest}, {TICKET_DIGITS}), 16, 10))") for draw in draws}
-    return number_within(ratings.select(*RATING_COLUMNS), PAIR, order, "occurrence").withColumns(tickets)
+    return with_occurrence(ratings).withColumns(tickets)
 
 
 def identify(ratings: DataFrame, draws: Iterable[Draw]) -> DataFrame:
