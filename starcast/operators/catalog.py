@@ -3,8 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.functions.catalog import genre_list, release_year
+from starcast.functions.catalog import genre_list, release_year, title_words
+from starcast.operators.similar_sets import best_set_matches
 from starcast.operators.skew import lookup
+from starcast.sources.scratch import materialize
+
+MIN_TITLE_SIMILARITY = 0.6
 
 
 def _listed(movies: DataFrame) -> DataFrame:
@@ -18,10 +22,20 @@ def one_row_per_item(movies: DataFrame) -> DataFrame:
     return least.select("item_id", "row.title", "row.genres")
 
 
+def _least_titles(movies: DataFrame) -> DataFrame:
+    return _listed(movies).groupBy("item_id").agg(F.min("title").alias("title"))
+
+
 def with_titles(rows: DataFrame, movies: DataFrame, keys_of: DataFrame | None = None) -> DataFrame:
     """Add ``title``, the item's least non-null title. No row is added or lost."""
-    titles = _listed(movies).groupBy("item_id").agg(F.min("title").alias("title"))
-    return lookup(rows, titles, "item_id", keys_of=keys_of)
+    return lookup(rows, _least_titles(movies), "item_id", keys_of=keys_of)
+
+
+def matching_titles(movies: DataFrame, min_similarity: float = MIN_TITLE_SIMILARITY) -> DataFrame:
+    """``item_id, title, n_matches, match_id, similarity`` of every listed item, by the words of its least title."""
+    titled = materialize(_least_titles(movies).toDF("id", "title").withColumn("members", title_words("title")))
+    found = best_set_matches(titled.select("id", "members"), min_similarity)
+    return titled.select("id", "title").join(found, "id").withColumnRenamed("id", "item_id")
 
 
 def rated_titles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
