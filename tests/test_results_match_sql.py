@@ -17,7 +17,9 @@ JOBS = stated_in_sql()
 # Between them these pass through every salted join, split aggregate and distributed sort.
 SENSITIVE_TO_SKEW = [
     "anti_join_removed",
+    "calibrate_and_score",
     "cross_validate_lambda",
+    "duplicate_titles",
     "explained_recommendations",
     "extended_effects_comparison",
     "join_item_metadata",
@@ -26,7 +28,9 @@ SENSITIVE_TO_SKEW = [
     "merge_rating_feed",
     "neighbour_predictions",
     "nested_split",
+    "point_in_time_effects",
     "rating_quality_audit",
+    "rating_sessions",
     "recommend_top_ten",
     "score_with_saved_model",
     "top_ten_hit_rate",
