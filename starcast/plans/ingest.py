@@ -1,11 +1,15 @@
-"""Loading deliveries of text files and zip archives into typed tables. Bad input is set aside, never fatal."""
+"""Loading deliveries of text files and zip archives into typed tables. Bad input is set aside, never fatal.
+
+Every job also saves ``skipped_files``: those that Spark does not read because their names begin with ``_`` or ``.``.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.functions.parsing import is_movie_line, is_rating_line
-from starcast.operators.skew import spread, task_count
+from starcast.operators.skew import lookup, spread, task_count
 from starcast.sources import archives, text
+from starcast.sources.filesystem import hidden_files
 from starcast.sources.scratch import materialize, output_folder
 from starcast.sources.store import save_tables
 from starcast.sources.tables import read_table
@@ -19,7 +23,11 @@ def ingest_rating_files(spark: SparkSession, rating_dir: str, output_dir: str |
     Returns every line with the values that could be read from it, and ``rejected_text`` if it was set aside.
     """
     lines = text.read_lines(spark, rating_dir)
-    tables = {"ratings": text.accepted_ratings(lines), "rejected_rating_lines": text.rejected_rating_lines(lines)}
+    tables = {
+        "ratings": text.accepted_ratings(lines),
+        "rejected_rating_lines": text.rejected_rating_lines(lines),
+        "skipped_files": hidden_files(spark, rating_dir),
+    }
     saved = save_tables(spark, output_folder(spark, output_dir, "rating-files"), tables)
     rejected = text.parse_rating_lines(saved["rejected_rating_lines"])
     return saved["ratings"].unionByName(rejected, allowMissingColumns=True)
@@ -28,12 +36,14 @@ def ingest_rating_files(spark: SparkSession, rating_dir: str, output_dir: str |
 def ingest_movie_files(spark: SparkSession, movie_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse a folder of movie files into the table ``movies``, one row per line, leaving titles untouched."""
     movies = text.parse_movie_lines(text.read_lines(spark, movie_dir)).select("item_id", "title", "genres")
-    return save_tables(spark, output_folder(spark, output_dir, "movie-files"), {"movies": movies})["movies"]
+    tables = {"movies": movies, "skipped_files": hidden_files(spark, movie_dir)}
+    return save_tables(spark, output_folder(spark, output_dir, "movie-files"), tables)["movies"]
 
 
 def _accounts(lines: DataFrame, names: DataFrame, ratings_member: str, movies_member: str) -> DataFrame:
     def count(member: str, condition: Column) -> Column:
-        return F.sum(F.when(F.col("member") == member, F.when(condition, 1).otherwise(0)))
+        counted = F.sum(F.when(F.col("member") == member, F.when(condition, 1).otherwise(0)))
+        return F.when(~F.bool_or("damaged"), counted)
 
     return (
         lines.select("file_name", "damaged", "member", "usable")
@@ -49,26 +59,28 @@ def _accounts(lines: DataFrame, names: DataFrame, ratings_member: str, movies_me
     )
 
 
-def archive_tables(files: DataFrame, member_folder: str) -> dict[str, DataFrame]:
+def archive_tables(folder: archives.ArchiveFolder, member_folder: str) -> dict[str, DataFrame]:
     """The typed tables, the rejects and an account of each archive. Each line is unpacked and judged once."""
     members, line = archives.member_names(member_folder), F.col("line_text")
     # Many tiny archives share a task, and the text of a huge one is spread over all tasks before it is parsed.
-    unpacked = archives.unpack(files.coalesce(task_count(files.sparkSession)), "file_name", members)
+    unpacked = folder.unpack(members, task_count(folder.files.sparkSession))
     usable = F.when(F.col("member") == members[0], is_rating_line(line)).otherwise(is_movie_line(line))
     lines = archives.member_lines(spread(unpacked, "file_name", "first_line_no"), "file_name")
     lines = materialize(lines.withColumn("usable", F.when(line.isNotNull(), usable)))
-    accounts = materialize(_accounts(lines, archives.archive_names(files), *members))
+    accounts = materialize(_accounts(lines, folder.names(), *members))
+    damaged = materialize(accounts.where("damaged").select("file_name"))
 
     def judged(member: str, verdict: bool) -> DataFrame:
         chosen = lines.where((F.col("member") == member) & (F.col("usable") == verdict))
-        return chosen.select("file_name", "line_no", "line_text")
+        return lookup(chosen.select("file_name", "line_no", "line_text"), damaged, "file_name", "left_anti", lines)
 
     return {
         "ratings": text.typed_ratings(judged(members[0], True)),
         "movies": text.parse_movie_lines(judged(members[1], True)).drop("line_text"),
         "rejected_rating_lines": judged(members[0], False),
         "rejected_movie_lines": judged(members[1], False),
-        "damaged_archives": accounts.where("damaged").select("file_name"),
+        "damaged_archives": damaged,
+        "skipped_files": folder.skipped(),
         "archives": accounts,
     }
 
@@ -81,7 +93,7 @@ def ingest_archives(
     Returns for each file whether it is damaged, and how many lines and usable rows each member holds. The counts
     are null for a damaged archive and for a missing member.
     """
-    tables = archive_tables(archives.read_archives(spark, archive_dir), member_folder)
+    tables = archive_tables(archives.ArchiveFolder.open(spark, archive_dir), member_folder)
     return save_tables(spark, output_folder(spark, output_dir, "archives"), tables)["archives"]
 
 

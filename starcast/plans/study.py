@@ -17,8 +17,8 @@ from starcast.operators.study import METHODS, chosen_penalty, compare_models, er
 from starcast.operators.sweeps import PENALTIES, penalty_grid
 from starcast.plans.ingest import archive_tables
 from starcast.sources import text
-from starcast.sources.archives import MEMBER_FOLDER, read_archives
-from starcast.sources.filesystem import input_files
+from starcast.sources.archives import MEMBER_FOLDER, ArchiveFolder
+from starcast.sources.filesystem import hidden_files
 from starcast.sources.scratch import materialize, output_folder
 from starcast.sources.store import MissingTableError, SavedTables, load_tables, save_tables
 from starcast.sources.tables import read_history, read_table, small_table
@@ -101,6 +101,7 @@ def prepare_datasets(spark: SparkSession, rating_dir: str, movie_dir: str, outpu
         **_titled_split_tables(ratings, text.accepted_movies(movie_lines)),
         "rejected_rating_lines": text.rejected_rating_lines(rating_lines),
         "rejected_movie_lines": text.rejected_movie_lines(movie_lines),
+        "skipped_files": hidden_files(spark, rating_dir, movie_dir),
     }
     return save_tables(spark, output_folder(spark, output_dir, "datasets"), tables, BY_SPLIT)["splits"]
 
@@ -113,17 +114,17 @@ def full_analysis_run(
     Run again on the same output folder, it continues after the last finished stage. If the names, sizes or
     dates of the archives have changed, it starts over.
     """
-    files = read_archives(spark, archive_dir)
-    listing = files.agg(F.bit_xor(F.xxhash64("file_name", "length", "modified_at"))).first()[0]
+    archives = ArchiveFolder.open(spark, archive_dir)
+    listing = archives.files.agg(F.bit_xor(F.xxhash64("file_name", "length", "modified_at"))).first()[0]
     stages = {
-        "ingest": lambda saved: archive_tables(files, member_folder),
+        "ingest": lambda saved: archive_tables(archives, member_folder),
         "split": lambda saved: _titled_split_tables(saved["ratings"], saved["movies"]),
         "tune": _curve_tables,
         "fit": _model_tables,
         "describe": _exhibit_tables,
     }
     saved = load_tables(spark, output_folder(spark, output_dir, "study"))
-    input_id = f"'{member_folder}' in {input_files(files).count()} files with digest {listing}"
+    input_id = f"'{member_folder}' in {archives.names().count()} files with digest {listing}"
     return _run_stages(saved, stages, input_id)["scores"]
 
 

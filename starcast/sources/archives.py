@@ -1,7 +1,8 @@
 """Text members of zip archives.
 
 A compressed member can only be read from its start, so the unit of parallel work is the archive. Members are
-streamed in chunks of bounded size and never held whole.
+streamed in chunks of bounded size and never held whole. Every byte is fetched by Spark's own readers, with the file
+systems and credentials of the session.
 """
 
 import io
@@ -10,26 +11,24 @@ import posixpath
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from typing import BinaryIO
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starcast.sources.filesystem import input_files, report_hidden_files
+from starcast.sources.filesystem import hidden_files, input_files
+from starcast.sources.large_files import TAIL_BYTES, StreamedFile, read_pieces, streamed_files
 from starcast.sources.text import source_file_name
 
 MEMBER_FOLDER = "export"
 
-# Spark hands small archives to their task as bytes. The task opens any other itself, as a seekable stream.
+# Spark hands an archive of up to this size to a task in one piece. A larger one is streamed there in many.
 LARGEST_READ_WHOLE = 64 << 20
-# The file systems that Hadoop and Arrow name differently.
-ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 CHUNK_BYTES = 1 << 20
 CHUNK_SCHEMA = "damaged boolean, member string, first_line_no bigint, lines array<string>"
@@ -53,81 +52,103 @@ def member_names(member_folder: str = MEMBER_FOLDER) -> tuple[str, str]:
     return posixpath.join(member_folder, "ratings.dat"), posixpath.join(member_folder, "movies.dat")
 
 
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name, location, length, modified_at`` of a folder's non-empty files, and small ones' ``zip_bytes``."""
-    report_hidden_files(spark, folder)
-    files = spark.read.format("binaryFile").load(folder)
-    files = files.select(source_file_name(), "path", "length", "modificationTime", "content")
-    files = files.toDF("file_name", "location", "length", "modified_at", "zip_bytes")
-    is_small = F.col("length") <= LARGEST_READ_WHOLE
-    return files.where(is_small).unionByName(files.where(~is_small).drop("zip_bytes"), allowMissingColumns=True)
-
-
-def archive_names(archives: DataFrame) -> DataFrame:
-    """``file_name`` of every file behind :func:`read_archives`, also of the empty ones that Spark gives no row."""
-    return input_files(archives).select(source_file_name(F.substring_index("location", "/", -1)))
-
-
-def _open_stream(content: bytes | None, location: str | None) -> BinaryIO:
-    """An archive's bytes if Spark has read them, and otherwise its file."""
-    if content is not None or location is None:
-        return io.BytesIO(content or b"")
-    scheme, _, rest = location.partition(":")
-    system, path = fs.FileSystem.from_uri(f"{ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
-    return system.open_input_file(path)
+def _chunks(source: BinaryIO, members: Sequence[str]) -> Iterator[dict]:
+    """An archive's chunks from one pass over it. If it turns out to be damaged, the last chunk says so."""
+    try:
+        archive = zipfile.ZipFile(source)
+        if isinstance(source, StreamedFile) and source.head_was_read:
+            raise MemoryError(f"an archive's list of members takes more than {TAIL_BYTES} bytes")
+        yield {"damaged": False, "lines": []}
+        present = map(archive.getinfo, set(members) & set(archive.namelist()))
+        for member in sorted(present, key=lambda entry: entry.header_offset):
+            found, line_no = {"damaged": False, "member": member.filename}, 1
+            yield {**found, "first_line_no": line_no, "lines": []}
+            with io.TextIOWrapper(archive.open(member), encoding="utf-8", errors="replace") as text:
+                while lines := [line.removesuffix("\n") for line in text.readlines(CHUNK_BYTES)]:
+                    yield {**found, "first_line_no": line_no, "lines": lines}
+                    line_no += len(lines)
+    except DAMAGE_ERRORS:
+        yield {"damaged": True, "lines": []}
 
 
-def _open_verified(source: BinaryIO, members: Sequence[str]) -> zipfile.ZipFile | None:
-    """Open an archive if each wanted member that it has unpacks and passes its checksum."""
+def _is_sound(content: bytes, members: Sequence[str]) -> bool:
+    """Whether each wanted member that an archive has unpacks and passes its checksum."""
     try:
-        archive = zipfile.ZipFile(source)
+        archive = zipfile.ZipFile(io.BytesIO(content))
         for member in set(members) & set(archive.namelist()):
             with archive.open(member) as stream:
                 while stream.read(CHUNK_BYTES):
                     pass
     except DAMAGE_ERRORS:
-        return None
-    return archive
+        return False
+    return True
 
 
-def _chunks(source: BinaryIO, members: Sequence[str]) -> Iterator[dict]:
-    archive = _open_verified(source, members)
-    yield {"damaged": archive is None, "lines": []}
-    if archive is None:
-        return
-    for member in sorted(set(members) & set(archive.namelist())):
-        yield {"damaged": False, "member": member, "first_line_no": 1, "lines": []}
-        with io.TextIOWrapper(archive.open(member), encoding="utf-8", errors="replace") as text:
-            line_no = 1
-            while lines := [line.removesuffix("\n") for line in text.readlines(CHUNK_BYTES)]:
-                yield {"damaged": False, "member": member, "first_line_no": line_no, "lines": lines}
-                line_no += len(lines)
+def _unpack_each(rows: DataFrame, key: str, sources: Callable, members: Sequence[str]) -> DataFrame:
+    """The chunks of the archives that ``sources`` finds in a task's batches, as pairs of a key and an open file."""
+    schema = StructType([rows.schema[key], *StructType.fromDDL(CHUNK_SCHEMA)])
+    layout = to_arrow_schema(schema)
+
+    def unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunks, size = [], 0
+        for name, source in sources(batches):
+            for chunk in _chunks(source, members):
+                chunks.append({key: name, **chunk})
+                size += 1 + len(chunk["lines"]) + sum(map(len, chunk["lines"]))
+                if size >= CHUNK_BYTES:
+                    yield pa.RecordBatch.from_pylist(chunks, layout)
+                    chunks, size = [], 0
+        yield pa.RecordBatch.from_pylist(chunks, layout)
+
+    return rows.mapInArrow(unpack_batches, schema)
 
 
 def unpack(archives: DataFrame, key: str, members: Sequence[str]) -> DataFrame:
-    """Unpack ``zip_bytes``, or the file at ``location``, into rows of ``key, damaged, member, first_line_no, lines``.
+    """Unpack each row's ``zip_bytes`` into rows of ``key, damaged, member, first_line_no, lines``.
 
     Every archive, and every wanted member of a sound archive, has at least one row, so that damaged, missing
     and empty can be told apart. A damaged archive yields no lines at all. Lines end at LF, CRLF or CR.
     """
-    schema = StructType([archives.schema[key], *StructType.fromDDL(CHUNK_SCHEMA)])
-    layout = to_arrow_schema(schema)
 
-    def unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sources(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[object, BinaryIO]]:
         for batch in batches:
-            rows, size = [], 0
-            for name, content, location in zip(*batch.columns):
-                with _open_stream(content.as_py(), location.as_py()) as source:
-                    for chunk in _chunks(source, members):
-                        rows.append({key: name.as_py(), **chunk})
-                        size += len(chunk["lines"]) + sum(map(len, chunk["lines"]))
-                        if size >= CHUNK_BYTES:
-                            yield pa.RecordBatch.from_pylist(rows, layout)
-                            rows, size = [], 0
-            yield pa.RecordBatch.from_pylist(rows, layout)
-
-    location = F.col("location") if "location" in archives.columns else F.expr("string(NULL) AS location")
-    return archives.select(key, "zip_bytes", location).mapInArrow(unpack_batches, schema)
+            for name, stored in zip(*batch.columns):
+                content = stored.as_py() or b""
+                yield name.as_py(), io.BytesIO(content if _is_sound(content, members) else b"")
+
+    return _unpack_each(archives.select(key, "zip_bytes"), key, sources, members)
+
+
+@dataclass(frozen=True)
+class ArchiveFolder:
+    """A folder of archives. ``files`` has ``file_name, length, modified_at, zip_bytes`` of the non-empty ones."""
+
+    folder: str
+    files: DataFrame
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> "ArchiveFolder":
+        """List a folder. No archive is read yet."""
+        files = spark.read.format("binaryFile").load(folder)
+        files = files.select(source_file_name(), "length", "modificationTime", "content")
+        return cls(folder, files.toDF("file_name", "length", "modified_at", "zip_bytes"))
+
+    def names(self) -> DataFrame:
+        """``file_name`` of every archive, also of the empty ones that Spark gives no row."""
+        return input_files(self.files).select(source_file_name(F.substring_index("location", "/", -1)))
+
+    def skipped(self) -> DataFrame:
+        """The folder's :func:`hidden_files`."""
+        return hidden_files(self.files.sparkSession, self.folder)
+
+    def unpack(self, members: Sequence[str], tasks: int) -> DataFrame:
+        """The rows of :func:`unpack` by ``file_name``, with all small archives sharing so many tasks.
+
+        A large archive passes by only once, so it may have yielded lines before the row that says it is damaged.
+        """
+        small = self.files.where(F.col("length") <= LARGEST_READ_WHOLE).coalesce(tasks)
+        large = read_pieces(self.files.sparkSession, self.folder, LARGEST_READ_WHOLE)
+        return unpack(small, "file_name", members).union(_unpack_each(large, "file_name", streamed_files, members))
 
 
 def member_lines(chunks: DataFrame, key: str) -> DataFrame:

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starcast.sources.tables import small_table
+
 log = logging.getLogger(__name__)
 
 
@@ -34,13 +36,16 @@ def input_files(rows: DataFrame) -> DataFrame:
     return DataFrame(table.toDF(), spark).toDF("location")
 
 
-def report_hidden_files(spark: SparkSession, folder: str) -> None:
-    """Warn of files with content that Spark skips because their names begin with an underscore or a dot."""
-    system, pattern = locate(spark, f"{folder}/[_.]*")
-    matches = system.globStatus(pattern) or ()
-    hidden = [found.getPath().getName() for found in matches if found.isFile() and found.getLen()]
-    if hidden:
-        log.warning("%s holds files that are not read unless they are renamed: %s", folder, ", ".join(sorted(hidden)))
+def hidden_files(spark: SparkSession, *folders: str) -> DataFrame:
+    """``folder, file_name, length`` of the files with content that Spark skips for a leading underscore or dot."""
+    rows = []
+    for folder in dict.fromkeys(folders):
+        system, pattern = locate(spark, f"{folder}/[_.]*")
+        files = (found for found in system.globStatus(pattern) or () if found.isFile() and found.getLen())
+        if hidden := dict(sorted((found.getPath().getName(), found.getLen()) for found in files)):
+            log.warning("%s holds files that are not read unless they are renamed: %s", folder, ", ".join(hidden))
+            rows += [(folder, *entry) for entry in hidden.items()]
+    return small_table(spark, rows, "folder string, file_name string, length bigint")
 
 
 def read_text(spark: SparkSession, location: str) -> str:

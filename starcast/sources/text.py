@@ -14,7 +14,6 @@ from starcast.functions.parsing import (
     split_fixed,
 )
 from starcast.functions.ratings import RATING_COLUMNS
-from starcast.sources.filesystem import report_hidden_files
 from starcast.sources.tables import stream_reader
 
 LINE_SCHEMA = "line_text string"
@@ -27,14 +26,12 @@ def source_file_name(encoded: Column | str = "_metadata.file_name") -> Column:
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name, line_text`` for every line of every file in a folder. Large files are read in parallel."""
-    report_hidden_files(spark, folder)
+    """``file_name, line_text`` for every line of a folder's files, except hidden ones. Large files are split."""
     return spark.read.schema(LINE_SCHEMA).text(folder).select(source_file_name(), "line_text")
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Like :func:`read_lines`, taking up files as they land."""
-    report_hidden_files(spark, folder)
     return stream_reader(spark, LINE_SCHEMA, files_per_batch).text(folder).select(source_file_name(), "line_text")
 
 

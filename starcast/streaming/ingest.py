@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.sources import text
+from starcast.sources.filesystem import hidden_files
 from starcast.sources.scratch import output_folder
 from starcast.streaming.batches import Changes, run_batches
 
@@ -21,6 +22,7 @@ def stream_ingest_rating_files(
     def load(lines: DataFrame, changes: Changes) -> None:
         changes.append("ratings", text.accepted_ratings(lines))
         changes.append("rejected_rating_lines", text.rejected_rating_lines(lines))
+        changes.overwrite("skipped_files", hidden_files(spark, rating_dir), ["file_name"])
 
     folder = output_folder(spark, output_dir, "rating-files")
     saved = run_batches("rating files", text.stream_lines(spark, rating_dir, files_per_batch), folder, load)

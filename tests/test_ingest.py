@@ -8,9 +8,10 @@ import pytest
 
 from starcast.plans.ingest import ingest_archives, ingest_movie_files, ingest_rating_files, scan_archive_member
 from starcast.plans.shared_sql import PARSED_MOVIES, PARSED_RATINGS
-from starcast.sources import archives, text
+from starcast.sources import archives, large_files, text
 from starcast.sources.store import load_tables
 from starcast.sources.tables import read_table
+from starcast.streaming.ingest import stream_ingest_rating_files
 from tests.samples import MOVIES_MEMBER, RATINGS_MEMBER, zipped
 from tests.support import assert_same_rows, rows_of, run_sql, session_settings, write_tables
 
@@ -115,10 +116,39 @@ def test_members_are_read_as_numbered_lines(spark, tmp_path, monkeypatch):
     assert rows_of(elsewhere) == [(2, "export/old/movies.dat", 1, "9::Old::Drama")]
 
 
-def test_files_that_spark_hides_are_reported(spark, tmp_path, caplog):
-    for name, content in {"a.dat": "1\n", "_b.dat": "2\n", ".c": "3\n", "_SUCCESS": ""}.items():
-        (tmp_path / name).write_text(content)
-    assert text.read_lines(spark, str(tmp_path)).count() == 1 and caplog.messages[-1].endswith(": .c, _b.dat")
+@pytest.mark.parametrize("job", [ingest_rating_files, ingest_movie_files, ingest_archives, stream_ingest_rating_files])
+def test_files_that_spark_hides_are_reported_and_listed(spark, tmp_path, caplog, job):
+    (folder := tmp_path / "in").mkdir()
+    for name, content in {"a.dat": "1\n", "_b.dat": "22\n", ".c": "3\n", "_SUCCESS": ""}.items():
+        (folder / name).write_text(content)
+    assert job(spark, str(folder), str(tmp_path / "out")).count() == 1 and caplog.messages[-1].endswith(": .c, _b.dat")
+    skipped = load_tables(spark, str(tmp_path / "out"))["skipped_files"]
+    assert rows_of(skipped) == [(str(folder), ".c", 2), (str(folder), "_b.dat", 3)]
+
+
+def test_archives_of_many_splits_give_the_same_rows_on_a_path_that_only_spark_can_open(spark, tmp_path, monkeypatch):
+    chance = random.Random(3)
+    ratings = "".join(f"{chance.getrandbits(40)}::{number}::4::0\r\n" for number in range(20_000))
+    members = {"other": chance.randbytes(50_000), RATINGS_MEMBER: ratings, MOVIES_MEMBER: "2::Ü::Drama\n" * 900}
+    deflated, stored = zipped(members), zipped(members, zipfile.ZIP_STORED)
+    with_comment = deflated[:-2] + b"\x02\x00\n\n"
+    files = {"deflated": deflated, "stored": stored, "ends in a line end": with_comment}
+    files |= {"late": stored.replace(b"Drama", b"Drame", 1), "cut": stored[:-9]}
+    (tmp_path / "in").mkdir()
+    for name, content in files.items():
+        (tmp_path / "in" / name).write_bytes(content)
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.exports.link./mount", tmp_path.as_uri())
+
+    ingest_archives(spark, "viewfs://exports/mount/in", str(tmp_path / "whole"))
+    monkeypatch.setattr(archives, "LARGEST_READ_WHOLE", 1000)
+    monkeypatch.setattr(large_files, "PIECE_BYTES", 3000)
+    monkeypatch.setattr(large_files, "TAIL_BYTES", 70_000)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "64k", "spark.sql.files.openCostInBytes": "1"}):
+        ingest_archives(spark, "viewfs://exports/mount/in", str(tmp_path / "streamed"))
+    whole, streamed = (load_tables(spark, str(tmp_path / name)) for name in ("whole", "streamed"))
+    assert rows_of(streamed["damaged_archives"]) == [("cut",), ("late",)] and streamed["ratings"].count() == 60_000
+    for name in whole.entries:
+        assert_same_rows(streamed[name], whole[name])
 
 
 @pytest.mark.parametrize("largest_read_whole", [1 << 20, 0], ids=["as bytes", "as streams"])
