@@ -70,7 +70,7 @@ def test_indexed_search_keeps_its_recall_with_a_crowd_of_copies(spark, monkeypat
     vectors = np.random.default_rng(1).normal(size=(1500, 12))
     vectors[::3] = vectors[0]
     rows = sparse_rows(spark, enumerate(vectors.tolist()))
-    check_nearest(frame(nearest.nearest_by_cosine(rows)), vectors, recall=0.85)
+    check_nearest(frame(nearest.nearest_by_cosine(rows)), vectors, recall=0.9)
 
 
 @pytest.mark.parametrize("job", [tastes.taste_pca, tastes.user_taste_clusters, tastes.approx_similar_users])

@@ -1,11 +1,13 @@
 """Small made-up cases whose results are worked out by hand, independently of both the Spark plans and their SQL."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from math import log2, sqrt
 
 import pytest
 
-from starcast.plans import evaluation, recommendations, tuning
+from starcast.operators.effects import EffectModel
+from starcast.plans import evaluation, recommendations, study, tuning
+from starcast.sources.store import load_tables
 from tests.support import check_together, write_tables
 
 
@@ -103,3 +105,30 @@ class TestWorkedExamples:
     @pytest.mark.parametrize("name", CASES)
     def test_result(self, results, name):
         assert list(map(tuple, results[name].result())) == [pytest.approx(row) for row in CASES[name][2]]
+
+
+def test_recency_weights_and_the_model_that_is_saved(spark, tmp_path):
+    # One star 16 years ago and five today. With the old one at weight w, the mean is (w + 5) / (w + 1), the new
+    # movie's effect a quarter of what that leaves, and its user's a quarter of the rest. The error is 9/16 of it.
+    today = datetime(2024, 1, 1)
+    ratings = [(1, 1, 1.0, today - timedelta(days=16 * 365.25)), (2, 2, 5.0, today), (3, 3, 9.0, None)]
+    feed = [(1, 2, 2, 4.55, today, today), (2, 3, 2, 1.0, today, today)]
+    folder = write_tables(tmp_path / "data", ratings=ratings, rating_feed=feed)
+    weights = {0: 1, 1: 2**-16, 2: 2**-8, 4: 1 / 16, 8: 1 / 4, 16: 1 / 2}
+    expected = [(years, 1, abs(2.25 * w / (w + 1) - 0.45), years == 8) for years, w in weights.items()]
+    found = sorted(tuning.recency_weighted_effects(spark, folder, str(tmp_path / "model")).collect())
+    assert list(map(tuple, found)) == [pytest.approx(row, abs=1e-9) for row in expected]
+    saved = EffectModel.load(load_tables(spark, str(tmp_path / "model"))).parameters().collect()
+    values = {("mean", 0): 4.2, ("item", 1): -16 / 65, ("item", 2): 0.2, ("user", 1): -192 / 845, ("user", 2): 0.15}
+    assert {row[:2]: row.value for row in saved} == pytest.approx(values)
+
+
+def test_configured_study_takes_exact_quotas_and_the_least_of_equal_penalties(spark, tmp_path):
+    # Of 200 equal ratings, 7% are 14, and 15% of the other 186 are 28. Every penalty predicts them exactly.
+    found = study.configured_study_run(spark, write_tables(tmp_path, ratings=[(1, 1, 4.0, None)] * 200))
+    assert sorted(map(tuple, found.select("section", "position", "lam", "value", "n").collect())) == [
+        ("active_users", 1, None, 4.0, 1),
+        *(("curve", step, step / 2, 0.0, 28) for step in range(1, 31)),
+        *(("final", position, 0.5, 0.0, 14) for position in (1, 2)),
+        *(("splits", position, None, None, n) for position, n in enumerate([158, 28, 0, 14], 1)),
+    ]
