@@ -4,6 +4,8 @@ The rule for all operators: a result column replaces an input column of the same
 never confused with the input's.
 """
 
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,11 @@ def text_or_empty(text: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
+def lower_ascii(text: Column | str) -> Column:
+    """A text with A to Z lower-cased and all other characters as they are."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def nulls_last(value: Column | str) -> Column:
     """A never-null key that sorts like ``value``, but with nulls at the end. It holds the original as ``value``."""
     value = F.col(value) if isinstance(value, str) else value

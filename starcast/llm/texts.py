@@ -86,6 +86,12 @@ class Words:
         """How many words each text has."""
         return np.diff(self.firsts)
 
+    def as_array(self) -> pa.Array:
+        """All the words, one after the other."""
+        bounds = (self.starts - np.arange(len(self.starts))).astype(np.int32)
+        letters = pa.py_buffer(self.joined.translate(None, b" "))
+        return pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), letters)
+
     def text_of(self, words: np.ndarray) -> np.ndarray:
         """The number of the text that each of some words is in."""
         return np.searchsorted(self.firsts, words, "right") - 1
@@ -125,6 +131,11 @@ class Words:
         return found
 
 
+def normal_words(texts: pa.Array) -> Words:
+    """The words of non-null texts when Unicode form, case, spacing and ASCII punctuation are ignored."""
+    return Words.of(pc.utf8_lower(pc.utf8_normalize(texts, "NFKC")), SPLIT_AT_PUNCTUATION)
+
+
 def cut_spans(text: Column, spans: Column) -> Column:
     """A text without its ``start, end`` spans, which are in code points, ascending and disjoint."""
 

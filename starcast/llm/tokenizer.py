@@ -43,6 +43,13 @@ def read_tokenizer(path: str | None = None) -> str:
     return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_text("utf-8")
 
 
+def with_end_id(ids: pa.ListArray, end_id: int) -> pa.ListArray:
+    """The lists that :meth:`Encoder.encode` returns, each with one more id at its end."""
+    bounds = ids.offsets.to_numpy()
+    ended = np.insert(ids.values.to_numpy(), bounds[1:], end_id)
+    return pa.ListArray.from_arrays(bounds + np.arange(len(bounds)), ended)
+
+
 def _is_plain_byte_bpe(definition: dict) -> bool:
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     return (
