@@ -6,6 +6,7 @@ whether the template goes back to change what it wrote before, as those do that
 
 import re
 from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
 from os.path import commonprefix
 from typing import NamedTuple
 
@@ -17,8 +18,11 @@ from pyspark.sql.types import StructType
 
 from starcast.llm.columns import nulls_last, text_or_empty
 from starcast.operators.ordering import number_within
+from starcast.operators.timeline import totals_as_of
 
+# A part of a conversation has room for so many turns, and a turn counts once for every so many bytes it begins.
 PART_TURNS = 128
+TURN_BYTES = 8 << 10
 
 # Rendered in place of a turn's text, to see where the template puts that text. Digits survive any escaping.
 PROBE = "7305918264"
@@ -39,6 +43,16 @@ class Turn(NamedTuple):
 Template = Callable[[Sequence[Turn]], str]
 
 
+@dataclass(frozen=True)
+class TurnByTurn:
+    """A template that renders each turn without seeing any other, so that parts of a conversation add up to it."""
+
+    render: Callable[[Turn], str]
+
+    def __call__(self, turns: Sequence[Turn]) -> str:
+        return "".join(map(self.render, turns))
+
+
 def escape(text: str) -> str:
     """Break up the control strings ``###`` and ``</turn>`` with backslashes, and double those already there."""
     return text.replace("\\", r"\\").replace("##", r"\#\#").replace("</turn>", r"<\/turn>")
@@ -53,10 +67,11 @@ def _swap_initial(role: str) -> str:
     return role[0].swapcase() + role[1:] if role and role[0].isascii() else role
 
 
-def marked_turns(turns: Sequence[Turn]) -> str:
+@TurnByTurn
+def marked_turns(turn: Turn) -> str:
     """The default template: ``### Role: text</turn>`` on a line for each turn. No text can pose as a marker."""
-    headings = (escape(_swap_initial(turn.role)).replace(":", r"\:") for turn in turns)
-    return "".join(f"{TURN_START}{heading}: {escape(turn.text)}{TURN_END}" for heading, turn in zip(headings, turns))
+    heading = escape(_swap_initial(turn.role)).replace(":", r"\:")
+    return f"{TURN_START}{heading}: {escape(turn.text)}{TURN_END}"
 
 
 def parse_marked_turns(formatted: str) -> list[Turn]:
@@ -86,6 +101,14 @@ def locate_turns(template: Template, turns: Sequence[Turn], loss_roles: Collecti
     return {"text": whole, "rewrites_history": rewrites, "loss_spans": losses, "spans": spans}
 
 
+def _in_parts(numbered: DataFrame, part_turns: int) -> DataFrame:
+    """Add each turn's ``part``, and whether the turn fills it, in which case the conversation ``may_continue``."""
+    room = F.expr(f"least(greatest(ceil(octet_length(text) / {TURN_BYTES}), 1), {part_turns})")
+    placed = totals_as_of(numbered, ["key"], "place", {"before": room})
+    fills_part = F.col("before") % part_turns + room >= part_turns
+    return placed.withColumns({"part": F.expr(f"before div {part_turns}"), "may_continue": fills_part})
+
+
 def format_conversations(
     turns: DataFrame,
     template: Template = marked_turns,
@@ -98,10 +121,14 @@ def format_conversations(
     end`` and those of its own text; ``loss_spans`` has the texts of the ``loss_roles``. If the template
     ``rewrites_history``, whatever was changed after it was first rendered has null offsets and takes no loss.
 
-    A conversation of more than ``part_turns`` turns goes on in further parts, each rendered on its own, so none is
-    ever held whole by one task. Null roles and texts are empty. Null turn numbers come last, equal ones are ordered
-    by role and text, and repeated rows are each a turn. Rows with a null id form one conversation. An empty table
-    gives no rows, and other columns are ignored.
+    A template may look back over all turns, so it is given the real prefixes of the whole conversation, as part 0, in
+    one task. Only with a :class:`TurnByTurn` template, whose parts add up to the same text, does a long conversation
+    go on in further parts of at most ``part_turns`` turns, or fewer long ones. A full part says that it
+    ``may_continue``. No text is ever cut, however long.
+
+    Null roles and texts are empty. Null turn numbers come last, equal ones are ordered by role and text, and repeated
+    rows are each a turn. Rows with a null id form one conversation. An empty table gives no rows, and other columns
+    are ignored.
     """
     schema = StructType.fromDDL(FORMATTED_SCHEMA)
     layout = to_arrow_type(schema)
@@ -114,9 +141,11 @@ def format_conversations(
     said = [text_or_empty(name).alias(name) for name in Turn._fields]
     rows = turns.select(nulls_last("conv_id").alias("key"), "turn", *said)
     numbered = number_within(rows, ["key"], [F.asc_nulls_last("turn"), *Turn._fields], "place")
-    parts = numbered.groupBy("key", F.expr(f"(place - 1) div {part_turns} AS part"))
+    whole = numbered.withColumns({"part": F.expr("0L"), "may_continue": F.lit(False)})
+    parts = (_in_parts(numbered, part_turns) if isinstance(template, TurnByTurn) else whole).groupBy("key", "part")
+    in_order = F.sort_array(F.collect_list(F.struct("place", *Turn._fields))).alias("turns")
     return (
-        parts.agg(F.sort_array(F.collect_list(F.struct("place", *Turn._fields))).alias("turns"))
+        parts.agg(in_order, F.bool_or("may_continue").alias("may_continue"))
         .withColumn("formatted", render("turns"))
-        .selectExpr("key.value AS conv_id", "part", "size(turns) AS n_turns", "formatted.*")
+        .selectExpr("key.value AS conv_id", "part", "may_continue", "size(turns) AS n_turns", "formatted.*")
     )

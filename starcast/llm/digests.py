@@ -7,12 +7,12 @@ from itertools import batched, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starcast.llm.chat import PART_TURNS, parse_marked_turns, unescape
+from starcast.llm.chat import parse_marked_turns, unescape
 from starcast.llm.token_files import TokenFiles
 
 CONVERSATION_DIGESTS = (
@@ -21,15 +21,27 @@ CONVERSATION_DIGESTS = (
 ROWS_AT_ONCE = 1024
 
 
-def token_digests(files: TokenFiles) -> DataFrame:
-    """``doc_id, start, n_tokens, ids_crc32``: the CRC-32 of each document's ids as little-endian 32-bit integers."""
+def ids_crc32(token_lists: Column | str) -> Column:
+    """The CRC-32 of each list of token ids as little-endian 32-bit integers."""
 
     @F.arrow_udf("bigint")
     def checksum(tokens: pa.Array) -> pa.Array:
         ids, bounds = tokens.values.to_numpy().astype("<i4", copy=False), tokens.offsets.to_pylist()
         return pa.array([zlib.crc32(ids[start:end]) for start, end in zip(bounds, bounds[1:])], pa.int64())
 
-    return files.documents().select("doc_id", "start", "n_tokens", checksum("tokens").alias("ids_crc32"))
+    return checksum(token_lists).alias("ids_crc32")
+
+
+def token_digests(files: TokenFiles) -> DataFrame:
+    """``doc_id, start, n_tokens, ids_crc32`` of every document in a folder of token files."""
+    return files.documents().select("doc_id", "start", "n_tokens", ids_crc32("tokens"))
+
+
+def proof_digests(audit: DataFrame) -> DataFrame:
+    """A manifest audit with ``proof_sha256``, the digest of all siblings in turn, in place of each proof."""
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step.left, step.right)), "")
+    digest = F.sha2(siblings, 256).alias("proof_sha256")
+    return audit.select("doc_id", "leaf", "subroot", "root", digest, "folded_root", "verified")
 
 
 def _digest_parts(parts: Iterator[dict]) -> tuple:
@@ -46,7 +58,7 @@ def _digest_parts(parts: Iterator[dict]) -> tuple:
     return n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
 
 
-def conversation_digests(formatted: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
+def conversation_digests(formatted: DataFrame) -> DataFrame:
     """Per conversation in the default template, the count and SHA-256 of its parsed turns and of its loss text.
 
     A digest is sequential, so the parts of a long conversation stream through one task, in bounded memory.
@@ -61,7 +73,7 @@ def conversation_digests(formatted: DataFrame, part_turns: int = PART_TURNS) ->
         for rows in batched(digests, ROWS_AT_ONCE):
             yield pa.record_batch(list(zip(*rows)), layout)
 
-    is_whole = (F.col("part") == 0) & (F.col("n_turns") < part_turns)
-    parts = formatted.select("conv_id", "part", "n_turns", "text", "loss_spans")
+    is_whole = (F.col("part") == 0) & ~F.col("may_continue")
+    parts = formatted.select("conv_id", "part", "may_continue", "text", "loss_spans")
     in_order = parts.where(~is_whole).repartition("conv_id").sortWithinPartitions("conv_id", "part")
     return parts.where(is_whole).unionByName(in_order).mapInArrow(read_back, schema)

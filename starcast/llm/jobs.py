@@ -7,11 +7,11 @@ The tables are ``documents`` (doc_id, text, source), ``benchmark`` (item_id, tex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.llm import embeddings, repeated_passages, simhash
+from starcast.llm import embeddings, lexical_search, merkle, packing, repeated_passages, simhash
 from starcast.llm.chat import format_conversations
 from starcast.llm.columns import nulls_last
 from starcast.llm.decontamination import WINDOW_WORDS, find_contamination
-from starcast.llm.digests import conversation_digests, token_digests
+from starcast.llm.digests import conversation_digests, ids_crc32, token_digests
 from starcast.llm.mixing import cycled_weights, mix_sources, word_count
 from starcast.llm.texts import limit_batch_bytes
 from starcast.llm.token_counts import length_histogram
@@ -34,6 +34,11 @@ __all__ = [
     "token_length_histogram",
     "deduplicate_passages",
     "url_verdicts",
+    "dataset_manifest",
+    "verify_documents",
+    "packing_plan",
+    "packed_sequences",
+    "search_documents",
 ]
 
 # The mix: weights given to the sources in turn, its size against the corpus, and how often a source may repeat.
@@ -41,7 +46,11 @@ WEIGHT_CYCLE = (5, 2, 1)
 TOTAL_SHARE = 1.5
 MAX_EPOCHS = 2.0
 
+# The ids that end a document in token files and in packed sequences.
 END_ID = 2
+SEPARATOR_ID = 0
+
+SEARCH_RESULTS = 50
 
 # Host, path and verdict of the URL rules.
 URL_RULES = (
@@ -157,16 +166,55 @@ def deduplicate_passages(
     return repeated_passages.cut_repeated_passages(docs, unit, min_words, sentences=sentences, windows=windows)
 
 
-def page_verdicts(pages: DataFrame, links: DataFrame | None = None) -> DataFrame:
-    """Each ``page_id`` with its verdict under the URL rules, given any further ``source, target`` host links."""
-    rules = small_table(pages.sparkSession, URL_RULES, "host string, path string, verdict string")
-    return judge_urls(pages.select("page_id", "url", "html"), rules, links=links).drop("url", "html")
-
-
 def url_verdicts(spark: SparkSession, data_dir: str, links_table: str | None = None) -> DataFrame:
     """Allow or block every page: by the longest URL rule that fits, or else by the links of its host.
 
     ``links_table`` is the path of a Parquet table of ``source, target`` hosts that adds to the pages' own links.
     """
     links = spark.read.parquet(links_table) if links_table else None
-    return page_verdicts(read_corpus_table(spark, data_dir, "pages"), links)
+    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    rules = small_table(spark, URL_RULES, "host string, path string, verdict string")
+    return judge_urls(pages, rules, links=links).drop("url", "html")
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commit to all documents with one Merkle root, and give each its leaf, its source's subroot and its proof."""
+    return merkle.merkle_manifest(read_corpus_table(spark, data_dir, "documents"))
+
+
+def verify_documents(spark: SparkSession, data_dir: str, manifest_dir: str, root: str) -> DataFrame:
+    """Tell for each document whether a saved manifest proves it to be an unchanged part of the dataset with a root."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return merkle.verify_rows(docs, spark.read.parquet(manifest_dir), root).select("doc_id", "verified")
+
+
+def packing_plan(
+    spark: SparkSession,
+    data_dir: str,
+    capacity: int = packing.SEQUENCE_TOKENS,
+    tokenizer_file: str | None = None,
+    end_id: int = SEPARATOR_ID,
+) -> DataFrame:
+    """Pack the documents into as few sequences as possible, and list each piece's checksum, sequence and offset."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    pieces = packing.cut_pieces(docs, read_tokenizer(tokenizer_file), end_id, capacity)
+    return packing.pack_pieces(pieces.select("doc_id", "piece", "start", "length", ids_crc32("tokens")), capacity)
+
+
+def packed_sequences(
+    spark: SparkSession,
+    data_dir: str,
+    capacity: int = packing.SEQUENCE_TOKENS,
+    tokenizer_file: str | None = None,
+    end_id: int = SEPARATOR_ID,
+) -> DataFrame:
+    """Pack the documents into as few sequences as possible, and return each one's tokens and document boundaries."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    pieces = packing.cut_pieces(docs, read_tokenizer(tokenizer_file), end_id, capacity)
+    return packing.assemble_sequences(packing.pack_pieces(pieces, capacity))
+
+
+def search_documents(spark: SparkSession, data_dir: str, k: int = SEARCH_RESULTS) -> DataFrame:
+    """Index all documents, and rank them by BM25 for every benchmark item, to find the items' likely sources."""
+    index = materialize(lexical_search.build_index(read_corpus_table(spark, data_dir, "documents")))
+    return lexical_search.search(index, read_corpus_table(spark, data_dir, "benchmark"), k)

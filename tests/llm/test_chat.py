@@ -38,11 +38,12 @@ def test_any_turns_read_back_and_only_assistant_text_takes_loss(turns):
     assert pieces == [marked_turns([turn]) for turn in turns]
 
 
-def test_template_that_drops_earlier_reasoning_is_detected():
-    def forgetful(turns):
-        earlier = [Turn(role, text.rpartition("</think>")[2]) for role, text in turns[:-1]]
-        return marked_turns([*earlier, *turns[-1:]])
+def forgetful(turns):
+    earlier = [Turn(role, text.rpartition("</think>")[2]) for role, text in turns[:-1]]
+    return marked_turns([*earlier, *turns[-1:]])
+
 
+def test_template_that_drops_earlier_reasoning_is_detected():
     example = locate_turns(forgetful, DIALOGUE, ["assistant"])
     assert example["rewrites_history"] and loss_texts(example) == ["bye"]
     assert example["spans"][1] == {"role": "assistant"}
@@ -73,10 +74,29 @@ def test_odd_rows_and_a_very_long_conversation(spark, as_if_large):
     turns = table(spark, [(*row, 1, 2) for row in rows], f"{TURNS}, key int, place int")
     formatted = format_conversations(turns, part_turns=8)
     assert formatted.agg({"n_turns": "max"}).first()[0] == 8
-    found = conversation_digests(formatted, part_turns=8).collect()
+    found = conversation_digests(formatted).collect()
     assert len(found) == 4 and set(map(tuple, found)) == set(plain_digests(rows))
 
 
+def test_a_template_that_may_look_back_sees_the_whole_of_a_long_conversation(spark, as_if_large):
+    turns = [Turn(("user", "assistant")[n % 2], "<think>hm</think>" * (n == 127) + str(n)) for n in range(300)]
+    rows = table(spark, [(1, number, *turn) for number, turn in enumerate(turns)], TURNS)
+    (found,) = format_conversations(rows, forgetful).collect()
+    whole = locate_turns(forgetful, turns, ["assistant"])
+    assert (found.n_turns, found.text, found.rewrites_history) == (300, forgetful(turns), True)
+    assert list(map(tuple, found.loss_spans)) == whole["loss_spans"] and len(found.loss_spans) == 149
+
+
+def test_very_long_texts_are_kept_whole_in_parts_that_add_up(spark):
+    turns = [Turn("assistant", text) for text in ["short", "é" * 600_000, "#" * 1_100_000, "x" * 500_000, "end"]]
+    rows = [(1, number, *turn) for number, turn in enumerate(turns)]
+    formatted = format_conversations(table(spark, rows, TURNS))
+    parts = formatted.orderBy("part").collect()
+    assert [(row.part, row.n_turns, row.may_continue) for row in parts] == [(0, 2, True), (1, 1, True), (2, 2, False)]
+    assert "".join(row.text for row in parts) == marked_turns(turns)
+    assert list(map(tuple, conversation_digests(formatted).collect())) == list(plain_digests(rows))
+
+
 def test_empty_table(spark):
     assert conversation_digests(format_conversations(table(spark, [], TURNS))).collect() == []
 
