@@ -12,6 +12,8 @@ from typing import NamedTuple
 import ahocorasick
 
 STEM_MARK = "*"
+# The automaton, whose library recurses on its depth, holds so much of each entry. The rest is compared on a hit.
+KEY_LENGTH = 256
 
 # Cyrillic, Greek and phonetic letters that look like each Latin one.
 HOMOGLYPHS = {
@@ -66,9 +68,11 @@ def _skeleton(folded: str) -> str:
 
 
 def _spells(written: str, phrase: str) -> bool:
-    """Whether text with a phrase's skeleton means it: some of it is letters, and those are the phrase's own."""
+    """Whether text means a phrase: it has the same skeleton, some of it is letters, and those are the phrase's own."""
+    if written == phrase:
+        return True
     agreements = [sign == letter for sign, letter in zip(written, phrase) if sign.isalpha()]
-    return written == phrase or bool(agreements) and all(agreements)
+    return bool(agreements) and all(agreements) and _skeleton(written) == _skeleton(phrase)
 
 
 class Match(NamedTuple):
@@ -85,7 +89,7 @@ class Matcher:
         for entries, excuses in ((terms, False), (exceptions, True)):
             for entry in entries:
                 phrase = fold(entry.removesuffix(STEM_MARK))
-                key = _skeleton(phrase)
+                key = _skeleton(phrase[:KEY_LENGTH])
                 self._automaton.add_word(key, [*self._automaton.get(key, []), (entry, phrase, excuses)])
         self._automaton.make_automaton()
 
@@ -94,7 +98,8 @@ class Matcher:
         matches, excused = [], {}
         for last, entries in self._automaton.iter(_skeleton(folded)) if len(self._automaton) else ():
             for entry, phrase, excuses in entries:
-                start, end = last + 1 - len(phrase), last + 1
+                start = last + 1 - min(len(phrase), KEY_LENGTH)
+                end = start + len(phrase)
                 runs_on = folded[end : end + 1].isalnum() and not entry.endswith(STEM_MARK)
                 if runs_on or folded[start - 1 : start].isalnum() or not _spells(folded[start:end], phrase):
                     continue

@@ -25,11 +25,9 @@ THRESHOLD = 0.5
 LENGTH_PRIOR = 100
 
 MAX_EXAMPLES = 30_000
-MAX_TERMS = 5000
 
 # A candidate term is a word, or a stem of one of these lengths, that mostly occurs in toxic examples.
 STEM_LETTERS = range(4, 9)
-LONGEST_TERM = 40
 MIN_EXAMPLES_PER_TERM = 2
 # A stem must have this many times the evidence of any one term that it covers.
 STEM_GAIN = 1.1
@@ -39,6 +37,7 @@ LASSO, RIDGE = 0.03, 0.01
 FIT_STEPS = 600
 
 _WORD = re.compile(r"[^\W_]+")
+_REST_AND_NEXT_WORD = re.compile(r"([^\W_]*)(?: [^\W_]+)?")
 
 
 def density(hits: np.ndarray | float, n_words: np.ndarray | int) -> np.ndarray | float:
@@ -61,8 +60,7 @@ class Lexicon:
     def assess(self, text: Column | str) -> Column:
         """A struct of a whole text's ``score`` and the distinct ``terms`` matched in it."""
 
-        def assessments(texts: pa.Array) -> Iterator[tuple[float, list[str]]]:
-            matcher = Matcher(self.weights, self.exceptions)
+        def assessments(texts: pa.Array, matcher: Matcher) -> Iterator[tuple[float, list[str]]]:
             for entry in texts:
                 folded = fold(entry.as_py())
                 terms = [match.term for match in matcher.find(folded)]
@@ -70,8 +68,10 @@ class Lexicon:
                 yield _logistic(self.bias + density(weight, word_count(folded))), sorted(set(terms))
 
         @F.arrow_udf("score double, terms array<string>")
-        def toxicity(texts: pa.Array) -> pa.Array:
-            return pa.array(assessments(texts), pa.struct({"score": pa.float64(), "terms": pa.list_(pa.string())}))
+        def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            matcher = Matcher(self.weights, self.exceptions)
+            layout = pa.struct({"score": pa.float64(), "terms": pa.list_(pa.string())})
+            return (pa.array(assessments(texts, matcher), layout) for texts in batches)
 
         return toxicity(text_or_empty(text))
 
@@ -116,7 +116,7 @@ def term_statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 used = pa.table({"term": lists.flatten(), "text": lists.value_parent_indices()})
                 used = used.group_by(["term", "text"]).aggregate([([], "count_all")])
                 letters = pc.utf8_length(used["term"]).to_numpy()
-                forms = [used.filter(letters <= LONGEST_TERM)]
+                forms = [used]
                 for length in STEM_LETTERS:
                     longer = used.filter(letters >= length)
                     stems = pc.utf8_replace_slice(longer["term"], length, np.iinfo(np.int32).max, STEM_MARK)
@@ -129,57 +129,62 @@ def term_statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 yield from sums.append_column("toxic", pa.repeat(toxic, len(sums))).to_batches()
 
 
-def most_specific(evidence: Mapping[str, float]) -> list[str]:
-    """The terms without the stems that tell hardly more than one longer term, as ``path*`` beside ``pathetic``."""
-    needless = {
-        stem
-        for term, strength in evidence.items()
-        for stem in (term.removesuffix(STEM_MARK)[:length] + STEM_MARK for length in STEM_LETTERS)
-        if stem != term and evidence.get(stem, 0) < STEM_GAIN * strength
-    }
-    return [term for term in evidence if term not in needless]
+def most_specific(terms: DataFrame) -> DataFrame:
+    """``term, evidence`` rows without the stems that tell hardly more than a longer term, as path* beside pathetic."""
+    letters = F.rtrim("term", F.lit(STEM_MARK))
+    stems = F.explode(F.array(*(F.concat(F.left(letters, F.lit(n)), F.lit(STEM_MARK)) for n in STEM_LETTERS)))
+    covered = terms.withColumn("stem", stems).where("stem != term").groupBy(F.col("stem").alias("term"))
+    rivals = terms.join(covered.agg(F.max("evidence").alias("rival")), "term", "left")
+    return rivals.where(F.col("evidence") >= STEM_GAIN * F.zeroifnull("rival")).drop("rival")
 
 
-def _candidate_terms(examples: DataFrame, max_terms: int) -> list[str]:
+def _candidate_terms(examples: DataFrame) -> list[str]:
+    """Every word and stem that several toxic examples have, and that is denser in toxic ones than in the others."""
     statistics = examples.mapInArrow(term_statistics, "term string, examples bigint, density double, toxic boolean")
     evidence = F.expr("round(sum(if(toxic, density, -density)), 6) AS evidence")
     totals = statistics.groupBy("term").agg(evidence, F.expr("sum(if(toxic, examples, 0)) AS n"))
     telling = totals.where(f"n >= {MIN_EXAMPLES_PER_TERM} AND evidence > 0").where(F.col("term").rlike(r"\p{L}"))
-    return most_specific(dict(telling.drop("n").orderBy(F.desc("evidence"), "term").limit(max_terms).collect()))
+    telling = materialize(telling.drop("n"))
+    terms = sorted(most_specific(telling).toArrow()["term"].to_pylist())
+    release(telling)
+    return terms
 
 
-def _contexts(text: str, match: Match) -> set[str]:
-    """The whole word of a match, alone and with the word on either side."""
-    end = match.end + len(re.match(r"[^\W_]*", text[match.end : match.end + LONGEST_TERM])[0])
-    before = re.match(r" [^\W_]+|", text[max(0, match.start - LONGEST_TERM) : match.start][::-1])[0]
-    after = re.match(r" [^\W_]+|", text[end : end + LONGEST_TERM])[0]
-    return {text[match.start : end], text[match.start - len(before) : end], text[match.start : end + len(after)]}
+def _contexts(text: str, matches: Sequence[Match]) -> set[str]:
+    """The whole word of each match, alone and with the word on either side."""
+    backwards, phrases = text[::-1] if matches else "", set()
+    for match in matches:
+        after = _REST_AND_NEXT_WORD.match(text, match.end)
+        start = len(text) - _REST_AND_NEXT_WORD.match(backwards, len(text) - match.start).end()
+        phrases |= {text[match.start : after.end(1)], text[start : after.end(1)], text[match.start : after.end()]}
+    return phrases
 
 
-def _harmless_phrases(examples: DataFrame, terms: list[str], max_phrases: int) -> list[str]:
+def _harmless_phrases(examples: DataFrame, terms: list[str]) -> list[str]:
     """The contexts of terms that several clean examples have, and no toxic one."""
 
     @F.arrow_udf("array<string>")
-    def contexts(texts: pa.Array) -> pa.Array:
+    def contexts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         matcher = Matcher(terms)
-        found = ([_contexts(text, match) for match in matcher.find(text)] for text in map(str, texts))
-        return pa.array((list(set().union(*phrases)) for phrases in found), pa.list_(pa.string()))
+        for texts in batches:
+            found = (list(_contexts(text, matcher.find(text))) for text in map(str, texts))
+            yield pa.array(found, pa.list_(pa.string()))
 
     uses = examples.select("toxic", F.explode_outer(contexts("text")).alias("phrase")).groupBy("phrase")
     counted = uses.agg(F.count("phrase").alias("n"), F.bool_or("toxic").alias("toxic"))
-    harmless = counted.where(f"n >= {MIN_EXAMPLES_PER_TERM} AND NOT toxic").orderBy(F.desc("n"), "phrase")
-    return [row.phrase for row in harmless.limit(max_phrases).collect()]
+    return sorted(counted.where(f"n >= {MIN_EXAMPLES_PER_TERM} AND NOT toxic").toArrow()["phrase"].to_pylist())
 
 
-def term_densities(texts: pa.Array, terms: Sequence[str], exceptions: Sequence[str]) -> pa.Array:
-    """For each folded text, the ``number`` and ``density`` of every term that it has."""
+def term_densities(batches: Iterator[pa.Array], terms: Sequence[str], exceptions: Sequence[str]) -> Iterator[pa.Array]:
+    """For each folded text of each batch, the ``number`` and ``density`` of every term that it has."""
     matcher, numbers = Matcher(terms, exceptions), {term: number for number, term in enumerate(terms)}
+    layout = pa.list_(pa.struct({"number": pa.int32(), "density": pa.float32()}))
 
     def of_text(text: str) -> list[tuple[int, float]]:
         hits, n_words = Counter(match.term for match in matcher.find(text)), word_count(text)
         return [(numbers[term], density(count, n_words)) for term, count in hits.items()]
 
-    return pa.array(map(of_text, map(str, texts)), pa.list_(pa.struct({"number": pa.int32(), "density": pa.float32()})))
+    return (pa.array(map(of_text, map(str, texts)), layout) for texts in batches)
 
 
 def fit_weights(features: pa.Array, toxic: np.ndarray, n_terms: int) -> tuple[np.ndarray, float]:
@@ -206,27 +211,24 @@ def fit_weights(features: pa.Array, toxic: np.ndarray, n_terms: int) -> tuple[np
 
 
 def learn_lexicon(
-    docs: DataFrame,
-    labels: DataFrame,
-    exceptions: Sequence[str] = (),
-    max_examples: int = MAX_EXAMPLES,
-    max_terms: int = MAX_TERMS,
+    docs: DataFrame, labels: DataFrame, exceptions: Sequence[str] = (), max_examples: int = MAX_EXAMPLES
 ) -> Lexicon:
     """Learn terms, weights and exception phrases from ``doc_id, text`` rows and their ``doc_id, toxic`` labels.
 
-    The fit uses a repeatable sample of at most ``max_examples`` labelled ids and their whole texts. It picks from
-    the ``max_terms`` most telling words and stems, and adds at most as many phrases to the given ``exceptions``.
+    The fit uses a repeatable sample of at most ``max_examples`` labelled ids, and that is its only bound: it weighs
+    every word and stem that the sample gives evidence for, and adds every harmless phrase to the given ``exceptions``.
 
-    Labels with a null are skipped, and an id with conflicting labels is toxic. An id with several texts lends one of
-    them, and copies count once. Without toxic examples the lexicon is empty and every text scores below 0.5.
+    Labels with a null are skipped, and an id with conflicting labels is toxic. A null text is an example without
+    words, and a long one is read whole. An id with several texts lends one of them, and copies count once. Without
+    toxic examples the lexicon is empty and every text scores below 0.5. Other columns of both tables are ignored.
     """
     examples = materialize(_examples(docs, labels, max_examples))
-    terms = _candidate_terms(examples, max_terms)
-    learned = _harmless_phrases(examples, terms, max_terms)
+    terms = _candidate_terms(examples)
+    learned = _harmless_phrases(examples, terms)
 
     @F.arrow_udf("array<struct<number: int, density: float>>")
-    def densities(texts: pa.Array) -> pa.Array:
-        return term_densities(texts, terms, [*exceptions, *learned])
+    def densities(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return term_densities(batches, terms, [*exceptions, *learned])
 
     table = examples.select(F.xxhash64("text", "toxic").alias("key"), "toxic", densities("text").alias("features"))
     table = table.toArrow().sort_by("key")

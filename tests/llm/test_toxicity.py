@@ -1,11 +1,14 @@
 import math
 import os
+import random
 import zlib
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from starcast.llm.jobs import corpus_lexicon, toxicity_scores
-from starcast.llm.lexicon import Matcher, fold
+from starcast.llm.lexicon import SUBSTITUTES, Matcher, fold
 from starcast.llm.toxicity import Lexicon, drop_toxic, learn_lexicon, most_specific, score_toxicity
 from tests.llm.support import DOCS, ODD_TEXTS, prose, records, stored, table
 
@@ -31,6 +34,46 @@ def test_matching_sees_through_disguises_but_respects_words_and_exceptions(text,
     assert [match.term for match in Matcher(LEXICON.weights, LEXICON.exceptions).find(fold(text))] == terms
 
 
+FRAGMENTS = [*"  ,s1", "idiot", "1d!0t", "ldiot", "loser", "|o5er", "ioser", "TRASH", " can", "50d", "shut", " up"]
+
+
+def plain_matches(text):
+    """Every term tried at every position, sign by sign."""
+
+    def stands_for(sign, letter):
+        alike = any({sign, letter} <= {plain, *signs} for plain, signs in SUBSTITUTES.items())
+        return sign == letter or alike and not sign.isalpha()
+
+    def spans(entry):
+        phrase = entry.removesuffix("*")
+        for start, end in zip(range(len(text)), range(len(phrase), len(text) + 1)):
+            bounded = not text[start - 1 : start].isalnum() and (entry != phrase or not text[end : end + 1].isalnum())
+            if bounded and all(map(stands_for, text[start:end], phrase)) and any(map(str.isalpha, text[start:end])):
+                yield start, end
+
+    excused = [span for phrase in LEXICON.exceptions for span in spans(phrase)]
+    found = [(term, *span) for term in LEXICON.weights for span in spans(term)]
+    return sorted(match for match in found if not any(a <= match[1] and match[2] <= b for a, b in excused))
+
+
+@given(st.lists(st.sampled_from(FRAGMENTS), min_size=10).map("".join).map(fold))
+def test_automaton_finds_what_a_plain_scan_finds(text):
+    assert sorted(Matcher(LEXICON.weights, LEXICON.exceptions).find(text)) == plain_matches(text)
+
+
+def test_scores_match_a_plain_scan(spark):
+    texts = ["".join(random.Random(seed).choices(FRAGMENTS, k=seed)) for seed in range(150)]
+    for row in score_toxicity(table(spark, enumerate(texts)), LEXICON).collect():
+        terms = [term for term, _, _ in plain_matches(fold(row.text))]
+        margin = 100 * sum(map(LEXICON.weights.get, terms)) / (len(row.text.split()) + 100) - 4
+        assert row.terms == sorted(set(terms)) and row.score == pytest.approx(1 / (1 + math.exp(-margin)))
+
+
+def test_a_very_long_term_must_match_to_its_end():
+    term = "ab" * 200_000
+    assert Matcher([term]).find(f"{term[:-1]}c {term[:-1]} 4{term[1:]}") == [(term, 800_001, 1_200_001)]
+
+
 def test_a_number_is_not_a_word():
     assert Matcher(["toast"]).find("70457") == Matcher([]).find("toast") == []
 
@@ -71,9 +114,21 @@ def test_held_out_labels_have_no_influence(spark, tmp_path):
     assert first.weights and first == corpus_lexicon(table(spark, rows, partitions=2), f"{tmp_path}/flipped")
 
 
-def test_stem_is_kept_only_if_it_covers_several_words():
+def test_stem_is_kept_only_if_it_covers_several_words(spark):
     evidence = {"path*": 5.1, "pathe*": 5.0, "pathetic": 5.0, "zarp*": 6.0, "zarpy": 3.0, "zarpish": 3.0}
-    assert most_specific(evidence) == ["pathetic", "zarp*", "zarpy", "zarpish"]
+    kept = most_specific(table(spark, evidence.items(), "term string, evidence double"))
+    assert sorted(row.term for row in kept.collect()) == ["pathetic", "zarp*", "zarpish", "zarpy"]
+
+
+def test_every_one_of_many_planted_words_is_learned_whatever_its_length(spark):
+    chance = random.Random(1)
+    planted = ["".join(chance.choices("bcdfghjkmnpqrvwxz", k=60 if n == 0 else 10)) for n in range(2000)]
+    texts = [(f"{greeting} {word} indeed", 1) for word in planted for greeting in ("well", "you", "so")]
+    texts += [(f"well you {number} so indeed", 0) for number in range(7000)]
+    texts += [(f"{prose('long', 100_000)} {planted[1]}", 1), (None, 1)]
+    docs = table(spark, [(i, text, 1 - toxic) for i, (text, toxic) in enumerate(texts)], f"{DOCS}, toxic int")
+    labels = table(spark, [(i, toxic, "mine") for i, (_, toxic) in enumerate(texts)], f"{LABELS}, text string")
+    assert set(planted) <= set(learn_lexicon(docs, labels).weights)
 
 
 def test_empty_tables(spark):
