@@ -53,7 +53,10 @@ def length_histogram(docs: DataFrame, tokenizer: str) -> DataFrame:
 
 
 def truncation_report(histogram: DataFrame, limits: Sequence[int]) -> DataFrame:
-    """``context_limit, docs_cut, tokens_kept, tokens_cut`` for any limits, from a :func:`length_histogram`."""
+    """``context_limit, docs_cut, tokens_kept, tokens_cut`` for any limits, from a :func:`length_histogram`.
+
+    A repeated limit is answered once. The empty histogram of an empty corpus gives no rows.
+    """
     rows = histogram.withColumn("context_limit", F.explode(F.lit(list(limits)).cast("array<bigint>")))
     beyond = rows.groupBy("context_limit", "total_tokens").agg(
         F.expr("max(if(n_tokens > context_limit, docs_longer + n_docs, 0)) AS docs_cut"),
@@ -64,7 +67,10 @@ def truncation_report(histogram: DataFrame, limits: Sequence[int]) -> DataFrame:
 
 
 def length_quantiles(histogram: DataFrame, shares: Sequence[float]) -> DataFrame:
-    """``share, n_tokens``: the least length within which each share of the documents lies."""
+    """``share, n_tokens``: the least length within which each share of the documents lies.
+
+    A repeated share is answered once. The empty histogram of an empty corpus gives no rows.
+    """
     exact = F.array(*(F.lit(Decimal(str(share))) for share in shares))
     enough = histogram.withColumn("share", F.explode(exact)).where("total_docs - docs_longer >= share * total_docs")
     return enough.groupBy(F.col("share").cast("double").alias("share")).agg(F.min("n_tokens").alias("n_tokens"))

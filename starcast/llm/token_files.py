@@ -13,14 +13,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starcast.llm.columns import text_or_empty
+from starcast.llm.columns import packed, text_or_empty, unpacked
 from starcast.llm.texts import text_slices
-from starcast.llm.tokenizer import ENCODE_BYTES, Encoder
-from starcast.operators.skew import estimated_bytes, task_count
+from starcast.llm.tokenizer import ENCODE_BYTES, Encoder, with_end_id
+from starcast.operators.ordering import number_rows, totals_before
+from starcast.operators.skew import lookup
 
 TOKEN_COLUMNS = "offset bigint, n_tokens bigint, tokens array<int>"
 OWN_COLUMNS = ("doc_id", "text", "shard", "offset", "n_tokens", "tokens", "first_token", "start")
@@ -28,7 +30,7 @@ OWN_COLUMNS = ("doc_id", "text", "shard", "offset", "n_tokens", "tokens", "first
 
 @dataclass(frozen=True)
 class Layout:
-    """How token files are cut and encoded. ``shard_bytes`` is of stored input; the other sizes are of output."""
+    """How token files are cut and encoded. ``shard_bytes`` is of text; the other sizes are of output."""
 
     encoding: str = "dictionary"
     shard_bytes: int = 64 << 20
@@ -66,8 +68,8 @@ class TokenFiles:
 
     def documents(self) -> DataFrame:
         """The stored rows with their ``start``. The tokens are read only if they are selected."""
-        one_row_per_file = F.broadcast(self.shards().select("shard", "first_token"))
-        rows = self.spark.read.parquet(f"{self.folder}/tokens").join(one_row_per_file, "shard")
+        firsts = self.shards().select("shard", "first_token")
+        rows = self.spark.read.parquet(f"{self.folder}/tokens").join(firsts, "shard")
         return rows.withColumn("start", F.col("first_token") + F.col("offset")).drop("first_token")
 
     def token_range(self, start: int, end: int) -> DataFrame:
@@ -95,6 +97,21 @@ def _sorted_by_id(rows: DataFrame, shards: int) -> DataFrame:
     return keyed.repartitionByRange(shards, *order).sortWithinPartitions(*order).drop("offset", "shard")
 
 
+def in_stored_order(rows: DataFrame) -> DataFrame:
+    """The rows of a Parquet table as they were written: a partition for each file in turn, with its rows in order.
+
+    A scan alone packs files into partitions by their size. Rows that are not read from files are returned as they are.
+    """
+    try:
+        stored = rows.metadataColumn("_metadata")
+        placed = packed(rows, file=stored["file_path"], position=stored["row_index"])
+    except AnalysisException:
+        return rows
+    files = number_rows(placed.select("file").distinct(), [F.length("file"), "file"], "number")
+    numbered = lookup(placed, files.selectExpr("file", "int(number - 1) AS shard"), "file").drop("file")
+    return unpacked(numbered.repartitionById(max(files.count(), 1), "shard").sortWithinPartitions("position"))
+
+
 def write_token_files(
     docs: DataFrame,
     folder: str,
@@ -117,8 +134,8 @@ def write_token_files(
     extras = [name for name in metadata if name.lower() not in OWN_COLUMNS]
     rows = docs.select("doc_id", *extras, "text")
     if sort_by_id:
-        by_size = min(math.ceil(estimated_bytes(docs) / layout.shard_bytes), task_count(spark))
-        rows = _sorted_by_id(rows, max(by_size, spark.sparkContext.defaultParallelism))
+        size = rows.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 1)).first()[0] or 0
+        rows = _sorted_by_id(rows, max(math.ceil(size / layout.shard_bytes), spark.sparkContext.defaultParallelism))
     rows = rows.withColumns({"text": text_or_empty("text"), "shard": F.spark_partition_id()})
 
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,10 +143,9 @@ def write_token_files(
         for batch in batches:
             others = batch.drop_columns("text")
             for texts in text_slices(batch["text"], ENCODE_BYTES):
-                ids = encoder.encode(texts)
-                bounds = ids.offsets.to_numpy() + np.arange(len(texts) + 1)
-                ended = np.insert(ids.values.to_numpy(), ids.offsets.to_numpy()[1:], end_id)
-                added = [written + bounds[:-1], np.diff(bounds), pa.ListArray.from_arrays(bounds, ended)]
+                ids = with_end_id(encoder.encode(texts), end_id)
+                bounds = ids.offsets.to_numpy().astype(np.int64)
+                added = [written + bounds[:-1], np.diff(bounds), ids]
                 yield pa.record_batch([*others[: len(texts)].columns, *added], schema.names)
                 others, written = others[len(texts) :], written + bounds[-1]
 
@@ -138,6 +154,6 @@ def write_token_files(
 
     files = spark.read.parquet(f"{folder}/tokens").groupBy("shard")
     sizes = files.agg(F.count("*").alias("n_docs"), F.sum("n_tokens").alias("n_tokens"))
-    first_token = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
-    sizes.select("shard", first_token.alias("first_token"), "n_docs", "n_tokens").write.parquet(f"{folder}/shards")
+    placed = totals_before(sizes, ["shard"], {"first_token": F.col("n_tokens")})
+    placed.select("shard", "first_token", "n_docs", "n_tokens").write.parquet(f"{folder}/shards")
     return TokenFiles(spark, folder)

@@ -76,6 +76,13 @@ def test_files_round_trip_and_serve_selective_reads(spark, tmp_path, encoding, p
     assert parquet_name in chunk.encodings and chunk.has_offset_index and chunk.has_column_index
 
 
+def test_shards_follow_their_size_not_the_number_of_shuffle_partitions(spark, tmp_path):
+    docs = table(spark, [(i, f"{i:099}") for i in range(880)])
+    files = write_token_files(docs, str(tmp_path), DEFINITION, 2, layout=Layout(shard_bytes=2000))
+    assert files.shards().count() == 44
+    assert [row.doc_id for row in files.documents().orderBy("start").collect()] == list(range(880))
+
+
 def test_null_ids_come_last_and_repeated_rows_are_each_written(spark, tmp_path):
     rows = [(None, "z"), *[(5, "same")] * 50, (5, "other"), (-1, None)]
     files = write_token_files(table(spark, rows), str(tmp_path), DEFINITION, 2)
@@ -117,4 +124,6 @@ def test_histogram_job_counts_every_document(spark, data_dir):
 def test_empty_table(spark, tmp_path):
     files = write_token_files(table(spark, []), str(tmp_path), DEFINITION, 2)
     assert files.documents().collect() == files.token_range(0, 9).collect() == []
-    assert length_histogram(table(spark, []), DEFINITION).collect() == []
+    histogram = length_histogram(table(spark, []), DEFINITION)
+    assert histogram.collect() == []
+    assert truncation_report(histogram, [8, 8]).collect() == length_quantiles(histogram, [0.5]).collect() == []
