@@ -5,21 +5,22 @@ Pedersen, "Combating Web Spam with TrustRank", 2004). Distrust flows from blocke
 those who link to bad sites are seldom good (Krishnan and Raj, "Web Spam Detection with Anti-Trust Rank", 2006).
 """
 
-import string
 from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.llm.columns import packed, unpacked
+from starcast.llm.columns import lower_ascii, packed, unpacked
 from starcast.operators.skew import SHARD, find_hot_keys, lookup, spread
 from starcast.sources.scratch import materialize, materialize_measured, release
 
 ALLOW, BLOCK = "allow", "block"
 
 DAMPING = 0.85
-ITERATIONS = 20
+# Propagation goes on until all that is still under way could not add this much to any one score.
+TOLERANCE = 1e-3
+WAVES_PER_SUM = 8
 # A host is blocked if its distrust exceeds its trust by this much of what one seed starts with.
 THRESHOLD = 0.1
 
@@ -33,14 +34,10 @@ LINKED_HOST = r"""(?i)\shref\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s]+)"""
 UNENDORSED = r"""(?i)\srel\s*=\s*(?:["'][^"']*)?\b(?:nofollow|ugc|sponsored)\b"""
 
 
-def _lower_ascii(text: Column) -> Column:
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
 def host_and_path(url: Column | str) -> dict[str, Column]:
     """``host``, from the first ``://`` to ``/``, ``?`` or ``#`` and lower-cased, and the ``path`` that follows it."""
     host, path = (F.coalesce(F.regexp_extract(url, URL_PARTS, group), F.lit("")) for group in (1, 2))
-    return {"host": _lower_ascii(host), "path": path}
+    return {"host": lower_ascii(host), "path": path}
 
 
 def host_links(pages: DataFrame, known: DataFrame | None = None) -> DataFrame:
@@ -49,14 +46,14 @@ def host_links(pages: DataFrame, known: DataFrame | None = None) -> DataFrame:
     ``known`` has more such pairs. Links from a host to itself, and those with a null or empty end, are left out.
     """
     tags = F.filter(F.regexp_extract_all("html", F.lit(ANCHOR_TAG), 1), lambda tag: ~tag.rlike(UNENDORSED))
-    targets = F.transform(tags, lambda tag: _lower_ascii(F.regexp_extract(tag, LINKED_HOST, 1)))
+    targets = F.transform(tags, lambda tag: lower_ascii(F.regexp_extract(tag, LINKED_HOST, 1)))
     links = pages.select(host_and_path("url")["host"].alias("source"), F.explode_outer(targets).alias("target"))
     if known is not None:
-        links = links.union(known.select(*(_lower_ascii(F.col(name)) for name in links.columns)))
+        links = links.union(known.select(*(lower_ascii(name) for name in links.columns)))
     return links.where("source != '' AND target != '' AND source != target").distinct()
 
 
-def _waves(edges: DataFrame, seeds: DataFrame, damping: float, iterations: int) -> Iterator[DataFrame]:
+def _waves(edges: DataFrame, seeds: DataFrame, damping: float, tolerance: float) -> Iterator[DataFrame]:
     """Stored ``verdict, host, mass`` tables: what the seeds start with, and what arrives after each further step.
 
     The edges are partitioned once, hubs in several shards, so a step shuffles only masses. Their cached copy is
@@ -65,29 +62,39 @@ def _waves(edges: DataFrame, seeds: DataFrame, damping: float, iterations: int)
     fans, hot, keys = materialize(edges.groupBy(*SENDER).count()), find_hot_keys(edges, SENDER), [*SENDER, SHARD]
     laid_out = spread(hot.scatter(edges), *keys).sortWithinPartitions(*keys).persist()
     try:
-        wave = materialize(seeds.select(*SENDER, F.lit(1.0).alias("mass")))
-        yield wave
-        for _ in range(iterations):
-            shares = wave.join(fans, SENDER).select(*SENDER, (damping * F.col("mass") / F.col("count")).alias("mass"))
-            sent = laid_out.join(hot.replicate(shares), keys).groupBy("verdict", F.col("next").alias("host"))
-            wave, measured = materialize_measured(sent.agg(F.sum("mass").alias("mass")), n=F.count("*"))
+        arriving = seeds.select(*SENDER, F.lit(1.0).alias("mass"))
+        while True:
+            wave, measured = materialize_measured(arriving, mass=F.zeroifnull(F.sum("mass")))
             yield wave
-            if not measured["n"]:
+            if measured["mass"] * damping / (1 - damping) < tolerance:
                 break
+            shares = wave.join(fans, SENDER).select(*SENDER, (damping * F.col("mass") / F.col("count")).alias("mass"))
+            sent = laid_out.join(hot.replicate(shares), keys).groupBy("verdict", F.col("next").alias("host"))
+            arriving = sent.agg(F.sum("mass").alias("mass"))
     finally:
         laid_out.unpersist()
         release(fans)
 
 
-def propagate(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, iterations: int = ITERATIONS) -> DataFrame:
+def propagate(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
     """``host, trust, distrust`` of the hosts that can be reached from ``host, verdict`` seeds.
 
     Both are personalised PageRank, scaled so that every seed starts with 1 however many there are. They are summed
-    wave by wave, and a wave holds only the hosts it has reached. What arrives at a dead end stays there.
+    wave by wave, and a wave holds only the hosts it has reached. What arrives at a dead end stays there. No score
+    falls short of its limit by as much as ``tolerance``.
     """
+    if not 0 <= damping < 1 or tolerance <= 0:
+        raise ValueError("damping must be from 0 to below 1, and the tolerance positive")
+
+    def summed(parts: list[DataFrame]) -> DataFrame:
+        total = materialize(reduce(DataFrame.unionByName, parts).groupBy(*SENDER).agg(F.sum("mass").alias("mass")))
+        release(*parts)
+        return total
+
     both_ways = f"stack(2, '{ALLOW}', source, target, '{BLOCK}', target, source) AS (verdict, host, next)"
-    edges = materialize(links.selectExpr(both_ways))
-    waves = list(_waves(edges, seeds, damping, iterations))
+    edges, waves = materialize(links.selectExpr(both_ways)), []
+    for wave in _waves(edges, seeds, damping, tolerance):
+        waves = [summed(waves), wave] if len(waves) == WAVES_PER_SUM else [*waves, wave]
     kinds = {"trust": ALLOW, "distrust": BLOCK}
     sums = (F.expr(f"sum(if(verdict = '{verdict}', mass, 0D)) AS {name}") for name, verdict in kinds.items())
     scores = materialize(reduce(DataFrame.unionByName, waves).groupBy("host").agg(*sums))
@@ -97,7 +104,7 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, iter
 
 def _with_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Add the longest ``rule`` that fits each row, and its ``verdict``. Rules are found once per host, by suffix."""
-    rules = rules.select(_lower_ascii(F.col("host")).alias("suffix"), "path", "verdict").dropna().distinct()
+    rules = rules.select(lower_ascii("host").alias("suffix"), "path", "verdict").dropna().distinct()
     depth = rules.agg(F.max(F.size(F.split("suffix", r"\.")))).first()[0] or 1
     suffixes = F.array_distinct(F.array(*(F.substring_index("host", ".", -labels) for labels in range(1, depth + 1))))
     hosts = rows.select("host").distinct().withColumn("suffix", F.explode(suffixes))
@@ -120,7 +127,7 @@ def judge_urls(
     seeds: DataFrame | None = None,
     threshold: float = THRESHOLD,
     damping: float = DAMPING,
-    iterations: int = ITERATIONS,
+    tolerance: float = TOLERANCE,
     links: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``host, path, rule, verdict, trust, distrust`` to every ``url, html`` row.
@@ -139,8 +146,8 @@ def judge_urls(
     rows = packed(pages, **host_and_path("url"))
     ruled = _with_rules(rows, rules)
     seeds = (_seeds_from_rules(ruled) if seeds is None else seeds).dropna(subset=["host", "verdict"])
-    seeds = materialize(seeds.groupBy(_lower_ascii(F.col("host")).alias("host")).agg(F.max("verdict").alias("verdict")))
-    scores = propagate(host_links(pages, links), seeds, damping, iterations)
+    seeds = materialize(seeds.groupBy(lower_ascii("host").alias("host")).agg(F.max("verdict").alias("verdict")))
+    scores = propagate(host_links(pages, links), seeds, damping, tolerance)
 
     by_links = F.when(F.col("distrust") - F.col("trust") > threshold, BLOCK).otherwise(ALLOW)
     hosts = scores.join(seeds, "host", "left").withColumn("standing", F.coalesce("verdict", by_links)).drop("verdict")

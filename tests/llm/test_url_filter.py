@@ -48,18 +48,36 @@ def test_only_endorsed_links_between_hosts_count(spark):
     assert sorted(map(tuple, links.collect())) == [("own.test", f"{name}.test") for name in ("one", "three", "two")]
 
 
-def test_propagation_matches_matrix_powers_around_a_hub(spark, as_if_large):
+def dense_scores(linked, trusted, blocked, damping):
+    """Trust and distrust of every host as the solutions of their linear systems."""
+    for matrix, seeds in ((linked, trusted), (linked.T, blocked)):
+        step = damping * matrix / np.maximum(matrix.sum(axis=1, keepdims=True), 1)
+        yield np.linalg.solve(np.eye(len(linked)) - step.T, np.isin(np.arange(len(linked)), seeds))
+
+
+def test_propagation_converges_to_the_dense_solution_around_a_hub(spark, as_if_large):
     linked = np.random.default_rng(1).random((150, 150)) < 0.02
     linked[0, 1:], linked[1:100, 0], linked[140:] = True, True, False
     links = table(spark, [(str(a), str(b)) for a, b in np.argwhere(linked)], "source string, target string")
     seeds = table(spark, [("1", "allow"), ("2", "allow"), ("3", "block")], SEEDS)
     found = np.zeros((150, 2))
-    for host, *scores in propagate(links, seeds, iterations=4).collect():
+    for host, *scores in propagate(links, seeds, damping=0.25, tolerance=1e-6).collect():
         found[int(host)] = scores
-    for column, (matrix, starts) in enumerate([(linked, [1, 2]), (linked.T, [3])]):
-        step = 0.85 * matrix / np.maximum(matrix.sum(axis=1, keepdims=True), 1)
-        walks = sum(np.linalg.matrix_power(step, k) for k in range(5))
-        assert found[:, column] == pytest.approx(walks[starts].sum(axis=0))
+    assert found.T == pytest.approx(np.stack(list(dense_scores(linked, [1, 2], [3], 0.25))), abs=1e-6)
+
+
+def test_job_gives_linked_pages_the_verdicts_of_the_dense_solution(spark, tmp_path):
+    hosts = ["good.com", "spam.net", *(f"host{number}.org" for number in range(2, 40))]
+    linked = (np.random.default_rng(2).random((40, 40)) < 0.06) & ~np.eye(40, dtype=bool)
+    linked[0, 2:5], linked[4:8, 1], linked[30:], linked[:, 20:26] = True, True, False, False
+    bodies = [page(host, *np.compress(row, hosts))[1] for host, row in zip(hosts, linked)]
+    pages = [(number, f"http://{host}/es/", html) for number, (host, html) in enumerate(zip(hosts, bodies))]
+    table(spark, pages, f"page_id bigint, {PAGES}").write.parquet(f"{tmp_path}/pages.parquet")
+    judged = url_verdicts(spark, str(tmp_path)).orderBy("page_id").collect()
+    trust, distrust = dense_scores(linked, [0], [1], 0.85)
+    by_links = np.where(distrust - trust > 0.1, "block", "allow")[2:]
+    assert [row.verdict for row in judged] == ["allow", "block", *by_links] and set(by_links) == {"allow", "block"}
+    assert np.array([row[-2:] for row in judged]).T == pytest.approx(np.stack([trust, distrust]), abs=1e-3)
 
 
 def test_hosts_without_a_rule_are_judged_by_their_links(spark):
