@@ -5,6 +5,8 @@ they cover. That choice sees nothing else, so it does not depend on line ends, p
 one window in fourteen is chosen at all (Groot Koerkamp and Pibiri, "The mod-minimizer", 2024).
 """
 
+import unicodedata
+from dataclasses import replace
 from itertools import repeat
 
 import numpy as np
@@ -13,7 +15,7 @@ import pyarrow.compute as pc
 import xxhash
 
 from starcast.functions.batches import expand_ranges
-from starcast.llm.texts import SPLIT_AT_PUNCTUATION, Words
+from starcast.llm.texts import SPLIT_AT_PUNCTUATION, Words, normal_words
 
 SPACING = 21
 # A window must not pass for a repeat of a line that has the same words, so its digest has a seed of its own.
@@ -21,6 +23,13 @@ DIGEST_SEED = 1
 
 PLACE_BITS = np.uint64(0xFFFF_FFFF)
 
+# The characters that normalise to ASCII spacing or punctuation, such as the no-break space and the full-width comma.
+WIDE_SEPARATORS = "".join(
+    sign
+    for sign in map(chr, range(0x80, 0x10000))
+    if (normal := unicodedata.normalize("NFKC", sign)).isascii() and not any(map(str.isalnum, normal))
+)
+
 
 def _places_of_least(hashes: np.ndarray, width: int) -> np.ndarray:
     """For every ``width`` consecutive hashes, the place of the first whose upper half is the least."""
@@ -37,20 +46,35 @@ def _first_words(words: Words, length: int) -> np.ndarray:
     return np.flatnonzero(np.bincount(begins + (least - begins) % SPACING))
 
 
+def _needed(owners: np.ndarray, firsts: np.ndarray, blocks: np.ndarray, digests: pa.Array, length: int) -> np.ndarray:
+    """The windows that stay when periodic text, which chooses nearly all of its windows, is thinned out.
+
+    A window that its own text repeats must not be cut into by those repeats, so they begin only after its end. Of
+    equal windows in one block of ``SPACING`` words, the first is enough.
+    """
+    kinds = owners << 32 | digests.dictionary_encode().indices.to_numpy()
+    _, earliest, copies = np.unique(kinds, return_index=True, return_counts=True)
+    guarded = np.zeros_like(firsts)
+    guarded[earliest[copies > 1]] = firsts[earliest[copies > 1]] + length
+    clear = np.union1d(earliest, np.flatnonzero(firsts >= np.maximum.accumulate(guarded)))
+    return clear[np.diff(np.stack([kinds[clear], blocks[clear]]), prepend=-1).any(axis=0)]
+
+
 def anchored_windows(texts: pa.Array, length: int) -> pa.Table:
     """``text, digest, start, end`` of windows of ``length`` words, which must be more than ``SPACING``.
 
-    Any ``length + SPACING - 1`` words that two texts share give both a window with the same digest. Digests ignore
-    spacing, ASCII case and ASCII punctuation. ``text`` is the number of a window's text; offsets are in code points.
+    Any ``length + SPACING - 1`` :func:`normal_words` that two texts share give both a window with the same digest.
+    ``text`` is the number of a window's text; offsets are in code points, and take in whole words as they are written.
     """
-    words = Words.of(texts, SPLIT_AT_PUNCTUATION)
+    texts = pc.replace_substring_regex(texts, f"[{WIDE_SEPARATORS}]", " ")
+    written = Words.of(texts, SPLIT_AT_PUNCTUATION)
+    by_word = normal_words(written.as_array())
+    words = replace(by_word, firsts=by_word.firsts[written.firsts])
+
     firsts = _first_words(words, length)
     phrases = words.phrases(firsts, firsts + length)
     digests = pa.array(map(xxhash.xxh3_128_digest, phrases, repeat(DIGEST_SEED)), pa.binary())
-    owners, (starts, ends) = words.text_of(firsts), words.extents(texts, firsts, firsts + length)
-
-    # Where one word is said over and over, every window is chosen. One of them in each ``SPACING`` words is enough.
-    block = firsts - (firsts - words.firsts[owners]) % SPACING
-    needed = np.ones(len(firsts), bool)
-    needed[1:] = (block[1:] != block[:-1]) | np.asarray(pc.not_equal(digests[1:], digests[:-1]), bool)
-    return pa.table({"text": owners, "digest": digests, "start": starts, "end": ends}).filter(needed)
+    starts, ends = written.extents(texts, by_word.text_of(firsts), by_word.text_of(firsts + length - 1) + 1)
+    owners = words.text_of(firsts)
+    needed = _needed(owners, firsts, (firsts - words.firsts[owners]) // SPACING, digests, length)
+    return pa.table({"text": owners, "digest": digests, "start": starts, "end": ends}).take(needed)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from starcast.functions.batches import as_lists
 from starcast.llm.anchors import anchored_windows
 from starcast.llm.columns import nulls_last, packed, text_or_empty, unpacked
-from starcast.llm.texts import SPLIT_AT_PUNCTUATION, Words, by_slices, cut_spans
+from starcast.llm.texts import by_slices, cut_spans, normal_words
 from starcast.operators.skew import SHARD, find_hot_keys, lookup
 from starcast.sources.scratch import materialize, release
 
@@ -54,14 +54,14 @@ def _unit_spans(text: str, unit: str, sentences: bool) -> Iterator[tuple[int, tu
 
 
 def _written_units(texts: pa.Array, unit: str, sentences: bool) -> pa.Table:
-    """The units of all texts, with a digest that ignores Unicode form, case, spacing and ASCII punctuation."""
+    """The units of all texts, each with a digest of its :func:`normal_words`."""
     places, pieces = [], []
     for number, text in enumerate(texts.to_pylist()):
         for sentence, (start, end) in _unit_spans(text, unit, sentences):
             places += number, sentence, start, end
             pieces.append(text[start:end])
     owners, sentence, starts, ends = np.array(places, np.int32).reshape(-1, 4).T
-    words = Words.of(pc.utf8_lower(pc.utf8_normalize(pa.array(pieces, pa.string()), "NFKC")), SPLIT_AT_PUNCTUATION)
+    words = normal_words(pa.array(pieces, pa.string()))
     digests = pa.array(map(xxhash.xxh3_128_digest, words.phrases(words.firsts[:-1], words.firsts[1:])), pa.binary())
     counts = words.counts().astype(np.int32)
     units = pa.table({"text": owners, "digest": digests, "start": starts, "end": ends, "words": counts})

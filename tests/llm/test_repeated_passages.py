@@ -108,6 +108,18 @@ def test_windows_are_few_also_where_one_word_is_repeated():
     assert len(anchored_windows(pa.array([""]), MIN_PASSAGE_WORDS)) == 0
 
 
+def test_windows_normalise_as_lines_do_and_spare_the_place_that_they_keep(spark):
+    passage = prose("shared", 90).replace("a", "é")
+    variants = [passage, passage.upper(), unicodedata.normalize("NFD", passage), passage.replace(" ", "\u00a0")]
+    texts = [*(f"{prose(n, 5 + n)} {variant} {prose(n + 0.5, 4)}" for n, variant in enumerate(variants)), "ha " * 200]
+    found = cut_repeated_passages(table(spark, enumerate(texts)), windows=True)
+    first, *repeats, periodic = records(found.orderBy("doc_id"))
+    assert first["text"] == texts[0]
+    for row in repeats:
+        assert row["text"].startswith(prose(row["doc_id"], 5)) and len(row["text"].split()) <= 12 + 2 * (SPACING - 1)
+    assert periodic["removed"][0] == {"start": 90, "end": 179, "kept_doc_id": 4, "kept_start": 0}
+
+
 def test_a_crowd_of_repeated_rows_gets_one_result(spark, as_if_large):
     rows = [(1, PASSAGE), *[(None, f"{PASSAGE}the end")] * 300]
     found = cut_repeated_passages(table(spark, rows), sentences=True, windows=True).where("doc_id IS NULL").collect()
