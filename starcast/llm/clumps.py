@@ -1,25 +1,39 @@
-"""Clumps: crowds of vectors that lie so close to one centre that every two of them are sure to be linked.
+"""Clumps: crowds of vectors around one centre, whose inner links are settled once instead of in every deal.
 
-Two vectors within half the linking angle of a centre are within that angle of each other. The links inside a clump
-therefore follow from its size, and a huge group of near copies need not be compared pair by pair. A poor centre, or
-none, loses no link: it only leaves more pairs to the search.
+Nearly all pairs of a clump would collide, so counting collisions there saves nothing. Two vectors within half the
+linking angle of the centre are sure to be linked, and the links inside this core follow from its size. The clump's
+other pairs are verified in tiles. A poor centre, or none, loses no link: it only leaves more pairs to the search.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.functions.vectors import as_matrix
-from starcast.operators.linalg import accumulate
+from starcast.functions.vectors import as_matrix, as_vectors, norm, unit
+from starcast.operators.connectivity import least_connected
+from starcast.operators.skew import lookup, task_count
 from starcast.sources.scratch import materialize
 
 NO_CLUMP = -1
 ROUNDING_ALLOWANCE = 1e-9
 
+# A clump reaches this many linking angles from its centre.
+CLUMP_RADIUS = 1.5
+# A crowded cell has a centre if the mean of its unit vectors is this long. Otherwise it is merely popular.
+LEAST_CONCENTRATION = 0.6
+
+# A clump is cut into this many parts to share out its work, and into more only if they would outgrow a task.
+FEWEST_PARTS = 8
+SMALLEST_PART, LARGEST_PART = 64, 8192
+ENTRIES_PER_PART = 1 << 22
+COSINES_AT_ONCE = 1 << 20
+
+LINKS_SCHEMA = "node bigint, n_links bigint, partner bigint"
+
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Non-zero rows scaled to length 1, in double precision."""
@@ -36,41 +50,103 @@ def units_by_length(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]
         yield rows, unit_rows(as_matrix(vectors.take(rows), length))
 
 
-def _centres(crowds: DataFrame, lengths: Sequence[int]) -> np.ndarray:
-    """The mean direction of each crowd, padded with zeros to the greatest length."""
+def _direction(vector: str) -> Column:
+    @F.arrow_udf("array<double>")
+    def as_units(vectors: pa.Array) -> pa.Array:
+        rows, units = zip(*units_by_length(vectors))
+        return pa.concat_arrays(list(map(as_vectors, units))).take(np.argsort(np.concatenate(rows)))
 
-    def add_members(total: np.ndarray, batch: pa.RecordBatch) -> None:
-        for rows, units in units_by_length(batch["vector"]):
-            np.add.at(total[:, : units.shape[1]], batch["crowd"].to_numpy()[rows], units)
+    return as_units(vector)
 
-    sums = accumulate(crowds.select("crowd", "vector"), (len(lengths), max(lengths)), add_members)
-    return sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1)
 
+def copy_to_tiles(rows: DataFrame, is_core: str) -> DataFrame:
+    """Hash each row into a ``part``, and copy it to the ``low, high`` tile of that part with every other.
+
+    A group has so many ``parts``, and for its rows that need not meet each other, the core, ``core_parts`` more.
+    """
+    part = f"int(if({is_core}, parts + pmod(xxhash64(node), core_parts), pmod(xxhash64(node), parts))) AS part"
+    other = f"explode(sequence(0, parts + if({is_core}, 0, core_parts) - 1)) AS other"
+    tiles = {"low": F.least("part", "other"), "high": F.greatest("part", "other")}
+    return rows.where("parts > 0").selectExpr("*", part, other).withColumns(tiles).drop("parts", "core_parts", "other")
 
-def clump_members(vectors: DataFrame, crowds: DataFrame, lengths: Sequence[int], min_cosine: float) -> DataFrame:
-    """``node, copies, clump`` of the ``node, copies, vector`` rows that are close to the centre of some crowd.
 
-    ``crowds`` has ``crowd, vector`` rows, and the vectors of crowd ``k`` have ``lengths[k]`` entries. A vector joins
-    the first centre that is close enough, so crowds that are parts of one group end up as one clump.
+def tile_sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of a tile's low part and those of its high part, which may be the same."""
+    parts = tile["part"].to_numpy()
+    return tuple(np.flatnonzero(parts == tile[side][0].as_py()) for side in ("low", "high"))
+
+
+def verified_links(
+    tile: pa.Table, queries: np.ndarray, targets: np.ndarray, wanted: Callable[[slice], np.ndarray], min_cosine: float
+) -> pa.Table:
+    """``node, n_links, partner`` for each linked vector: its links here, and one vector that they connect it to.
+
+    ``wanted`` tells for a slice of the query rows which of their pairs with the target rows are to be verified.
+    """
+    units, copies = unit_rows(as_matrix(tile["vector"], len(tile["vector"][0]))), tile["copies"].to_numpy()
+    n_links, labels = np.zeros(len(tile)), np.arange(len(tile), dtype=np.int32)
+    others, step = units[targets].T, max(1, COSINES_AT_ONCE // max(len(targets), 1))
+    for first in range(0, len(queries), step):
+        own = queries[first : first + step]
+        linked = (units[own] @ others >= min_cosine) & wanted(slice(first, first + step))
+        weights = linked.astype(float)
+        n_links[own] += weights @ copies[targets]
+        n_links[targets] += copies[own] @ weights
+        # One joining link of every row and column is followed at a time, so a dense tile never lists its links.
+        while (joining := linked & (labels[own, None] != labels[targets])).any():
+            rows, columns = np.flatnonzero(joining.any(axis=1)), np.flatnonzero(joining.any(axis=0))
+            rows, columns = np.append(rows, joining.argmax(0)[columns]), np.append(joining.argmax(1)[rows], columns)
+            ends, renamed = labels[np.stack([own[rows], targets[columns]])], np.arange(len(tile), dtype=np.int32)
+            old, new = ends.ravel()[np.stack(least_connected(ends))]
+            renamed[old] = new
+            labels = renamed[labels]
+    nodes = tile["node"].to_numpy()
+    return pa.table({"node": nodes, "n_links": n_links.astype(np.int64), "partner": nodes[labels]}).filter(n_links > 0)
+
+
+def clump_centres(crowds: DataFrame) -> DataFrame:
+    """``clump, size, centre``: the mean direction of each ``clump``'s ``vector`` rows, if they are concentrated."""
+    entries = crowds.select("clump", F.posexplode_outer(_direction("vector"))).groupBy("clump", "pos")
+    means = entries.agg(F.count("*").alias("size"), F.avg("col").alias("entry")).groupBy("clump", "size")
+    centres = means.agg(F.sort_array(F.collect_list(F.struct("pos", "entry")))["entry"].alias("mean"))
+    return centres.where(norm("mean") >= LEAST_CONCENTRATION).select("clump", "size", unit("mean").alias("centre"))
+
+
+def clump_members(offers: DataFrame, centres: DataFrame, min_cosine: float) -> DataFrame:
+    """``node, clump, is_core`` of the ``node, vector, clump`` offers that are close enough to that clump's centre.
+
+    A vector takes the largest such clump, so crowded cells that are parts of one crowd end up as one clump.
     """
-    if not lengths:
-        return vectors.select("node", "copies", F.lit(NO_CLUMP).alias("clump")).where(F.lit(False))
-    centres, least = _centres(crowds, lengths), math.cos(math.acos(min_cosine) / 2) + ROUNDING_ALLOWANCE
-
-    @F.arrow_udf("int")
-    def first_close_centre(batch: pa.Array) -> pa.Array:
-        clumps = np.full(len(batch), NO_CLUMP, np.int32)
-        for rows, units in units_by_length(batch):
-            if len(alike := np.flatnonzero(np.equal(lengths, units.shape[1]))):
-                close = units @ centres[alike, : units.shape[1]].T >= least
-                clumps[rows] = np.where(close.any(axis=1), alike[close.argmax(axis=1)], NO_CLUMP)
-        return pa.array(clumps)
-
-    judged = materialize(vectors.select("node", "copies", first_close_centre("vector").alias("clump")))
-    return judged.where(F.col("clump") != NO_CLUMP)
-
-
-def links_within(members: DataFrame) -> DataFrame:
-    """``node, n_links, partner``: each member's links to the other vectors of its clump, and the first of them all."""
-    one_row_per_centre = members.groupBy("clump").agg(F.sum("copies").alias("rows"), F.min("node").alias("partner"))
-    return members.join(F.broadcast(one_row_per_centre), "clump").selectExpr("node", "rows - copies n_links", "partner")
+    angle = math.acos(min_cosine)
+    placed = lookup(offers, centres, "clump", "inner").withColumn("vector", _direction("vector"))
+    cosine = F.aggregate(F.zip_with("vector", "centre", lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+    is_core = (cosine >= math.cos(angle / 2) + ROUNDING_ALLOWANCE).alias("is_core")
+    choice = F.max(F.when(cosine >= math.cos(CLUMP_RADIUS * angle), F.struct("size", "clump", is_core)))
+    return placed.groupBy("node").agg(choice.alias("own")).dropna().select("node", "own.clump", "own.is_core")
+
+
+def clump_tiles(members: DataFrame) -> DataFrame:
+    """The ``node, copies, vector, clump, is_core`` rows in the tiles that hold all pairs outside their clump's core."""
+
+    def parts_for(rows: str) -> str:
+        largest = f"least({LARGEST_PART}, ceil({ENTRIES_PER_PART} / max(size(vector))))"
+        return f"int(greatest(ceil({rows} / {largest}), least({FEWEST_PARTS}, ceil({rows} / {SMALLEST_PART}))))"
+
+    cuts = f"{parts_for('count_if(NOT is_core)')} AS parts", f"{parts_for('count_if(is_core)')} AS core_parts"
+    layout = materialize(members.groupBy("clump").agg(*map(F.expr, cuts)))
+    return copy_to_tiles(lookup(members, layout, "clump"), "is_core")
+
+
+def links_within(members: DataFrame, min_cosine: float) -> DataFrame:
+    """``node, n_links, partner`` rows for the links among the members of each clump."""
+
+    def verify(tile: pa.Table) -> pa.Table:
+        queries, targets = tile_sides(tile)
+        across = tile["low"][0] != tile["high"][0]
+        return verified_links(tile, queries, targets, lambda some: across or queries[some, None] < targets, min_cosine)
+
+    keys, core = ["clump", "low", "high"], members.where("is_core").drop("vector")
+    tiles = clump_tiles(members).repartition(task_count(members.sparkSession), *keys).groupBy(*keys)
+    sizes = core.groupBy("clump").agg(F.sum("copies").alias("rows"), F.min("node").alias("partner"))
+    counted = lookup(core, sizes, "clump").selectExpr("node", "rows - copies AS n_links", "partner")
+    return tiles.applyInArrow(verify, LINKS_SCHEMA).unionByName(counted)

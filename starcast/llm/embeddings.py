@@ -9,8 +9,8 @@ are dealt several times into cells, by the signs of further projections, and win
 The number of deals and the collisions required are both derived from the recall wanted.
 
 Collisions are counted on sketches of a few dozen bytes. A vector itself, however long, travels only to the cells in
-which one of its pairs has earned verification. Pairs inside a clump of near copies are known to be linked, and are
-left out of the search.
+which one of its pairs has earned verification. The pairs inside a :mod:`clump <starcast.llm.clumps>` of similar
+vectors are settled once, and are left out of the deals.
 """
 
 import math
@@ -21,13 +21,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from starcast.functions.vectors import as_matrix
-from starcast.llm.clumps import NO_CLUMP, clump_members, links_within, unit_rows, units_by_length
+from starcast.llm.clumps import (
+    LINKS_SCHEMA,
+    NO_CLUMP,
+    clump_centres,
+    clump_members,
+    copy_to_tiles,
+    links_within,
+    tile_sides,
+    units_by_length,
+    verified_links,
+)
 from starcast.llm.texts import raw_bytes
-from starcast.operators.connectivity import label_components, least_connected
+from starcast.operators.connectivity import label_components
 from starcast.operators.skew import lookup, task_count
 from starcast.sources.scratch import materialize, materialize_measured, release
-from starcast.sources.tables import small_table
 
 MIN_COSINE = 0.95
 RECALL = 0.999
@@ -40,11 +48,11 @@ PROJECTION_STEP = 1 / 32
 
 CELL_ROWS = 512
 TILE_ROWS = 1024
-# Clumps are sought around so many of the cells that fill more than two tiles. All other pairs are searched in tiles.
-CROWDS_TRIED = 256
 
 CELL = ["length", "deal", "cell"]
 TILE = [*CELL, "low", "high"]
+# A target has a ``slot`` in its tile, and a query has one bit of ``partners`` for each slot.
+SHORTLIST_SCHEMA = "length int, deal int, cell binary, low int, high int, node bigint, slot int, partners binary"
 
 
 def required_collisions(miss: float) -> int:
@@ -54,16 +62,39 @@ def required_collisions(miss: float) -> int:
     return int(np.searchsorted(np.cumsum(chances), miss, "right"))
 
 
-def count_collisions(queries: np.ndarray, targets: np.ndarray, radius: float) -> np.ndarray:
-    """For each query and target, in how many projections (rows) the target lies in the query's window."""
+def _window_members(queries: np.ndarray, targets: np.ndarray, radius: int) -> np.ndarray:
+    """By projection and query, the targets in the query's window as a set of bits.
+
+    The targets of a projection are sorted by counting, which gives for each byte value the set of all below it. A
+    window is a run of that order, and so the difference of two such sets.
+    """
+    lines, places, values = np.arange(len(targets))[:, None], np.arange(targets.shape[1]), np.arange(256)
+    width = math.ceil(len(places) / 64)
+    below = np.zeros((len(targets), 257, width), "<u8")
+    bits = np.tile(np.uint64(1) << (places % 64).astype(np.uint64), len(targets))
+    np.add.at(below.reshape(-1), ((lines * 257 + 1 + targets) * width + places // 64).ravel(), bits)
+    below = below.cumsum(axis=1)
+    windows = below.take(values + radius + 1, 1, mode="clip") - below.take(values - radius, 1, mode="clip")
+    return windows.reshape(len(targets) * 256, width).take(lines * 256 + queries, axis=0)
+
+
+def count_collisions(queries: np.ndarray, targets: np.ndarray, radius: int) -> np.ndarray:
+    """For each query and target, in how many projections the target lies in the query's window.
+
+    The projections are rows of bytes, a power of two in number. Their sets of bits are added half to half, as binary
+    numbers with one array per digit, so that one machine word counts for 64 pairs.
+    """
+    digits = [_window_members(queries, targets, radius)]
+    while half := len(digits[0]) // 2:
+        carry, summed = np.uint64(0), []
+        for digit in digits:
+            odd = digit[:half] ^ digit[half:]
+            summed.append(odd ^ carry)
+            carry = digit[:half] & digit[half:] | odd & carry
+        digits = [*summed, carry]
     counts = np.zeros((queries.shape[1], targets.shape[1]), np.uint8)
-    orders = np.argsort(targets, axis=1, stable=True)
-    ranks = np.argsort(orders.astype(np.uint16), axis=1, stable=True).astype(np.uint16)
-    for centres, line, rank in zip(queries, np.take_along_axis(targets, orders, axis=1), ranks):
-        low = np.searchsorted(line, centres - radius, "left").astype(np.uint16)[:, None]
-        high = np.searchsorted(line, centres + radius, "right").astype(np.uint16)[:, None]
-        # Ranks below the window wrap around to large numbers, so one comparison tests both ends.
-        counts += (rank - low < high - low).view(np.uint8)
+    for (digit,) in reversed(digits):
+        counts += counts + np.unpackbits(digit.view(np.uint8), axis=1, count=targets.shape[1], bitorder="little")
     return counts
 
 
@@ -108,39 +139,39 @@ class CollisionSearch:
         A pair belongs to its clump, or else to the first deal that brings it together, so no link is counted twice.
         Windows are rounded outwards, so no collision is lost to the sketch.
         """
-        deal, low, high = (tile[name][0].as_py() for name in ("deal", "low", "high"))
-        queries, targets = (np.flatnonzero(tile["part"].to_numpy() == part) for part in (low, high))
+        (queries, targets), deal = tile_sides(tile), tile["deal"][0].as_py()
         sketches = raw_bytes(tile["sketch"].combine_chunks())[0].reshape(len(tile), -1)
-        lines = (np.ascontiguousarray(sketches[side, :PROJECTIONS].T, np.int16) for side in (queries, targets))
+        lines = (np.ascontiguousarray(sketches[side, :PROJECTIONS].T) for side in (queries, targets))
         radius = math.ceil(WINDOW_RADIUS * math.sqrt(2 - 2 * self.min_cosine) / PROJECTION_STEP)
         passed = count_collisions(*lines, radius) >= self.collisions
-        if low == high:
-            passed &= queries[:, None] < targets
-        clumps = tile["clump"].to_numpy()
-        clumped = clumps[queries] != NO_CLUMP
-        passed[clumped] &= clumps[queries[clumped], None] != clumps[targets]
+        if tile["low"][0] == tile["high"][0]:
+            passed &= ~np.tri(len(queries), dtype=bool)
         rows, columns = passed.any(axis=1), passed.any(axis=0)
         queries, targets, passed = queries[rows], targets[columns], passed[rows][:, columns]
+        own = tile["clump"].to_numpy()
+        passed &= (own[queries, None] != own[targets]) | (own[targets] == NO_CLUMP)
         earlier = sketches[:, PROJECTIONS:].reshape(len(tile), deal, self.cell_bytes)
         for cells in (earlier @ 256 ** np.arange(self.cell_bytes)).T:
             passed &= cells[queries, None] != cells[targets]
-        return queries, targets, passed
+        rows, columns = passed.any(axis=1), passed.any(axis=0)
+        return queries[rows], targets[columns], passed[rows][:, columns]
 
     def shortlist(self, tile: pa.Table) -> pa.Table:
-        """The rows of a tile that are in a pair to verify."""
+        """The rows of a tile that are in a pair to verify, with those pairs in place of their sketches."""
         queries, targets, passed = self.candidates(tile)
-        return tile.take(np.union1d(queries[passed.any(axis=1)], targets[passed.any(axis=0)]))
+        listed = np.union1d(queries, targets)
+        slots, partners = np.full(len(tile), -1, np.int32), np.full(len(tile), None)
+        slots[targets], partners[queries] = np.arange(len(targets)), list(map(bytes, np.packbits(passed, axis=1)))
+        rows = tile.drop_columns(["sketch", "clump", "part"]).take(listed).append_column("slot", [slots[listed]])
+        return rows.append_column("partners", pa.array(partners[listed], pa.binary()))
 
     def verify(self, tile: pa.Table) -> pa.Table:
-        """``node, n_links, partner`` for each linked vector: its links here, and one vector that they connect it to."""
-        queries, targets, passed = self.candidates(tile)
-        units = unit_rows(as_matrix(tile["vector"], tile["length"][0].as_py()))
-        rows, columns = np.nonzero(passed & (units[queries] @ units[targets].T >= self.min_cosine))
-        links = np.stack([queries[rows], targets[columns]])
-        nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-        n_links = np.bincount(links.ravel(), copies[links[::-1].ravel()], len(tile)).astype(np.int64)
-        linked, partners = links.ravel()[np.stack(least_connected(links))]
-        return pa.table({"node": nodes[linked], "n_links": n_links[linked], "partner": nodes[partners]})
+        """The :func:`verified_links` among the pairs of a shortlist that has its vectors."""
+        slots, partners = tile["slot"].to_numpy(), tile["partners"].combine_chunks()
+        queries, targets = np.flatnonzero(partners.is_valid()), np.argsort(slots)[np.count_nonzero(slots < 0) :]
+        bits = raw_bytes(partners.drop_null())[0].reshape(len(queries), -1)
+        passed = np.unpackbits(bits, axis=1, count=len(targets)).view(bool)
+        return verified_links(tile, queries, targets, passed.__getitem__, self.min_cosine)
 
 
 def _digest(vector: str) -> Column:
@@ -158,30 +189,40 @@ def _sketched(distinct: DataFrame, search: CollisionSearch) -> DataFrame:
             sketches[rows] = search.sketches(units)
         return pa.array(map(bytes, sketches), pa.binary())
 
-    return distinct.select("node", "vector", F.size("vector").alias("length"), sketch("vector").alias("sketch"))
+    return distinct.select("node", F.size("vector").alias("length"), sketch("vector").alias("sketch"))
 
 
-def _clumped(distinct: DataFrame, sketched: DataFrame, search: CollisionSearch) -> DataFrame:
-    """The :func:`clump_members` around the most crowded cells of the first deal."""
-    cell, keys = F.substring("sketch", PROJECTIONS + 1, search.cell_bytes), ["length", "cell"]
-    loads = sketched.withColumn("cell", cell).groupBy(*keys).count().where(F.col("count") > 2 * TILE_ROWS)
-    crowded = loads.orderBy(F.desc("count"), *keys).select(*keys).take(CROWDS_TRIED)
-    numbered = [(number, row.length, row.cell.hex().upper()) for number, row in enumerate(crowded)]
-    numbers = small_table(distinct.sparkSession, numbered, "crowd int, length int, cell string")
-    crowds = _sketched(distinct, search).withColumn("cell", F.hex(cell)).join(F.broadcast(numbers), keys)
-    return clump_members(distinct, crowds, [row.length for row in crowded], search.min_cosine)
+def _dealt(sketched: DataFrame, search: CollisionSearch, deals: int) -> DataFrame:
+    """Each sketch in its ``cell`` of each of the first deals, shortened to the cells of the deals before."""
+    known = PROJECTIONS + F.col("deal") * search.cell_bytes
+    return sketched.withColumn("deal", F.explode(F.sequence(F.lit(0), F.lit(deals - 1)))).withColumns(
+        {"cell": F.substring("sketch", known + 1, search.cell_bytes), "sketch": F.substring("sketch", 1, known)}
+    )
 
 
-def _in_tiles(sketched: DataFrame, search: CollisionSearch) -> DataFrame:
-    """Each sketch in its tiles of every deal, with its earlier cells only.
+def _clumped(distinct: DataFrame, sketched: DataFrame, search: CollisionSearch) -> DataFrame | None:
+    """The stored vectors, with their ``clump``, that lie around the centre of a crowded cell of the first deal.
 
-    A crowded cell is hashed into parts, and every two parts make one tile. The cell's largest clump, its ``core``,
-    has parts of its own, which meet only the others.
+    The centres are dealt like vectors, and each is offered to the vectors that it meets in any deal.
     """
-    known = PROJECTIONS + F.col("deal") * search.cell_bytes
-    dealt = sketched.withColumn("deal", F.explode(F.sequence(F.lit(0), F.lit(search.deals - 1)))).withColumns(
-        {"cell": F.substring("sketch", known + 1, search.cell_bytes), "sketch": F.substring("sketch", 1, known)}
-    )
+    first_deal = _dealt(sketched, search, 1)
+    crowded = first_deal.groupBy(*CELL).count().where(F.col("count") > TILE_ROWS)
+    crowded, found = materialize_measured(crowded.withColumn("clump", F.monotonically_increasing_id()), n=F.count("*"))
+    if found["n"]:
+        crowds = lookup(first_deal, crowded, CELL, "inner").join(distinct, "node")
+        centres, found = materialize_measured(clump_centres(crowds), n=F.count("*"))
+    if not found["n"]:
+        return None
+    homes = _dealt(_sketched(centres.selectExpr("clump AS node", "centre AS vector"), search), search, search.deals)
+    homes = materialize(homes.select(*CELL, F.col("node").alias("clump")))
+    offers = lookup(_dealt(sketched, search, search.deals), homes, CELL, "inner").select("node", "clump").distinct()
+    members = clump_members(offers.join(distinct, "node"), centres, search.min_cosine)
+    return materialize(members.join(distinct.select("node", "copies", "vector"), "node"))
+
+
+def _in_tiles(sketched: DataFrame, search: CollisionSearch) -> DataFrame:
+    """Each sketch in its tiles of every deal. A crowded cell is cut into parts, with its largest clump as the core."""
+    dealt = _dealt(sketched, search, search.deals)
     sizes = dealt.groupBy(*CELL, "clump").count().groupBy(*CELL)
     largest = F.max(F.when(F.col("clump") != NO_CLUMP, F.struct("count", "clump"))).alias("largest")
     loads = sizes.agg(F.sum("count").alias("rows"), largest).where(F.col("rows") > TILE_ROWS)
@@ -191,14 +232,8 @@ def _in_tiles(sketched: DataFrame, search: CollisionSearch) -> DataFrame:
         f"int(ceil(largest.count / {TILE_ROWS})) AS core_parts",
         f"int(ceil((rows - zeroifnull(largest.count)) / {TILE_ROWS})) AS parts",
     )
-    part = "int(if(clump <=> core, parts + pmod(xxhash64(node), core_parts), pmod(xxhash64(node), parts))) AS part"
-    return (
-        lookup(dealt, materialize(crowded), CELL)
-        .fillna({"parts": 1, "core_parts": 0})
-        .where("parts > 0")
-        .selectExpr("*", part, "explode(sequence(0, parts + if(clump <=> core, 0, core_parts) - 1)) AS other")
-        .selectExpr(*dealt.columns, "part", "least(part, other) AS low", "greatest(part, other) AS high")
-    )
+    cut = lookup(dealt, materialize(crowded), CELL).fillna({"parts": 1, "core_parts": 0})
+    return copy_to_tiles(cut, "clump <=> core").drop("core")
 
 
 def _search(distinct: DataFrame, search: CollisionSearch) -> DataFrame:
@@ -207,13 +242,15 @@ def _search(distinct: DataFrame, search: CollisionSearch) -> DataFrame:
     def by_tile(rows: DataFrame) -> GroupedData:
         return rows.repartition(task_count(rows.sparkSession), *TILE).groupBy(*TILE)
 
-    sketched = materialize(_sketched(distinct, search).drop("vector"))
-    members = _clumped(distinct, sketched, search)
-    tiles = _in_tiles(sketched.join(members.drop("copies"), "node", "left").fillna(NO_CLUMP, "clump"), search)
-    shortlisted = materialize(by_tile(tiles).applyInArrow(lambda tile: search.shortlist(tile), tiles.schema))
+    sketched = materialize(_sketched(distinct, search))
+    members, marked = _clumped(distinct, sketched, search), sketched.withColumn("clump", F.lit(NO_CLUMP))
+    if members is not None:
+        marked = sketched.join(members.select("node", "clump"), "node", "left").fillna(NO_CLUMP, "clump")
+    shortlisted = by_tile(_in_tiles(marked, search)).applyInArrow(lambda tile: search.shortlist(tile), SHORTLIST_SCHEMA)
+    shortlisted = materialize(shortlisted)
     loaded = by_tile(shortlisted.join(distinct.select("node", "copies", "vector"), "node"))
-    schema = "node bigint, n_links bigint, partner bigint"
-    found = materialize(loaded.applyInArrow(lambda tile: search.verify(tile), schema).union(links_within(members)))
+    found = loaded.applyInArrow(lambda tile: search.verify(tile), LINKS_SCHEMA)
+    found = materialize(found if members is None else found.unionByName(links_within(members, search.min_cosine)))
     release(sketched, shortlisted)
     return found
 

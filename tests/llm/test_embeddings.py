@@ -4,7 +4,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 
-from starcast.llm import embeddings
+from starcast.llm import clumps, embeddings
 from starcast.llm.clumps import NO_CLUMP
 from starcast.llm.jobs import embedding_duplicates
 from tests.llm.support import least_reachable, stored, table
@@ -55,6 +55,17 @@ def test_a_clump_of_near_copies_is_counted_exactly_without_pairing_its_members(s
     assert copies_per_deal[0] < 2
 
 
+def test_a_loose_crowd_is_searched_once_and_in_a_fixed_number_of_parts(spark, monkeypatch):
+    monkeypatch.setattr(clumps, "COSINES_AT_ONCE", 20_000)
+    clump_tiles, tiled = clumps.clump_tiles, []
+    monkeypatch.setattr(clumps, "clump_tiles", lambda members: tiled.append(members) or clump_tiles(members))
+    rng = np.random.default_rng(6)
+    scattered = units(rng.normal(size=(500, 64)))
+    matrix = np.vstack([scattered[1:], scattered[0] + 0.03 * rng.normal(size=(3000, 64))])
+    assert groups_of(spark, matrix) == plain_groups(matrix)
+    assert tiled[0].count() == 3000 and clump_tiles(tiled[0]).count() <= 3000 * (clumps.FEWEST_PARTS + 1)
+
+
 def test_recall_right_at_the_threshold_is_as_calibrated(spark):
     rng = np.random.default_rng(2)
     first, other = units(rng.normal(size=(2000, 64))), rng.normal(size=(2000, 64))
@@ -66,9 +77,10 @@ def test_recall_right_at_the_threshold_is_as_calibrated(spark):
 
 
 def test_collisions_match_brute_force():
-    queries, targets = np.random.default_rng(3).normal(size=(2, 8, 50))
-    expected = (np.abs(queries[:, :, None] - targets[:, None, :]) <= 0.4).sum(axis=0)
-    assert (embeddings.count_collisions(queries, targets, 0.4) == expected).all()
+    queries, targets = np.random.default_rng(3).integers(256, size=(2, 32, 150))
+    targets[:, 0] = queries[:, 0]
+    expected = (np.abs(queries[:, :, None] - targets[:, None, :]) <= 90).sum(axis=0)
+    assert (embeddings.count_collisions(queries.astype(np.uint8), targets.astype(np.uint8), 90) == expected).all()
 
 
 def test_only_vectors_with_a_promising_pair_are_shortlisted_and_in_one_deal_only():
