@@ -14,9 +14,9 @@ from starcast.__main__ import main
 from starcast.llm import jobs
 from starcast.llm.decontamination import drop_contaminated
 from starcast.llm.digests import token_digests
-from starcast.llm.mixing import cycled_weights, mix_sources, word_count
+from starcast.llm.mixing import SHARD_WORDS, cycled_weights, mix_sources, word_count
 from starcast.llm.simhash import drop_near_duplicates
-from starcast.llm.token_files import write_token_files
+from starcast.llm.token_files import in_stored_order, write_token_files
 from starcast.llm.tokenizer import read_tokenizer
 from starcast.llm.toxicity import drop_toxic
 from starcast.sources.scratch import materialize, output_folder, release
@@ -49,22 +49,24 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or thin out the sources to their target weights, in shuffled shards. A repeated document keeps its id.
 
+    Each shard is one partition in its shuffled order, and so becomes one file of the stored result.
     Null is a source of its own, a null text has no words, and rows with a null or shared id are drawn separately.
     """
     wrapped = docs.select("doc_id", "source", F.struct("*").alias("document"))
     weights = cycled_weights(docs, jobs.WEIGHT_CYCLE)
-    mix, _ = mix_sources(wrapped, weights, jobs.TOTAL_SHARE, jobs.MAX_EPOCHS, word_count("document.text"))
-    return mix.select("document.*")
+    mix, _ = mix_sources(wrapped, weights, jobs.TOTAL_SHARE, jobs.MAX_EPOCHS, word_count("document.text"), SHARD_WORDS)
+    return mix.sortWithinPartitions("shard", "position").select("document.*")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write token files in the order of the mix, and list each document's place and checksum as read back.
 
-    The files go to a new folder under ``spark.checkpoint.dir``, whose name is logged. Every row is written, repeats
-    and null ids included; a null or empty text is the end id alone.
+    A document's shard and position are its file and row in the stored mix, so token file k holds shard k in order
+    however the scan is split. The files go to a new folder under ``spark.checkpoint.dir``, whose name is logged.
+    Every row is written, repeats and null ids included; a null or empty text is the end id alone.
     """
-    folder = output_folder(spark, None, "token-files")
-    files = write_token_files(docs, folder, read_tokenizer(), jobs.END_ID, sort_by_id=False, metadata=["source"])
+    folder, shards = output_folder(spark, None, "token-files"), in_stored_order(docs)
+    files = write_token_files(shards, folder, read_tokenizer(), jobs.END_ID, sort_by_id=False, metadata=["source"])
     return token_digests(files)
 
 
