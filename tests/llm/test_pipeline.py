@@ -4,6 +4,7 @@ from itertools import accumulate
 import corpus_pipeline
 from starcast.sources.scratch import materialize
 from tests.llm.support import DOCS, prose, table
+from tests.support import session_settings
 
 DOCUMENTS = f"{DOCS}, source string, score string, shard string, row int"
 QUESTION = prose("question", 20)
@@ -40,5 +41,40 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
     assert [row.start for row in written[1:]] == list(accumulate(row.n_tokens for row in written[:-1]))
 
 
+def results_of(monkeypatch, name):
+    """A list that fills with whatever one of the pipeline's operators returns."""
+    operator, results = getattr(corpus_pipeline, name), []
+
+    def recorded(*arguments, **options):
+        results.append(operator(*arguments, **options))
+        return results[-1]
+
+    monkeypatch.setattr(corpus_pipeline, name, recorded)
+    return results
+
+
+def test_each_token_file_holds_its_shard_of_the_mix_in_order_however_the_scan_is_split(spark, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "SHARD_WORDS", 2500)
+    mixes, folders = results_of(monkeypatch, "mix_sources"), results_of(monkeypatch, "write_token_files")
+    rows = [(i or None, prose(i, 1 + i % 40), "abc"[i % 3], "mine", "mine", i, "mine") for i in range(1000)]
+    docs = table(spark, rows, f"{DOCUMENTS}, _metadata string")
+    mixed = materialize(corpus_pipeline.mix_to_weights(spark, docs, ""))
+    expected = [(row.shard, row.doc_id) for row in mixes[0][0].orderBy("shard", "position").collect()]
+    assert mixed.columns == docs.columns and expected[-1][0] >= 10 and None in dict(map(reversed, expected))
+
+    listings = []
+    for split_bytes in ("128m", "8k"):
+        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+            listings.append(corpus_pipeline.write_tokens(spark, mixed, "").orderBy("start").collect())
+        assert [(row.shard, row.doc_id) for row in folders[-1].documents().orderBy("start").collect()] == expected
+    assert listings[0] == listings[1]
+
+
+def test_a_null_id_stays_only_if_no_copy_has_an_id(spark):
+    docs = table(spark, [(None, prose(1, 50)), (7, prose(1, 50)), *[(None, prose(2, 50))] * 2])
+    kept = corpus_pipeline.remove_near_duplicates(spark, docs, "")
+    assert Counter(map(tuple, kept.collect())) == {(7, prose(1, 50)): 1, (None, prose(2, 50)): 1}
+
+
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, [], [], [])).collect() == []
