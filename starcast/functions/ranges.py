@@ -6,9 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def number_list(numbers: Sequence[float]) -> Column:
+    """A constant array of doubles. Written as one string, it stays a single node of the plan however long it is."""
+    return F.array_remove(F.split(F.lit(" ".join(map(str, numbers))), " "), "").cast("array<double>")
+
+
 def count_at_most(cuts: Sequence[float], value: Column) -> Column:
     """How many of the ascending ``cuts`` are at most ``value``, by bisection; 0 for null."""
-    listed = F.expr(f"cast(array({', '.join(repr(str(float(cut))) for cut in cuts)}) AS array<double>)")
+    listed = number_list(cuts)
     strides = F.lit([1 << bit for bit in reversed(range(max(len(cuts), 1).bit_length()))])
 
     def advance(passed: Column, stride: Column) -> Column:

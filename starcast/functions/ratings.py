@@ -57,9 +57,9 @@ def seconds_between(earlier: Column | str, later: Column | str) -> Column:
     return (_column(later) - _column(earlier)).cast("interval second").cast("decimal(18, 6)")
 
 
-def epoch_micros(time: Column | str) -> Column:
+def epoch_micros(time: str) -> Column:
     """A time without a zone as the microseconds since 1970, whatever the session's zone."""
-    return (seconds_between(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), time) * 1_000_000).cast("bigint")
+    return F.expr(f"(`{time}` - TIMESTAMP_NTZ '1970-01-01 00:00:00') div INTERVAL '0.000001' SECOND")
 
 
 def clip_to_scale(predicted: Column) -> Column:

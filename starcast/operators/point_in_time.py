@@ -22,13 +22,13 @@ def effects_as_of(ratings: DataFrame, lam: float = DEFAULT_PENALTY) -> DataFrame
     """
     if lam < 0:
         raise ValueError(f"the penalty must not be negative, got {lam}")
-    one, rating = F.lit(1), F.col("rating")
-    rows = with_occurrence(ratings).withColumn("time", epoch_micros("rated_at"))
+    one, time = F.lit(1), epoch_micros("rated_at")
+    rows, plain = with_occurrence(ratings).withColumn("time", time), ratings.withColumn("time", time)
 
-    rows = totals_as_of(rows, [], "time", {"n": one, "total": rating})
+    rows = totals_as_of(rows, [], "time", {"n": one, "total": F.col("rating")}, source=plain)
     rows = rows.withColumn("mu", F.try_divide("total", "n")).drop("n", "total")
 
-    rows = totals_as_of(rows, ["item_id"], "time", {"n_i": one, "total": rating})
+    rows = totals_as_of(rows, ["item_id"], "time", {"n_i": one, "total": F.col("rating")}, source=plain)
     b_i = F.zeroifnull(F.try_divide(F.expr("total - n_i * mu"), F.col("n_i") + lam))
     rows = materialize(rows.withColumn("b_i", b_i).drop("total"))
 

@@ -5,13 +5,14 @@ are windows of their own, and a small table of the stretches' summaries carries
 itself a cut is a stretch too. Its rows are all simultaneous, so they can be spread over any number of tasks.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
-from starcast.functions.ranges import count_at_most
+from starcast.functions.ranges import count_at_most, number_list
 from starcast.operators.skew import BUCKETS, TILE_TASKS_PER_CORE, find_hot_keys, lookup, task_count
 from starcast.sources.scratch import materialize
 
@@ -29,13 +30,17 @@ def _crowding(rows: DataFrame, keys: Sequence[str]) -> tuple[Column, int]:
     return hot.shard_count() > 1, sum(hot.shards.values())
 
 
-def _in_stretches(rows: DataFrame, time: Column, is_hot: Column, stretches: int) -> DataFrame:
-    """Add a stretch number that rises with time, and a lane that spreads simultaneous rows, whose stretch is odd."""
-    shares = F.expr(f"array({', '.join(f'{k / stretches}D' for k in range(1, stretches))})")
+def _stretch_of(rows: DataFrame, time_column: str, is_hot: Column, stretches: int) -> Column:
+    """A number that rises with a hot key's time, and is odd only if all rows that have it are simultaneous."""
+    time = F.col(time_column).cast("double")
+    shares = number_list([k / stretches for k in range(1, stretches)])
     quantiles = rows.where(is_hot).agg(F.percentile_approx(time, shares, CUT_PRECISION * stretches)).first()[0]
-    cuts, moment = sorted({float(cut) for cut in quantiles or ()}), time.cast("double")
-    earlier_cuts = len(cuts) - count_at_most([-cut for cut in reversed(cuts)], -moment)
-    stretch = F.when(time.isNull(), UNDATED).when(is_hot, earlier_cuts + count_at_most(cuts, moment)).otherwise(0)
+    borders = [border for cut in sorted(set(quantiles or ())) for border in (cut, math.nextafter(cut, math.inf))]
+    return F.when(time.isNull(), UNDATED).when(is_hot, count_at_most(borders, time)).otherwise(0)
+
+
+def _in_lanes(rows: DataFrame, stretch: Column) -> DataFrame:
+    """Add the stretch, and a lane that keeps simultaneous rows as spread out as they already are."""
     lane = F.when(F.col(STRETCH) % 2 != 0, F.spark_partition_id()).otherwise(0)
     return rows.withColumn(STRETCH, stretch).withColumn(LANE, lane)
 
@@ -44,18 +49,23 @@ def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def totals_as_of(rows: DataFrame, keys: Sequence[str], time: str, terms: Mapping[str, Column]) -> DataFrame:
+def totals_as_of(
+    rows: DataFrame, keys: Sequence[str], time: str, terms: Mapping[str, Column], source: DataFrame | None = None
+) -> DataFrame:
     """Add, under each name, the sum of a term over the rows with the same non-null keys and an earlier ``time``.
 
-    ``time`` is any numeric column. Equal times are not earlier than each other, and a row with a null time neither has
-    a past nor is in one. The rows are shuffled once, but read up to three more times to find and summarise hot keys.
+    ``time`` is finite and fits a double. Equal times are not earlier than each other, and a null time neither has
+    a past nor is in one. The rows are shuffled once. Finding and summarising hot keys reads them up to three more
+    times, or reads ``source``, a cheaper DataFrame with the same keys, times and terms.
     """
+    source = rows if source is None else source
     dated = {name: F.when(F.isnotnull(time), term) for name, term in terms.items()}
-    is_hot, stretches = _crowding(rows, keys)
+    is_hot, stretches = _crowding(source, keys)
     laid_out, window_keys, carried = rows, list(keys), dict.fromkeys(terms, 0)
     if stretches:
-        laid_out, window_keys = _in_stretches(rows, F.col(time), is_hot, stretches), [*keys, STRETCH, LANE]
-        totals = laid_out.drop(LANE).where(is_hot).groupBy(*keys, STRETCH)
+        stretch = _stretch_of(source, time, is_hot, stretches)
+        laid_out, window_keys = _in_lanes(rows, stretch), [*keys, STRETCH, LANE]
+        totals = source.where(is_hot).groupBy(*keys, stretch.alias(STRETCH))
         totals = totals.agg(*(F.sum(term).alias(name) for name, term in dated.items()))
         earlier = _before(Window.partitionBy(*keys).orderBy(STRETCH))
         offsets = totals.select(*keys, STRETCH, *(F.sum(name).over(earlier).alias(f"_{name}") for name in terms))
@@ -91,7 +101,7 @@ def sessionize(rows: DataFrame, key: str, time: str, gap: float, measures: Seque
     sessions = summarised(_with_breaks(dated.where(~is_hot), [key], time, gap), 1)
     if not stretches:
         return sessions
-    crowded = _in_stretches(dated.where(is_hot), F.col(time), F.lit(True), stretches)
+    crowded = _in_lanes(dated.where(is_hot), _stretch_of(dated, time, is_hot, stretches))
     crowded = materialize(_with_breaks(crowded, [key, STRETCH, LANE], time, gap))
     extents = F.min(time).alias("first"), F.max(time).alias("last"), F.max("_breaks").alias("breaks")
     in_order = Window.partitionBy(key).orderBy(STRETCH)
