@@ -1,4 +1,4 @@
-"""As-of totals and sessions along each key's timeline, where one key may hold a large share of all rows.
+"""As-of joins, totals and sessions along each key's timeline, where one key may hold a large share of all rows.
 
 The timeline of an ordinary key is one window. That of a hot key is cut at quantiles of time into stretches, which
 are windows of their own, and a small table of the stretches' summaries carries over what came before. A time that is
@@ -16,7 +16,7 @@ from starcast.functions.ranges import count_at_most, number_list
 from starcast.operators.skew import BUCKETS, TILE_TASKS_PER_CORE, find_hot_keys, lookup, task_count
 from starcast.sources.scratch import materialize
 
-STRETCH, LANE = "_stretch", "_lane"
+STRETCH, LANE, STATE = "_stretch", "_lane", "_state"
 UNDATED = -1
 # Quantiles are found to within a stretch divided by this.
 CUT_PRECISION = 8
@@ -79,6 +79,49 @@ def totals_as_of(
     return running.select(*rows.columns, *sums)
 
 
+def running_totals(rows: DataFrame, keys: Sequence[str], time: str, terms: Mapping[str, Column]) -> DataFrame:
+    """A row for each key and non-null ``time`` that occurs, with the sum of each term up to and including that time."""
+    own = (F.zeroifnull(F.sum(term)).alias(f"_own_{name}") for name, term in terms.items())
+    moments = materialize(rows.dropna(subset=[time]).groupBy(*keys, time).agg(*own))
+    before = totals_as_of(moments, keys, time, {name: F.col(f"_own_{name}") for name in terms})
+    return before.select(*keys, time, *((F.col(name) + F.col(f"_own_{name}")).alias(name) for name in terms))
+
+
+def join_as_of(
+    rows: DataFrame,
+    states: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    inclusive: bool = False,
+    tolerance: float = math.inf,
+) -> DataFrame:
+    """Add to every row the other columns of the latest of the ``states`` with the same keys and an earlier ``time``.
+
+    ``time`` is finite and fits a double. With ``inclusive`` an equal time counts too, and a state that is older than
+    ``tolerance`` never does. Of simultaneous states the greatest is taken. A row that finds none gets nulls, as does
+    one with a null key or time. No pair is formed: both sides are shuffled once, together. Finding and summarising
+    hot keys reads them up to three more times, so they should be stored.
+    """
+    added = [name for name in states.columns if name not in (*keys, time)]
+    if clashing := set(added) & set(rows.columns):
+        raise ValueError(f"both sides have the columns {sorted(clashing)}")
+    known = states.dropna(subset=[*keys, time]).select(*keys, time, F.struct(time, *added).alias(STATE))
+    both, window_keys, carried = rows.unionByName(known, allowMissingColumns=True), list(keys), F.lit(None)
+    is_hot, stretches = _crowding(both, keys)
+    if stretches:
+        both, window_keys = _in_lanes(both, _stretch_of(both, time, is_hot, stretches)), [*keys, STRETCH, LANE]
+        lasts = both.where(is_hot).groupBy(*keys, STRETCH).agg(F.max(STATE).alias(STATE))
+        earlier = F.max(STATE).over(_before(Window.partitionBy(*keys).orderBy(STRETCH)))
+        in_other_lanes = F.when(F.lit(inclusive) & (F.col(STRETCH) % 2 != 0), F.col(STATE))
+        entering = lasts.select(*keys, STRETCH, F.coalesce(in_other_lanes, earlier).alias("_carried"))
+        both, carried = lookup(both, materialize(entering), [*keys, STRETCH]), F.col("_carried")
+
+    in_order = Window.partitionBy(*window_keys).orderBy(time, F.isnull(STATE) if inclusive else F.isnotnull(STATE))
+    matched = both.withColumn("_latest", F.coalesce(F.max(STATE).over(_before(in_order)), carried))
+    latest = F.when(F.col(time) - F.col("_latest")[time] <= tolerance, F.col("_latest"))
+    return matched.where(F.isnull(STATE)).select(*rows.columns, *(latest[name].alias(name) for name in added))
+
+
 def _with_breaks(rows: DataFrame, keys: Sequence[str], time: str, gap: float) -> DataFrame:
     """Add ``_breaks``, the number of gaps longer than ``gap`` up to each row of a window."""
     in_order = Window.partitionBy(*keys).orderBy(time)
@@ -110,3 +153,17 @@ def sessionize(rows: DataFrame, key: str, time: str, gap: float, measures: Seque
     firsts = crowded.groupBy(key, STRETCH).agg(*extents).withColumn("opens", opens)
     firsts = materialize(firsts.select(key, STRETCH, first_session.alias("_first_session")))
     return sessions.unionByName(summarised(lookup(crowded, firsts, [key, STRETCH]), F.col("_first_session")))
+
+
+def merge_sessions(
+    sessions: DataFrame, key: str, start: str, end: str, gap: float, measures: Sequence[Column]
+) -> DataFrame:
+    """Join sessions that were found in separate sets of rows wherever they overlap or lie at most ``gap`` apart.
+
+    The result is that of :func:`sessionize` on all the rows together. A set has at most one session of a key for each
+    ``gap`` of time, however many rows that key has, so no key needs splitting.
+    """
+    in_order = Window.partitionBy(key).orderBy(start)
+    opens = F.coalesce(F.col(start) - F.max(end).over(_before(in_order)) > gap, F.lit(True))
+    numbered = sessions.withColumn("_opens", opens).withColumn("session_no", F.count_if("_opens").over(in_order))
+    return numbered.groupBy(key, F.col("session_no").cast("int").alias("session_no")).agg(*measures)

@@ -2,13 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starcast.functions.ratings import PAIR
+from starcast.operators.effect_timelines import EffectTimelines
 from starcast.operators.effects import DEFAULT_PENALTY, fit_effects
 from starcast.operators.point_in_time import SESSION_GAP_MINUTES, effects_as_of, sittings
 from starcast.sources.scratch import output_folder
-from starcast.sources.store import save_tables
-from starcast.sources.tables import read_history
+from starcast.sources.store import load_tables, save_tables
+from starcast.sources.tables import read_events, read_history, read_table
 
-__all__ = ["point_in_time_effects", "rating_sessions"]
+__all__ = ["point_in_time_effects", "replay_score_requests", "score_requests_as_of", "rating_sessions"]
 
 
 def point_in_time_effects(
@@ -22,6 +24,27 @@ def point_in_time_effects(
     return save_tables(spark, output_folder(spark, output_dir, "point-in-time"), tables)["training_table"]
 
 
+def score_requests_as_of(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
+    """Give each request the effects and prediction of the moment it was made, from saved timelines."""
+    requests = read_table(spark, data_dir, "score_requests")
+    return EffectTimelines.load(load_tables(spark, model_dir)).score(requests, "requested_at")
+
+
+def replay_score_requests(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, lam: float = DEFAULT_PENALTY
+) -> DataFrame:
+    """Save the effects' timelines, and answer each request as a model that learns from every rating at once would have.
+
+    A past rating is known from its ``rated_at``, and one of the feed from its receipt. Set beside the answers that
+    were given, this shows what a model loses by going stale between two trainings.
+    """
+    past = read_history(spark, data_dir).selectExpr(*PAIR, "rating", "rated_at AS known_at")
+    new = read_events(spark, data_dir).selectExpr(*PAIR, "rating", "received_at AS known_at")
+    folder = output_folder(spark, output_dir, "effect-timelines")
+    save_tables(spark, folder, EffectTimelines.fit(past.unionByName(new), "known_at", lam).tables())
+    return score_requests_as_of(spark, data_dir, folder)
+
+
 def rating_sessions(spark: SparkSession, data_dir: str, gap_minutes: float = SESSION_GAP_MINUTES) -> DataFrame:
     """Group each user's ratings into sittings, and measure how far each sitting departs from the fitted effects.
 

@@ -1,6 +1,6 @@
 """The results of the jobs in ``timeline``, stated in SQL."""
 
-from starcast.plans.shared_sql import HISTORY, identified, model, scored
+from starcast.plans.shared_sql import EVENTS, HISTORY, identified, model, scored
 
 EARLIER = "ORDER BY rated_at GROUPS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
@@ -18,6 +18,23 @@ SELECT rating_id, user_id, item_id, rating, rated_at, mu, n_i, b_i, n_u, coalesc
 FROM by_user
 UNION ALL SELECT *, NULL, 0, 0, 0, 0, NULL FROM identified WHERE rated_at IS NULL"""
 
+REPLAY_SCORE_REQUESTS = f"""
+WITH {HISTORY}, {EVENTS},
+moments AS (
+    SELECT NULL::BIGINT AS request_id, * FROM history WHERE rated_at IS NOT NULL
+    UNION ALL SELECT NULL, user_id, item_id, rating, received_at FROM feed
+    UNION ALL SELECT request_id, user_id, item_id, NULL, requested_at FROM score_requests),
+by_item AS (
+    SELECT *, avg(rating) OVER ({EARLIER}) AS mu, count(rating) OVER item AS n_i, sum(rating) OVER item AS total
+    FROM moments WINDOW item AS (PARTITION BY item_id {EARLIER})),
+by_user AS (
+    SELECT *, count(rating) OVER past AS n_u, sum(rating - mu - b_i) OVER past AS surplus
+    FROM (SELECT *, coalesce((total - n_i * mu) / (n_i + 3), 0) AS b_i FROM by_item)
+    WINDOW past AS (PARTITION BY user_id {EARLIER}))
+SELECT request_id, user_id, item_id, rated_at AS requested_at, mu, n_i, b_i, n_u,
+       coalesce(surplus, 0) / (n_u + 3) AS b_u, mu + b_i + b_u AS pred
+FROM by_user WHERE request_id IS NOT NULL"""
+
 RATING_SESSIONS = f"""
 WITH {HISTORY}, {model()}, {scored("history")},
 moments AS (SELECT DISTINCT user_id, rated_at FROM history WHERE rated_at IS NOT NULL),

@@ -32,6 +32,7 @@ SENSITIVE_TO_SKEW = [
     "rating_quality_audit",
     "rating_sessions",
     "recommend_top_ten",
+    "replay_score_requests",
     "score_with_saved_model",
     "top_ten_hit_rate",
     "yearly_backtest",

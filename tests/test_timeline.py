@@ -1,3 +1,4 @@
+import math
 import random
 from collections import Counter
 from datetime import datetime, timedelta
@@ -7,9 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from starcast.functions.ranges import count_at_most
+from starcast.functions.ratings import RATING_COLUMNS
+from starcast.operators.effect_timelines import EffectTimelines
 from starcast.operators.point_in_time import effects_as_of
-from starcast.operators.timeline import sessionize, totals_as_of
-from starcast.plans.timeline import point_in_time_effects, rating_sessions
+from starcast.operators.timeline import join_as_of, sessionize, totals_as_of
+from starcast.plans.timeline import point_in_time_effects, rating_sessions, replay_score_requests, score_requests_as_of
 from starcast.sources.scratch import materialize
 from starcast.sources.store import load_tables
 from starcast.sources.tables import read_history, small_table
@@ -51,6 +54,35 @@ def test_totals_match_brute_force_and_no_task_gets_the_hot_key_whole(spark, even
     assert max(Counter(row.task for row in found).values()) < len(events) / 3
 
 
+@pytest.mark.parametrize(
+    "keys, inclusive, tolerance", [(["key"], False, math.inf), (["key"], True, 20), ([], True, math.inf)], ids=str
+)
+def test_as_of_join_matches_brute_force_and_splits_the_hot_key(
+    spark, events, stored_events, as_if_large, keys, inclusive, tolerance
+):
+    keyless = [(None, 50, 1), (None, 60, 8)]
+    states, asking = [row for row in events + keyless if row[2] < 3], [row for row in events + keyless if row[2] >= 3]
+
+    def latest(key, time):
+        own = (row[1:] for row in states if not keys or (key is not None and key == row[0]))
+        dated = (state for state in own if None not in (time, state[0]))
+        return max((state for state in dated if time - tolerance <= state[0] < time + inclusive), default=(None, None))
+
+    both = stored_events.union(small_table(spark, keyless, "key bigint, time bigint, value bigint"))
+    right = both.where("value < 3").selectExpr(*keys, "time", "time AS since", "value AS state")
+    with session_settings(spark, UNMERGED_TASKS):
+        joined = join_as_of(both.where("value >= 3"), right, keys, "time", inclusive, tolerance)
+        found = joined.withColumn("task", F.spark_partition_id()).collect()
+    answers = {moment: latest(*moment) for moment in {row[:2] for row in asking}}
+    assert Counter(row[:-1] for row in found) == Counter((*row, *answers[row[:2]]) for row in asking)
+    assert max(Counter(row.task for row in found).values()) < len(asking) / 3
+
+
+def test_as_of_join_refuses_columns_that_both_sides_have(stored_events):
+    with pytest.raises(ValueError, match="value"):
+        join_as_of(stored_events, stored_events, ["key"], "time")
+
+
 def test_sessions_match_a_plain_scan_across_the_stretches_of_a_hot_key(events, stored_events, as_if_large):
     expected = []
     for key, own in groupby(sorted(row for row in events if row[1] is not None), lambda row: row[0]):
@@ -68,7 +100,8 @@ def test_ordinary_keys_take_one_shuffle(stored_events):
     ordinary = stored_events.where("key > 0")
     totals = totals_as_of(ordinary, ["key"], "time", {"n": F.lit(1)})
     sessions = sessionize(ordinary, "key", "time", 10, [F.count_distinct("value")])
-    assert plan_of(totals).count("Exchange") == plan_of(sessions).count("Exchange") == 1
+    joined = join_as_of(ordinary, ordinary.withColumnRenamed("value", "earlier"), ["key"], "time")
+    assert [plan_of(result).count("Exchange") for result in (totals, sessions, joined)] == [1, 1, 1]
 
 
 def test_totals_survive_failing_tasks(stored_events):
@@ -97,6 +130,28 @@ def test_later_ratings_change_no_row(spark, awkward_dir):
     assert_same_rows(effects_as_of(history.where(is_early)), effects_as_of(history).where(is_early))
 
 
+def test_timelines_serve_the_features_of_the_training_table(spark, awkward_dir):
+    history = read_history(spark, awkward_dir)
+    served = EffectTimelines.fit(history, lam=1).score(history.select(*RATING_COLUMNS), "rated_at")
+    assert_same_rows(served, effects_as_of(history, lam=1).drop("rating_id"))
+
+
+def test_requests_see_a_new_rating_only_after_its_receipt_and_need_no_ratings_later(spark, tmp_path):
+    first, second, third = (datetime(2020, 1, day) for day in (1, 2, 3))
+    ratings, feed = [(1, 1, 5.0, first), (2, 2, 1.0, first)], [(9, 1, 2, 4.5, first, second)] * 2
+    folder, saved = write_tables(tmp_path / "data", ratings=ratings, rating_feed=feed), str(tmp_path / "out")
+    assert replay_score_requests(spark, folder, saved).collect() == []
+
+    requests = [(1, 1, 2, first), (2, 1, 2, second), (3, 1, 2, third), (4, None, 77, third)]
+    answers = score_requests_as_of(spark, write_tables(tmp_path / "later", score_requests=requests), saved)
+    assert {row.request_id: row[4:] for row in answers.collect()} == {
+        1: (None, 0, 0.0, 0, 0.0, None),
+        2: (3.0, 1, -2 / 4, 1, 0.0, 2.5),
+        3: pytest.approx((3.5, 2, -1.5 / 5, 2, 2 / 5, 3.6)),
+        4: (3.5, 0, 0.0, 0, 0.0, 3.5),
+    }
+
+
 def test_a_pause_of_exactly_the_gap_continues_a_sitting_in_any_time_zone(spark, tmp_path):
     # Clocks in the session's zone skip from two to three o'clock on this night.
     start, half_hour = datetime(2021, 3, 14, 2, 40), timedelta(minutes=30)
@@ -108,6 +163,6 @@ def test_a_pause_of_exactly_the_gap_continues_a_sitting_in_any_time_zone(spark,
     assert found == [(1, 1, start, start + half_hour, 3, 2, 2.0, -1.0), (1, 2, later, later, 1, 1, 4.0, 1.0)]
 
 
-@pytest.mark.parametrize("job", [point_in_time_effects, rating_sessions])
+@pytest.mark.parametrize("job", [point_in_time_effects, replay_score_requests, rating_sessions])
 def test_no_ratings_give_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []
