@@ -37,13 +37,19 @@ def effects_as_of(ratings: DataFrame, lam: float = DEFAULT_PENALTY) -> DataFrame
     return with_rating_id(rows, "mu", "n_i", "b_i", "n_u", "b_u", F.expr("mu + b_i + b_u AS pred"))
 
 
+def gap_micros(gap_minutes: float) -> int:
+    """The longest pause within a sitting, in microseconds."""
+    if gap_minutes < 0:
+        raise ValueError(f"the gap must not be negative, got {gap_minutes}")
+    return round(gap_minutes * MICROS_PER_MINUTE)
+
+
 def sittings(model: EffectModel, ratings: DataFrame, gap_minutes: float = SESSION_GAP_MINUTES) -> DataFrame:
     """A row for each run of a user's dated ratings without a pause of over ``gap_minutes``, numbered in time order.
 
     It has the run's first and last time, its numbers of ratings and of movies, and its mean rating and residual.
     """
-    if gap_minutes < 0:
-        raise ValueError(f"the gap must not be negative, got {gap_minutes}")
+    gap = gap_micros(gap_minutes)
     measures = [
         F.min("rated_at").alias("started_at"),
         F.max("rated_at").alias("ended_at"),
@@ -53,4 +59,4 @@ def sittings(model: EffectModel, ratings: DataFrame, gap_minutes: float = SESSIO
         F.avg("residual").alias("mean_residual"),
     ]
     rows = materialize(model.residuals(ratings).withColumn("time", epoch_micros("rated_at")))
-    return sessionize(rows, "user_id", "time", round(gap_minutes * MICROS_PER_MINUTE), measures)
+    return sessionize(rows, "user_id", "time", gap, measures)

@@ -1,7 +1,7 @@
 import contextlib
 import os
 import random
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 from unittest import mock
 
@@ -13,6 +13,7 @@ from starcast.sources.store import SavedTables, load_tables
 from starcast.sources.tables import SCHEMAS, small_table
 from starcast.streaming import monitoring, statistics
 from starcast.streaming.ingest import stream_ingest_rating_files
+from starcast.streaming.sessions import stream_rating_sessions
 from tests import samples
 from tests.support import (
     AS_IF_LARGE,
@@ -148,3 +149,22 @@ def test_folder_without_the_streams_own_checkpoint_is_refused(spark, awkward_dir
     load_tables(spark, str(tmp_path)).update(notes={"stream": owner, "batch": 4})
     with pytest.raises(ValueError, match=complaint):
         statistics.stream_latest_ratings(spark, awkward_dir, str(tmp_path))
+
+
+def test_late_events_join_two_sittings_and_open_an_earlier_one(spark, tmp_path):
+    def at(minute):
+        return samples.FEED_START + timedelta(minutes=minute)
+
+    def events(user, *minutes):
+        return [(1000 * user + minute, user, 1, minute / 50, at(minute), at(500)) for minute in minutes]
+
+    folder, output = write_tables(tmp_path / "data", rating_feed=events(1, 100, 160) + events(2, 50)), str(tmp_path)
+    assert stream_rating_sessions(spark, folder, output).count() == 3
+    write_table(folder, "rating_feed", events(1, 0, 100, 130), part=1)
+    assert sorted(map(tuple, stream_rating_sessions(spark, folder, output).collect())) == [
+        (1, 1, at(0), at(0), 1, 0.0),
+        (1, 2, at(100), at(160), 3, pytest.approx(2.6)),
+        (2, 1, at(50), at(50), 1, 1.0),
+    ]
+    with pytest.raises(ValueError, match="30 minutes"):
+        stream_rating_sessions(spark, folder, output, gap_minutes=5)
