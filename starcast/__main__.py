@@ -19,6 +19,7 @@ PARAMETER_HELP = {
     "movie_dir": "folder of movie files",
     "archive_dir": "folder of zipped exports",
     "model_dir": "folder of a saved model",
+    "rules_dir": "folder of saved association rules",
     "results_dir": "folder of a saved study",
     "output_dir": "folder for the job's tables (default: a new one under spark.checkpoint.dir)",
     "files_per_batch": "most input files in one micro-batch (default: bounded by size)",

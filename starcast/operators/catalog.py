@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.catalog import genre_list, release_year, title_words
-from starcast.operators.similar_sets import best_set_matches
+from starcast.operators.similar_sets import best_set_matches, set_groups
 from starcast.operators.skew import lookup
 from starcast.sources.scratch import materialize
 
 MIN_TITLE_SIMILARITY = 0.6
+# Ids are merged along whole chains of matches, so each match must be closer than one that is only reported.
+SAME_MOVIE_SIMILARITY = 0.8
 
 
 def _listed(movies: DataFrame) -> DataFrame:
@@ -31,13 +33,22 @@ def with_titles(rows: DataFrame, movies: DataFrame, keys_of: DataFrame | None =
     return lookup(rows, _least_titles(movies), "item_id", keys_of=keys_of)
 
 
+def _worded_titles(movies: DataFrame) -> DataFrame:
+    return materialize(_least_titles(movies).toDF("id", "title").withColumn("members", title_words("title")))
+
+
 def matching_titles(movies: DataFrame, min_similarity: float = MIN_TITLE_SIMILARITY) -> DataFrame:
     """``item_id, title, n_matches, match_id, similarity`` of every listed item, by the words of its least title."""
-    titled = materialize(_least_titles(movies).toDF("id", "title").withColumn("members", title_words("title")))
+    titled = _worded_titles(movies)
     found = best_set_matches(titled.select("id", "members"), min_similarity)
     return titled.select("id", "title").join(found, "id").withColumnRenamed("id", "item_id")
 
 
+def canonical_ids(movies: DataFrame, min_similarity: float = SAME_MOVIE_SIMILARITY) -> DataFrame:
+    """``item_id, canonical_id`` of every listed item: the least id that a chain of matching titles leads to."""
+    return set_groups(_worded_titles(movies), min_similarity).toDF("item_id", "canonical_id")
+
+
 def rated_titles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """The distinct ``item_id, title`` pairs of the rated items; an unlisted item has a null title."""
     rated = _listed(ratings).select("item_id").distinct()

@@ -45,6 +45,12 @@ def _first_within_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         yield pa.record_batch({"node": nodes[places], "first": nodes[firsts]})
 
 
+def spanning_links(links: DataFrame) -> DataFrame:
+    """``node, first`` links that connect the same nodes as ``a, b`` links, with one per node and share of a task."""
+    hashed = links.selectExpr("a", "b", "xxhash64(a) AS hash_a", "xxhash64(b) AS hash_b")
+    return hashed.mapInArrow(_first_within_tasks, "node bigint, first bigint")
+
+
 def _store_links(rows: DataFrame, one: str, other: str) -> tuple[DataFrame, int]:
     links = rows.where(f"{one} != {other}").select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
     stored, measured = materialize_measured(links.distinct(), n=F.count("*"))
@@ -61,9 +67,7 @@ def label_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     links, remaining = _store_links(links, *links.columns)
     in_plan = []
     while remaining:
-        hashed = links.selectExpr("a", "b", "xxhash64(a) AS hash_a", "xxhash64(b) AS hash_b")
-        shares = hashed.coalesce(math.ceil(remaining / LINKS_PER_TASK))
-        reached = shares.mapInArrow(_first_within_tasks, "node bigint, first bigint")
+        reached = spanning_links(links.coalesce(math.ceil(remaining / LINKS_PER_TASK)))
         names = materialize(reached.groupBy("node").agg(first_by_hash("first").alias("name")))
         renamed = lookup(lookup(links, names.toDF("a", "name_a"), "a"), names.toDF("b", "name_b"), "b", keys_of=links)
         followed, (links, remaining) = links, _store_links(renamed, "name_a", "name_b")

@@ -64,6 +64,20 @@ class ItemTotals:
         """The table with ``b_i`` added."""
         return self.table.withColumn("b_i", self.effect(lam))
 
+    def pooled(self, aliases: DataFrame, lam: float = DEFAULT_PENALTY) -> DataFrame:
+        """Each item's own ``n_i, b_i`` beside the ``n_ids, pooled_n, pooled_b_i`` of all that share its canonical id.
+
+        ``aliases`` has ``item_id, canonical_id``. A rated item without one stands alone; an unrated one has effect 0.
+        """
+        items = aliases.join(self.table, "item_id", "full").fillna(0, ["n_i", "total"])
+        items = materialize(items.withColumn("canonical_id", F.coalesce("canonical_id", "item_id")))
+        effect = F.when(F.col("n_i") > 0, self.effect(lam)).otherwise(0.0)
+        sums = F.count("*").alias("n_ids"), F.sum("n_i").alias("n_i"), F.sum("total").alias("total")
+        groups = items.groupBy("canonical_id").agg(*sums)
+        groups = groups.select("canonical_id", "n_ids", F.col("n_i").alias("pooled_n"), effect.alias("pooled_b_i"))
+        both = lookup(items, groups, "canonical_id").withColumn("b_i", effect)
+        return both.select("item_id", "n_i", "b_i", *groups.columns)
+
 
 def item_sums(ratings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``n_i`` and ``total`` of each item. Partial aggregation keeps a blockbuster from overloading a task."""

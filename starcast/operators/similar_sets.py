@@ -1,4 +1,4 @@
-"""An exact Jaccard self-join of sets, by prefix filtering, that returns a summary per row and never stores a pair.
+"""An exact Jaccard self-join of sets, by prefix filtering, that returns a summary per row instead of all its pairs.
 
 Tokens are ordered from rare to common. Two sets that are similar enough have their first two shared tokens near the
 front of both, so only such signatures are joined (Xiao, Wang, Lin and Yu, "Efficient Similarity Joins for Near
@@ -15,6 +15,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starcast.operators.connectivity import label_components, spanning_links
 from starcast.operators.skew import join_skewed, lookup
 from starcast.sources.scratch import materialize
 
@@ -60,30 +61,45 @@ def _signatures(share: Fraction, as_pairs: Column, singly: Column) -> Column:
     return F.explode(F.flatten(F.array_compact(F.array(pairs, singles)))).alias("signature")
 
 
-def _family_matches(families: DataFrame, threshold: Fraction) -> DataFrame:
-    """``family, matches, best``: the rows of other families that match, and the ``similarity, id`` of the best."""
+def _family_pairs(families: DataFrame, threshold: Fraction) -> DataFrame:
+    """``a, b, similarity``: every two families that match, once."""
     size, top, bottom = F.col("size"), threshold.numerator, threshold.denominator
     is_long, may_match_short = size > LARGEST_PAIRED_SIZE, size * top <= LARGEST_PAIRED_SIZE * bottom
     entry = F.struct("family", "size", "tokens", "rows", "first")
     larger = families.select(entry.alias("a"), _signatures(threshold, may_match_short, is_long))
     # The smaller set of a match shares more of itself, so its prefix is shorter.
     smaller = families.select(entry.alias("b"), _signatures(2 * threshold / (1 + threshold), ~is_long, is_long))
-    both_ways = "stack(2, a.family, b.rows, b.first, b.family, a.rows, a.first) AS (family, rows, id)"
     return (
         join_skewed(larger, smaller, ["signature"], "a.family", "b.family")
         .where(f"(b.size < a.size OR b.size = a.size AND b.family < a.family) AND b.size * {bottom} >= a.size * {top}")
         .withColumn("shared", F.array_intersect("a.tokens", "b.tokens"))
         .withColumn("either", F.expr("a.size + b.size - size(shared)"))
         .where(f"size(shared) * {bottom}L >= either * {top} AND slice(shared, 1, size(signature)) = signature")
-        .selectExpr(both_ways, "size(shared) / either AS similarity")
-        .groupBy("family")
-        .agg(F.sum("rows").alias("matches"), F.min(_offer(F.col("similarity"), F.col("id"))).alias("best"))
+        .selectExpr("a", "b", "size(shared) / either AS similarity")
     )
 
 
+def _search(rows: DataFrame, min_similarity: float) -> tuple[DataFrame, DataFrame]:
+    """The rows that have members, with their peers in set and family, and the :func:`_family_pairs`.
+
+    ``kinship`` is the similarity of two different sets of the row's family if that is enough to match, or else null.
+    """
+    threshold = Fraction(min_similarity).limit_denominator(10**6)
+    if not Fraction(1, 2) < threshold <= 1:
+        raise ValueError(f"the similarity must be above 0.5 and at most 1, not {min_similarity}")
+    members = F.sort_array(F.array_distinct(F.array_compact("members"))).alias("members")
+    sets, peers = _with_peers(rows.select("id", members).where(F.size("members") > 0), ["members"], "set")
+    shared, either = F.size("tokens").cast("bigint"), 2 * F.col("size") - F.size("tokens")
+    kinship = F.when(shared * threshold.denominator >= either * threshold.numerator, shared / either)
+    coded = lookup(peers, _shared_tokens(sets), "set").withColumn("kinship", kinship)
+    families, peers = _with_peers(coded, ["size", "tokens"], "family")
+    return peers, _family_pairs(families, threshold)
+
+
 def _offer(similarity: Column, match_id: Column) -> Column:
-    """A match that sorts before any worse one; null without an id."""
-    return F.when(match_id.isNotNull(), F.struct((-similarity).alias("shortfall"), match_id.alias("id")))
+    """A match that sorts before any worse one; null without a similarity or an id."""
+    offer = F.struct((-similarity).alias("shortfall"), match_id.alias("id"))
+    return F.when(similarity.isNotNull() & match_id.isNotNull(), offer)
 
 
 def best_set_matches(rows: DataFrame, min_similarity: float) -> DataFrame:
@@ -93,21 +109,29 @@ def best_set_matches(rows: DataFrame, min_similarity: float) -> DataFrame:
     arithmetic. ``match_id`` is the most similar match, ties going to the least id. Order, repeats and nulls among
     the members are ignored, and a row without members matches nothing.
     """
-    threshold = Fraction(min_similarity).limit_denominator(10**6)
-    if not Fraction(1, 2) < threshold <= 1:
-        raise ValueError(f"the similarity must be above 0.5 and at most 1, not {min_similarity}")
-    members = F.sort_array(F.array_distinct(F.array_compact("members"))).alias("members")
-    filled = rows.select("id", members).where(F.size("members") > 0)
-    sets, peers = _with_peers(filled, ["members"], "set")
-    coded = lookup(peers, _shared_tokens(sets), "set")
-    kinship = {"kin_shared": F.size("tokens").cast("bigint"), "kin_either": 2 * F.col("size") - F.size("tokens")}
-    families, peers = _with_peers(coded.withColumns(kinship), ["size", "tokens"], "family")
-
-    kin_match = F.col("kin_shared") * threshold.denominator >= F.col("kin_either") * threshold.numerator
-    kin = F.when(kin_match, _offer(F.col("kin_shared") / F.col("kin_either"), F.col("family_least")))
-    best = F.least(_offer(F.lit(1.0), F.col("set_least")), kin, "best")
-    n_matches = F.when(kin_match, F.col("family_others")).otherwise(F.col("set_others")) + F.zeroifnull("matches")
-    found = lookup(peers, materialize(_family_matches(families, threshold)), "family")
-    found = found.select("id", n_matches.alias("n_matches"), best.id.alias("match_id"), -best.shortfall)
+    peers, pairs = _search(rows, min_similarity)
+    both_ways = "stack(2, a.family, b.rows, b.first, b.family, a.rows, a.first) AS (family, rows, id)"
+    offers = pairs.selectExpr(both_ways, "similarity").groupBy("family")
+    outside = offers.agg(F.sum("rows").alias("matches"), F.min(_offer(F.col("similarity"), F.col("id"))).alias("best"))
+
+    best = F.least(_offer(F.lit(1.0), F.col("set_least")), _offer(F.col("kinship"), F.col("family_least")), "best")
+    n_matches = F.nvl2("kinship", "family_others", "set_others") + F.zeroifnull("matches")
+    found = lookup(peers, materialize(outside), "family").select("id", n_matches, best.id, -best.shortfall)
     matched = rows.select("id").join(found.toDF("id", "n_matches", "match_id", "similarity"), "id", "left")
     return matched.fillna(0, "n_matches")
+
+
+def set_groups(rows: DataFrame, min_similarity: float) -> DataFrame:
+    """``id, group_id`` for every row: the least 64-bit id that a chain of :func:`best_set_matches` matches leads to.
+
+    Tasks thin their matching pairs out to spanning links as they find them, so the pairs of a crowd are not stored.
+    """
+    peers, pairs = _search(rows, min_similarity)
+    links = materialize(spanning_links(pairs.selectExpr("a.first AS a", "b.first AS b")))
+    linked = links.selectExpr("node", "true AS linked").distinct()
+    placed = lookup(peers.withColumn("node", F.least("id", "family_least")), linked, "node")
+    # A family holds together if its sets match each other, or all match another family. Otherwise only copies do.
+    node = F.when(F.isnotnull("kinship") | F.col("linked"), F.col("node")).otherwise(F.least("id", "set_least"))
+    labelled = materialize(label_components(materialize(placed.select("id", node.alias("node"))), links))
+    named = lookup(labelled, labelled.groupBy("node").agg(F.min("id").alias("group_id")), "node")
+    return rows.select("id").join(named, "id", "left").selectExpr("id", "coalesce(group_id, id) AS group_id")

@@ -4,14 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.operators import itemsets, pairwise
-from starcast.operators.catalog import MIN_TITLE_SIMILARITY, matching_titles
-from starcast.operators.effects import DEFAULT_PENALTY
+from starcast.operators.catalog import MIN_TITLE_SIMILARITY, SAME_MOVIE_SIMILARITY, canonical_ids, matching_titles
+from starcast.operators.effects import DEFAULT_PENALTY, item_totals
+from starcast.operators.rule_lists import recommend_by_rules
 from starcast.operators.toplists import LIKED_FROM
 from starcast.sources.scratch import output_folder
-from starcast.sources.store import save_tables
+from starcast.sources.store import load_tables, save_tables
 from starcast.sources.tables import read_history, read_table
 
-__all__ = ["duplicate_titles", "co_liked_movie_rules", "pairwise_movie_ranking"]
+__all__ = [
+    "duplicate_titles",
+    "pool_duplicate_movies",
+    "co_liked_movie_rules",
+    "rule_recommendations",
+    "pairwise_movie_ranking",
+]
 
 
 def duplicate_titles(spark: SparkSession, data_dir: str, min_similarity: float = MIN_TITLE_SIMILARITY) -> DataFrame:
@@ -23,6 +30,23 @@ def duplicate_titles(spark: SparkSession, data_dir: str, min_similarity: float =
     return matching_titles(read_table(spark, data_dir, "movies"), min_similarity)
 
 
+def pool_duplicate_movies(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    min_similarity: float = SAME_MOVIE_SIMILARITY,
+    lam: float = DEFAULT_PENALTY,
+) -> DataFrame:
+    """Save the ``canonical_ids`` of movies that are listed more than once, and estimate their effects as one movie.
+
+    Ratings that are split between ids are shrunk once for each. Every listed or rated id gets a row with its own
+    effect and that of its whole group.
+    """
+    tables = {"canonical_ids": canonical_ids(read_table(spark, data_dir, "movies"), min_similarity)}
+    saved = save_tables(spark, output_folder(spark, output_dir, "canonical-ids"), tables)
+    return item_totals(read_history(spark, data_dir)).pooled(saved["canonical_ids"], lam)
+
+
 def co_liked_movie_rules(
     spark: SparkSession,
     data_dir: str,
@@ -41,6 +65,16 @@ def co_liked_movie_rules(
     return save_tables(spark, output_folder(spark, output_dir, "co-liked"), tables)["rules"]
 
 
+def rule_recommendations(spark: SparkSession, data_dir: str, rules_dir: str | None = None, k: int = 10) -> DataFrame:
+    """Recommend the unrated movies that most fans of some of a user's favourites also like, with those as the reason.
+
+    ``rules_dir`` is a folder that ``co_liked_movie_rules`` has written; without one the rules are mined first.
+    """
+    rules = load_tables(spark, rules_dir)["rules"] if rules_dir else co_liked_movie_rules(spark, data_dir)
+    history = read_history(spark, data_dir)
+    return recommend_by_rules(rules, history.where(F.col("rating") >= LIKED_FROM), history, k)
+
+
 def pairwise_movie_ranking(
     spark: SparkSession, data_dir: str, lam: float = DEFAULT_PENALTY, tolerance: float = pairwise.TOLERANCE
 ) -> DataFrame:

@@ -11,9 +11,16 @@ from pyspark.sql import functions as F
 
 from starcast.operators import pairwise
 from starcast.operators.itemsets import frequent_sets
-from starcast.operators.similar_sets import best_set_matches
-from starcast.plans.movies import co_liked_movie_rules, duplicate_titles, pairwise_movie_ranking
-from starcast.sources.store import load_tables
+from starcast.operators.rule_lists import fans_of_all
+from starcast.operators.similar_sets import best_set_matches, set_groups
+from starcast.plans.movies import (
+    co_liked_movie_rules,
+    duplicate_titles,
+    pairwise_movie_ranking,
+    pool_duplicate_movies,
+    rule_recommendations,
+)
+from starcast.sources.store import load_tables, save_tables
 from starcast.sources.tables import read_history, small_table
 from tests.support import frame, rows_of, sql_frame, write_tables
 
@@ -46,6 +53,38 @@ def test_titles_match_by_their_words_in_any_case_order_or_unicode_form(spark, tm
     assert sorted(map(tuple, duplicate_titles(spark, write_tables(tmp_path, movies=movies)).collect())) == expected
 
 
+def test_set_groups_are_the_components_of_all_matching_pairs(spark, as_if_large):
+    chance = random.Random(6)
+    sets = [{0, *chance.sample(range(30), chance.randrange(1, 5))} for _ in range(300)]
+    sets += [set(range(first, first + 4)) for first in range(40, 80)] + [{7, 8}] * 100 + [set(), set()]
+    # Three series: one whose parts match, one held together by a set that matches them all, and one that falls apart.
+    sets += [{90, 91, 92, 100 + part} for part in range(70)] + [{93, 94}, *({93, 94, 200 + part} for part in range(9))]
+    sets += [{95, 96, 300 + part // 2} for part in range(10)]
+    chance.shuffle(sets)
+
+    groups = list(range(len(sets)))
+    for (i, one), (j, other) in combinations(enumerate(sets), 2):
+        if one and 5 * len(one & other) >= 3 * len(one | other) and groups[i] != groups[j]:
+            kept, dropped = sorted((groups[i], groups[j]))
+            groups = [kept if group == dropped else group for group in groups]
+    rows = small_table(spark, enumerate(map(list, sets)), "id bigint, members array<int>")
+    assert sorted(map(tuple, set_groups(rows, 0.6).collect())) == list(enumerate(groups))
+
+
+def test_split_ratings_are_pooled_under_the_least_id(spark, tmp_path):
+    titles = {3: "Velmor, The (1999)", 5: "THE VELMOR 1999", 8: "the velmor (1999)", 9: "Velmor II, The (1999)"}
+    ratings = [(1, 5, 5.0, None), (2, 8, 5.0, None), (3, 9, 1.0, None), (4, 77, 1.0, None)]
+    folder = write_tables(tmp_path / "data", movies=[(*row, "Drama") for row in titles.items()], ratings=ratings)
+    assert sorted(map(tuple, pool_duplicate_movies(spark, folder, str(tmp_path / "out")).collect())) == [
+        (3, 0, 0.0, 3, 3, 2, 4 / 5),
+        (5, 1, 2 / 4, 3, 3, 2, 4 / 5),
+        (8, 1, 2 / 4, 3, 3, 2, 4 / 5),
+        (9, 1, -2 / 4, 9, 1, 1, -2 / 4),
+        (77, 1, -2 / 4, 77, 1, 1, -2 / 4),
+    ]
+    assert dict(load_tables(spark, str(tmp_path / "out"))["canonical_ids"].collect()) == {3: 3, 5: 3, 8: 3, 9: 9}
+
+
 def test_frequent_sets_and_rules_equal_brute_force_with_a_blockbuster_and_a_heavy_user(spark, as_if_large):
     chance = random.Random(5)
     baskets = [{0, *chance.sample(range(13), chance.randrange(7))} for _ in range(380)]
@@ -76,6 +115,34 @@ def test_rules_worked_by_hand_and_the_sets_that_are_saved(spark, tmp_path):
     assert sorted(map(tuple, saved.collect())) == [([3], 15), ([3, 11], 15), ([11], 30)]
 
 
+def test_fans_of_sets_equal_brute_force_with_a_blockbuster_in_most_sets(spark, as_if_large):
+    chance = random.Random(7)
+    baskets = [*({0, *chance.sample(range(14), chance.randrange(8))} for _ in range(300)), set(range(90))]
+    sets = [(0,), (5,), (3, 999), *((0, *pair) for pair in combinations(range(1, 14), 2)), (1, 2, 3, 4), (0,)]
+    names = [(",".join(map(str, chosen)),) for chosen in sets]
+    likes = [(user, item) for user, basket in enumerate(baskets) for item in basket]
+    liked = small_table(spark, likes + likes[:50], "user_id bigint, item_id bigint")
+    found = fans_of_all(small_table(spark, names, "antecedent string"), liked)
+    fans = {(user, *name) for user, own in enumerate(baskets) for ids, name in zip(sets, names) if own >= set(ids)}
+    assert sorted(map(tuple, found.collect())) == sorted(fans)
+
+
+def test_saved_rules_recommend_unrated_movies_by_their_surest_rule(spark, tmp_path):
+    rules = [("1", 3, 20, 0.6, 2.0), ("1,2", 3, 15, 0.9, 3.0), ("2", 4, 30, 0.9, 1.5), ("1", 4, 16, 0.9, 1.5)]
+    rules += [("1", 5, 40, 0.7, 1.1), ("2", 6, 40, 0.5, 1.2), ("1", 2, 40, 1.0, 1.0)]
+    schema = "antecedent string, item_id bigint, n_users bigint, confidence double, lift double"
+    saved = save_tables(spark, str(tmp_path / "rules"), {"rules": small_table(spark, rules, schema)})
+    ratings = [(7, 1, 5.0, None), (7, 2, 4.0, None), (8, 1, 4.5, None), (8, 2, 3.5, None), (8, 4, 1.0, None)]
+    folder = write_tables(tmp_path / "data", ratings=[*ratings, (9, 3, 5.0, None)])
+    assert sorted(map(tuple, rule_recommendations(spark, folder, saved.folder, k=3).collect())) == [
+        (7, 1, 3, 0.9, 3.0, 2, "1,2"),
+        (7, 2, 4, 0.9, 1.5, 2, "2"),
+        (7, 3, 5, 0.7, 1.1, 1, "1"),
+        (8, 1, 5, 0.7, 1.1, 1, "1"),
+        (8, 2, 3, 0.6, 2.0, 1, "1"),
+    ]
+
+
 @pytest.mark.parametrize("span, error", [(0, 1e-2), (4, 1e-4), (40, 1e-4), (8, 1e-10)])
 def test_sines_add_up_to_the_logistic_curve(span, error):
     gaps = np.linspace(-span, span, 2001)
@@ -121,6 +188,8 @@ def test_strengths_balance_for_a_movie_that_always_wins_and_ties_go_to_the_lesse
     assert abs(40 - 40 / (1 + np.exp(loser - winner)) - 3 * winner) <= 0.001 * 43
 
 
-@pytest.mark.parametrize("job", [duplicate_titles, co_liked_movie_rules, pairwise_movie_ranking])
+@pytest.mark.parametrize(
+    "job", [duplicate_titles, pool_duplicate_movies, co_liked_movie_rules, rule_recommendations, pairwise_movie_ranking]
+)
 def test_empty_tables_give_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []
