@@ -112,10 +112,10 @@ def _draw_blocks(sizes: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     return drawn.drop("room")
 
 
-def _deal_blocks(drawn: DataFrame, shard_words: int, seed: int) -> tuple[DataFrame, int]:
+def _deal_blocks(drawn: DataFrame, shard_words: int, min_shards: int, seed: int) -> tuple[DataFrame, int]:
     """The drawn blocks with the ``shard`` of each, and the number of shards."""
     drawn, total = materialize_measured(drawn, blocks=F.count("*"), words=F.sum("words"))
-    shards = max(1, min(total["blocks"], math.ceil((total["words"] or 0) / shard_words)))
+    shards = max(1, min(total["blocks"], max(min_shards, math.ceil((total["words"] or 0) / shard_words))))
     large = drawn.groupBy("source").count().where(F.col("count") >= total["blocks"] * OWN_COLOUR_SHARE)
     colours = F.broadcast(large.select("source", F.xxhash64("source").alias("colour")))
     coloured = drawn.join(colours, "source", "left").fillna(0, "colour")
@@ -135,13 +135,15 @@ def mix_sources(
     size: Column | None = None,
     shard_words: int = SHARD_WORDS,
     seed: int = 1,
+    min_shards: int = 1,
 ) -> tuple[DataFrame, DataFrame]:
     """Mix ``doc_id, source`` rows by a table of ``source, weight``. Returns the mix and the sources' targets.
 
     The sources share ``total_share`` times the corpus's size, by default its :func:`word_count`. None gets more
     than ``max_epochs`` times its own size; the excess goes to the others by weight. The mix has each row once for
     every time it is taken, with the ``epoch`` from 0, and its ``shard`` and ``position`` in it. Each shard is one
-    partition, in order. The targets are ``source, source_size, target``. The same rows and seed give the same mix.
+    partition, in order. It has about ``shard_words`` words, or fewer to make ``min_shards`` of at least a block each.
+    The targets are ``source, source_size, target``. The same rows and seed give the same mix.
 
     Null is a source like any other. A source without a positive weight, or without words, contributes nothing. Null
     and empty texts have size 0, and no text is ever cut, so a source misses its target by less than one document.
@@ -151,7 +153,7 @@ def mix_sources(
     rows = _with_lots(docs, word_count() if size is None else F.zeroifnull(size).cast("bigint"), seed)
     sizes = materialize(rows.drop("row"))
     sources = _with_targets(sizes, weights, total_share, max_epochs)
-    plan, shards = _deal_blocks(_draw_blocks(sizes, sources, seed), shard_words, seed)
+    plan, shards = _deal_blocks(_draw_blocks(sizes, sources, seed), shard_words, min_shards, seed)
 
     taken = _in_blocks(rows, sources, sizes).join(plan, BLOCK).where("lots IS NULL OR array_contains(lots, lot)")
     dealt = taken.selectExpr("row", "epoch", "shard", "xxhash64(lot, epoch) AS turn").repartitionById(shards, "shard")
