@@ -14,13 +14,16 @@ from starcast.__main__ import main
 from starcast.llm import jobs
 from starcast.llm.decontamination import drop_contaminated
 from starcast.llm.digests import token_digests
-from starcast.llm.mixing import SHARD_WORDS, cycled_weights, mix_sources, word_count
+from starcast.llm.mixing import cycled_weights, mix_sources, word_count
 from starcast.llm.simhash import drop_near_duplicates
 from starcast.llm.token_files import in_stored_order, write_token_files
 from starcast.llm.tokenizer import read_tokenizer
 from starcast.llm.toxicity import drop_toxic
 from starcast.sources.scratch import materialize, output_folder, release
 
+# One task encodes a shard, so even a small mix gets several. A number taken from the cluster would change the order.
+MIN_SHARDS = 32
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a lexicon, learned from the folder's labels, finds toxic.
@@ -53,8 +56,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     Null is a source of its own, a null text has no words, and rows with a null or shared id are drawn separately.
     """
     wrapped = docs.select("doc_id", "source", F.struct("*").alias("document"))
-    weights = cycled_weights(docs, jobs.WEIGHT_CYCLE)
-    mix, _ = mix_sources(wrapped, weights, jobs.TOTAL_SHARE, jobs.MAX_EPOCHS, word_count("document.text"), SHARD_WORDS)
+    weights, size = cycled_weights(docs, jobs.WEIGHT_CYCLE), word_count("document.text")
+    mix, _ = mix_sources(wrapped, weights, jobs.TOTAL_SHARE, jobs.MAX_EPOCHS, size, min_shards=MIN_SHARDS)
     return mix.sortWithinPartitions("shard", "position").select("document.*")
 
 
