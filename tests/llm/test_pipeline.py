@@ -1,5 +1,7 @@
 from collections import Counter
-from itertools import accumulate
+from itertools import accumulate, chain
+
+import pyarrow.parquet as pq
 
 import corpus_pipeline
 from starcast.sources.scratch import materialize
@@ -37,7 +39,8 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
     assert max(Counter(kept["mixing"]).values()) == 2
 
     written = corpus_pipeline.run(spark, folder).orderBy("start").collect()
-    assert [row.doc_id for row in written] == [row.doc_id for row in docs.collect()]
+    shards = [pq.read_table(file)["doc_id"].to_pylist() for file in sorted(docs.inputFiles())]
+    assert len(shards) > 1 and [row.doc_id for row in written] == list(chain.from_iterable(shards))
     assert [row.start for row in written[1:]] == list(accumulate(row.n_tokens for row in written[:-1]))
 
 
@@ -54,13 +57,13 @@ def results_of(monkeypatch, name):
 
 
 def test_each_token_file_holds_its_shard_of_the_mix_in_order_however_the_scan_is_split(spark, monkeypatch):
-    monkeypatch.setattr(corpus_pipeline, "SHARD_WORDS", 2500)
+    monkeypatch.setattr(corpus_pipeline, "MIN_SHARDS", 13)
     mixes, folders = results_of(monkeypatch, "mix_sources"), results_of(monkeypatch, "write_token_files")
     rows = [(i or None, prose(i, 1 + i % 40), "abc"[i % 3], "mine", "mine", i, "mine") for i in range(1000)]
     docs = table(spark, rows, f"{DOCUMENTS}, _metadata string")
     mixed = materialize(corpus_pipeline.mix_to_weights(spark, docs, ""))
     expected = [(row.shard, row.doc_id) for row in mixes[0][0].orderBy("shard", "position").collect()]
-    assert mixed.columns == docs.columns and expected[-1][0] >= 10 and None in dict(map(reversed, expected))
+    assert mixed.columns == docs.columns and expected[-1][0] == 12 and None in dict(map(reversed, expected))
 
     listings = []
     for split_bytes in ("128m", "8k"):
