@@ -18,7 +18,7 @@ from starcast.llm.columns import nulls_last, packed, text_or_empty, unpacked
 from starcast.llm.hamming import hamming_links
 from starcast.llm.texts import SPLIT_AT_SPACES, Words, by_slices
 from starcast.operators.connectivity import label_components
-from starcast.operators.skew import lookup
+from starcast.operators.skew import is_small, lookup
 from starcast.sources.scratch import materialize, materialize_measured
 
 SHINGLE_WORDS = 4
@@ -81,11 +81,21 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each of the :func:`simhash_groups`, with all its columns: the one with the least id.
 
-    Null ids come last, equal ids are told apart by a hash of their text, and of rows equal in both one stays.
+    Null ids come last, equal ids are told apart by a hash of their text, and of rows equal in both one stays. If the keys
+    of the rows that go can be broadcast, only such repeated rows are shuffled. Otherwise every row is, once.
     """
     rank = F.struct(nulls_last("doc_id").alias("id"), F.xxhash64(text_or_empty("text")).alias("content"))
-    prints = docs.select(rank.alias("rank"), simhash("text", shingle_words).alias("fingerprint"))
-    firsts = materialize(_labelled(prints, max_distance).groupBy("node").agg(F.min("rank").alias("rank")).drop("node"))
-    # With the key in its stored type, the join reuses the shuffle that drops repeated rows.
-    rows = packed(docs, rank=rank.cast(firsts.schema["rank"].dataType))
-    return unpacked(rows.dropDuplicates(["rank"]).join(firsts, "rank"))
+    prints = materialize(docs.select(rank.alias("rank"), simhash("text", shingle_words).alias("fingerprint")))
+    firsts = _labelled(prints, max_distance).groupBy("node").agg(F.min("rank").alias("rank"))
+    fates = prints.groupBy("rank").count().join(firsts, "rank", "left").withColumn("stays", F.isnotnull("node"))
+    surplus = fates.where("NOT stays OR count > 1").select("rank", "stays")
+    surplus, found = materialize_measured(surplus, repeated=F.count_if("stays"))
+
+    # With the key in its stored type, a shuffled join reuses the shuffle that drops repeated rows.
+    rows = packed(docs, rank=rank.cast(surplus.schema["rank"].dataType))
+    if not is_small(surplus):
+        return unpacked(rows.dropDuplicates(["rank"]).join(surplus.where("NOT stays"), "rank", "left_anti"))
+    kept = rows.join(surplus, "rank", "left_anti")
+    if found["repeated"]:
+        kept = kept.unionByName(rows.join(surplus.where("stays"), "rank", "left_semi").dropDuplicates(["rank"]))
+    return unpacked(kept)

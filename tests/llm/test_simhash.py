@@ -61,6 +61,19 @@ def test_exactly_one_row_of_each_group_stays_with_its_columns(spark, as_if_large
     assert found == {groups[i][:2]: 1 for i in firsts}
 
 
+def test_dropping_copies_shuffles_no_text_unless_rows_are_repeated(spark):
+    rows = [(1, "the quick brown fox jumps"), (2, "The quick brown fox jumps"), (3, "rain fell on the hills all day")]
+    kept = drop_near_duplicates(table(spark, rows))
+    assert "Exchange hashpartitioning" not in plan_of(kept)
+    assert sorted(map(tuple, kept.collect())) == [rows[0], rows[2]]
+
+
+def test_a_much_repeated_row_stays_once(spark):
+    rows = [(1, "the quick brown fox jumps"), (2, "The quick brown fox jumps"), (None, "rain fell on the hills")]
+    kept = drop_near_duplicates(table(spark, [*rows * 400, (4, None)]))
+    assert Counter(map(tuple, kept.collect())) == Counter([rows[0], rows[2], (4, None)])
+
+
 def test_empty_table(spark):
     assert simhash_groups(table(spark, [])).collect() == drop_near_duplicates(table(spark, [])).collect() == []
 
