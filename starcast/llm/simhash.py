@@ -93,9 +93,9 @@ def drop_near_duplicates(
 
     # With the key in its stored type, a shuffled join reuses the shuffle that drops repeated rows.
     rows = packed(docs, rank=rank.cast(surplus.schema["rank"].dataType))
-    if not is_small(surplus):
+    if found["repeated"] and not is_small(surplus):
         return unpacked(rows.dropDuplicates(["rank"]).join(surplus.where("NOT stays"), "rank", "left_anti"))
-    kept = rows.join(surplus, "rank", "left_anti")
+    kept = lookup(rows, surplus, "rank", "left_anti", keys_of=prints)
     if found["repeated"]:
         kept = kept.unionByName(rows.join(surplus.where("stays"), "rank", "left_semi").dropDuplicates(["rank"]))
     return unpacked(kept)

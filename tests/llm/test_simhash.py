@@ -9,6 +9,7 @@ import xxhash
 from starcast.llm import hamming
 from starcast.llm.jobs import simhash_duplicates
 from starcast.llm.simhash import drop_near_duplicates, simhash_groups
+from starcast.operators.skew import SHARD
 from tests.llm.support import DOCS, ODD_TEXTS, edited, least_reachable, lower_ascii, prose, stored, table
 from tests.support import plan_of
 
@@ -74,6 +75,13 @@ def test_a_much_repeated_row_stays_once(spark):
     assert Counter(map(tuple, kept.collect())) == Counter([rows[0], rows[2], (4, None)])
 
 
+def test_a_much_repeated_row_that_goes_is_salted_when_nothing_can_be_broadcast(spark, as_if_large):
+    rows = [(1, "the quick brown fox jumps"), (None, "rain fell on the hills")]
+    kept = drop_near_duplicates(table(spark, [*rows, *[(2, "The quick brown fox jumps")] * 400]))
+    assert SHARD in plan_of(kept) and "Aggregate" not in plan_of(kept)
+    assert Counter(map(tuple, kept.collect())) == Counter(rows)
+
+
 def test_empty_table(spark):
     assert simhash_groups(table(spark, [])).collect() == drop_near_duplicates(table(spark, [])).collect() == []
 
