@@ -1,4 +1,4 @@
-"""Models that correct the additive model's predictions. Each is saved, and scores from its saved copy."""
+"""Models that correct or qualify the additive model's predictions. Each is saved, and scores from its saved copy."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from starcast.functions.ratings import rmse
 from starcast.operators.boosted import BoostedModel
 from starcast.operators.calibration import CalibratedModel
+from starcast.operators.intervals import BANDS, COVERAGE, IntervalModel
 from starcast.operators.splits import split_ratings
 from starcast.operators.trees import Boosting
 from starcast.sources.scratch import materialize, output_folder
 from starcast.sources.store import load_tables, save_tables
 from starcast.sources.tables import read_events, read_history, read_table
 
-__all__ = ["calibrate_and_score", "boosted_residual_predictions", "score_with_boosted_model"]
+__all__ = ["calibrate_and_score", "boosted_residual_predictions", "score_with_boosted_model", "prediction_intervals"]
 
 
 def calibrate_and_score(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -49,3 +50,21 @@ def boosted_residual_predictions(
     model = BoostedModel.fit(read_history(spark, data_dir), read_table(spark, data_dir, "movies"), settings)
     save_tables(spark, folder, model.tables())
     return score_with_boosted_model(spark, data_dir, folder)
+
+
+def prediction_intervals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, coverage: float = COVERAGE
+) -> DataFrame:
+    """Give each of the feed's ratings a predicted range that should hold it with a chosen probability.
+
+    The widths are learned on the test draw, unknown users and movies included, and saved as ``interval_radii``. The
+    promise lasts while new ratings resemble old ones, so ``feed_coverage`` records how well it held in each class.
+    """
+    splits = split_ratings(read_history(spark, data_dir))
+    model = IntervalModel.fit(splits.train(), splits.drawn(), coverage)
+    saved = save_tables(spark, output_folder(spark, output_dir, "interval-model"), model.tables())
+    checked = IntervalModel.load(saved).check(read_events(spark, data_dir))
+    checked = materialize(checked.select("event_id", *BANDS, "rating", "pred", "low", "high", "covered"))
+    outcome = F.count("*").alias("n"), F.avg(F.col("covered").cast("int")).alias("coverage")
+    saved.update({"feed_coverage": checked.groupBy(*BANDS).agg(*outcome)})
+    return checked

@@ -1,6 +1,6 @@
 """The exact results of the jobs in ``corrections``, stated in SQL."""
 
-from starcast.plans.shared_sql import HISTORY, model, nested_split, scored
+from starcast.plans.shared_sql import EVENTS, HISTORY, model, nested_split, scored
 
 # A point's isotonic value is the greatest, over the points where a stretch around it may start, of its least mean.
 CALIBRATE_AND_SCORE = f"""
@@ -18,3 +18,20 @@ SELECT rating_id, rating, pred,
            AS calibrated
 FROM predicted ASOF LEFT JOIN curve AS below ON pred >= below.x ASOF LEFT JOIN curve AS above ON pred < above.x
 WHERE split = 'validation'"""
+
+PREDICTION_INTERVALS = f"""
+WITH {HISTORY}, {EVENTS}, {nested_split()}, {model("train")},
+asked AS (
+    SELECT event_id, user_id, item_id, rating FROM feed
+    UNION ALL SELECT NULL, user_id, item_id, rating FROM labelled WHERE split IN ('test', 'dropped')),
+{scored("asked")},
+classed AS MATERIALIZED (
+    SELECT event_id, coalesce(pow(10, length(n_i::VARCHAR) - 1), 0)::BIGINT AS item_band,
+           coalesce(pow(10, length(n_u::VARCHAR) - 1), 0)::BIGINT AS user_band, rating, fallback_pred AS pred
+    FROM scored),
+radii AS (
+    SELECT item_band, user_band, list_sort(list(abs(rating - pred)))[(9 * (count(*) + 1) + 9) // 10] AS radius
+    FROM classed WHERE event_id IS NULL GROUP BY item_band, user_band)
+SELECT classed.*, pred - coalesce(radius, 'inf'::DOUBLE) AS low, pred + coalesce(radius, 'inf'::DOUBLE) AS high,
+       rating BETWEEN low - 5e-10 AND high + 5e-10 AS covered
+FROM classed LEFT JOIN radii USING (item_band, user_band) WHERE event_id IS NOT NULL"""

@@ -1,6 +1,6 @@
 """Loading deliveries of text files and zip archives into typed tables. Bad input is set aside, never fatal.
 
-Every job also saves ``skipped_files``: those that Spark does not read because their names begin with ``_`` or ``.``.
+Every loading job saves ``skipped_files``: those that Spark does not read because their names begin with ``_`` or ``.``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,11 +10,19 @@ from starcast.functions.parsing import is_movie_line, is_rating_line
 from starcast.operators.skew import lookup, spread, task_count
 from starcast.sources import archives, text
 from starcast.sources.filesystem import hidden_files
+from starcast.sources.inventory import MEMBER_LISTING, mark_repeats
 from starcast.sources.scratch import materialize, output_folder
 from starcast.sources.store import save_tables
 from starcast.sources.tables import read_table
 
-__all__ = ["ingest_rating_files", "ingest_movie_files", "ingest_archives", "scan_archive_member"]
+__all__ = [
+    "ingest_rating_files",
+    "ingest_movie_files",
+    "ingest_archives",
+    "scan_archive_member",
+    "archive_inventory",
+    "archive_folder_inventory",
+]
 
 
 def ingest_rating_files(spark: SparkSession, rating_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -102,3 +110,21 @@ def scan_archive_member(spark: SparkSession, data_dir: str, member_folder: str =
     stored = read_table(spark, data_dir, "rating_archives")
     chunks = archives.unpack(stored, "archive_id", archives.member_names(member_folder))
     return archives.member_lines(chunks, "archive_id").where("line_text IS NOT NULL").drop("damaged")
+
+
+def archive_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every member of every archive in ``rating_archives``, to find damage and deliveries that were sent twice.
+
+    Loading a repeated member would count its ratings again. Each member is tested on its own, so the sound ones of a
+    partly damaged archive show as such. An archive without readable members has one row with a null member.
+    """
+    stored = read_table(spark, data_dir, "rating_archives")
+    return mark_repeats(MEMBER_LISTING.read_stored(stored, "archive_id"), "archive_id")
+
+
+def archive_folder_inventory(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """List every member of a folder's archives, of any size, as ``archive_inventory`` does but by ``file_name``."""
+    folder = archives.ArchiveFolder.open(spark, archive_dir)
+    empty = folder.names().join(folder.files, "file_name", "left_anti").withColumn("damaged", F.lit(True))
+    members = folder.read(MEMBER_LISTING, task_count(spark)).unionByName(empty, allowMissingColumns=True)
+    return mark_repeats(members, "file_name")

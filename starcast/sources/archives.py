@@ -13,6 +13,7 @@ import zipfile
 import zlib
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -31,6 +32,8 @@ MEMBER_FOLDER = "export"
 LARGEST_READ_WHOLE = 64 << 20
 
 CHUNK_BYTES = 1 << 20
+# What a row weighs in a batch besides its lines.
+ROW_BYTES = 128
 CHUNK_SCHEMA = "damaged boolean, member string, first_line_no bigint, lines array<string>"
 
 # What the zip reader and its codecs raise on cut-off, corrupted, encrypted or unsupported data.
@@ -52,12 +55,18 @@ def member_names(member_folder: str = MEMBER_FOLDER) -> tuple[str, str]:
     return posixpath.join(member_folder, "ratings.dat"), posixpath.join(member_folder, "movies.dat")
 
 
+def open_archive(source: BinaryIO) -> zipfile.ZipFile:
+    """Read an archive's list of members. Raises one of the ``DAMAGE_ERRORS`` if there is no sound list."""
+    archive = zipfile.ZipFile(source)
+    if isinstance(source, StreamedFile) and source.head_was_read:
+        raise MemoryError(f"an archive's list of members takes more than {TAIL_BYTES} bytes")
+    return archive
+
+
 def _chunks(source: BinaryIO, members: Sequence[str]) -> Iterator[dict]:
     """An archive's chunks from one pass over it. If it turns out to be damaged, the last chunk says so."""
     try:
-        archive = zipfile.ZipFile(source)
-        if isinstance(source, StreamedFile) and source.head_was_read:
-            raise MemoryError(f"an archive's list of members takes more than {TAIL_BYTES} bytes")
+        archive = open_archive(source)
         yield {"damaged": False, "lines": []}
         present = map(archive.getinfo, set(members) & set(archive.namelist()))
         for member in sorted(present, key=lambda entry: entry.header_offset):
@@ -84,23 +93,54 @@ def _is_sound(content: bytes, members: Sequence[str]) -> bool:
     return True
 
 
-def _unpack_each(rows: DataFrame, key: str, sources: Callable, members: Sequence[str]) -> DataFrame:
-    """The chunks of the archives that ``sources`` finds in a task's batches, as pairs of a key and an open file."""
-    schema = StructType([rows.schema[key], *StructType.fromDDL(CHUNK_SCHEMA)])
-    layout = to_arrow_schema(schema)
+def _stored_files(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[object, BinaryIO]]:
+    for batch in batches:
+        for name, stored in zip(*batch.columns):
+            yield name.as_py(), io.BytesIO(stored.as_py() or b"")
+
+
+@dataclass(frozen=True)
+class ArchiveReader:
+    """A function from an open file to rows of a ``schema``, to be run on archives in tables or in files."""
+
+    rows_of: Callable[[BinaryIO], Iterator[dict]]
+    schema: str
+
+    def read_stored(self, archives: DataFrame, key: str) -> DataFrame:
+        """The rows of every archive in a table of ``zip_bytes``, after its ``key``. Null is an empty file."""
+        return self._read(archives.select(key, "zip_bytes"), key, _stored_files)
+
+    def read_streamed(self, pieces: DataFrame) -> DataFrame:
+        """The rows of every archive that :func:`read_pieces` delivers, after its ``file_name``."""
+        return self._read(pieces, "file_name", streamed_files)
+
+    def _read(self, inputs: DataFrame, key: str, sources: Callable) -> DataFrame:
+        schema = StructType([inputs.schema[key], *StructType.fromDDL(self.schema)])
+        layout, rows_of = to_arrow_schema(schema), self.rows_of
+
+        def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows, size = [], 0
+            for name, source in sources(batches):
+                for row in rows_of(source):
+                    rows.append({key: name, **row})
+                    lines = row.get("lines", ())
+                    size += ROW_BYTES + len(lines) + sum(map(len, lines))
+                    if size >= CHUNK_BYTES:
+                        yield pa.RecordBatch.from_pylist(rows, layout)
+                        rows, size = [], 0
+            yield pa.RecordBatch.from_pylist(rows, layout)
 
-    def unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks, size = [], 0
-        for name, source in sources(batches):
-            for chunk in _chunks(source, members):
-                chunks.append({key: name, **chunk})
-                size += 1 + len(chunk["lines"]) + sum(map(len, chunk["lines"]))
-                if size >= CHUNK_BYTES:
-                    yield pa.RecordBatch.from_pylist(chunks, layout)
-                    chunks, size = [], 0
-        yield pa.RecordBatch.from_pylist(chunks, layout)
+        return inputs.mapInArrow(read_batches, schema)
 
-    return rows.mapInArrow(unpack_batches, schema)
+
+def _checked_chunks(source: BinaryIO, members: Sequence[str]) -> Iterator[dict]:
+    """Like :func:`_chunks`, but an archive that is at hand whole is tested before any of its lines is given out."""
+    is_damaged = isinstance(source, io.BytesIO) and not _is_sound(source.getvalue(), members)
+    return _chunks(io.BytesIO() if is_damaged else source, members)
+
+
+def _text_reader(members: Sequence[str]) -> ArchiveReader:
+    return ArchiveReader(partial(_checked_chunks, members=members), CHUNK_SCHEMA)
 
 
 def unpack(archives: DataFrame, key: str, members: Sequence[str]) -> DataFrame:
@@ -109,14 +149,7 @@ def unpack(archives: DataFrame, key: str, members: Sequence[str]) -> DataFrame:
     Every archive, and every wanted member of a sound archive, has at least one row, so that damaged, missing
     and empty can be told apart. A damaged archive yields no lines at all. Lines end at LF, CRLF or CR.
     """
-
-    def sources(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[object, BinaryIO]]:
-        for batch in batches:
-            for name, stored in zip(*batch.columns):
-                content = stored.as_py() or b""
-                yield name.as_py(), io.BytesIO(content if _is_sound(content, members) else b"")
-
-    return _unpack_each(archives.select(key, "zip_bytes"), key, sources, members)
+    return _text_reader(members).read_stored(archives, key)
 
 
 @dataclass(frozen=True)
@@ -141,14 +174,18 @@ class ArchiveFolder:
         """The folder's :func:`hidden_files`."""
         return hidden_files(self.files.sparkSession, self.folder)
 
+    def read(self, reader: ArchiveReader, tasks: int) -> DataFrame:
+        """A reader's rows by ``file_name``, for archives of any size but 0. All small ones share so many tasks."""
+        small = self.files.where(F.col("length") <= LARGEST_READ_WHOLE).coalesce(tasks)
+        large = read_pieces(self.files.sparkSession, self.folder, LARGEST_READ_WHOLE)
+        return reader.read_stored(small, "file_name").union(reader.read_streamed(large))
+
     def unpack(self, members: Sequence[str], tasks: int) -> DataFrame:
         """The rows of :func:`unpack` by ``file_name``, with all small archives sharing so many tasks.
 
         A large archive passes by only once, so it may have yielded lines before the row that says it is damaged.
         """
-        small = self.files.where(F.col("length") <= LARGEST_READ_WHOLE).coalesce(tasks)
-        large = read_pieces(self.files.sparkSession, self.folder, LARGEST_READ_WHOLE)
-        return unpack(small, "file_name", members).union(_unpack_each(large, "file_name", streamed_files, members))
+        return self.read(_text_reader(members), tasks)
 
 
 def member_lines(chunks: DataFrame, key: str) -> DataFrame:

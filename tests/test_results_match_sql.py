@@ -29,6 +29,7 @@ SENSITIVE_TO_SKEW = [
     "neighbour_predictions",
     "nested_split",
     "point_in_time_effects",
+    "prediction_intervals",
     "rating_quality_audit",
     "rating_sessions",
     "recommend_top_ten",
