@@ -3,11 +3,18 @@
 All ratings and vectors here are made up for the tests.
 """
 
+from typing import NamedTuple
 from unittest import mock
 
+import pyarrow as pa
 import pytest
 
 from starcast.operators import neighbours
+from starcast.operators.effects import fit_effects
+from starcast.plans import recommendations_sql
+from starcast.sources.scratch import materialize
+from starcast.sources.tables import read_history
+from tests.support import assert_same_rows, run_sql
 
 
 def test_many_products_do_not_copy_a_rating_to_more_tiles(spark):
@@ -16,3 +23,61 @@ def test_many_products_do_not_copy_a_rating_to_more_tiles(spark):
         with pytest.raises(InterruptedError):
             neighbours.item_neighbours(residuals)
     assert pairing.call_args.args[-1] <= 8
+
+
+class Shuffle(NamedTuple):
+    columns: list[str]
+    rows: int
+    tasks: int
+
+
+def shuffles_of(result):
+    """Compute a DataFrame and describe every shuffle that this took."""
+    result.collect()
+    pending, found = [result._jdf.queryExecution().executedPlan()], []
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        elif node.nodeName() == "Exchange":
+            rows = node.metrics().apply("shuffleRecordsWritten").value()
+            found.append(Shuffle(list(node.schema().fieldNames()), rows, node.numPartitions()))
+        pending += [node.children().apply(k) for k in range(node.children().size())]
+    return found
+
+
+@pytest.fixture(scope="module")
+def history(spark, awkward_dir):
+    return read_history(spark, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def model(history):
+    return fit_effects(history).stored()
+
+
+@pytest.fixture(scope="module")
+def residuals(model, history):
+    return materialize(model.pair_residuals(history))
+
+
+@pytest.fixture(scope="module")
+def similar(residuals):
+    return materialize(neighbours.item_neighbours(residuals))
+
+
+def test_offers_are_added_up_without_being_shuffled(model, residuals, similar):
+    shuffles = shuffles_of(neighbours.recommend_with_reasons(model, residuals, similar))
+    assert max(shuffle.rows for shuffle in shuffles) <= residuals.count()
+
+
+def test_users_served_in_parts_get_the_same_reasons(awkward_dir, model, residuals, similar, monkeypatch):
+    monkeypatch.setattr(neighbours, "PRODUCTS_AT_ONCE", 100)
+    monkeypatch.setattr(neighbours, "OFFERS_PER_USER", 100)
+    with mock.patch.object(neighbours, "map_blocks") as mapping:
+        neighbours.recommend_with_reasons(model, residuals, similar)
+    tables = {name: rows.drop("block").distinct().toArrow() for name, rows in mapping.call_args.kwargs.items()}
+    found = pa.concat_tables(mapping.call_args.args[0](0, **tables))
+    assert_same_rows(found, run_sql(awkward_dir, recommendations_sql.EXPLAINED_RECOMMENDATIONS))
