@@ -13,7 +13,7 @@ from starcast.operators import neighbours
 from starcast.operators.effects import fit_effects
 from starcast.plans import recommendations_sql
 from starcast.sources.scratch import materialize
-from starcast.sources.tables import read_history
+from starcast.sources.tables import read_events, read_history
 from tests.support import assert_same_rows, run_sql
 
 
@@ -81,3 +81,9 @@ def test_users_served_in_parts_get_the_same_reasons(awkward_dir, model, residual
     tables = {name: rows.drop("block").distinct().toArrow() for name, rows in mapping.call_args.kwargs.items()}
     found = pa.concat_tables(mapping.call_args.args[0](0, **tables))
     assert_same_rows(found, run_sql(awkward_dir, recommendations_sql.EXPLAINED_RECOMMENDATIONS))
+
+
+def test_an_event_is_not_shuffled_once_per_neighbour(spark, awkward_dir, model, residuals, similar, as_if_large):
+    with mock.patch.object(neighbours, "materialize", lambda rows: rows):
+        predicted = neighbours.predict_with_neighbours(model, residuals, similar, read_events(spark, awkward_dir))
+    assert max(shuffle.rows for shuffle in shuffles_of(predicted)) <= residuals.count()
