@@ -9,7 +9,7 @@ from unittest import mock
 import pyarrow as pa
 import pytest
 
-from starcast.operators import neighbours
+from starcast.operators import als, neighbours
 from starcast.operators.effects import fit_effects
 from starcast.plans import recommendations_sql
 from starcast.sources.scratch import materialize
@@ -87,3 +87,14 @@ def test_an_event_is_not_shuffled_once_per_neighbour(spark, awkward_dir, model,
     with mock.patch.object(neighbours, "materialize", lambda rows: rows):
         predicted = neighbours.predict_with_neighbours(model, residuals, similar, read_events(spark, awkward_dir))
     assert max(shuffle.rows for shuffle in shuffles_of(predicted)) <= residuals.count()
+
+
+def test_a_blockbuster_is_sent_sums_and_finished_passes_are_freed(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(als, "PAIRS_WORTH_CLEANING", 0)
+    fans = spark.range(4000).selectExpr("id AS user_id", "1L AS item_id", "sin(id) AS residual")
+    solver = als.Solver.of(fans)
+    index = solver.sides["user"].where("block = 0").toArrow()
+    assert als._Fit(8, 0.1, 1).refit(index, None, 2).nbytes < 1000
+    with mock.patch.object(als, "release_shuffles", wraps=als.release_shuffles) as freeing:
+        assert solver.vectors(8, 0.1, 1, 1)["user"].count() == 4000
+    assert freeing.called and not any(side.is_cached for side in solver.sides.values())
