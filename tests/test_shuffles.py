@@ -8,9 +8,12 @@ from unittest import mock
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from starcast.operators import als, neighbours
 from starcast.operators.effects import fit_effects
+from starcast.operators.factors import tune_factors
+from starcast.operators.splits import Splits
 from starcast.plans import recommendations_sql
 from starcast.sources.scratch import materialize
 from starcast.sources.tables import read_events, read_history
@@ -98,3 +101,15 @@ def test_a_blockbuster_is_sent_sums_and_finished_passes_are_freed(spark, as_if_l
     with mock.patch.object(als, "release_shuffles", wraps=als.release_shuffles) as freeing:
         assert solver.vectors(8, 0.1, 1, 1)["user"].count() == 4000
     assert freeing.called and not any(side.is_cached for side in solver.sides.values())
+
+
+def test_tuning_lays_out_the_training_pairs_once(history, monkeypatch):
+    shared, vectors = [], als.Solver.vectors
+
+    def one_iteration(solver, rank, penalty, iterations, seed):
+        shared.append(solver.sides["user"].is_cached)
+        return vectors(solver, rank, penalty, 1, seed)
+
+    monkeypatch.setattr(als.Solver, "vectors", one_iteration)
+    tune_factors(Splits(history.withColumn("held", F.expr("(user_id + item_id) % 5 = 0")), history), [1, 2], [0.1])
+    assert shared == [True, True, False]
