@@ -1,6 +1,8 @@
 """Products of the sparse user-by-item matrix with tall, thin matrices. Only small square results are collected."""
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack
+from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
@@ -8,9 +10,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starcast.functions.batches import numbered, offsets_of, sort_keys
 from starcast.functions.ratings import PAIR
 from starcast.functions.vectors import as_matrix, as_vectors
+from starcast.operators import blocks
 from starcast.operators.skew import SHARD, find_hot_keys, spread, sum_vectors
+from starcast.sources.scratch import materialize, release
+
+ITEM_VECTOR_SCHEMA = "item_id bigint, vector array<double>"
 
 
 class RatingMatrix:
@@ -51,6 +58,99 @@ class RatingMatrix:
         return terms.groupBy(target).agg(F.expr(f"array({sums}) AS vector"))
 
 
+@dataclass(frozen=True)
+class Coding:
+    """How item vectors travel: ``length`` numbers each way, which stand for ``width`` numbers in a product.
+
+    This one sends them as they are. Whatever another does, its ``contract`` must be linear in the products.
+    """
+
+    length: int
+    width: int
+
+    def expand(self, sent: np.ndarray) -> np.ndarray:
+        """The vectors to multiply."""
+        return sent
+
+    def contract(self, vectors: np.ndarray, products: np.ndarray) -> np.ndarray:
+        """What is wanted of the items' products."""
+        return products
+
+
+def _index_by_user(block: int, entries: pa.Table) -> Iterator[pa.Table]:
+    """A block's entries user by user, each with its item's place among the block's items."""
+    users, items = (numbered(entries[key])[1] for key in PAIR)
+    order = sort_keys(users)[1]
+    in_order = pa.table({"place": items[order], "value": entries["value"].to_numpy()[order]})
+    parcels = blocks.as_parcels(block, entries=in_order, users=pa.table({"count": np.bincount(users)}))
+    return (parcels.slice(row, 1) for row in range(len(parcels)))
+
+
+class ItemProducts:
+    """``transpose(A) A`` for stored ``user_id, item_id, value`` rows, to multiply with inside a ``with`` block.
+
+    The entries are cached in blocks of users. A block takes both products at once, so no user's vector is shuffled,
+    and an item's only once to and from each block. Hot users are split over tasks by a :class:`RatingMatrix` instead.
+    """
+
+    def __init__(self, entries: DataFrame):
+        hot = find_hot_keys(entries, ["user_id"])
+        is_hot, self._blocks = hot.shard_count() > 1, blocks.block_count(entries.sparkSession, entries.count())
+        self._heavy = RatingMatrix(entries.where(is_hot)) if hot else None
+        self._rows = entries.where(~is_hot).withColumn("block", blocks.block_of("user_id", self._blocks))
+        index = blocks.map_blocks(_index_by_user, blocks.PARCEL_SCHEMA, self._blocks, entries=self._rows)
+        self._index, self._held = blocks.by_block(index, self._blocks), ExitStack()
+
+    def __enter__(self) -> "ItemProducts":
+        needs = self._rows.select("item_id", "block").distinct()
+        self._routes = materialize(needs.groupBy("item_id").agg(F.collect_list("block").alias("blocks")))
+        self._held.callback(release, self._routes)
+        self._held.callback(self._index.persist().unpersist)
+        if self._heavy:
+            self._held.enter_context(self._heavy)
+        return self
+
+    def __exit__(self, *exception) -> None:
+        self._held.close()
+
+    def times(self, vectors: DataFrame, coding: Coding) -> DataFrame:
+        """``item_id, vector`` of the product with the ``item_id, vector`` rows of all the matrix's items."""
+
+        def multiply(index: pa.Table, parcels: pa.Table) -> pa.Table:
+            sent = blocks.unpack(parcels, "vectors").sort_by("item_id")
+            (places, values), (counts,) = (blocks.unpack_columns(index, name) for name in ("entries", "users"))
+            factors, firsts = coding.expand(as_matrix(sent["vector"], coding.length)), offsets_of(counts)[:-1]
+            products, places = np.empty_like(factors), places.astype(np.intp)
+            for k, column in enumerate(factors.T):
+                by_user = np.add.reduceat(np.ascontiguousarray(column)[places] * values, firsts)
+                products[:, k] = np.bincount(places, np.repeat(by_user, counts) * values)
+            found = {"item_id": sent["item_id"], "vector": as_vectors(coding.contract(factors, products))}
+            return blocks.in_batches(pa.table(found))
+
+        vectors = vectors.selectExpr("bigint(item_id)", "vector")
+        routed = vectors.join(self._routes, "item_id").selectExpr("item_id", "vector", "explode(blocks) AS block")
+        mail = blocks.by_block(blocks.pack(routed, "vectors"), self._blocks).groupBy("block")
+        terms = self._index.groupBy("block").cogroup(mail).applyInArrow(multiply, ITEM_VECTOR_SCHEMA)
+        if self._heavy:
+            terms = terms.unionByName(self._heavy_terms(vectors, coding))
+        sums = ", ".join(f"sum(vector[{k}])" for k in range(coding.length))
+        return terms.repartition("item_id").groupBy("item_id").agg(F.expr(f"array({sums}) AS vector"))
+
+    def _heavy_terms(self, vectors: DataFrame, coding: Coding) -> DataFrame:
+        @F.arrow_udf("array<double>")
+        def expanded(sent: pa.Array) -> pa.Array:
+            return as_vectors(coding.expand(as_matrix(sent, coding.length)))
+
+        @F.arrow_udf("array<double>")
+        def contracted(sent: pa.Array, products: pa.Array) -> pa.Array:
+            factors = coding.expand(as_matrix(sent, coding.length))
+            return as_vectors(coding.contract(factors, as_matrix(products, coding.width)))
+
+        by_user = self._heavy.times(vectors.withColumn("vector", expanded("vector")), coding.width)
+        both = self._heavy.transposed_times(by_user, coding.width).toDF("item_id", "product").join(vectors, "item_id")
+        return both.select("item_id", contracted("vector", "product").alias("vector"))
+
+
 def accumulate(rows: DataFrame, shape: Sequence[int], add: Callable[[np.ndarray, pa.RecordBatch], None]) -> np.ndarray:
     """An array whose size does not depend on the rows, to which ``add`` has added every batch of them."""
 

@@ -7,19 +7,21 @@ expected wins by ``lam * s``.
 Wins follow from a movie's rank among its user's scores. For the expected wins, the logistic curve is written as a short
 sum of sines. As ``sin w(s - t) = sin ws cos wt - cos ws sin wt``, a movie then needs only the sums of its opponents'
 sines and cosines: two products with the rating matrix. A pass is linear in the ratings, however heavy a user is.
+The sines are made and used up inside each block of users, so a pass shuffles only two numbers per movie and block.
 """
 
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.functions.ratings import PAIR, best_first, comparable
 from starcast.operators.effects import DEFAULT_PENALTY
-from starcast.operators.linalg import RatingMatrix
+from starcast.operators.linalg import Coding, ItemProducts
 from starcast.operators.ordering import number_rows
-from starcast.operators.skew import lookup
+from starcast.operators.skew import find_hot_keys, lookup, tasks_for
 from starcast.operators.timeline import totals_as_of
 from starcast.sources.scratch import materialize, materialize_measured, release
 
@@ -45,9 +47,48 @@ def logistic_waves(span: float, error: float) -> list[tuple[float, float]]:
     return [(frequency, step / math.sinh(math.pi * frequency)) for frequency in frequencies]
 
 
+@dataclass(frozen=True)
+class _Waves(Coding):
+    """Sends a movie's strength, and brings back its expected ``edge`` over its opponents and that edge's slope."""
+
+    frequencies: np.ndarray
+    amplitudes: np.ndarray
+
+    @classmethod
+    def of(cls, waves: list[tuple[float, float]]) -> "_Waves":
+        return cls(2, 2 * len(waves), *np.transpose(waves))
+
+    def expand(self, sent: np.ndarray) -> np.ndarray:
+        phases = sent[:, :1] * self.frequencies
+        return np.hstack([np.sin(phases), np.cos(phases)])
+
+    def contract(self, vectors: np.ndarray, products: np.ndarray) -> np.ndarray:
+        (sine, cosine), (sines, cosines) = np.hsplit(vectors, 2), np.hsplit(products, 2)
+        edge = (sine * cosines - cosine * sines) @ self.amplitudes
+        return np.column_stack([edge, (cosine * cosines + sine * sines) @ (self.amplitudes * self.frequencies)])
+
+
+def _scores(ratings: DataFrame) -> DataFrame:
+    return ratings.groupBy(*PAIR).agg(comparable(F.avg("rating")).alias("score"))
+
+
 def _contests(ratings: DataFrame) -> DataFrame:
-    """``user_id, item_id, weight, wins`` for each movie of each user who has at least two."""
-    scores = materialize(ratings.groupBy(*PAIR).agg(comparable(F.avg("rating")).alias("score")))
+    """``user_id, item_id, weight, wins`` for each movie of each user who has at least two, in one shuffle."""
+    hot, tasks = find_hot_keys(ratings, ["user_id"]), tasks_for(ratings.sparkSession, ratings.count())
+    is_hot, in_order = hot.shard_count() > 1, Window.partitionBy("user_id").orderBy("score")
+    counts = {
+        "rivals": F.count("*").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)) - 1,
+        "beaten": F.rank().over(in_order) - 1,
+        "matched": F.count("*").over(in_order) - 1,
+    }
+    ranked = _scores(ratings.where(~is_hot).repartition(tasks, "user_id")).withColumns(counts).where("rivals > 0")
+    contests = ranked.selectExpr(*PAIR, "1 / rivals AS weight", "(beaten + matched) / 2 / rivals AS wins")
+    return materialize(contests.unionByName(_heavy_contests(ratings.where(is_hot))) if hot else contests)
+
+
+def _heavy_contests(ratings: DataFrame) -> DataFrame:
+    """The same for users who have too many ratings for one task."""
+    scores = materialize(_scores(ratings))
     levels = materialize(scores.groupBy("user_id", "score").agg(F.count("*").alias("tied")))
     rivals = levels.groupBy("user_id").agg((F.sum("tied") - 1).alias("rivals")).where("rivals > 0")
     ranked = totals_as_of(levels, ["user_id"], "score", {"beaten": F.col("tied")})
@@ -89,25 +130,17 @@ def _safe_move(lam: float) -> Column:
     return F.col("surplus") / (F.col("n_users") / 2 + lam)
 
 
-def _after_move(matrix: RatingMatrix, start: _Estimate, move: Column, lam: float, error: float) -> _Estimate:
+def _after_move(matrix: ItemProducts, start: _Estimate, move: Column, lam: float, error: float) -> _Estimate:
     """Move the strengths, and make one pass over the ratings to find the surpluses there."""
     moved = start.table.withColumn("move", move)
     moved = moved.selectExpr(*FACTS, "strength + move AS strength", "move", "surplus AS earlier_surplus")
     span = moved.agg(F.max("strength") - F.min("strength")).first()[0]
     waves = logistic_waves(SPAN_STEP * math.ceil(span / SPAN_STEP), error)
-    phases = [(f"sin({frequency}D * strength)", f"cos({frequency}D * strength)") for frequency, _ in waves]
-    own = moved.selectExpr("item_id", f"array({', '.join(part for phase in phases for part in phase)}) AS vector")
-    opponents = matrix.transposed_times(matrix.times(own, 2 * len(waves)), 2 * len(waves))
-
-    edge, slope = [], []
-    for k, ((frequency, amplitude), (sine, cosine)) in enumerate(zip(waves, phases)):
-        sines, cosines = f"vector[{2 * k}]", f"vector[{2 * k + 1}]"
-        edge.append(f"{amplitude}D * ({sine} * {cosines} - {cosine} * {sines})")
-        slope.append(f"{amplitude * frequency}D * ({cosine} * {cosines} + {sine} * {sines})")
+    opponents = matrix.times(moved.selectExpr("item_id", "array(strength, 0D) AS vector"), _Waves.of(waves))
     # The sums include a movie as its own opponent. That adds nothing to its edge, and a quarter to its slope.
     balance = {
-        "surplus": F.expr(f"wins - n_users / 2 - ({' + '.join(edge)}) - {lam}D * strength"),
-        "curvature": F.expr(f"greatest({' + '.join(slope)} - self_weight / 4, {error}D * n_users) + {lam}D"),
+        "surplus": F.expr(f"wins - n_users / 2 - vector[0] - {lam}D * strength"),
+        "curvature": F.expr(f"greatest(vector[1] - self_weight / 4, {error}D * n_users) + {lam}D"),
     }
     return _Estimate.store(moved.join(opponents, "item_id").withColumns(balance), lam)
 
@@ -126,7 +159,7 @@ def pairwise_strengths(ratings: DataFrame, lam: float = DEFAULT_PENALTY, toleran
     level |= dict.fromkeys(["strength", "move", "earlier_surplus"], F.lit(0.0))
     best = _Estimate.store(totals.withColumns(level), lam)
 
-    with RatingMatrix(contests.select(*PAIR, F.sqrt("weight").alias("value"))) as matrix:
+    with ItemProducts(contests.select(*PAIR, F.sqrt("weight").alias("value"))) as matrix:
         while best.worst > tolerance - error:
             trial = _after_move(matrix, best, best.bold_move(), lam, error)
             if trial.norm >= best.norm:

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from starcast.operators import als, neighbours
+from starcast.operators import als, linalg, neighbours, pairwise
 from starcast.operators.effects import fit_effects
 from starcast.operators.factors import tune_factors
 from starcast.operators.splits import Splits
@@ -113,3 +113,10 @@ def test_tuning_lays_out_the_training_pairs_once(history, monkeypatch):
     monkeypatch.setattr(als.Solver, "vectors", one_iteration)
     tune_factors(Splits(history.withColumn("held", F.expr("(user_id + item_id) % 5 = 0")), history), [1, 2], [0.1])
     assert shared == [True, True, False]
+
+
+def test_strengths_are_balanced_without_shuffling_users(history, monkeypatch):
+    with mock.patch.object(pairwise._Estimate, "store", wraps=pairwise._Estimate.store) as passes:
+        monkeypatch.delattr(linalg.RatingMatrix, "times")
+        assert pairwise.pairwise_strengths(history, tolerance=0.05).count() == 80
+    assert passes.call_count > 1
