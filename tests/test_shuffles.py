@@ -6,11 +6,12 @@ All ratings and vectors here are made up for the tests.
 from typing import NamedTuple
 from unittest import mock
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from starcast.operators import als, linalg, neighbours, pairwise
+from starcast.operators import als, linalg, neighbours, pairwise, svd
 from starcast.operators.effects import fit_effects
 from starcast.operators.factors import tune_factors
 from starcast.operators.splits import Splits
@@ -120,3 +121,10 @@ def test_strengths_are_balanced_without_shuffling_users(history, monkeypatch):
         monkeypatch.delattr(linalg.RatingMatrix, "times")
         assert pairwise.pairwise_strengths(history, tolerance=0.05).count() == 80
     assert passes.call_count > 1
+
+
+def test_singular_vectors_are_found_without_shuffling_users(spark, monkeypatch):
+    monkeypatch.delattr(linalg.RatingMatrix, "times")
+    ones = spark.range(400).selectExpr("id div 4 AS user_id", "id % 4 AS item_id", "1D AS residual")
+    found = svd.truncated_svd(ones).selectExpr("singular_value", "abs(loading)").collect()
+    assert len(found) == 4 and np.allclose(found, [20, 0.5])
