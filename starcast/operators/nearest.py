@@ -13,7 +13,7 @@ from starcast.functions.sparse import entries
 from starcast.functions.vectors import as_vectors, unit
 from starcast.operators.linalg import accumulate
 from starcast.operators.ordering import top_per_group
-from starcast.operators.search import MATCH_SCHEMA, best_matches, largest, match_within_cells, score_blocks
+from starcast.operators.search import MATCH_SCHEMA, best_matches, largest, match_in_probed_cells, score_blocks
 from starcast.sources.scratch import materialize, materialize_measured
 from starcast.sources.tables import small_table
 
@@ -87,15 +87,14 @@ def nearest_by_cosine(rows: DataFrame, k: int = 10, recall: float = 0.93) -> Dat
         def closest(batch: pa.Array) -> pa.Array:
             return as_vectors(_nearest_cells(_folded(batch), centres, probes))
 
-        return materialize(vectors.select("id", "vector", closest("vector").alias("cells"))).select(
-            F.explode("cells").alias("cell"), "id", "vector"
-        )
+        return materialize(vectors.select("id", "vector", closest("vector").alias("cells")))
 
     # Ties go to the smaller id, so of many copies of a vector only the first k + 1 can be anyone's neighbours.
     rounded = F.transform("vector.values", lambda entry: comparable(entry))
     directions = points.withColumn("direction", F.struct("vector.indices", rounded))
     targets = in_cells(top_per_group(directions, ["direction"], ["id"], k + 1), 1)
+    targets = targets.selectExpr("cells[0] AS cell", "id", "vector")
     probes = _probes_for_recall(points, targets, centres, k, recall) if cells > 1 else 1
-    matches = match_within_cells(in_cells(points, probes), targets, k + 1).where("id != target_id")
+    matches = match_in_probed_cells(in_cells(points, probes), targets, k + 1).where("id != target_id")
     nearest = top_per_group(matches, ["id"], best_first("score", "target_id"), k)
     return nearest.selectExpr("id", "rank", "target_id AS neighbour_id", "score AS similarity")

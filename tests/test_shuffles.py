@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from starcast.operators import als, linalg, neighbours, pairwise, svd
+from starcast.operators import als, linalg, nearest, neighbours, pairwise, svd
 from starcast.operators.effects import fit_effects
 from starcast.operators.factors import tune_factors
 from starcast.operators.splits import Splits
@@ -128,3 +128,11 @@ def test_singular_vectors_are_found_without_shuffling_users(spark, monkeypatch):
     ones = spark.range(400).selectExpr("id div 4 AS user_id", "id % 4 AS item_id", "1D AS residual")
     found = svd.truncated_svd(ones).selectExpr("singular_value", "abs(loading)").collect()
     assert len(found) == 4 and np.allclose(found, [20, 0.5])
+
+
+def test_a_query_is_not_shuffled_once_for_each_cell_that_it_visits(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "SMALLEST_CELL", 10)
+    values = "transform(sequence(0, 19), k -> xxhash64(id, k) / 1e19)"
+    points = spark.range(600).selectExpr("id", f"struct(sequence(0, 19) AS indices, {values} AS values) AS vector")
+    shuffles = shuffles_of(nearest.nearest_by_cosine(points))
+    assert max(shuffle.rows for shuffle in shuffles if "vector" in shuffle.columns) <= 8 * 600
