@@ -11,11 +11,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from starcast.operators import als, linalg, nearest, neighbours, pairwise, svd
+from starcast.operators import als, linalg, nearest, neighbours, pairwise, skew, svd
 from starcast.operators.effects import fit_effects
 from starcast.operators.factors import tune_factors
 from starcast.operators.splits import Splits
-from starcast.plans import recommendations_sql
+from starcast.plans import evaluation, recommendations_sql
 from starcast.sources.scratch import materialize
 from starcast.sources.tables import read_events, read_history
 from tests.support import assert_same_rows, run_sql
@@ -136,3 +136,16 @@ def test_a_query_is_not_shuffled_once_for_each_cell_that_it_visits(spark, monkey
     points = spark.range(600).selectExpr("id", f"struct(sequence(0, 19) AS indices, {values} AS values) AS vector")
     shuffles = shuffles_of(nearest.nearest_by_cosine(points))
     assert max(shuffle.rows for shuffle in shuffles if "vector" in shuffle.columns) <= 8 * 600
+
+
+@pytest.fixture
+def tasks(model, monkeypatch):
+    """The number of tasks that the history fills, with tasks made small enough for it to exceed any default."""
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 100)
+    return skew.tasks_for(model.items.sparkSession, model.n)
+
+
+def test_more_lists_are_matched_with_likes_in_more_tasks(spark, awkward_dir, tasks):
+    shuffles = shuffles_of(evaluation.top_ten_hit_rate(spark, awkward_dir))
+    lists = [shuffle for shuffle in shuffles if shuffle.columns == ["list", "user_id", "item_id"]]
+    assert lists and all(shuffle.rows <= 100 * shuffle.tasks for shuffle in lists)
