@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.ratings import PAIR, rmse, seconds_between
 from starcast.operators.effects import DEFAULT_PENALTY, EffectModel
-from starcast.operators.skew import lookup, lookup_both
+from starcast.operators.skew import gather_keys, lookup, lookup_both, tasks_for
 from starcast.operators.sweeps import mark_best
 from starcast.sources.scratch import materialize, materialize_measured
 
@@ -49,22 +49,31 @@ class DecayedFits:
 def fit_with_decay(
     ratings: DataFrame, half_lives: Sequence[int], as_of: str, lam: float = DEFAULT_PENALTY
 ) -> DecayedFits:
-    """Fit on the dated ratings, halving a rating's weight for every half-life of its age; 0 stands for no decay."""
+    """Fit on the dated ratings, halving a rating's weight for every half-life of its age; 0 stands for no decay.
+
+    Weights and their sums are far wider than the ratings, so they are worked out after each shuffle.
+    """
     age = F.greatest(seconds_between("rated_at", F.lit(as_of).cast("timestamp_ntz")) / SECONDS_PER_YEAR, F.lit(0.0))
     weights = {f"w{k}": F.pow(0.5, F.col("age") / years) if years else F.lit(1.0) for k, years in enumerate(half_lives)}
-    rows = ratings.where(F.isnotnull("rated_at")).select(*PAIR, "rating", age.alias("age")).withColumns(weights)
+    rows = ratings.where(F.isnotnull("rated_at")).select(*PAIR, "rating", "rated_at")
+    tasks = tasks_for(rows.sparkSession, rows.count())
+
+    def weighted_by(key: str, dated: DataFrame) -> DataFrame:
+        return gather_keys(dated, key, tasks, rows).withColumn("age", age).withColumns(weights)
 
     def each(term: str) -> Column:
         return F.array(*(F.expr(term.format(k=k)) for k in range(len(half_lives))))
 
     plain = F.count("*").alias("n_i"), F.sum("rating").alias("total")
-    sums = rows.groupBy("item_id").agg(*plain, each("sum(w{k})").alias("w"), each("sum(w{k} * rating)").alias("wr"))
+    by_item = weighted_by("item_id", rows).groupBy("item_id")
+    sums = by_item.agg(*plain, each("sum(w{k})").alias("w"), each("sum(w{k} * rating)").alias("wr"))
     sums, overall = materialize_measured(sums, n=F.sum("n_i"), means=each("try_divide(sum(wr[{k}]), sum(w[{k}]))"))
     fixed = {"mu": F.lit(overall["means"]).cast("array<double>"), "lam": F.lit(float(lam))}
 
     item_effects = each("(wr[{k}] - w[{k}] * mu[{k}]) / (w[{k}] + lam)").alias("item_effects")
     items = sums.withColumns(fixed).select("item_id", "n_i", "total", item_effects)
     user_effects = each("sum(w{k} * (rating - mu[{k}] - item_effects[{k}])) / (sum(w{k}) + max(lam))")
-    by_user = lookup(rows, items.select("item_id", "item_effects"), "item_id").withColumns(fixed).groupBy("user_id")
+    with_items = lookup(rows, items.select("item_id", "item_effects"), "item_id", tasks=tasks)
+    by_user = weighted_by("user_id", with_items).withColumns(fixed).groupBy("user_id")
     users = materialize(by_user.agg(F.count("*").alias("n_u"), user_effects.alias("user_effects")))
     return DecayedFits(half_lives, overall["means"], overall["n"] or 0, float(lam), items, users)

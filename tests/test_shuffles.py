@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from starcast.operators import als, linalg, nearest, neighbours, pairwise, skew, svd
+from starcast.operators import als, linalg, nearest, neighbours, pairwise, recency, skew, svd
 from starcast.operators.effects import fit_effects
 from starcast.operators.factors import tune_factors
 from starcast.operators.splits import Splits
@@ -149,3 +149,10 @@ def test_more_lists_are_matched_with_likes_in_more_tasks(spark, awkward_dir, tas
     shuffles = shuffles_of(evaluation.top_ten_hit_rate(spark, awkward_dir))
     lists = [shuffle for shuffle in shuffles if shuffle.columns == ["list", "user_id", "item_id"]]
     assert lists and all(shuffle.rows <= 100 * shuffle.tasks for shuffle in lists)
+
+
+def test_decay_weights_and_their_sums_are_not_shuffled(history):
+    with mock.patch.object(recency, "materialize", lambda rows: rows):
+        fits = recency.fit_with_decay(history, (0, 1, 2), "2024-01-01")
+    shuffled = {name for shuffle in shuffles_of(fits.users) for name in shuffle.columns}
+    assert shuffled == {*history.columns, "item_effects"}
