@@ -69,12 +69,15 @@ class TrialTotals:
 
     def attach(self, rows: DataFrame, trials: Trials) -> DataFrame:
         """Each row once per ``trial`` it is in, with ``mu``, and ``n_i`` and ``s = sum(rating - mu)`` if fitted."""
-        joined = lookup(rows, self.table, "item_id")
         if trials:
-            numbers = F.array(*(F.when(included, trial) for trial, included in enumerate(trials)))
+            # The conditions are decided before the join, so the columns that only they need are not shuffled.
+            flags = {f"_in_{trial}": included for trial, included in enumerate(trials)}
+            flagged = rows.withColumns(flags).where(" OR ".join(flags))
+            numbers = F.array(*(F.when(F.col(flag), trial) for trial, flag in enumerate(flags)))
+            joined = lookup(flagged, self.table, "item_id", keys_of=rows)
             joined = joined.withColumn("trial", F.explode(numbers)).where("trial IS NOT NULL")
         else:
-            joined = joined.withColumn("trial", F.lit(0))
+            joined = lookup(rows, self.table, "item_id").withColumn("trial", F.lit(0))
         means = ", ".join("double(NULL)" if mean is None else f"double('{mean!r}')" for mean in self.means)
         fitted = joined.selectExpr("*", f"array({means})[trial] AS mu", "nullif(counts[trial], 0) AS n_i")
         return fitted.selectExpr(*rows.columns, "trial", "mu", "n_i", "totals[trial] - n_i * mu AS s")

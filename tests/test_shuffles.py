@@ -15,6 +15,7 @@ from starcast.operators import als, linalg, nearest, neighbours, pairwise, recen
 from starcast.operators.effects import fit_effects
 from starcast.operators.factors import tune_factors
 from starcast.operators.splits import Splits
+from starcast.operators.sweeps import fit_grid
 from starcast.plans import evaluation, recommendations_sql
 from starcast.sources.scratch import materialize
 from starcast.sources.tables import read_events, read_history
@@ -156,3 +157,9 @@ def test_decay_weights_and_their_sums_are_not_shuffled(history):
         fits = recency.fit_with_decay(history, (0, 1, 2), "2024-01-01")
     shuffled = {name for shuffle in shuffles_of(fits.users) for name in shuffle.columns}
     assert shuffled == {*history.columns, "item_effects"}
+
+
+def test_columns_that_only_choose_trials_are_not_shuffled(spark, awkward_dir, as_if_large):
+    rows = materialize(read_history(spark, awkward_dir).withColumn("ticket", F.xxhash64("user_id", "item_id")))
+    users = fit_grid(rows, (0, 3), [F.col("ticket") > 0, F.col("ticket") % 2 == 0]).users
+    assert not any("ticket" in shuffle.columns for shuffle in shuffles_of(users))
