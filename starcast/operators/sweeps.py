@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.ratings import comparable
 from starcast.operators.effects import ItemTotals
-from starcast.operators.skew import lookup, sum_vectors
+from starcast.operators.skew import lookup, sum_vectors, tasks_for
 from starcast.sources.scratch import materialize_measured
 from starcast.sources.tables import small_table
 
@@ -168,7 +168,8 @@ def fit_grid(rows: DataFrame, penalties: Sequence[float] = PENALTIES, trials: Tr
     items = TrialTotals.of(rows, trials)
     train = items.attach(rows, trials).selectExpr(*user_keys, "double(n_i) AS n_i", "s", "rating - mu AS centred")
     remainders = [f"centred - s / (n_i + {lam!r}D)" for lam in penalties]
-    users = sum_vectors(train, user_keys, {"sums": remainders}, keys_of=rows).withColumnRenamed("n", "n_u")
+    tasks = tasks_for(rows.sparkSession, sum(items.sizes))
+    users = sum_vectors(train, user_keys, {"sums": remainders}, rows, tasks).withColumnRenamed("n", "n_u")
     return GridFit(penalties, items, users, user_keys)
 
 

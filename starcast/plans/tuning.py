@@ -87,7 +87,7 @@ def recency_weighted_effects(
 
 def latest_rating_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune the shared penalty on each user's most recent movie, the kind of rating a service has to predict."""
-    rows = resampling.hold_out_latest(read_history(spark, data_dir))
+    rows = materialize(resampling.hold_out_latest(read_history(spark, data_dir)).drop("rated_at"))
     return penalty_curve(rows.where("NOT held"), rows.where("held"))
 
 

@@ -16,7 +16,7 @@ from starcast.operators.effects import fit_effects
 from starcast.operators.factors import tune_factors
 from starcast.operators.splits import Splits
 from starcast.operators.sweeps import fit_grid
-from starcast.plans import evaluation, recommendations_sql
+from starcast.plans import evaluation, recommendations_sql, tuning
 from starcast.sources.scratch import materialize
 from starcast.sources.tables import read_events, read_history
 from tests.support import assert_same_rows, run_sql
@@ -163,3 +163,8 @@ def test_columns_that_only_choose_trials_are_not_shuffled(spark, awkward_dir, as
     rows = materialize(read_history(spark, awkward_dir).withColumn("ticket", F.xxhash64("user_id", "item_id")))
     users = fit_grid(rows, (0, 3), [F.col("ticket") > 0, F.col("ticket") % 2 == 0]).users
     assert not any("ticket" in shuffle.columns for shuffle in shuffles_of(users))
+
+
+def test_sums_for_a_whole_grid_are_made_in_tasks_of_bounded_size(spark, awkward_dir, history, tasks):
+    assert [shuffle.tasks for shuffle in shuffles_of(fit_grid(history).users)] == [tasks]
+    assert not any(awkward_dir in path for path in tuning.latest_rating_sweep(spark, awkward_dir).inputFiles())
