@@ -11,14 +11,14 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from starcast.operators import als, linalg, nearest, neighbours, pairwise, recency, skew, svd
+from starcast.operators import als, genres, linalg, nearest, neighbours, pairwise, recency, skew, svd
 from starcast.operators.effects import fit_effects
 from starcast.operators.factors import tune_factors
 from starcast.operators.splits import Splits
 from starcast.operators.sweeps import fit_grid
 from starcast.plans import evaluation, recommendations_sql, tuning
 from starcast.sources.scratch import materialize
-from starcast.sources.tables import read_events, read_history
+from starcast.sources.tables import read_events, read_history, read_table
 from tests.support import assert_same_rows, run_sql
 
 
@@ -168,3 +168,9 @@ def test_columns_that_only_choose_trials_are_not_shuffled(spark, awkward_dir, as
 def test_sums_for_a_whole_grid_are_made_in_tasks_of_bounded_size(spark, awkward_dir, history, tasks):
     assert [shuffle.tasks for shuffle in shuffles_of(fit_grid(history).users)] == [tasks]
     assert not any(awkward_dir in path for path in tuning.latest_rating_sweep(spark, awkward_dir).inputFiles())
+
+
+def test_ratings_fan_out_into_genres_after_their_last_shuffle(spark, awkward_dir, history, model, tasks):
+    shuffles = shuffles_of(genres.genre_affinity(model, history, read_table(spark, awkward_dir, "movies")))
+    of_users = [shuffle for shuffle in shuffles if "user_id" in shuffle.columns]
+    assert of_users and all(shuffle.tasks == tasks and "genre" not in shuffle.columns for shuffle in of_users)
