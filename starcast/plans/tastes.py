@@ -9,7 +9,7 @@ from starcast.operators.clustering import cluster
 from starcast.operators.effects import EffectModel, fit_effects
 from starcast.operators.nearest import nearest_by_cosine
 from starcast.operators.skew import lookup
-from starcast.sources.scratch import output_folder
+from starcast.sources.scratch import materialize, output_folder
 from starcast.sources.store import save_tables
 from starcast.sources.tables import read_history, read_table
 
@@ -57,7 +57,8 @@ def approx_similar_users(spark: SparkSession, data_dir: str, k: int = 10, min_ra
     """Find for each regular user the others with the most similar genre profile, allowing a few misses."""
     model, history, movies = _fitted(spark, data_dir)
     regulars = model.users.where(F.col("n_u") >= min_ratings).select("user_id")
-    profiles = genres.taste_profiles(model, lookup(history, regulars, "user_id", "left_semi"), movies)
+    theirs = materialize(lookup(history, regulars, "user_id", "left_semi").drop("rated_at"))
+    profiles = genres.taste_profiles(model, theirs, movies)
     vectors = profiles.users.where(norm("profile.values") > SHORTEST_PROFILE).select("user_id", "profile")
     return nearest_by_cosine(vectors.toDF("id", "vector"), k).withColumnRenamed("id", "user_id")
 

@@ -174,3 +174,10 @@ def test_ratings_fan_out_into_genres_after_their_last_shuffle(spark, awkward_dir
     shuffles = shuffles_of(genres.genre_affinity(model, history, read_table(spark, awkward_dir, "movies")))
     of_users = [shuffle for shuffle in shuffles if "user_id" in shuffle.columns]
     assert of_users and all(shuffle.tasks == tasks and "genre" not in shuffle.columns for shuffle in of_users)
+
+
+def test_profiles_are_gathered_in_the_task_that_adds_them_up(spark, awkward_dir, history, model, tasks):
+    with mock.patch.object(genres, "materialize", lambda rows: rows):
+        profiles = genres.taste_profiles(model, history, read_table(spark, awkward_dir, "movies"))
+    of_users = [shuffle for shuffle in shuffles_of(profiles.users) if "user_id" in shuffle.columns]
+    assert of_users and all(shuffle.tasks == tasks and "index" not in shuffle.columns for shuffle in of_users)
