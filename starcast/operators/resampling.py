@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.ratings import PAIR, hashed_uniform, rmse, shrunk_mean
 from starcast.operators.effects import DEFAULT_PENALTY, item_sums
-from starcast.operators.skew import lookup, spread
+from starcast.operators.skew import gather_keys, lookup, spread, tasks_for
 from starcast.operators.splits import TEST_DRAW, Draw, held_out, identify, pair_fold
 from starcast.operators.strata import find_strata
 from starcast.operators.sweeps import PENALTIES, fit_grid, mark_best
@@ -82,12 +82,14 @@ def backtest_by_year(ratings: DataFrame, lam: float = DEFAULT_PENALTY) -> DataFr
     so_far = (F.sum(name).over(Window.partitionBy("item_id").orderBy("year")).alias(name) for name in ("n_i", "total"))
     steps = by_item.select("item_id", F.struct("year", *so_far).alias("step"))
     items = materialize(steps.groupBy("item_id").agg(F.collect_list("step").alias("steps")))
-    users = materialize(dated.groupBy("user_id").agg(F.collect_set("year").alias("years")).where("size(years) > 1"))
+    tasks = tasks_for(dated.sparkSession, by_item.agg(F.sum("n_i")).first()[0] or 0)
+    by_user = gather_keys(dated, "user_id", tasks).groupBy("user_id")
+    users = materialize(by_user.agg(F.collect_set("year").alias("years")).where("size(years) > 1"))
 
     # A rating appears once to be scored in its own year, and once for each later year of its user to be fitted on.
     sums = {"centred": "centred * centred", "rest": "rest", "squares": "rest * rest"}
     errors = (
-        lookup(lookup(dated, users, "user_id", "inner"), items, "item_id", keys_of=dated)
+        lookup(lookup(dated, users, "user_id", "inner", tasks=tasks), items, "item_id", keys_of=dated, tasks=tasks)
         .selectExpr("user_id", "rating", "year", "steps", "explode(filter(years, y -> y >= year)) AS rated_year")
         .join(F.broadcast(years), "rated_year")
         .selectExpr("*", "rating - mu AS centred", "array_max(filter(steps, s -> s.year < rated_year)) AS item")

@@ -181,3 +181,8 @@ def test_profiles_are_gathered_in_the_task_that_adds_them_up(spark, awkward_dir,
         profiles = genres.taste_profiles(model, history, read_table(spark, awkward_dir, "movies"))
     of_users = [shuffle for shuffle in shuffles_of(profiles.users) if "user_id" in shuffle.columns]
     assert of_users and all(shuffle.tasks == tasks and "index" not in shuffle.columns for shuffle in of_users)
+
+
+def test_ratings_fan_out_into_years_in_tasks_of_bounded_size(spark, awkward_dir, tasks):
+    shuffles = shuffles_of(tuning.yearly_backtest(spark, awkward_dir))
+    assert {shuffle.tasks for shuffle in shuffles if "rating" in shuffle.columns} == {tasks}
