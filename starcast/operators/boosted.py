@@ -7,15 +7,16 @@ to read a rating back out of the statistics that it is part of, which no unseen
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.ratings import PAIR, comparable
 from starcast.operators.catalog import item_attributes, item_genres
 from starcast.operators.effects import DEFAULT_PENALTY, EffectModel, fit_effects
-from starcast.operators.skew import lookup, lookup_both
+from starcast.operators.genre_totals import genre_totals, with_genre_totals
+from starcast.operators.skew import SHARD, find_hot_keys, is_small, lookup, tasks_for
 from starcast.operators.trees import Boosting, Ensemble, boost
-from starcast.sources.scratch import materialize, release
+from starcast.sources.scratch import COMPACT, materialize, release
 from starcast.sources.store import SavedTables
 
 # Effects and counts are coarse, or the small trace that leaving a pair out makes in them would give its rating away.
@@ -31,6 +32,61 @@ FEATURES = {
 }
 
 
+def _listed_movies(catalogue: DataFrame) -> DataFrame:
+    """Store ``item_id, release_year, genres``. A movie listed twice has the genres of both rows."""
+    genres = item_genres(catalogue).groupBy("item_id").agg(F.sort_array(F.collect_list("genre")).alias("genres"))
+    return materialize(item_attributes(catalogue).drop("genres").join(genres, "item_id", "left"))
+
+
+def _item_facts(effects: EffectModel, movies: DataFrame) -> DataFrame:
+    """Store ``item_id, n_i, b_i, release_year, genres`` of all rated or listed movies, the genres as one string."""
+    facts = effects.items.select("item_id", "n_i", "b_i").join(movies, "item_id", "full")
+    return materialize(facts.withColumn("genres", F.array_join("genres", "|")))
+
+
+def _rated_pairs(ratings: DataFrame, facts: DataFrame, tasks: int) -> DataFrame:
+    """Each pair's ``n_own`` ratings of mean ``rating`` with its movie's facts, in one shuffle unless a pair is hot."""
+    sums = F.count("*").alias("n_own"), F.avg("rating").alias("rating")
+    if is_small(ratings) or find_hot_keys(ratings, PAIR):
+        return lookup(ratings.groupBy(*PAIR).agg(*sums), facts, "item_id", keys_of=ratings)
+    hot, keys = find_hot_keys(ratings, ["item_id"]), ["item_id", SHARD]
+    rows = ratings.select(*PAIR, "rating", F.pmod(F.hash("user_id"), hot.shard_count()).alias(SHARD))
+    pairs = rows.repartition(tasks, *keys).groupBy(*keys, "user_id").agg(*sums)
+    return pairs.join(hot.replicate(facts).repartition(tasks, *keys).hint("merge"), keys).drop(SHARD)
+
+
+def _without_own_ratings(effects: EffectModel, rows: DataFrame, *kept: str) -> DataFrame:
+    """Some columns, then the effects and counts without a pair's ratings, and its ``own`` part in the user's tastes."""
+    lam = effects.lam
+    known = rows.fillna(0, ["n_i", "b_i", "n_u", "b_u"]).withColumn("mu", F.zeroifnull(effects.mean()))
+    return known.selectExpr(
+        *kept,
+        "rating - mu AS deviation",
+        f"(b_i * (n_i + {lam}D) - n_own * (rating - mu)) / (n_i - n_own + {lam}D) AS b_i",
+        f"(b_u * (n_u + {lam}D) - n_own * (rating - mu - b_i)) / (n_u - n_own + {lam}D) AS b_u",
+        "n_i - n_own AS n_i",
+        "n_u - n_own AS n_u",
+        "release_year",
+        "struct(least(n_own, 1) AS movies, least(n_own, 1) * (rating - mu - b_i) AS surplus) AS own",
+    )
+
+
+def _support(totals: Column) -> Column:
+    """How many other movies of a genre the user has rated."""
+    return F.zeroifnull(totals.n_movies - F.col("own.movies"))
+
+
+def _taste(totals: Column, lam: float) -> Column:
+    """The shrunk mean of what the effects leave unexplained in those."""
+    surplus = totals.genre_surplus - F.col("own.surplus") - _support(totals) * F.col("b_u")
+    return F.zeroifnull(surplus / (_support(totals) + lam))
+
+
+def _as_examples(described: DataFrame, *kept: str) -> DataFrame:
+    features = (f"{expression} AS {name}" for name, expression in FEATURES.items())
+    return described.selectExpr(*kept, *features, "deviation - b_i - b_u AS residual")
+
+
 @dataclass(frozen=True)
 class TreeInputs:
     """What describes a pair: the effects, each movie's ``release_year`` and ``genres``, and users' tastes.
@@ -43,41 +99,42 @@ class TreeInputs:
     tastes: DataFrame
 
     @classmethod
-    def fit(cls, effects: EffectModel, pairs: DataFrame, catalogue: DataFrame) -> "TreeInputs":
-        """Summarise the rated ``user_id, item_id, rating`` pairs. A movie listed twice has the genres of both rows."""
-        genres = item_genres(catalogue).groupBy("item_id").agg(F.collect_list("genre").alias("genres"))
-        movies = materialize(item_attributes(catalogue).drop("genres").join(genres, "item_id", "left"))
-        rated = lookup(lookup(pairs, effects.items, "item_id"), movies, "item_id", "inner", keys_of=pairs)
-        by_genre = rated.withColumn("genre", F.explode("genres")).groupBy("user_id", "genre")
-        surplus = F.sum(F.col("rating") - effects.mean() - F.col("b_i")).alias("genre_surplus")
-        return cls(effects, movies, materialize(by_genre.agg(F.count("*").alias("n_movies"), surplus)))
+    def fit(cls, effects: EffectModel, pairs: DataFrame, movies: DataFrame) -> "TreeInputs":
+        """Summarise the stored ``user_id, item_id, rating`` pairs, each with the facts of its movie."""
+        return cls(effects, movies, materialize(genre_totals(pairs, effects.mu or 0.0), compression=COMPACT))
 
     def describe(self, pairs: DataFrame) -> DataFrame:
-        """The ``FEATURES`` and ``residual`` of distinct pairs, without their ``n_own`` ratings of mean ``rating``."""
-        effects, lam = self.effects, self.effects.lam
-        rows = lookup_both(pairs, effects.items, effects.users).fillna(0, ["n_i", "b_i", "n_u", "b_u"])
-        rows = lookup(rows, self.movies, "item_id", keys_of=pairs).withColumn("mu", F.zeroifnull(effects.mean()))
-        others = rows.selectExpr(
-            *PAIR,
-            "rating - mu AS deviation",
-            f"(b_i * (n_i + {lam}D) - n_own * (rating - mu)) / (n_i - n_own + {lam}D) AS b_i",
-            f"(b_u * (n_u + {lam}D) - n_own * (rating - mu - b_i)) / (n_u - n_own + {lam}D) AS b_u",
-            "n_i - n_own AS n_i",
-            "n_u - n_own AS n_u",
-            "release_year",
-            "struct(least(n_own, 1) AS movies, least(n_own, 1) * (rating - mu - b_i) AS surplus) AS own",
-            "explode_outer(genres) AS genre",
-        )
-        support = F.zeroifnull(F.col("n_movies") - F.col("own.movies"))
-        taste = F.zeroifnull((F.expr("genre_surplus - own.surplus") - support * F.col("b_u")) / (support + lam))
+        """The ``FEATURES`` and ``residual`` of distinct pairs, without their ``n_own`` ratings of mean ``rating``.
+
+        The pairs are stored with the facts of their movies. Tastes that can be broadcast are simply joined to them.
+        """
+        if not is_small(self.tastes):
+            return self.describe_in_blocks(pairs.drop("item_id"), pairs)
+        others = _without_own_ratings(self.effects, lookup(pairs, self.effects.users, "user_id"), *PAIR, "genres")
+        others = others.withColumn("genre", F.explode_outer(F.split("genres", r"\|"))).drop("genres")
         by_pair = lookup(others, self.tastes, ["user_id", "genre"], keys_of=pairs).groupBy(*others.columns[:-2])
+        totals = F.struct("n_movies", "genre_surplus")
         described = by_pair.agg(
             F.count("genre").alias("n_genres"),
-            comparable(F.avg(taste)).alias("genre_taste"),
-            F.avg(support).alias("genre_support"),
+            comparable(F.avg(_taste(totals, self.effects.lam))).alias("genre_taste"),
+            F.avg(_support(totals)).alias("genre_support"),
         )
-        features = (f"{expression} AS {name}" for name, expression in FEATURES.items())
-        return described.selectExpr(*PAIR, *features, "deviation - b_i - b_u AS residual")
+        return _as_examples(described)
+
+    def describe_in_blocks(self, pairs: DataFrame, keys_of: DataFrame, *kept: str) -> DataFrame:
+        """Like :meth:`describe`, with the ``kept`` columns, for pairs that may repeat. Each is shuffled once.
+
+        ``keys_of`` is a stored table with the ``user_id`` of every pair. The effects' ``base_pred`` can be kept too.
+        """
+        rows = with_genre_totals(pairs, self.effects.users, self.tastes, keys_of)
+        rows = rows.withColumn("base_pred", self.effects.mean() + F.zeroifnull("b_i") + F.zeroifnull("b_u"))
+        others = _without_own_ratings(self.effects, rows, *kept, "totals")
+        tastes = F.aggregate("totals", F.lit(0.0), lambda so_far, totals: so_far + _taste(totals, self.effects.lam))
+        supports = F.aggregate("totals", F.lit(0.0), lambda so_far, totals: so_far + _support(totals))
+        genres = F.size("totals").cast("bigint")
+        divisor = F.greatest(genres, F.lit(1))
+        means = {"n_genres": genres, "genre_taste": comparable(tastes / divisor), "genre_support": supports / divisor}
+        return _as_examples(others.withColumns(means), *kept)
 
 
 @dataclass(frozen=True)
@@ -94,20 +151,28 @@ class BoostedModel:
         """Fit on usable ratings. The trees take each pair once, so one rated over and over cannot steer them."""
         if lam <= 0:
             raise ValueError(f"the penalty must be positive, got {lam}")
-        pairs = materialize(ratings.groupBy(*PAIR).agg(F.count("*").alias("n_own"), F.avg("rating").alias("rating")))
-        inputs = TreeInputs.fit(fit_effects(ratings, lam).stored(), pairs, catalogue)
-        examples = materialize(inputs.describe(pairs).drop(*PAIR))
+        effects, movies = fit_effects(ratings, lam).stored(), _listed_movies(catalogue)
+        facts = _item_facts(effects, movies)
+        rated = _rated_pairs(ratings, facts, tasks_for(ratings.sparkSession, effects.n))
+        pairs = materialize(rated, compression=COMPACT)
+        inputs = TreeInputs.fit(effects, pairs, movies)
+        examples = materialize(inputs.describe(pairs), compression=COMPACT)
+        release(facts, pairs)
         ensemble = boost(examples, list(FEATURES), "residual", settings)
-        release(pairs, examples)
+        release(examples)
         return cls(inputs, ensemble)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``base_pred``, with a missing effect as 0, and ``pred``, which adds the trees unless an id is null."""
-        pairs = materialize(rows.select(*PAIR).dropna().distinct())
+        effects, stored = self.inputs.effects, materialize(rows, compression=COMPACT)
+        # The caller's other columns travel under names that no feature has.
+        carried = {name: name if name in PAIR else f"_carried_{place}" for place, name in enumerate(rows.columns)}
+        pairs = lookup(stored.toDF(*carried.values()), _item_facts(effects, self.inputs.movies), "item_id")
         unrated = pairs.withColumns({"n_own": F.lit(0), "rating": F.lit(0.0)})
-        shifts = materialize(self.inputs.describe(unrated).select(*PAIR, self.ensemble.predict().alias("_shift")))
-        scored = lookup(self.inputs.effects.score(rows), shifts, PAIR, keys_of=rows)
-        return scored.selectExpr(*rows.columns, "fallback_pred AS base_pred", "fallback_pred + nvl(_shift, 0) AS pred")
+        described = self.inputs.describe_in_blocks(unrated, stored, *carried.values(), "base_pred")
+        shift = F.when(F.isnotnull("user_id") & F.isnotnull("item_id"), self.ensemble.predict()).otherwise(0.0)
+        scored = described.select(*carried.values(), "base_pred", F.col("base_pred") + shift)
+        return scored.toDF(*carried, "base_pred", "pred")
 
     def tables(self) -> dict[str, DataFrame]:
         """The named tables under which the model is saved."""

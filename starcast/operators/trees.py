@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.vectors import as_matrix
 from starcast.operators.linalg import accumulate
-from starcast.sources.scratch import materialize_measured, release
+from starcast.sources.scratch import COMPACT, materialize, release
 from starcast.sources.tables import small_table
 
 NODE_SCHEMA = "tree int, node int, feature string, threshold double, value double"
@@ -99,7 +99,7 @@ class _Tree(NamedTuple):
 
 
 def _binned(rows: DataFrame, features: Sequence[str], edges: Sequence[np.ndarray], target: str) -> DataFrame:
-    """``bins, n, total, squares`` with a byte per feature: 0 for null, and otherwise the number of edges reached."""
+    """``bins, n, total`` with a byte per feature: 0 for null, and otherwise the number of edges reached."""
 
     @F.arrow_udf("binary")
     def bins_of(vectors: pa.Array) -> pa.Array:
@@ -109,8 +109,7 @@ def _binned(rows: DataFrame, features: Sequence[str], edges: Sequence[np.ndarray
         return pa.Array.from_buffers(pa.binary(len(edges)), len(bins), [None, packed]).cast(pa.binary())
 
     vector = F.array(*(F.coalesce(F.col(name).cast("double"), F.lit(np.nan)) for name in features))
-    value = F.col(target).cast("double")
-    sums = F.count("*").alias("n"), F.sum(value).alias("total"), F.sum(value * value).alias("squares")
+    sums = F.count("*").alias("n"), F.sum(F.col(target).cast("double")).alias("total")
     return rows.select(bins_of(vector).alias("bins"), target).groupBy("bins").agg(*sums)
 
 
@@ -130,7 +129,7 @@ def _histogram(cells: DataFrame, trees: Sequence[_Tree], level: int, shape: tupl
                 sums = np.bincount(nodes * n_bins + bins[:, feature], weights, first * n_bins)
                 total[kind, :, feature] += sums.reshape(first, n_bins)
 
-    return accumulate(cells.drop("squares"), (2, first, width, n_bins), add)
+    return accumulate(cells, (2, first, width, n_bins), add)
 
 
 def _grow(cells: DataFrame, grown: Sequence[_Tree], shape: tuple, least_gain: float, settings: Boosting) -> _Tree:
@@ -172,11 +171,12 @@ def boost(rows: DataFrame, features: Sequence[str], target: str, settings: Boost
     stored. Without rows the ensemble predicts 0.
     """
     shares = [k / settings.bins for k in range(1, settings.bins)]
-    quantiles = rows.agg(*(F.percentile_approx(F.col(name).cast("double"), shares, 1000) for name in features)).first()
+    summaries = (F.percentile_approx(F.col(name).cast("double"), shares, 1000) for name in features)
+    *quantiles, mean_square = rows.agg(*summaries, F.avg(F.col(target).cast("double") ** 2)).first()
     edges = [np.unique([-np.inf, *(cuts or ())]) for cuts in quantiles]
-    cells, overall = materialize_measured(_binned(rows, features, edges, target), mean=F.sum("squares") / F.sum("n"))
+    cells = materialize(_binned(rows, features, edges, target), compression=COMPACT)
     grown, shape = [], (len(features), settings.bins + 1)
-    while overall["mean"] and len(grown) < settings.trees and (not grown or grown[-1].features[1] != UNSPLIT):
-        grown.append(_grow(cells, grown, shape, settings.min_gain * overall["mean"], settings))
+    while mean_square and len(grown) < settings.trees and (not grown or grown[-1].features[1] != UNSPLIT):
+        grown.append(_grow(cells, grown, shape, settings.min_gain * mean_square, settings))
     release(cells)
     return Ensemble([node for number, tree in enumerate(grown) for node in _as_nodes(number, tree, features, edges)])

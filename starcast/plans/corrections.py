@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.functions.ratings import rmse
+from starcast.functions.ratings import PAIR, rmse
 from starcast.operators.boosted import BoostedModel
 from starcast.operators.calibration import CalibratedModel
 from starcast.operators.intervals import BANDS, COVERAGE, IntervalModel
 from starcast.operators.splits import split_ratings
 from starcast.operators.trees import Boosting
-from starcast.sources.scratch import materialize, output_folder
+from starcast.sources.scratch import COMPACT, materialize, output_folder
 from starcast.sources.store import load_tables, save_tables
 from starcast.sources.tables import read_events, read_history, read_table
 
@@ -33,7 +33,8 @@ def calibrate_and_score(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def score_with_boosted_model(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
     """Predict the feed's ratings from a saved boosted model, with and without its trees. Nothing is refitted."""
-    scored = BoostedModel.load(load_tables(spark, model_dir)).score(read_events(spark, data_dir))
+    events = read_events(spark, data_dir).select("event_id", *PAIR, "rating")
+    scored = BoostedModel.load(load_tables(spark, model_dir)).score(events)
     return scored.select("event_id", "rating", "base_pred", "pred")
 
 
@@ -48,7 +49,7 @@ def boosted_residual_predictions(
     """Learn and save boosted trees for what the effects leave unexplained, and predict the feed's ratings with them."""
     folder, settings = output_folder(spark, output_dir, "boosted-model"), Boosting(trees, depth, learning_rate)
     model = BoostedModel.fit(read_history(spark, data_dir), read_table(spark, data_dir, "movies"), settings)
-    save_tables(spark, folder, model.tables())
+    save_tables(spark, folder, model.tables(), compression=COMPACT)
     return score_with_boosted_model(spark, data_dir, folder)
 
 
