@@ -4,6 +4,7 @@ The figures are those of :func:`starcast.operators.point_in_time.effects_as_of`,
 table is later served the same features that it learned from.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,19 +12,27 @@ from pyspark.sql import functions as F
 
 from starcast.functions.ratings import PAIR, epoch_micros
 from starcast.operators.effects import DEFAULT_PENALTY
-from starcast.operators.timeline import join_as_of, running_totals
-from starcast.sources.scratch import materialize, release
+from starcast.operators.timeline import join_as_of, running_totals, totals_as_of
+from starcast.sources.scratch import COMPACT, materialize, release
 from starcast.sources.store import SavedTables
 from starcast.sources.tables import small_table
 
 TIME = "epoch_micros"
 
 
+def _in_force(timeline: DataFrame, keys: Sequence[str], first: int | None, last: int | None) -> DataFrame:
+    """The states that moments from ``first`` to ``last`` can see: those in between, and each key's latest before."""
+    latest = (F.max_by(name, TIME).alias(name) for name in timeline.columns if name not in keys)
+    opening = timeline.where(F.col(TIME) < F.lit(first)).groupBy(*keys).agg(*latest)
+    return timeline.where(F.col(TIME).between(F.lit(first), F.lit(last))).unionByName(opening)
+
+
 def _with_item_effects(rows: DataFrame, means: DataFrame, items: DataFrame, lam: float) -> DataFrame:
     """The stored rows with the ``mu, n_i, b_i`` of the moment before theirs."""
-    centred = materialize(join_as_of(rows, means, [], TIME))
+    centred = materialize(join_as_of(rows, means, [], TIME), compression=COMPACT)
     effects = "mu", "zeroifnull(n_i) AS n_i", f"zeroifnull((total - n_i * mu) / (n_i + {lam}D)) AS b_i"
-    found = materialize(join_as_of(centred, items, ["item_id"], TIME).select(*rows.columns, *map(F.expr, effects)))
+    joined = join_as_of(centred, items, ["item_id"], TIME)
+    found = materialize(joined.select(*rows.columns, *map(F.expr, effects)), compression=COMPACT)
     release(centred)
     return found
 
@@ -42,28 +51,35 @@ class EffectTimelines:
 
     @classmethod
     def fit(cls, ratings: DataFrame, known_at: str = "rated_at", lam: float = DEFAULT_PENALTY) -> "EffectTimelines":
-        """Follow usable ratings in the order in which they became known. Those without that time are left out."""
+        """Follow usable ratings in the order in which they became known. Those without that time are left out.
+
+        The ratings are read several times, so they should be stored. The timelines stay lazy: save them before scoring.
+        """
         if lam < 0:
             raise ValueError(f"the penalty must not be negative, got {lam}")
-        rows = materialize(ratings.select(*PAIR, "rating", epoch_micros(known_at).alias(TIME)).dropna(subset=[TIME]))
-        one, rating, lam = F.lit(1), F.col("rating"), float(lam)
-        overall = running_totals(rows, [], TIME, {"n": one, "total": rating})
-        means = materialize(overall.selectExpr(TIME, "total / n AS mu"))
-        items = materialize(running_totals(rows, ["item_id"], TIME, {"n_i": one, "total": rating}))
-
-        explained = _with_item_effects(rows, means, items, lam)
-        users = running_totals(explained, ["user_id"], TIME, {"n_u": one, "total": F.expr("rating - mu - b_i")})
-        users = materialize(users.selectExpr("user_id", TIME, "n_u", f"total / (n_u + {lam}D) AS b_u"))
-        release(rows, explained)
-        return cls(means, items, users, lam)
+        rows = ratings.select(*PAIR, "rating", epoch_micros(known_at).alias(TIME)).dropna(subset=[TIME])
+        one, rating, lam, size = F.lit(1), F.col("rating"), float(lam), rows.count()
+        overall, of_item = {"n": one, "total": rating}, {"n_i": one, "total": rating}
+        means = running_totals(rows, [], TIME, overall, size=size).selectExpr(TIME, "total / n AS mu")
+        items = running_totals(rows, ["item_id"], TIME, of_item, size=size)
+
+        centred = totals_as_of(rows, [], TIME, overall, size=size)
+        centred = centred.select(*rows.columns, F.try_divide("total", "n").alias("mu"))
+        explained = totals_as_of(centred, ["item_id"], TIME, of_item, source=rows, size=size)
+        residual = F.expr(f"rating - mu - zeroifnull(try_divide(total - n_i * mu, n_i + {lam}D))")
+        users = running_totals(explained, ["user_id"], TIME, {"n_u": one, "total": residual}, rows, size)
+        return cls(means, items, users.selectExpr("user_id", TIME, "n_u", f"total / (n_u + {lam}D) AS b_u"), lam)
 
     def score(self, pairs: DataFrame, asked_at: str) -> DataFrame:
         """Add the ``mu, n_i, b_i, n_u, b_u, pred`` that follow from the ratings known strictly before ``asked_at``.
 
         The effect of a null or as yet unknown id is 0. Without a time or an earlier rating, ``mu, pred`` are null.
         """
-        rows = _with_item_effects(pairs.withColumn(TIME, epoch_micros(asked_at)), self.means, self.items, self.lam)
-        rows = join_as_of(rows, self.users, ["user_id"], TIME).fillna(0, ["n_u", "b_u"])
+        rows = pairs.withColumn(TIME, epoch_micros(asked_at))
+        span = rows.agg(F.min(TIME), F.max(TIME)).first()
+        means, items = _in_force(self.means, [], *span), _in_force(self.items, ["item_id"], *span)
+        rows = _with_item_effects(rows, means, items, self.lam)
+        rows = join_as_of(rows, _in_force(self.users, ["user_id"], *span), ["user_id"], TIME).fillna(0, ["n_u", "b_u"])
         return rows.withColumn("pred", F.expr("mu + b_i + b_u")).drop(TIME)
 
     def tables(self) -> dict[str, DataFrame]:

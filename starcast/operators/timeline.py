@@ -3,16 +3,29 @@
 The timeline of an ordinary key is one window. That of a hot key is cut at quantiles of time into stretches, which
 are windows of their own, and a small table of the stretches' summaries carries over what came before. A time that is
 itself a cut is a stretch too. Its rows are all simultaneous, so they can be spread over any number of tasks.
+
+Totals of many narrow rows use the same stretches, but add them up in compressed blocks instead of windows.
 """
 
 import math
 from collections.abc import Mapping, Sequence
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.window import WindowSpec
 
 from starcast.functions.ranges import count_at_most, number_list
+from starcast.operators.narrow_blocks import (
+    crowding_keys,
+    map_narrow_blocks,
+    narrow_block_count,
+    run_starts,
+    sort_block,
+)
 from starcast.operators.skew import BUCKETS, TILE_TASKS_PER_CORE, find_hot_keys, lookup, task_count
 from starcast.sources.scratch import materialize
 
@@ -49,21 +62,102 @@ def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _block_totals(
+    rows: pa.Table, offsets: pa.Table | None, group: Sequence[str], time: str, names: Sequence[str], closing: bool
+) -> pa.Table:
+    """A block's rows with the sums before their time, or if ``closing`` one row per time with the sums up to it."""
+    rows = sort_block(rows, [*group, time])
+    opens = run_starts(rows, group)
+    groups, new_times = np.cumsum(opens) - 1, opens | run_starts(rows, [time])
+    picked = np.flatnonzero(np.roll(new_times, -1)) if closing else np.flatnonzero(new_times)[np.cumsum(new_times) - 1]
+    if offsets is not None:
+        heads = rows.select(group).filter(opens).append_column("_place", pa.array(groups[opens]))
+        offsets = heads.join(offsets, list(group), use_threads=False).sort_by("_place")
+    result = rows.drop_columns([STRETCH, *(f"_own_{name}" for name in names)])
+    result = result.take(picked) if closing else result
+    for name in names:
+        own = rows[f"_own_{name}"].fill_null(0).to_numpy()
+        terms = pd.Series(own if closing else np.where(opens, 0, np.roll(own, 1)))
+        sums = terms.groupby(groups, sort=False).cumsum(skipna=False).to_numpy()[picked]
+        if offsets is not None:
+            sums = sums + offsets[f"_{name}"].fill_null(0).to_numpy()[groups[picked]]
+        result = result.append_column(name, pa.array(sums))
+    return result
+
+
+def _totals_in_blocks(
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    terms: Mapping[str, Column],
+    size: int,
+    source: DataFrame,
+    keys_of: DataFrame,
+    closing: bool,
+) -> DataFrame:
+    """:func:`totals_as_of`, or if ``closing`` :func:`running_totals`. A hot key's stretches take the blocks in turn."""
+    blocks, group, names = narrow_block_count(rows.sparkSession, size), [*keys, STRETCH], list(terms)
+    sums = rows.select(*(F.sum(term).alias(name) for name, term in terms.items())).schema
+    own = {f"_own_{name}": F.when(F.isnotnull(time), terms[name]).cast(sums[name].dataType) for name in names}
+    is_hot, stretches = F.lit(True), min(blocks, BUCKETS)
+    if keys:
+        hot = crowding_keys(keys_of, keys, size)
+        is_hot, stretches = hot.shard_count() > 1, sum(hot.shards.values())
+    stretch = _stretch_of(keys_of, time, is_hot, stretches) if stretches > 1 else F.lit(0)
+    is_instant = F.col(STRETCH) % 2 != 0
+
+    def placed(table: DataFrame) -> DataFrame:
+        block = F.hash(F.lit(0), *keys).cast("bigint") + F.expr(f"{STRETCH} div 2") + F.col(LANE)
+        return table.withColumn("block", F.pmod(block, F.lit(blocks)).cast("int")).drop(LANE)
+
+    # Closing totals need no rows of a stretch that is a single time: its summary stands in for them.
+    kept = rows.select(*keys, time).schema if closing else rows.schema
+    sent = _in_lanes(rows.withColumns(own).select(*kept.names, *own), stretch)
+    tables = {"rows": placed(sent.where(~is_instant) if closing else sent)}
+    if stretches > 1:
+        totals = source.where(is_hot & F.isnotnull(time)).groupBy(*keys, stretch.alias(STRETCH))
+        totals = totals.agg(F.max(time).alias(time), *(F.sum(term).alias(name) for name, term in own.items()))
+        earlier = _before(Window.partitionBy(*keys).orderBy(STRETCH))
+        offsets = totals.withColumns({f"_{name}": F.sum(f"_own_{name}").over(earlier) for name in names})
+        lanes = F.sequence(F.lit(0), F.when(is_instant, 0 if closing else blocks - 1).otherwise(0))
+        tables["offsets"] = placed(offsets.withColumn(LANE, F.explode(lanes)))
+
+    def add_up(rows: pa.Table, offsets: pa.Table | None = None) -> pa.Table:
+        if closing and offsets is not None:
+            instants = offsets.filter(offsets[STRETCH].to_numpy() % 2 != 0).select(rows.column_names)
+            rows = pa.concat_tables([rows, instants], promote_options="default")
+        return _block_totals(rows, offsets, group, time, names, closing)
+
+    return map_narrow_blocks(add_up, StructType([*kept, *sums]), blocks, **tables)
+
+
 def totals_as_of(
-    rows: DataFrame, keys: Sequence[str], time: str, terms: Mapping[str, Column], source: DataFrame | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    terms: Mapping[str, Column],
+    source: DataFrame | None = None,
+    keys_of: DataFrame | None = None,
+    size: int | None = None,
 ) -> DataFrame:
     """Add, under each name, the sum of a term over the rows with the same non-null keys and an earlier ``time``.
 
     ``time`` is finite and fits a double. Equal times are not earlier than each other, and a null time neither has
     a past nor is in one. The rows are shuffled once. Finding and summarising hot keys reads them up to three more
-    times, or reads ``source``, a cheaper DataFrame with the same keys, times and terms.
+    times, or reads ``source``, a cheaper DataFrame with the same keys, times and terms. They are found on
+    ``keys_of`` if that is given, which needs only the keys and times.
+
+    For rows of a few numbers, give their number as ``size``. They then travel in compressed blocks.
     """
     source = rows if source is None else source
+    keys_of = source if keys_of is None else keys_of
+    if size is not None:
+        return _totals_in_blocks(rows, keys, time, terms, size, source, keys_of, closing=False)
     dated = {name: F.when(F.isnotnull(time), term) for name, term in terms.items()}
-    is_hot, stretches = _crowding(source, keys)
+    is_hot, stretches = _crowding(keys_of, keys)
     laid_out, window_keys, carried = rows, list(keys), dict.fromkeys(terms, 0)
     if stretches:
-        stretch = _stretch_of(source, time, is_hot, stretches)
+        stretch = _stretch_of(keys_of, time, is_hot, stretches)
         laid_out, window_keys = _in_lanes(rows, stretch), [*keys, STRETCH, LANE]
         totals = source.where(is_hot).groupBy(*keys, stretch.alias(STRETCH))
         totals = totals.agg(*(F.sum(term).alias(name) for name, term in dated.items()))
@@ -79,12 +173,22 @@ def totals_as_of(
     return running.select(*rows.columns, *sums)
 
 
-def running_totals(rows: DataFrame, keys: Sequence[str], time: str, terms: Mapping[str, Column]) -> DataFrame:
-    """A row for each key and non-null ``time`` that occurs, with the sum of each term up to and including that time."""
-    own = (F.zeroifnull(F.sum(term)).alias(f"_own_{name}") for name, term in terms.items())
-    moments = materialize(rows.dropna(subset=[time]).groupBy(*keys, time).agg(*own))
-    before = totals_as_of(moments, keys, time, {name: F.col(f"_own_{name}") for name in terms})
-    return before.select(*keys, time, *((F.col(name) + F.col(f"_own_{name}")).alias(name) for name in terms))
+def running_totals(
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    terms: Mapping[str, Column],
+    keys_of: DataFrame | None = None,
+    size: int | None = None,
+) -> DataFrame:
+    """A row for each key and non-null ``time`` that occurs, with the sum of each term up to and including that time.
+
+    Terms are integers or floats. ``keys_of`` and ``size`` are as in :func:`totals_as_of`; without a size, the rows are
+    counted.
+    """
+    keys_of, dated = rows if keys_of is None else keys_of, rows.dropna(subset=[time])
+    size = keys_of.count() if size is None else size
+    return _totals_in_blocks(dated, keys, time, terms, size, dated, keys_of, closing=True)
 
 
 def join_as_of(

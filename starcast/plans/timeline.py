@@ -6,7 +6,7 @@ from starcast.functions.ratings import PAIR
 from starcast.operators.effect_timelines import EffectTimelines
 from starcast.operators.effects import DEFAULT_PENALTY, fit_effects
 from starcast.operators.point_in_time import SESSION_GAP_MINUTES, effects_as_of, sittings
-from starcast.sources.scratch import output_folder
+from starcast.sources.scratch import COMPACT, materialize, output_folder, release
 from starcast.sources.store import load_tables, save_tables
 from starcast.sources.tables import read_events, read_history, read_table
 
@@ -39,9 +39,11 @@ def replay_score_requests(
     were given, this shows what a model loses by going stale between two trainings.
     """
     past = read_history(spark, data_dir).selectExpr(*PAIR, "rating", "rated_at AS known_at")
-    new = read_events(spark, data_dir).selectExpr(*PAIR, "rating", "received_at AS known_at")
+    new = materialize(read_events(spark, data_dir).selectExpr(*PAIR, "rating", "received_at AS known_at"))
     folder = output_folder(spark, output_dir, "effect-timelines")
-    save_tables(spark, folder, EffectTimelines.fit(past.unionByName(new), "known_at", lam).tables())
+    timelines = EffectTimelines.fit(past.unionByName(new), "known_at", lam)
+    save_tables(spark, folder, timelines.tables(), compression=COMPACT)
+    release(new)
     return score_requests_as_of(spark, data_dir, folder)
 
 
