@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.functions.ratings import epoch_micros
+from starcast.functions.ratings import epoch_micros, from_epoch_micros
 from starcast.operators.effects import DEFAULT_PENALTY, EffectModel
 from starcast.operators.splits import with_occurrence, with_rating_id
 from starcast.operators.timeline import sessionize, totals_as_of
@@ -22,18 +22,21 @@ def effects_as_of(ratings: DataFrame, lam: float = DEFAULT_PENALTY) -> DataFrame
     """
     if lam < 0:
         raise ValueError(f"the penalty must not be negative, got {lam}")
-    one, time = F.lit(1), epoch_micros("rated_at")
-    rows, plain = with_occurrence(ratings).withColumn("time", time), ratings.withColumn("time", time)
+    one, time, size = F.lit(1), epoch_micros("rated_at"), ratings.count()
+    rows = with_occurrence(ratings, size).withColumn("time", time).drop("rated_at")
+    plain = ratings.withColumn("time", time)
 
-    rows = totals_as_of(rows, [], "time", {"n": one, "total": F.col("rating")}, source=plain)
+    rows = totals_as_of(rows, [], "time", {"n": one, "total": F.col("rating")}, source=plain, size=size)
     rows = rows.withColumn("mu", F.try_divide("total", "n")).drop("n", "total")
 
-    rows = totals_as_of(rows, ["item_id"], "time", {"n_i": one, "total": F.col("rating")}, source=plain)
+    rows = totals_as_of(rows, ["item_id"], "time", {"n_i": one, "total": F.col("rating")}, source=plain, size=size)
     b_i = F.zeroifnull(F.try_divide(F.expr("total - n_i * mu"), F.col("n_i") + lam))
-    rows = materialize(rows.withColumn("b_i", b_i).drop("total"))
+    rows = rows.withColumn("b_i", b_i).drop("total")
 
-    rows = totals_as_of(rows, ["user_id"], "time", {"n_u": one, "total": F.expr("zeroifnull(rating - mu - b_i)")})
-    rows = rows.withColumn("b_u", F.zeroifnull(F.try_divide("total", F.col("n_u") + lam)))
+    residual = F.expr("zeroifnull(rating - mu - b_i)")
+    rows = totals_as_of(rows, ["user_id"], "time", {"n_u": one, "total": residual}, keys_of=plain, size=size)
+    b_u = F.zeroifnull(F.try_divide("total", F.col("n_u") + lam))
+    rows = rows.withColumns({"b_u": b_u, "rated_at": from_epoch_micros("time")})
     return with_rating_id(rows, "mu", "n_i", "b_i", "n_u", "b_u", F.expr("mu + b_i + b_u AS pred"))
 
 

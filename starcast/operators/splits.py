@@ -59,9 +59,12 @@ VALIDATION_DRAW = Draw(fraction=0.1, seed=1)
 TEST_DRAW = Draw(fraction=0.2, seed=2)
 
 
-def with_occurrence(ratings: DataFrame) -> DataFrame:
-    """The four values of usable ratings, and each one's ``occurrence`` within its pair, by time and then value."""
-    return number_within(ratings.select(*RATING_COLUMNS), PAIR, [F.asc_nulls_first("rated_at"), "rating"], "occurrence")
+def with_occurrence(ratings: DataFrame, size: int | None = None) -> DataFrame:
+    """The four values of usable ratings, and each one's ``occurrence`` within its pair, by time and then value.
+
+    Ratings without a time come first. Given their number as ``size``, the ratings are shuffled in compressed blocks.
+    """
+    return number_within(ratings.select(*RATING_COLUMNS), PAIR, ["rated_at", "rating"], "occurrence", size)
 
 
 def _with_tickets(ratings: DataFrame, draws: Iterable[Draw]) -> DataFrame:

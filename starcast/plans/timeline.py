@@ -21,7 +21,8 @@ def point_in_time_effects(
     Nothing in a row depends on its own rating or a later one, so a model trained on it cannot learn from the future.
     """
     tables = {"training_table": effects_as_of(read_history(spark, data_dir), lam)}
-    return save_tables(spark, output_folder(spark, output_dir, "point-in-time"), tables)["training_table"]
+    folder = output_folder(spark, output_dir, "point-in-time")
+    return save_tables(spark, folder, tables, compression=COMPACT)["training_table"]
 
 
 def score_requests_as_of(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
